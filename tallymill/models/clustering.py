@@ -2,55 +2,19 @@
 
 from collections.abc import Sequence
 
-from pyspark.ml.clustering import KMeans
-from pyspark.ml.functions import array_to_vector
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tallymill.functions import series
-from tallymill.operators.layout import spread
+from tallymill.models.kmeans import learn_centers
 from tallymill.operators.statistics import minmax_normalize
 from tallymill.sources.tables import local_table
 from tallymill.workspace import materialize
 
-SEED = 7
-MAX_ITERATIONS = 60
-CENTER_TOLERANCE = 2e-3
-
-
-def _nearest(centers: list[list[float]]) -> Column:
-    """The number, from 1, of the center nearest to ``point``; ties go to the lower number."""
-
-    def distance(center: list[float]) -> str:
-        return " + ".join(f"pow(point[{axis}] - {value!r}D, 2)" for axis, value in enumerate(center))
-
-    entries = (f"({distance(center)}, {number})" for number, center in enumerate(centers, 1))
-    return F.expr(f"array_min(array({', '.join(entries)})).col2")
-
-
-def learn_centers(points: DataFrame, k: int) -> list[tuple[list[float], int]]:
-    """``k`` centers of the arrays in ``point``, each with the number of points nearest to it.
-
-    There are none if fewer than ``k`` points are distinct. ``points`` is read several times.
-    """
-    if points.isEmpty():
-        return []
-    vectors = points.select(array_to_vector("point").alias("features"))
-    trainer = KMeans(k=k, maxIter=MAX_ITERATIONS, tol=CENTER_TOLERANCE, seed=SEED)
-    centers = trainer.fit(vectors).clusterCenters()
-    while len(centers) < k:
-        if points.distinct().limit(k).count() < k:
-            return []
-        # Seeding draws at random and can miss rare points; each further step is a new chance.
-        centers = trainer.setInitSteps(2 * trainer.getInitSteps()).fit(vectors).clusterCenters()
-    centers = sorted((center.tolist() for center in centers), key=sum)
-    sizes = dict(points.groupBy(_nearest(centers).alias("cluster_no")).count().collect())
-    return [(center, sizes.get(number, 0)) for number, center in enumerate(centers, 1)]
-
 
 def operating_states(cleaned: DataFrame, measures: Sequence[str], k: int = 4) -> DataFrame:
     """``k`` typical readings, in measures scaled to 0..1, with their ``point_count``."""
-    complete = spread(materialize(cleaned.select(*measures), "readings").dropna())
+    complete = materialize(cleaned.select(*measures), "readings").dropna()
     points = minmax_normalize(complete, measures).select(F.array(*measures).alias("point"))
     rows = [
         (number, size, *center) for number, (center, size) in enumerate(learn_centers(points, k), 1)
@@ -66,11 +30,14 @@ def curve_shapes(popularity: DataFrame, k: int = 3) -> DataFrame:
     """
     slots = series.slot_names(popularity.columns)
     hours = slots[series.SLOTS_PER_HOUR - 1 :: series.SLOTS_PER_HOUR]
-    usable = popularity.dropna(subset=slots).where(F.col(slots[-1]) > 0)
-    curves = usable.select(
-        series.slot_array(hours).alias("hours"), F.array_max(series.slot_array(slots)).alias("peak")
-    )
+    values = F.col("slots")
+    peak = F.when(F.array_size(F.array_compact(values)) == len(slots), F.array_max(values))
     point = F.transform("hours", lambda shares: F.greatest(shares, F.lit(0.0)) / F.col("peak"))
+    curves = (
+        popularity.where(F.col(slots[-1]) > 0)
+        .select(series.slot_array(slots).alias("slots"), series.slot_array(hours).alias("hours"))
+        .select("hours", F.explode(F.array_compact(F.array(peak))).alias("peak"))
+    )
     points = materialize(curves.select(point.alias("point")), "curves")
     rows = [
         (number, hour, value, size)

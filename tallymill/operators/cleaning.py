@@ -2,13 +2,17 @@
 
 from collections.abc import Mapping, Sequence
 from functools import reduce
-from operator import add, and_
+from operator import and_
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tallymill.functions.parsing import parse_decimal
+
 MISSING_MARK = "?"
 
+_PRESENT, _BLANK, _MARKED = range(3)
+
 
 def is_present(cell: Column, mark: str = MISSING_MARK) -> Column:
     """True unless a text cell is null, empty or exactly the missing-value mark."""
@@ -30,26 +34,45 @@ def drop_incomplete(frame: DataFrame, mark: str = MISSING_MARK) -> DataFrame:
 
 
 def cast_columns(frame: DataFrame, types: Mapping[str, str]) -> DataFrame:
-    """Cast the named columns; a value that does not fit its type becomes null."""
-    return frame.withColumns({name: frame[name].try_cast(kind) for name, kind in types.items()})
+    """Cast the named columns; a value that does not fit its type becomes null.
+
+    Text becomes a float or a double only if it is a finite decimal number.
+    """
+    current = dict(frame.dtypes)
+
+    def cast(name: str, kind: str) -> Column:
+        if current[name] == "string" and kind in ("float", "double"):
+            return parse_decimal(frame[name], kind, padded=True)
+        return frame[name].try_cast(kind)
+
+    return frame.withColumns({name: cast(name, kind) for name, kind in types.items()})
 
 
 def audit_missing(frame: DataFrame, columns: Sequence[str], mark: str = MISSING_MARK) -> DataFrame:
     """Count, in one pass, each column's blank and marked cells and the rows that it alone spoils.
 
+    Rows are first counted by their pattern of missing cells, of which there are few.
     ``complete_rows``, the same in every row, is what :func:`drop_incomplete` would keep.
     """
-    missing = {name: ~is_present(F.col(name), mark) for name in columns}
-    gaps = F.col("_gaps")
-    audits = (
-        F.struct(
-            F.lit(name).alias("column_name"),
-            F.count_if(F.col(name).isNull() | (F.col(name) == "")).alias("blank_count"),
-            F.count_if(F.col(name) == mark).alias("marked_count"),
-            F.count_if((gaps == 1) & missing[name]).alias("sole_cause_count"),
-            F.count_if(gaps == 0).alias("complete_rows"),
-        )
+    kinds = (
+        F.when(F.col(name) == mark, _MARKED).when(F.col(name) != "", _PRESENT).otherwise(_BLANK)
         for name in columns
     )
-    counted = frame.withColumn("_gaps", reduce(add, (gap.cast("int") for gap in missing.values())))
-    return counted.agg(F.array(*audits).alias("audits")).select(F.inline("audits"))
+    patterns = frame.groupBy(F.array(*kinds).alias("kinds")).agg(F.count("*").alias("rows"))
+    gaps = F.array_size(F.array_remove("kinds", _PRESENT))
+    cells = patterns.select("rows", gaps.alias("gaps"), F.posexplode("kinds").alias("place", "kind"))
+    every_column = frame.sparkSession.range(len(columns), numPartitions=1).toDF("place")
+
+    def rows(condition: Column) -> Column:
+        return F.sum(F.when(condition, F.col("rows")).otherwise(0))
+
+    return (
+        cells.unionByName(every_column, allowMissingColumns=True)
+        .groupBy(F.lit(list(columns))[F.col("place")].alias("column_name"))
+        .agg(
+            rows(F.col("kind") == _BLANK).alias("blank_count"),
+            rows(F.col("kind") == _MARKED).alias("marked_count"),
+            rows((F.col("kind") != _PRESENT) & (F.col("gaps") == 1)).alias("sole_cause_count"),
+            rows(F.col("gaps") == 0).alias("complete_rows"),
+        )
+    )

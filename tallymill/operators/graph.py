@@ -6,7 +6,6 @@ from pyspark.sql import functions as F
 from tallymill.operators import skew
 from tallymill.workspace import materialize
 
-BROADCAST_NODE_LIMIT = 500_000
 STEPS_PER_CHECKPOINT = 5
 
 
@@ -24,7 +23,7 @@ class WordGraph:
             F.count("*").alias("degree"), F.sum("weight").alias("strength")
         )
         self._nodes = materialize(nodes.withColumn("node", F.monotonically_increasing_id()), "nodes")
-        self._fits_broadcast = self._nodes.count() <= BROADCAST_NODE_LIMIT
+        self._has_hubs = not self._nodes.where(F.col("degree") > skew.ROWS_PER_SALT).isEmpty()
 
         ids = self._nodes.select(group, "word", "node", "degree")
         for end, other in ("12", "21"):
@@ -45,14 +44,15 @@ class WordGraph:
     def _send(self, values: DataFrame) -> DataFrame:
         """Put each node's row of ``values`` on each of its links.
 
-        A small graph's values are broadcast. In a large one, the links of a hub are split into
-        parts, and its row is copied to each.
+        Values that were aggregated by node are already where the links are sent, so a step costs one
+        shuffle. If there are hubs, their links are split into parts and their rows copied to each.
         """
-        if self._fits_broadcast:
-            return self._links.join(F.broadcast(values), "node")
-        parts = values.withColumn("parts", F.ceil(F.col("degree") / skew.ROWS_PER_SALT))
-        parts = parts.withColumn("part", skew.every_part("parts"))
-        return self._links.join(parts.hint("shuffle_hash"), ["node", "part"])
+        keys = ["node"]
+        if self._has_hubs:
+            parts = values.withColumn("parts", F.ceil(F.col("degree") / skew.ROWS_PER_SALT))
+            values = parts.withColumn("part", skew.every_part("parts"))
+            keys.append("part")
+        return self._links.join(values.hint("shuffle_hash"), keys)
 
     def rank(self, steps: int = 20, damping: float = 0.85) -> DataFrame:
         """``(group, word, neighbor_count, score)`` after ``steps`` steps of weighted PageRank."""

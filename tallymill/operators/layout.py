@@ -1,4 +1,4 @@
-"""How many tasks a table is worth."""
+"""What a table's stored size says about its tasks and joins."""
 
 import math
 
@@ -26,10 +26,16 @@ def task_count(scan: DataFrame) -> int:
     return max(core_count(scan.sparkSession), math.ceil(_stored_bytes(scan) / BYTES_PER_TASK))
 
 
-def spread(scan: DataFrame) -> DataFrame:
+def spread(scan: DataFrame, bytes_per_core: int = BYTES_PER_TASK) -> DataFrame:
     """Deal the rows of a small scan out to all cores; a large scan is left unshuffled.
 
     A few megabytes of compressed text are one split to Spark but many seconds of tokenizing.
     """
     cores = core_count(scan.sparkSession)
-    return scan.repartition(cores) if task_count(scan) == cores else scan
+    return scan.repartition(cores) if _stored_bytes(scan) < cores * bytes_per_core else scan
+
+
+def fits_broadcast(scan: DataFrame) -> bool:
+    """Tell whether the files behind ``scan`` are within the session's broadcast threshold."""
+    settings = scan.sparkSession._jsparkSession.sessionState().conf()
+    return _stored_bytes(scan) <= settings.autoBroadcastJoinThreshold()

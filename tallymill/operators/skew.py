@@ -9,7 +9,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tallymill.operators.layout import shuffle_partitions
+from tallymill.operators.layout import fits_broadcast, shuffle_partitions
 
 HOT_KEY_LIMIT = 20_000
 ROWS_PER_SALT = 200_000
@@ -40,9 +40,12 @@ def salted_join(
     """Join many ``rows`` to a ``lookup`` with one row per key; ``how`` is inner or left.
 
     The lookup's column ``size`` says about how many rows have that key. The rows of a hot key are
-    dealt out by ``salt_by``, and its lookup row is copied to each share.
+    dealt out by ``salt_by``, and its lookup row is copied to each share. A lookup that is small
+    enough is broadcast instead.
     """
     keys = list(keys)
+    if fits_broadcast(lookup):
+        return rows.join(F.broadcast(lookup), keys, how)
     hot = lookup.where(F.col(size) > ROWS_PER_SALT).orderBy(F.desc(size), *keys)
     hot = hot.limit(HOT_KEY_LIMIT).select(*keys, F.ceil(F.col(size) / ROWS_PER_SALT).alias("_salts"))
 

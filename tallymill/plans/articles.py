@@ -106,8 +106,9 @@ def republications(articles: DataFrame) -> DataFrame:
     numbers = F.transform(
         hashed_shingles(content_words()), lambda shingle: F.shiftrightunsigned(shingle, 32)
     )
-    rows = articles.select(F.col("article_id").alias("doc_id"), hashes.signature(numbers))
-    signatures = minhash.merge_signatures(rows.toDF("doc_id", "signature"), len(hashes))
+    rows = articles.select(F.col("article_id").alias("doc_id"), numbers.alias("numbers"))
+    signed = rows.select("doc_id", hashes.signature(F.col("numbers")).alias("signature"))
+    signatures = minhash.merge_signatures(signed, len(hashes))
     groups = group_copies(materialize(signatures, "signatures"), "signature")
     candidates = lsh.leader_candidates(groups, banding)
     estimated = with_documents(candidates, groups.leaders, groups.leaders, "signature").select(

@@ -7,6 +7,7 @@ from tallymill.functions.formatting import join_fields
 from tallymill.jobs import meters as jobs
 from tallymill.models import clustering, linear
 from tallymill.operators import cleaning, statistics
+from tallymill.operators.layout import spread
 from tallymill.plans import meters
 from tallymill.plans.meters import MEASURES
 from tallymill.sources.delimited import read_unquoted
@@ -21,8 +22,13 @@ def _readings(spark: SparkSession, sf_dir: str) -> DataFrame:
     return load_table(spark, sf_dir, "meter_readings")
 
 
+def _spread_readings(spark: SparkSession, sf_dir: str) -> DataFrame:
+    # Parsing a reading costs little more than shuffling it, so only a tiny table is dealt out.
+    return spread(_readings(spark, sf_dir), bytes_per_core=1 << 20)
+
+
 def _cleaned(spark: SparkSession, sf_dir: str) -> DataFrame:
-    return meters.clean_readings(_readings(spark, sf_dir))
+    return meters.clean_readings(_spread_readings(spark, sf_dir))
 
 
 def _exports(spark: SparkSession, sf_dir: str) -> str:
@@ -59,7 +65,7 @@ def meter_missing_value_audit(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 def meter_load_profile(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Give each meter's typical power by hour of the day, on weekdays and on weekends."""
-    return meters.load_profile(_readings(spark, sf_dir))
+    return meters.load_profile(_spread_readings(spark, sf_dir))
 
 
 def meter_correlations(spark: SparkSession, sf_dir: str) -> DataFrame:

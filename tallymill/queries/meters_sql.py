@@ -59,7 +59,7 @@ _LINES = r"""
 
 EXPORT_CELLS = f"""
     SELECT {", ".join(f"nullif(f[{at}], '') AS {name}" for at, name in enumerate(FILE_COLUMNS, 1))}
-    FROM ({_LINES})"""
+    FROM ({_LINES}) WHERE trim(line) <> ''"""
 
 EXPORT_PROFILE = f"""
     WITH cleaned AS (
@@ -137,7 +137,7 @@ UNMARKED_READINGS = f"""
     FROM meter_readings"""
 
 FLOAT_READINGS = f"""
-    SELECT * REPLACE ({", ".join(f"TRY_CAST({name} AS FLOAT) AS {name}" for name in MEASURES)})
+    SELECT * REPLACE ({", ".join(f"{_measure(name)} AS {name}" for name in MEASURES)})
     FROM meter_readings"""
 
 HOURLY_LOAD = f"""{_WITH}

@@ -1,5 +1,7 @@
 """Every query whose result SQL can state gives the same rows and types as DuckDB."""
 
+from concurrent.futures import ThreadPoolExecutor
+
 import pytest
 
 from tallymill.queries import (
@@ -160,14 +162,22 @@ STATEMENTS = {
     streams.stream_near_duplicates: duplicates_sql.COPY_FLAGS,
 }
 
-each_query = pytest.mark.parametrize("query", STATEMENTS, ids=lambda query: query.__name__)
 
+@pytest.fixture(scope="module", params=["stored_tables", "awkward_tables"])
+def comparisons(request, spark):
+    """The selected comparisons over one folder, run side by side since each is mostly latency."""
+    folder = request.getfixturevalue(request.param)
+
+    def compare(query):
+        assert_matches_sql(query(spark, folder), STATEMENTS[query], folder)
 
-@each_query
-def test_stored_tables(spark, stored_tables, query):
-    assert_matches_sql(query(spark, stored_tables), STATEMENTS[query], stored_tables)
+    cases = (test.callspec.params for test in request.session.items if test.parent is request.node)
+    selected = [case["query"] for case in cases if case["comparisons"] == request.param]
+    pool = ThreadPoolExecutor(max_workers=4)
+    yield {query: pool.submit(compare, query) for query in selected}
+    pool.shutdown(cancel_futures=True)
 
 
-@each_query
-def test_awkward_tables(spark, awkward_tables, query):
-    assert_matches_sql(query(spark, awkward_tables), STATEMENTS[query], awkward_tables)
+@pytest.mark.parametrize("query", STATEMENTS, ids=lambda query: query.__name__)
+def test_query_matches_sql(comparisons, query):
+    comparisons[query].result()
