@@ -18,6 +18,7 @@ from tallymill.sources.delimited import read_csv, read_header
 from tallymill.sources.files import source_file_name
 from tallymill.sources.merge_table import MergeTable
 from tallymill.sources.sinks import run_together, write_csv, write_lines
+from tallymill.sources.tables import SCHEMAS, local_table
 from tallymill.workspace import materialize
 
 STORY_FILE_SCHEMA = (
@@ -37,7 +38,10 @@ def read_shards(spark: SparkSession, folder: str) -> DataFrame:
     A shard is headered CSV of an id and its slots: either a file ``<platform>_<topic>.csv`` or a
     subfolder ``platform=<platform>/topic=<topic>``.
     """
-    identity, *slots = read_header(spark, folder)
+    header = read_header(spark, folder)
+    if not header:
+        return local_table(spark, [], SCHEMAS["popularity"])
+    identity, *slots = header
     schema = ", ".join([f"`{identity}` bigint", *(f"`{slot}` double" for slot in slots)])
     if any(name.startswith("platform=") for name in filesystem.list_names(spark, folder)):
         schema += ", platform string, topic string"

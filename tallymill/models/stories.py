@@ -35,9 +35,12 @@ def _clip(value: Column, low: float, high: float) -> Column:
 
 
 def predict_topics(stories: DataFrame) -> DataFrame:
-    """Suggest a topic for every story from its title and headline, by naive Bayes."""
+    """Suggest a topic for every story from its title and headline, by naive Bayes.
+
+    The complement form (Rennie et al., 2003) keeps the largest topic from swallowing the others.
+    """
     rows = stories.select("id_link", "topic", held_out(), _words("title", "headline"))
-    hasher = HashingTF(inputCol="words", outputCol="features", numFeatures=WORD_FEATURES, binary=True)
+    hasher = HashingTF(inputCol="words", outputCol="features", numFeatures=WORD_FEATURES)
     rows = hasher.transform(rows)
     training = rows.where(~F.col("held_out") & F.col("topic").isNotNull())
     found = training.select("topic").distinct().limit(TOPIC_LIMIT + 1).collect()
@@ -47,7 +50,7 @@ def predict_topics(stories: DataFrame) -> DataFrame:
     if found:
         topics = F.lit(sorted(row.topic for row in found))
         labelled = training.withColumn("label", F.array_position(topics, F.col("topic")) - 1)
-        rows = NaiveBayes(smoothing=0.05).fit(labelled).transform(rows)
+        rows = NaiveBayes(modelType="complement", smoothing=0.3).fit(labelled).transform(rows)
         predicted = topics[F.col("prediction").cast("int")]
     return rows.select("id_link", "topic", "held_out", predicted.alias("predicted_topic"))
 

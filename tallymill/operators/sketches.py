@@ -81,7 +81,8 @@ def heavy_words(frame: DataFrame, words: Column, share: float, error: float) ->
         F.count("*").alias("total"),
         F.expr(f"approx_top_k_accumulate(word, {counters})").alias("sketch"),
     )
-    merged = partial.agg(
+    # A constant key gives no row for no words, where a global merge of no sketches would fail.
+    merged = partial.groupBy(F.lit("all")).agg(
         F.sum("total").alias("word_total"),
         F.expr(f"approx_top_k_combine(sketch, {counters})").alias("sketch"),
     )

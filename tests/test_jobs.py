@@ -163,16 +163,17 @@ DOCUMENT_CSV = f"a,b,c,d,e\n1,,,,{STORY}\n2,,,,{STORY}\n3,,,,\n4,,,,\n5,,,,no su
 TAGGED = "".join(f'<REC NEWID="{n}"><BODY>{STORY if n < 3 else ""}</REC>' for n in range(1, 5))
 
 
+# Hash values that range over a vocabulary of a dozen collide, so there document 5 is a candidate too.
 @pytest.mark.parametrize(
-    "job, content",
+    "job, content, pairs",
     [
-        (duplicates.run_containment_candidates, DOCUMENT_CSV),
-        (duplicates.run_word_candidates, DOCUMENT_CSV),
-        (duplicates.run_archive_candidates, TAGGED),
+        (duplicates.run_containment_candidates, DOCUMENT_CSV, [(1, 2), (1, 5), (2, 5)]),
+        (duplicates.run_word_candidates, DOCUMENT_CSV, [(1, 2), (1, 5), (2, 5)]),
+        (duplicates.run_archive_candidates, TAGGED, [(1, 2)]),
     ],
     ids=["containment", "words", "archive"],
 )
-def test_candidate_jobs_resume_from_finished_stages(spark, folder_of, out, monkeypatch, job, content):
+def test_candidate_jobs_resume(spark, folder_of, out, monkeypatch, job, content, pairs):
     source = folder_of({"documents": content})
     with pytest.raises(ValueError):
         job(spark, source, str(out), bands=3)
@@ -184,9 +185,10 @@ def test_candidate_jobs_resume_from_finished_stages(spark, folder_of, out, monke
     finished = {path: path.stat().st_mtime_ns for path in out.glob("stages/*/*/part-*")}
     assert any(path.parent.name == "signatures" for path in finished)
 
-    assert_same_rows(job(spark, source, str(out)), [(1, 2)])
+    assert_same_rows(job(spark, source, str(out)), pairs)
     assert finished == {path: path.stat().st_mtime_ns for path in finished}
-    assert set(written_text(out / "candidate_pairs").splitlines()) == {"doc1,doc2", "1,2"}
+    lines = set(written_text(out / "candidate_pairs").splitlines())
+    assert lines == {"doc1,doc2", *(f"{first},{second}" for first, second in pairs)}
 
 
 def test_command_line_lists_and_runs_queries(spark, stored_tables, out, capsys):
