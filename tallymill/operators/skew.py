@@ -15,6 +15,8 @@ HOT_KEY_LIMIT = 20_000
 ROWS_PER_SALT = 200_000
 TILE_SIDE = 512
 
+TILE = ["_tile_row", "_tile_column"]
+
 
 def own_part(identity: Column | str, parts: str) -> Column:
     """The part, out of the column ``parts`` (null meaning one), that a row belongs to.
@@ -56,32 +58,50 @@ def salted_join(
     return left.join(right, [*keys, "_salt"], how).drop("_salt")
 
 
-def tiled_join(
-    left: DataFrame, right: DataFrame, keys: Sequence[str], left_id: str, right_id: str
-) -> DataFrame:
-    """Inner-join two tables that may both repeat a key.
-
-    Such a join is skewed by its output, which adaptive execution cannot see. The matches of a
-    crowded key are therefore cut into tiles of about ``TILE_SIDE`` rows a side, by the two id
-    columns, and each tile is a join key of its own. Both inputs are read twice.
+def cut_into_tiles(
+    left: DataFrame,
+    right: DataFrame,
+    keys: Sequence[str],
+    left_id: str,
+    right_id: str,
+    shape: tuple[int, int],
+) -> tuple[DataFrame, DataFrame]:
+    """Add the ``TILE`` columns to both tables, so that two rows of a key meet in exactly one tile.
+
+    A tile has about ``shape`` left and right rows, dealt out by the two id columns. Only the rows
+    of keys that need several tiles are copied. Both inputs are read twice.
     """
-    keys = list(keys)
     digest = F.xxhash64(*keys).alias("_key")
     sides = left.select(digest, F.lit(True).alias("_left")).union(right.select(digest, F.lit(False)))
     grid = sides.groupBy("_key").agg(
-        F.ceil(F.count_if("_left") / TILE_SIDE).alias("_rows"),
-        F.ceil(F.count_if(~F.col("_left")) / TILE_SIDE).alias("_columns"),
+        F.ceil(F.count_if("_left") / shape[0]).alias("_rows"),
+        F.ceil(F.count_if(~F.col("_left")) / shape[1]).alias("_columns"),
     )
+    grid = grid.withColumns({name: F.greatest(name, F.lit(1)) for name in ("_rows", "_columns")})
     tiles = F.col("_rows") * F.col("_columns")
     crowded = grid.where(tiles > 1).orderBy(tiles.desc(), "_key").limit(HOT_KEY_LIMIT)
-    tile_key = [*keys, "_row", "_column"]
 
-    def tiled(side: DataFrame, row: Column, column: Column) -> DataFrame:
+    def tiled(side: DataFrame, *place: Column) -> DataFrame:
         sized = side.select("*", digest).join(F.broadcast(crowded), "_key", "left")
-        placed = sized.select(*side.columns, row.alias("_row"), column.alias("_column"))
-        # A fixed partition count keeps small inputs with large outputs from being coalesced.
-        return placed.repartition(shuffle_partitions(side.sparkSession), *tile_key)
+        return sized.select(*side.columns, *(part.alias(name) for part, name in zip(place, TILE)))
 
-    left = tiled(left, own_part(left_id, "_rows"), every_part("_columns"))
-    right = tiled(right, every_part("_rows"), own_part(right_id, "_columns"))
-    return left.join(right, tile_key).drop("_row", "_column")
+    return (
+        tiled(left, own_part(left_id, "_rows"), every_part("_columns")),
+        tiled(right, every_part("_rows"), own_part(right_id, "_columns")),
+    )
+
+
+def tiled_join(
+    left: DataFrame, right: DataFrame, keys: Sequence[str], left_id: str, right_id: str
+) -> DataFrame:
+    """Inner-join two tables that may both repeat a key.
+
+    Such a join is skewed by its output, which adaptive execution cannot see. The matches of a
+    crowded key are therefore cut into tiles, and each tile is a join key of its own.
+    """
+    tile_key = [*keys, *TILE]
+    sides = cut_into_tiles(left, right, keys, left_id, right_id, (TILE_SIDE, TILE_SIDE))
+    # A fixed partition count keeps small inputs with large outputs from being coalesced.
+    partitions = shuffle_partitions(left.sparkSession)
+    left, right = (side.repartition(partitions, *tile_key) for side in sides)
+    return left.join(right, tile_key).drop(*TILE)

@@ -126,7 +126,9 @@ def test_bad_settings_are_refused():
 
 @pytest.fixture
 def containing(spark, monkeypatch):
-    monkeypatch.setattr(containment, "DOCUMENTS_PER_BLOCK", 70)
+    monkeypatch.setattr(containment, "SHINGLES_PER_GROUP", 20)
+    monkeypatch.setattr(containment, "DOCUMENTS_PER_TILE", 150)
+    monkeypatch.setattr(containment, "DOCUMENTS_PER_STEP", 70)
     monkeypatch.setattr(containment, "SHINGLES_PER_STEP", 16)
     draw, sets = random.Random(6), families(300, 6)
     words = sorted({word for items in sets.values() for word in items if len(word) < 3} | {"absent"})
@@ -136,14 +138,13 @@ def containing(spark, monkeypatch):
     return as_sets(spark, sets, "words"), vocabulary, shingles, cells
 
 
-def test_containment_over_several_blocks(as_if_large, containing):
+def test_containment_over_several_tiles(as_if_large, containing):
     documents, vocabulary, _, cells = containing
     assert_same_rows(containment.contained_shingles(documents, vocabulary), cells)
 
 
-def test_searching_the_top_first_finds_the_true_first_positions(containing, monkeypatch):
-    monkeypatch.setattr(permutations, "FIRST_SEARCH_DEPTH", 20)
-    monkeypatch.setattr(permutations, "SEARCH_GROWTH", 5)
+def test_first_positions_of_contained_shingles(as_if_large, containing, monkeypatch):
+    monkeypatch.setattr(permutations, "DIGESTS_PER_RANGE", 30)
     documents, vocabulary, shingles, cells = containing
     firsts = {}
     for ordering in range(3):
