@@ -8,8 +8,9 @@ from pyspark.sql import functions as F
 from tallymill.functions.formatting import join_fields, percent_text, record_line
 from tallymill.operators.layout import spread
 from tallymill.plans import articles as plans
+from tallymill.session import run_together
 from tallymill.sources.delimited import read_csv_inferred
-from tallymill.sources.sinks import read_report, run_together, write_lines
+from tallymill.sources.sinks import read_report, write_lines
 from tallymill.workspace import materialize
 
 COUNT_REPORTS = ("title_total", "content_total", "title_daily", "content_daily")

@@ -9,8 +9,9 @@ from pyspark.sql import functions as F
 from tallymill.functions.formatting import join_fields
 from tallymill.operators import statistics
 from tallymill.plans import meters
+from tallymill.session import run_together
 from tallymill.sources.delimited import read_unquoted
-from tallymill.sources.sinks import run_together, write_lines
+from tallymill.sources.sinks import write_lines
 from tallymill.workspace import materialize
 
 # Each text report's line and the statistics that fill it.

@@ -11,7 +11,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallymill.operators.copies import CopyGroups, group_copies
-from tallymill.operators.skew import salted_join, tiled_join
+from tallymill.operators.skew import salted_join, tiled_self_join
 from tallymill.workspace import materialize
 
 BUCKET = ["band_no", "band"]
@@ -60,9 +60,8 @@ def bucket_links(bands: DataFrame) -> DataFrame:
 
 
 def _bucket_mates(bands: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
-    left, right = (bands.withColumnRenamed("doc_id", side) for side in ("doc1", "doc2"))
-    mates = tiled_join(left, right, [*keep, *BUCKET], "doc1", "doc2")
-    return mates.where(F.col("doc1") < F.col("doc2")).select(*keep, "doc1", "doc2").distinct()
+    mates = tiled_self_join(bands, [*keep, *BUCKET], "doc_id")
+    return mates.select(*keep, "first", "second").toDF(*keep, "doc1", "doc2").distinct()
 
 
 def leader_candidates(groups: CopyGroups, banding: Banding) -> DataFrame:

@@ -1,7 +1,7 @@
 """Equi-joins that split hot keys between tasks. They give the same rows as a plain join.
 
-Both broadcast a list of at most ``HOT_KEY_LIMIT`` keys. A key that misses the list is joined as
-usual, and holds less than that fraction of the work.
+The list of hot keys that is broadcast has at most ``HOT_KEY_LIMIT`` entries. A key that misses it is
+joined as usual, and holds less than that fraction of the work.
 """
 
 from collections.abc import Sequence
@@ -10,6 +10,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallymill.operators.layout import fits_broadcast, shuffle_partitions
+from tallymill.workspace import materialize
 
 HOT_KEY_LIMIT = 20_000
 ROWS_PER_SALT = 200_000
@@ -99,9 +100,31 @@ def tiled_join(
     Such a join is skewed by its output, which adaptive execution cannot see. The matches of a
     crowded key are therefore cut into tiles, and each tile is a join key of its own.
     """
+    shape = (TILE_SIDE, TILE_SIDE)
+    return _join_tiles(*cut_into_tiles(left, right, keys, left_id, right_id, shape), keys)
+
+
+def tiled_self_join(rows: DataFrame, keys: Sequence[str], identity: str) -> DataFrame:
+    """The ``keys`` and the ids ``first < second`` of each two rows with the same key.
+
+    Keys are counted by their hash first. Rows that are alone with their key, usually nearly all,
+    never reach the join, and the counts cut crowded keys into tiles as in :func:`tiled_join`.
+    """
+    keyed = rows.select(F.xxhash64(*keys).alias("_key"), *keys, identity)
+    shared = materialize(keyed.groupBy("_key").count().where(F.col("count") > 1), "shared-keys")
+    members = salted_join(keyed, shared, ["_key"], "count", identity)
+    members = members.withColumn("_tiles", F.ceil(F.col("count") / TILE_SIDE))
+    own, every = own_part(identity, "_tiles"), every_part("_tiles")
+    left = members.select("_key", *keys, identity, own, every).toDF("_key", *keys, "first", *TILE)
+    right = members.select("_key", *keys, identity, every, own).toDF("_key", *keys, "second", *TILE)
+    pairs = _join_tiles(left, right, ["_key", *keys])
+    return pairs.where(F.col("first") < F.col("second")).drop("_key")
+
+
+def _join_tiles(left: DataFrame, right: DataFrame, keys: Sequence[str]) -> DataFrame:
     tile_key = [*keys, *TILE]
-    sides = cut_into_tiles(left, right, keys, left_id, right_id, (TILE_SIDE, TILE_SIDE))
-    # A fixed partition count keeps small inputs with large outputs from being coalesced.
+    # A fixed partition count keeps small inputs with large outputs from being coalesced, and the
+    # hint keeps Spark from broadcasting a side by an estimate that ignores exploded arrays.
     partitions = shuffle_partitions(left.sparkSession)
-    left, right = (side.repartition(partitions, *tile_key) for side in sides)
-    return left.join(right, tile_key).drop(*TILE)
+    left, right = (side.repartition(partitions, *tile_key) for side in (left, right))
+    return left.join(right.hint("merge"), tile_key).drop(*TILE)

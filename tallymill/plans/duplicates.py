@@ -15,6 +15,7 @@ from tallymill.functions.shingles import ordered_shingles, sorted_shingles
 from tallymill.functions.text import drop_end_marks, letter_words, whitespace_words
 from tallymill.operators import incidence, lsh, minhash, similarity
 from tallymill.operators.components import label_components
+from tallymill.operators.copies import CopyGroups, group_copies
 from tallymill.operators.lsh import Banding
 from tallymill.operators.minhash import LinearHashes
 from tallymill.operators.permutations import Shuffles
@@ -92,15 +93,22 @@ def crowded_buckets(
     )
 
 
+def _signed_groups(documents: DataFrame, hashes: LinearHashes) -> CopyGroups:
+    """Documents grouped by their letter shingles, with ``features``, ``size`` and ``signature``."""
+    signed = minhash.sign_features(letter_shingle_sets(documents), hashes)
+    stored = materialize(signed.withColumn("size", F.array_size("features")), "signed")
+    return group_copies(stored, "features")
+
+
 def verified_pairs(
     documents: DataFrame, hashes: LinearHashes, bands: int = BAND_COUNT, threshold: float = SIMILAR
 ) -> DataFrame:
     """The candidate pairs that the text bears out, with their exact and estimated similarity."""
     banding = Banding(len(hashes), bands)
-    signed = minhash.sign_features(letter_shingle_sets(documents), hashes)
-    groups = similarity.group_equal_sets(signed)
+    groups = _signed_groups(documents, hashes)
+    leaders = groups.leaders
     candidates = similarity.with_documents(
-        lsh.leader_candidates(groups, banding), groups.leaders, groups.leaders, "features", "signature"
+        lsh.leader_candidates(groups, banding), leaders, leaders, "size", "features", "signature"
     )
     estimate = agreement(F.col("signature1"), F.col("signature2")).alias("estimate")
     pairs = similarity.verify(candidates, threshold).select("doc1", "doc2", "jaccard", estimate)
@@ -115,9 +123,12 @@ def band_tuning(
 ) -> DataFrame:
     """How many candidates each band count yields, and how many truly similar pairs it finds."""
     bandings = [Banding(len(hashes), bands) for bands in band_counts]
-    signed = minhash.sign_features(letter_shingle_sets(documents), hashes)
-    groups = similarity.group_equal_sets(signed)
-    return lsh.compare_bandings(groups, similarity.similar_leaders(groups, threshold), bandings)
+    groups = _signed_groups(documents, hashes)
+    cores = similarity.shared_cores(groups.leaders, threshold)
+    candidates = similarity.core_candidates(cores, threshold)
+    candidates = similarity.with_documents(candidates, cores, cores, "size", "features")
+    similar = similarity.verify(candidates, threshold).select("doc1", "doc2")
+    return lsh.compare_bandings(groups, similar.union(groups.inner_pairs()), bandings)
 
 
 def clusters(documents: DataFrame, hashes: LinearHashes, bands: int = BAND_COUNT) -> DataFrame:
@@ -147,7 +158,7 @@ def redelivered(delivery: DataFrame, store: DataFrame, threshold: float = SIMILA
         .groupBy("doc_id")
         .agg(F.collect_list("feature").alias("features"))
     )
-    pairs = similarity.similar_across(delivered, stored, threshold)
+    pairs = similarity.similar_across(materialize(delivered, "delivered"), stored, threshold)
     return pairs.where(F.col("doc1") != F.col("doc2")).select(
         F.col("doc1").alias("delivered_id"), F.col("doc2").alias("stored_id"), "jaccard"
     )

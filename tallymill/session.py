@@ -1,5 +1,9 @@
-"""Spark sessions for the command line and for local work."""
+"""Spark sessions for the command line and for local work, and concurrent jobs within one."""
 
+from collections.abc import Callable
+from concurrent.futures import ThreadPoolExecutor
+
+from pyspark import inheritable_thread_target
 from pyspark.sql import SparkSession
 
 _DEFAULTS = {
@@ -30,3 +34,13 @@ def local_session(
             **(settings or {}),
         }
     )
+
+
+def run_together(spark: SparkSession, *steps: Callable[[], object]) -> list:
+    """Run independent steps as concurrent Spark jobs and return their results in order.
+
+    The short final stages of one output then overlap with the scans of another.
+    """
+    with ThreadPoolExecutor(max_workers=len(steps)) as pool:
+        running = [pool.submit(inheritable_thread_target(spark)(step)) for step in steps]
+        return [step.result() for step in running]
