@@ -186,7 +186,7 @@ def merge_monthly_word_counts(stories: DataFrame, path: str) -> DataFrame:
     for month in months:
         start = F.lit(f"{month}-01").cast("timestamp_ntz")
         load = stories.where((collected >= start) & (collected < start + F.expr("interval 1 month")))
-        counts = frequency.count_words(load, news.words("headline"), ["topic"])
-        dated = counts.withColumns({"first_load": F.lit(month), "last_load": F.lit(month)})
-        table.apply(int(month.replace("-", "")), dated, merged=True)
+        words = frequency.explode_words(load, news.words("headline"), ["topic"])
+        counted = {"word_count": F.lit(1), "first_load": F.lit(month), "last_load": F.lit(month)}
+        table.apply(int(month.replace("-", "")), words.withColumns(counted))
     return table.read()

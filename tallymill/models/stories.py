@@ -40,17 +40,26 @@ def predict_topics(stories: DataFrame) -> DataFrame:
     The complement form (Rennie et al., 2003) keeps the largest topic from swallowing the others.
     """
     rows = stories.select("id_link", "topic", held_out(), _words("title", "headline"))
-    hasher = HashingTF(inputCol="words", outputCol="features", numFeatures=WORD_FEATURES)
-    rows = hasher.transform(rows)
     training = rows.where(~F.col("held_out") & F.col("topic").isNotNull())
-    found = training.select("topic").distinct().limit(TOPIC_LIMIT + 1).collect()
+    # Only word totals matter to the model, and counting them first spares a large topic's task.
+    words = training.select("topic", F.explode_outer("words").alias("word"))
+    counts = materialize(words.groupBy("topic", "word").count(), "topic-words")
+    found = counts.select("topic").distinct().limit(TOPIC_LIMIT + 1).collect()
     if len(found) > TOPIC_LIMIT:
         raise ValueError(f"cannot tell more than {TOPIC_LIMIT} topics apart")
     predicted = F.lit(None).cast("string")
     if found:
         topics = F.lit(sorted(row.topic for row in found))
-        labelled = training.withColumn("label", F.array_position(topics, F.col("topic")) - 1)
-        rows = NaiveBayes(modelType="complement", smoothing=0.3).fit(labelled).transform(rows)
+        labelled = counts.select(
+            (F.array_position(topics, F.col("topic")) - 1).alias("label"),
+            F.array_compact(F.array("word")).alias("words"),
+            "count",
+        )
+        stages = [
+            HashingTF(inputCol="words", outputCol="features", numFeatures=WORD_FEATURES),
+            NaiveBayes(modelType="complement", smoothing=0.3, weightCol="count"),
+        ]
+        rows = Pipeline(stages=stages).fit(labelled).transform(rows)
         predicted = topics[F.col("prediction").cast("int")]
     return rows.select("id_link", "topic", "held_out", predicted.alias("predicted_topic"))
 

@@ -4,9 +4,11 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tallymill.operators import skew
+from tallymill.operators.ranking import top_per_group
 from tallymill.workspace import materialize
 
 STEPS_PER_CHECKPOINT = 5
+LEADING_WORDS = 5
 
 
 class WordGraph:
@@ -77,11 +79,11 @@ class WordGraph:
         return ranked.select(group, "word", F.col("degree").alias("neighbor_count"), "score")
 
     def communities(self, max_steps: int = 12) -> DataFrame:
-        """``(group, word, community, community_size, strength)`` by weighted label propagation.
+        """``(group, community, community_size, word, strength)`` by weighted label propagation.
 
         Each word takes the label with the most link weight around it. Its own label counts as much
         as its strongest link, which keeps two words from swapping labels forever. A community is
-        named after its strongest word.
+        named by its five strongest words.
         """
         group = self._group
         anchors = self._links.groupBy("node").agg(F.max("weight").alias("anchor"))
@@ -93,12 +95,14 @@ class WordGraph:
             if labels.where("changed").isEmpty():
                 break
         labelled = self._nodes.join(labels.select("node", "label"), "node")
-        named = labelled.groupBy(group, "label").agg(
-            F.min(F.struct(-F.col("strength"), "word"))["word"].alias("community"),
-            F.count("*").alias("community_size"),
-        )
+        strongest = [F.desc("strength"), "word"]
+        leaders = top_per_group(labelled, [group, "label"], strongest, LEADING_WORDS, "place", False)
+        in_order = F.sort_array(F.collect_list(F.struct("place", "word")))["word"]
+        names = leaders.groupBy(group, "label").agg(F.array_join(in_order, " ").alias("community"))
+        sizes = labelled.groupBy(group, "label").agg(F.count("*").alias("community_size"))
+        named = materialize(names.join(sizes, [group, "label"]), "communities")
         members = skew.salted_join(labelled, named, [group, "label"], "community_size", "word")
-        return members.select(group, "word", "community", "community_size", "strength")
+        return members.select(group, "community", "community_size", "word", "strength")
 
     def _relabel(self, labels: DataFrame) -> DataFrame:
         heard = self._send(labels).select(F.col("neighbor").alias("node"), "label", "weight")

@@ -1,4 +1,8 @@
-"""Estimates from small mergeable sketches, which shuffle kilobytes in place of a vocabulary."""
+"""Estimates from small mergeable sketches, which shuffle kilobytes in place of all values.
+
+A large scan makes hundreds of thousands of sketches, too many for one task, so all of these merge
+them in two steps.
+"""
 
 import math
 from collections.abc import Sequence
@@ -7,15 +11,45 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallymill.functions.shingles import hashed_shingles
+from tallymill.operators.statistics import summarize
 
-# 2^15 registers give a standard error of 0.6%.
+# 2^15 registers give a distinct count a standard error of 0.6%.
 HLL_PRECISION = 15
+# A quantile sketch of this size is off by about 0.02% of the ranks at 99% confidence.
+KLL_SIZE = 16_384
 MERGE_GROUPS = 64
+TASKS_PER_RUN = 8
+
+
+def _merge_group() -> Column:
+    return (F.floor(F.spark_partition_id() / TASKS_PER_RUN) % MERGE_GROUPS).alias("part")
+
+
+def _distinct_sketch(value: Column | str) -> Column:
+    return F.hll_sketch_agg(value, HLL_PRECISION).alias("sketch")
+
 
+def _distinct_estimate() -> Column:
+    return F.hll_sketch_estimate(F.hll_union_agg("sketch"))
 
-def distinct_sketch(value: Column | str) -> Column:
-    """An aggregate that sketches the distinct non-null values."""
-    return F.hll_sketch_agg(value, HLL_PRECISION)
+
+def percentiles(frame: DataFrame, measures: Sequence[str], percents: Sequence[int]) -> DataFrame:
+    """``(measure, pct, value_count, estimate)``, where each estimate is one of the values."""
+    partial = summarize(
+        frame.select(*measures, _merge_group()),
+        measures,
+        lambda value: [
+            F.count(value).alias("count"),
+            F.kll_sketch_agg_double(value, KLL_SIZE).alias("sketch"),
+        ],
+        by=["part"],
+    )
+    merged = partial.where(F.col("count") > 0).groupBy("measure").agg(
+        F.sum("count").alias("value_count"), F.kll_merge_agg_double("sketch", KLL_SIZE).alias("sketch")
+    )
+    estimates = F.kll_sketch_get_quantile_double("sketch", F.lit([pct / 100 for pct in percents]))
+    rows = F.inline(F.arrays_zip(F.lit(list(percents)), estimates)).alias("pct", "estimate")
+    return merged.select("*", rows).select("measure", "pct", "value_count", "estimate")
 
 
 def vocabulary_rollup(frame: DataFrame, words: Column, key: str, periods: Column) -> DataFrame:
@@ -24,16 +58,16 @@ def vocabulary_rollup(frame: DataFrame, words: Column, key: str, periods: Column
     Words are sketched once per ``key``. ``periods`` lists the periods that a key belongs to, and
     their estimates come from merging those sketches, not from another pass over the text.
     """
-    occurrences = frame.select(key, F.explode(words).alias("word"))
-    sketches = occurrences.groupBy(key).agg(
-        F.count("*").alias("total"), distinct_sketch(F.xxhash64("word")).alias("sketch")
+    occurrences = frame.select(key, _merge_group(), F.explode(words).alias("word"))
+    sketches = occurrences.groupBy(key, "part").agg(
+        F.count("*").alias("total"), _distinct_sketch(F.xxhash64("word"))
     )
     return (
         sketches.select(F.explode(periods).alias("period"), "total", "sketch")
         .groupBy("period")
         .agg(
             F.sum("total").alias("word_total"),
-            F.hll_sketch_estimate(F.hll_union_agg("sketch")).alias("distinct_words"),
+            _distinct_estimate().alias("distinct_words"),
         )
     )
 
@@ -56,11 +90,18 @@ def shingle_census(frame: DataFrame, words: Column, sizes: Sequence[int]) -> Dat
     )
     return (
         shingles.unionByName(every_size, allowMissingColumns=True)
+        .select("*", _merge_group())
+        .groupBy("shingle_size", "part")
+        .agg(
+            F.count_if(F.col("start") == 0).alias("documents"),
+            F.count("hash").alias("shingles"),
+            _distinct_sketch("hash"),
+        )
         .groupBy("shingle_size")
         .agg(
-            F.count_if(F.col("start") == 0).alias("document_count"),
-            F.count("hash").alias("shingle_total"),
-            F.hll_sketch_estimate(distinct_sketch("hash")).alias("distinct_shingles"),
+            F.sum("documents").alias("document_count"),
+            F.sum("shingles").alias("shingle_total"),
+            _distinct_estimate().alias("distinct_shingles"),
         )
     )
 
@@ -70,13 +111,11 @@ def heavy_words(frame: DataFrame, words: Column, share: float, error: float) ->
 
     Every such word is reported, none below ``share - error`` is, and counts are off by less than
     ``error`` of the total. Each task fills a frequent-items sketch of a size that depends on
-    ``error`` alone, and the sketches are merged in two steps.
+    ``error`` alone.
     """
     # The sketch overcounts by at most 3.5 times the total over its number of counters.
     counters = math.ceil(3.5 / error)
-    occurrences = frame.select(
-        (F.spark_partition_id() % MERGE_GROUPS).alias("part"), F.explode(words).alias("word")
-    )
+    occurrences = frame.select(_merge_group(), F.explode(words).alias("word"))
     partial = occurrences.groupBy("part").agg(
         F.count("*").alias("total"),
         F.expr(f"approx_top_k_accumulate(word, {counters})").alias("sketch"),

@@ -98,25 +98,3 @@ def correlations(frame: DataFrame, measures: Sequence[str]) -> DataFrame:
         for first, second in combinations(sorted(measures), 2)
     )
     return frame.agg(F.array(*rows).alias("rows")).select(F.inline("rows"))
-
-
-def approximate_percentiles(
-    frame: DataFrame, measures: Sequence[str], percents: Sequence[int], rank_error: float
-) -> DataFrame:
-    """``(measure, pct, value_count, estimate)`` from one mergeable sketch per measure.
-
-    An estimate is a value of the measure whose rank is off by at most ``rank_error`` of all values.
-    """
-    fractions = [percent / 100 for percent in percents]
-    accuracy = int(4 / rank_error)
-    sketched = summarize(
-        frame,
-        measures,
-        lambda value: [
-            F.count(value).alias("value_count"),
-            F.percentile_approx(value, fractions, accuracy).alias("estimates"),
-        ],
-    )
-    estimates = sketched.select("*", F.posexplode("estimates").alias("place", "estimate"))
-    pct = F.lit(list(percents))[F.col("place")].alias("pct")
-    return estimates.select("measure", pct, "value_count", "estimate")

@@ -119,11 +119,12 @@ def sub_themes(stories: DataFrame) -> DataFrame:
     """Communities of the lower-cased title words that belong together within each topic.
 
     Raw co-occurrence ties every word to "the", so a link is kept only if its two words share far
-    more titles than chance would have it, and is weighted by that log-likelihood ratio. A title
-    that several outlets ran counts once. Words without such a link are in no community.
+    more titles than chance would have it, and is weighted by that log-likelihood ratio. A story
+    that was revised or syndicated counts once. Words without such a link are in no community.
     """
     word_set = arrays.sorted_set(letter_words(F.lower(strip_non_letters(F.col("title")))))
-    titles = stories.where(F.col("topic").isNotNull()).select("topic", word_set.alias("words"))
+    versions = stories.where(F.col("topic").isNotNull()).groupBy("topic", "id_link")
+    titles = versions.agg(F.max("title").alias("title")).select("topic", word_set.alias("words"))
     pairs = cooccurrence.associations(titles.distinct(), F.col("words"), "topic", min_count=2)
     count, lift = F.col("pair_count"), F.col("lift")
     evidence = 2 * count * (F.log(lift) - 1 + 1 / lift)

@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from tallymill.functions.formatting import join_fields
 from tallymill.jobs import meters as jobs
 from tallymill.models import clustering, linear
-from tallymill.operators import cleaning, statistics
+from tallymill.operators import cleaning, sketches, statistics
 from tallymill.operators.layout import spread
 from tallymill.plans import meters
 from tallymill.plans.meters import MEASURES
@@ -80,8 +80,7 @@ def meter_outliers(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 def approx_meter_quantiles(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Estimate seven percentiles of each measure, to within a thousandth of the ranks."""
-    percents = (1, 5, 25, 50, 75, 95, 99)
-    return statistics.approximate_percentiles(_cleaned(spark, sf_dir), MEASURES, percents, 0.001)
+    return sketches.percentiles(_cleaned(spark, sf_dir), MEASURES, (1, 5, 25, 50, 75, 95, 99))
 
 
 def meter_load_clusters(spark: SparkSession, sf_dir: str) -> DataFrame:

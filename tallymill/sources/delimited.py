@@ -2,6 +2,7 @@
 
 from collections.abc import Sequence
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import IntegerType, LongType, StringType, StructField, StructType
@@ -44,11 +45,13 @@ def read_csv(
 
 
 def read_header(spark: SparkSession, path: str) -> list[str]:
-    """Return the column names in the first line of a set of CSV files."""
-    reader = spark.read.option("recursiveFileLookup", True)
-    if not reader.text(path).inputFiles():
+    """Return the column names in the first line of a folder's CSV files; none if it has no file."""
+    try:
+        return spark.read.csv(path, header=True, escape='"', recursiveFileLookup=True).columns
+    except AnalysisException as error:
+        if error.getCondition() != "UNABLE_TO_INFER_SCHEMA":
+            raise
         return []
-    return reader.csv(path, header=True, escape='"').columns
 
 
 def read_csv_inferred(spark: SparkSession, path: str, verbatim: Sequence[str] = ()) -> DataFrame:

@@ -6,6 +6,7 @@ from pyspark.sql.streaming import DataStreamReader
 
 from tallymill.functions.markup import decode_utf8, split_records
 from tallymill.functions.text import drop_carriage_return
+from tallymill.sources.tables import local_table
 
 Reader = DataFrameReader | DataStreamReader
 
@@ -27,8 +28,7 @@ def read_whole_files(spark: SparkSession, folder: str) -> DataFrame:
     Finding them compares names only; no content is shuffled.
     """
     scan = spark.read.format("binaryFile").load(folder)
-    paths = F.explode(F.split(F.lit("\n".join(scan.inputFiles()) or None).cast("string"), "\n"))
-    listed = spark.range(1).select(paths.alias("path"))
+    listed = local_table(spark, [(path,) for path in scan.inputFiles()], "path string")
     names = listed.select(_unescape(F.substring_index("path", "/", -1)).alias("file_name"))
     files = scan.select(source_file_name(), "content")
     empty = names.join(files.select("file_name"), "file_name", "left_anti")

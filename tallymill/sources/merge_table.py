@@ -67,18 +67,16 @@ class MergeTable:
         ``merged`` says that ``rows`` need no merging among themselves, which saves a shuffle.
         """
         committed = self._committed()
-        if load in map(_load_number, committed):
-            return False
         live = _live(committed)
-        fold = self._merge is not None and len(live) >= self._fold_every
-        if fold:
-            rows = self._merge(self._scan(live).unionByName(rows))
-        elif self._merge and not merged:
-            rows = self._merge(rows)
-        name = f"{len(committed):010d}_{load}_{_SNAPSHOT if fold else _CHANGES}"
-        rows.write.parquet(f"{self._path}/{name}", mode="overwrite")
-        filesystem.create_marker(self._spark, f"{self._path}/_commits/{name}")
-        return True
+        if self._merge and len(live) >= self._fold_every:
+            content = self._merge(self._scan(live).unionByName(rows))
+            return self._commit(committed, load, content, _SNAPSHOT)
+        changes = self._merge(rows) if self._merge and not merged else rows
+        return self._commit(committed, load, changes, _CHANGES)
+
+    def replace(self, load: int, content: DataFrame) -> bool:
+        """Make ``content`` the whole table, as load number ``load``, unless that was taken before."""
+        return self._commit(self._committed(), load, content, _SNAPSHOT)
 
     def superseded(self) -> list[str]:
         """Folders that new reads no longer touch, for the storage's retention policy to expire."""
@@ -86,6 +84,14 @@ class MergeTable:
         stale = committed[: len(committed) - len(_live(committed))]
         return [f"{self._path}/{name}" for name in stale]
 
+    def _commit(self, committed: list[str], load: int, rows: DataFrame, kind: str) -> bool:
+        if load in map(_load_number, committed):
+            return False
+        name = f"{len(committed):010d}_{load}_{kind}"
+        rows.write.parquet(f"{self._path}/{name}", mode="overwrite")
+        filesystem.create_marker(self._spark, f"{self._path}/_commits/{name}")
+        return True
+
     def _committed(self) -> list[str]:
         return filesystem.list_names(self._spark, f"{self._path}/_commits")
 

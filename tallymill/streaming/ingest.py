@@ -1,7 +1,8 @@
 """Loading raw files as they land in a folder.
 
 The checkpoint remembers every file that was loaded, so running a load again adds only new files
-and reads no old one. ``files_per_batch`` bounds a batch; by default it takes all that is new.
+and reads no old one. A backlog is worked off in batches of ``files_per_batch`` files, or else of as
+many bytes as the cluster can cache.
 """
 
 from dataclasses import dataclass
@@ -12,6 +13,7 @@ from pyspark.sql.streaming import DataStreamReader, StreamingQuery
 
 from tallymill.functions.formatting import record_line
 from tallymill.functions.parsing import parse_integer
+from tallymill.operators.layout import core_count
 from tallymill.plans import meters, news
 from tallymill.plans.archive import ArchiveFormat, extract_documents
 from tallymill.sources.delimited import MALFORMED, read_csv_records
@@ -20,6 +22,8 @@ from tallymill.sources.merge_table import MergeTable
 from tallymill.sources.tables import SCHEMAS
 from tallymill.streaming.runner import Schedule, append_to, for_each_batch
 
+BATCH_BYTES_PER_CORE = 512 << 20
+
 
 @dataclass(frozen=True)
 class Intake:
@@ -30,8 +34,9 @@ class Intake:
 
 
 def _arrivals(spark: SparkSession, files_per_batch: int | None) -> DataStreamReader:
-    reader = spark.readStream
-    return reader.option("maxFilesPerTrigger", files_per_batch) if files_per_batch else reader
+    if files_per_batch:
+        return spark.readStream.option("maxFilesPerTrigger", files_per_batch)
+    return spark.readStream.option("maxBytesPerTrigger", core_count(spark) * BATCH_BYTES_PER_CORE)
 
 
 def meter_intake(spark: SparkSession, folder: str) -> Intake:

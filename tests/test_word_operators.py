@@ -74,10 +74,11 @@ def test_sub_themes_recover_planted_phrases_despite_common_words(spark):
     filler = ["".join(draw.choices("abcdefgh", k=5)) for _ in range(200)]
     titles = [["the", *draw.sample(filler, 4), *draw.sample(phrase, 3)] for phrase in phrases * 40]
     titles += [["the", *draw.sample(filler, 6)] for _ in range(300)]
-    rows = [("markets", " ".join(title)) for title in titles + titles[-1:] * 200]
-    stories = local_table(spark, [*rows, (None, "oil chip"), ("markets", None)], "topic string, title string")
+    rows = [(n, "markets", " ".join(title)) for n, title in enumerate(titles + titles[-1:] * 200)]
+    rows += [(0, None, "oil chip"), (-1, "markets", None)]
+    stories = local_table(spark, rows, "id_link int, topic string, title string")
     found = news.sub_themes(stories).collect()
     communities = [{row.word for row in found if row.community == one.community} for one in found]
     assert all(set(phrase) in communities for phrase in phrases)
-    assert all(row.community in words for row, words in zip(found, communities))
+    assert all(set(row.community.split()) <= words for row, words in zip(found, communities))
     assert [row.community_size for row in found] == list(map(len, communities))
