@@ -33,6 +33,14 @@ def drop_incomplete(frame: DataFrame, mark: str = MISSING_MARK) -> DataFrame:
     return frame.where(reduce(and_, checks))
 
 
+def drop_unparsed(frame: DataFrame) -> DataFrame:
+    """Drop the rows in which a parsed column is null, without parsing twice.
+
+    Catalyst would copy the parsers into a plain filter; it moves no filter past a generator.
+    """
+    return frame.select(F.inline(F.array(F.struct(*frame.columns)))).dropna()
+
+
 def cast_columns(frame: DataFrame, types: Mapping[str, str]) -> DataFrame:
     """Cast the named columns; a value that does not fit its type becomes null.
 

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from tallymill.functions.parsing import parse_day_first, parse_decimal, parse_integer
 from tallymill.operators import statistics
-from tallymill.operators.cleaning import MISSING_MARK, drop_incomplete, is_present
+from tallymill.operators.cleaning import MISSING_MARK, drop_incomplete, drop_unparsed, is_present
 from tallymill.operators.medians import describe_groups
 
 READING_KEY = ("meter_id", "reading_date", "reading_time")
@@ -57,7 +57,7 @@ def timed_power(readings: DataFrame) -> DataFrame:
 def missing_times(readings: DataFrame) -> DataFrame:
     """``(meter_id, read_at)`` of the rows with a real time and no power value."""
     silent = readings.where(~is_present(F.col("global_active_power")))
-    return silent.select("meter_id", _read_at()).dropna()
+    return drop_unparsed(silent.select("meter_id", _read_at()))
 
 
 def load_profile(readings: DataFrame) -> DataFrame:

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from tallymill.operators import statistics
+from tallymill.operators.cleaning import drop_unparsed
 from tallymill.operators.intervals import join_stretches
 from tallymill.plans import meters
 from tallymill.sources.merge_table import MergeTable
@@ -53,8 +54,7 @@ def track_hourly_load(
     read_at = F.col("read_at")
     hour_start = F.timestamp_add("HOUR", F.hour(read_at), read_at.cast("date").cast("timestamp_ntz"))
     hours = (
-        meters.timed_power(readings)
-        .dropna()
+        drop_unparsed(meters.timed_power(readings))
         .dropDuplicates()
         .groupBy("meter_id", hour_start.alias("hour_start"))
         .agg(
