@@ -47,29 +47,39 @@ def _summary(function: Callable) -> str:
     return inspect.getdoc(function).splitlines()[0]
 
 
-def _run_job(job: Callable, **arguments) -> None:
-    job(build_session(), **arguments).show()
+def _run_job(settings: dict[str, str], job: Callable, **arguments) -> None:
+    job(build_session(settings), **arguments).show()
 
 
-def _run_load(load: Callable, source: str, output: str, every: str | None, batch: int | None) -> None:
-    load(build_session(), source, output, Schedule(interval=every), batch).awaitTermination()
+def _run_load(
+    settings: dict[str, str], load: Callable, source: str, output: str, every: str | None, batch: int | None
+) -> None:
+    load(build_session(settings), source, output, Schedule(interval=every), batch).awaitTermination()
 
 
-def _run_query(name: str, tables: str, output: str | None) -> None:
-    result = named_queries()[name](build_session(), tables)
+def _run_query(settings: dict[str, str], name: str, tables: str, output: str | None) -> None:
+    result = named_queries()[name](build_session(settings), tables)
     if output:
         result.write.parquet(output)
     else:
         result.show()
 
 
-def _list_queries() -> None:
+def _list_queries(_settings: dict[str, str]) -> None:
     for name, query in named_queries().items():
         print(f"{name}: {_summary(query)}")
 
 
+def _setting(text: str) -> tuple[str, str]:
+    name, value = text.split("=", 1)
+    return name, value
+
+
 def _parser() -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser(prog="tallymill", description=__doc__)
+    parser.add_argument(
+        "--conf", action="append", type=_setting, default=[], metavar="NAME=VALUE", help="a Spark setting"
+    )
     commands = parser.add_subparsers(required=True, metavar="COMMAND")
 
     def between_folders(name: str, function: Callable) -> argparse.ArgumentParser:
@@ -106,4 +116,5 @@ def _parser() -> argparse.ArgumentParser:
 def main(argv: Sequence[str] | None = None) -> None:
     """Run the command given by ``argv``, or by the process's arguments."""
     arguments = vars(_parser().parse_args(argv))
-    arguments.pop("run")(**arguments)
+    run, settings = arguments.pop("run"), dict(arguments.pop("conf"))
+    run(settings, **arguments)

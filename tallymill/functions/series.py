@@ -50,7 +50,7 @@ def observed_means(slots: Sequence[str], width: int) -> list[Column]:
     ]
 
 
-def first_slot_reaching(slots: Sequence[str], level: float) -> Column:
+def first_slot_reaching(slots: Sequence[str], level: Column | float) -> Column:
     """The number, from 1, of the first slot that is at least ``level``; null if there is none."""
     reached = F.transform(slot_array(slots), lambda value: value >= level)
     return F.nullif(F.array_position(reached, True), F.lit(0)).cast("int")

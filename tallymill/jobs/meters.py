@@ -34,7 +34,10 @@ def write_profile(
 def write_scaled(
     cleaned: DataFrame, output: str, measures: Sequence[str] = meters.MEASURES
 ) -> DataFrame:
-    """Write ``scaled``, a line of comma-joined scaled measures per reading; return the readings."""
+    """Write ``scaled``, a line of comma-joined scaled measures per reading; return the readings.
+
+    ``cleaned`` is read more than once, so it should be a stored table.
+    """
     scaled = meters.normalize(cleaned, measures)
     write_lines(scaled, join_fields(",", *scaled.columns[-len(measures) :]), f"{output}/scaled")
     return scaled

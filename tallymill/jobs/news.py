@@ -85,14 +85,14 @@ def write_sentiment(stories: DataFrame, output: str) -> DataFrame:
 
 
 def write_hourly_popularity(series: DataFrame, output: str) -> DataFrame:
-    """Write ``popularity_hourly``: for each platform, a series' id and a column per hour."""
+    """Write ``popularity_hourly``: each platform's shards stacked, with a column per hour."""
     means = popularity.wide_means(series, "hour")
     write_csv(means, f"{output}/popularity_hourly", ["platform"])
     return means
 
 
 def write_daily_popularity(series: DataFrame, output: str) -> DataFrame:
-    """Write ``popularity_daily``: for each platform, a series' id and a column per day."""
+    """Write ``popularity_daily``: each platform's shards stacked, with a column per day."""
     means = popularity.wide_means(series, "day")
     write_csv(means, f"{output}/popularity_daily", ["platform"])
     return means

@@ -22,32 +22,39 @@ class WordGraph:
         pairs = materialize(pairs, "pairs")
         ends = pairs.select(group, F.explode(F.array("word1", "word2")).alias("word"), "weight")
         nodes = ends.groupBy(group, "word").agg(
-            F.count("*").alias("degree"), F.sum("weight").alias("strength")
+            F.count("*").alias("degree"),
+            F.sum("weight").alias("strength"),
+            F.max("weight").alias("strongest_link"),
         )
         self._nodes = materialize(nodes.withColumn("node", F.monotonically_increasing_id()), "nodes")
         self._has_hubs = not self._nodes.where(F.col("degree") > skew.ROWS_PER_SALT).isEmpty()
+        self._links = materialize(self._directed(pairs), "links")
 
-        ids = self._nodes.select(group, "word", "node", "degree")
-        for end, other in ("12", "21"):
-            lookup = ids.toDF(group, f"word{end}", f"node{end}", f"degree{end}")
-            pairs = skew.salted_join(pairs, lookup, [group, f"word{end}"], f"degree{end}", f"word{other}")
-        directed = (
+    def _directed(self, pairs: DataFrame) -> DataFrame:
+        """Each link both ways, with its ``share`` of the node's weight and its ``part`` of a hub."""
+        figures = ["word", "node", "degree", "strength"]
+        directions = [("1", "2"), ("2", "1")]
+        for own, other in directions:
+            nodes = self._nodes.select(self._group, *(F.col(name).alias(name + own) for name in figures))
+            keys = [self._group, f"word{own}"]
+            pairs = skew.salted_join(pairs, nodes, keys, f"degree{own}", f"word{other}")
+        both_ways = (
             F.struct(
-                F.col(f"node{end}").alias("node"),
+                F.col(f"node{own}").alias("node"),
                 F.col(f"node{other}").alias("neighbor"),
-                F.ceil(F.col(f"degree{end}") / skew.ROWS_PER_SALT).alias("parts"),
+                (F.col("weight") / F.col(f"strength{own}")).alias("share"),
+                F.ceil(F.col(f"degree{own}") / skew.ROWS_PER_SALT).alias("parts"),
             )
-            for end, other in ("12", "21")
+            for own, other in directions
         )
-        links = pairs.select(F.inline(F.array(*directed)), "weight")
-        links = links.withColumn("part", skew.own_part("neighbor", "parts")).drop("parts")
-        self._links = materialize(links, "links")
+        links = pairs.select(F.inline(F.array(*both_ways)), "weight")
+        return links.withColumn("part", skew.own_part("neighbor", "parts")).drop("parts")
 
     def _send(self, values: DataFrame) -> DataFrame:
-        """Put each node's row of ``values`` on each of its links.
+        """Put each node's row of ``values``, which has its ``degree``, on each of its links.
 
-        Values that were aggregated by node are already where the links are sent, so a step costs one
-        shuffle. If there are hubs, their links are split into parts and their rows copied to each.
+        Values that were aggregated by node are already where the links are sent, so a step costs
+        one shuffle. If there are hubs, their rows are copied to each part of their links.
         """
         keys = ["node"]
         if self._has_hubs:
@@ -57,26 +64,27 @@ class WordGraph:
         return self._links.join(values.hint("shuffle_hash"), keys)
 
     def rank(self, steps: int = 20, damping: float = 0.85) -> DataFrame:
-        """``(group, word, neighbor_count, score)`` after ``steps`` steps of weighted PageRank."""
+        """``(group, word, neighbor_count, score)`` after ``steps`` steps of weighted PageRank.
+
+        Scores start at 1 and are divided by the size of their graph at the end, so that one plan
+        serves all graphs without knowing their sizes.
+        """
         group = self._group
-        sizes = self._nodes.groupBy(group).agg(F.count("*").alias("size"))
-        scores = skew.salted_join(self._nodes, sizes, [group], "size", "word").select(
-            "node", "degree", "strength", "size", (1 / F.col("size")).alias("score")
-        )
-        for step in range(steps):
+        scores = self._nodes.select("node", "degree", F.lit(1.0).alias("score"))
+        score = (1 - damping + damping * F.sum(F.col("score") * F.col("share"))).alias("score")
+        receiver, degree = F.col("neighbor").alias("node"), F.count("*").alias("degree")
+        for step in range(1, steps + 1):
+            scores = self._send(scores).groupBy(receiver).agg(degree, score)
             if step % STEPS_PER_CHECKPOINT == 0:
                 scores = materialize(scores, "scores")
-            # Links run both ways, so a node's own figures follow from what arrives, without a join.
-            inflow = F.sum(F.col("score") * F.col("weight") / F.col("strength"))
-            arrivals = self._send(scores).groupBy(F.col("neighbor").alias("node"))
-            scores = arrivals.agg(
-                F.count("*").alias("degree"),
-                F.sum("weight").alias("strength"),
-                F.max("size").alias("size"),
-                ((1 - damping) / F.max("size") + damping * inflow).alias("score"),
-            )
-        ranked = self._nodes.join(scores.select("node", "score"), "node")
-        return ranked.select(group, "word", F.col("degree").alias("neighbor_count"), "score")
+        sizes = self._nodes.groupBy(group).agg(F.count("*").alias("size"))
+        sized = skew.salted_join(self._nodes, sizes, [group], "size", "word")
+        return sized.join(scores.drop("degree"), "node").select(
+            group,
+            "word",
+            F.col("degree").alias("neighbor_count"),
+            (F.col("score") / F.col("size")).alias("score"),
+        )
 
     def communities(self, max_steps: int = 12) -> DataFrame:
         """``(group, community, community_size, word, strength)`` by weighted label propagation.
@@ -85,30 +93,30 @@ class WordGraph:
         as its strongest link, which keeps two words from swapping labels forever. A community is
         named by its five strongest words.
         """
-        group = self._group
-        anchors = self._links.groupBy("node").agg(F.max("weight").alias("anchor"))
-        labels = self._nodes.join(anchors, "node").select(
-            "node", "degree", "anchor", F.col("word").alias("label")
-        )
+        labels = self._nodes.select("node", "degree", "strongest_link", F.col("word").alias("label"))
         for _ in range(max_steps):
             labels = materialize(self._relabel(labels), "labels")
-            if labels.where("changed").isEmpty():
+            if labels.where(F.col("label") != F.col("before")).isEmpty():
                 break
         labelled = self._nodes.join(labels.select("node", "label"), "node")
-        strongest = [F.desc("strength"), "word"]
-        leaders = top_per_group(labelled, [group, "label"], strongest, LEADING_WORDS, "place", False)
+        key = [self._group, "label"]
+        order = [F.desc("strength"), "word"]
+        leaders = top_per_group(labelled, key, order, LEADING_WORDS, "place", ties=False)
         in_order = F.sort_array(F.collect_list(F.struct("place", "word")))["word"]
-        names = leaders.groupBy(group, "label").agg(F.array_join(in_order, " ").alias("community"))
-        sizes = labelled.groupBy(group, "label").agg(F.count("*").alias("community_size"))
-        named = materialize(names.join(sizes, [group, "label"]), "communities")
-        members = skew.salted_join(labelled, named, [group, "label"], "community_size", "word")
-        return members.select(group, "community", "community_size", "word", "strength")
+        names = leaders.groupBy(*key).agg(F.array_join(in_order, " ").alias("community"))
+        sizes = labelled.groupBy(*key).agg(F.count("*").alias("community_size"))
+        named = materialize(names.join(sizes, key), "communities")
+        members = skew.salted_join(labelled, named, key, "community_size", "word")
+        return members.select(self._group, "community", "community_size", "word", "strength")
 
     def _relabel(self, labels: DataFrame) -> DataFrame:
         heard = self._send(labels).select(F.col("neighbor").alias("node"), "label", "weight")
-        own = labels.withColumns({"weight": F.col("anchor"), "before": F.col("label")})
-        carried = [F.max(name).alias(name) for name in ("degree", "anchor", "before")]
-        votes = heard.unionByName(own, allowMissingColumns=True).groupBy("node", "label")
-        winner = F.min(F.struct(-F.col("votes"), "label"))["label"].alias("label")
-        chosen = votes.agg(F.sum("weight").alias("votes"), *carried).groupBy("node").agg(winner, *carried)
-        return chosen.withColumn("changed", F.col("label") != F.col("before"))
+        own = labels.withColumns({"weight": F.col("strongest_link"), "before": F.col("label")})
+        carried = [F.max(name).alias(name) for name in ("degree", "strongest_link", "before")]
+        return (
+            heard.unionByName(own, allowMissingColumns=True)
+            .groupBy("node", "label")
+            .agg(F.sum("weight").alias("votes"), *carried)
+            .groupBy("node")
+            .agg(F.min(F.struct(-F.col("votes"), "label"))["label"].alias("label"), *carried)
+        )

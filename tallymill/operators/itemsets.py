@@ -11,28 +11,26 @@ from tallymill.operators.vocabulary import keep_words
 from tallymill.workspace import materialize
 
 
-def frequent_baskets(frame: DataFrame, words: Column, min_count: int) -> DataFrame:
-    """Each row's sorted set of the ``words`` that at least ``min_count`` rows hold.
+def frequent_words(frame: DataFrame, words: Column, min_count: int) -> DataFrame:
+    """``(word, word_count)`` for the words that at least ``min_count`` rows hold.
 
     No other word can be part of a set that frequent.
     """
-    holders = count_words(frame, F.array_distinct(words))
-    return keep_words(frame, words, holders.where(F.col("word_count") >= min_count), [])
+    return count_words(frame, F.array_distinct(words)).where(F.col("word_count") >= min_count)
 
 
 def frequent_sets(frame: DataFrame, words: Column, min_count: int, max_size: int) -> DataFrame:
-    """``(word_set, set_size, row_count)`` for the sets of 2 to ``max_size`` words in enough rows.
+    """``(word_set, set_size, row_count)`` for the sets of 1 to ``max_size`` words in enough rows.
 
     A set is extended only where it is frequent, and only by the later words of the same row. Unlike
     MLlib's FP-growth this stops at ``max_size``, so a much-copied long text cannot make it list all
     subsets of that text.
     """
-    if max_size < 2:
-        raise ValueError(f"sets have at least two words, not {max_size}")
-    baskets = frequent_baskets(frame, words, min_count)
+    singles = materialize(frequent_words(frame, words, min_count), "sets")
+    baskets = keep_words(frame, words, singles, [])
     baskets = materialize(baskets.groupBy("words").agg(F.count("*").alias("copies")), "baskets")
     growing = baskets.select("*", F.posexplode("words").alias("last", "word_set"))
-    levels = []
+    levels = [singles.select("word", F.lit(1), "word_count").toDF("word_set", "set_size", "row_count")]
     for size in range(2, max_size + 1):
         later = F.slice("words", F.col("last") + 2, F.array_size("words"))
         growing = growing.select("*", F.posexplode(later).alias("step", "word")).select(
@@ -46,3 +44,30 @@ def frequent_sets(frame: DataFrame, words: Column, min_count: int, max_size: int
         levels.append(level.select("word_set", F.lit(size).alias("set_size"), "row_count"))
         growing = salted_join(growing, level, ["word_set"], "row_count", "words").drop("row_count")
     return reduce(DataFrame.union, levels)
+
+
+def association_rules(sets: DataFrame, total: int, min_confidence: float) -> DataFrame:
+    """The rules "rows with ``given`` also hold ``implied``" that :func:`frequent_sets` support.
+
+    ``confidence`` is the share of the rows with ``given`` that do, and ``lift`` is how many times
+    higher that is than among all ``total`` rows. A rule's parts are frequent sets themselves, so
+    the texts are not read again.
+    """
+    words = F.split("word_set", " ")
+    splits = sets.where(F.col("set_size") > 1).withColumn("implied", F.explode(words))
+    given = F.array_join(F.array_except(words, F.array("implied")), " ").alias("given")
+    counts = sets.select("word_set", "row_count")
+    confidence = F.col("row_count") / F.col("given_count")
+    return (
+        splits.select(given, "implied", "row_count")
+        .join(counts.toDF("given", "given_count"), "given")
+        .where(confidence >= min_confidence)
+        .join(counts.toDF("implied", "implied_count"), "implied")
+        .select(
+            "given",
+            "implied",
+            "row_count",
+            confidence.alias("confidence"),
+            (confidence * total / F.col("implied_count")).alias("lift"),
+        )
+    )

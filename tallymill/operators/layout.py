@@ -27,13 +27,13 @@ def task_count(scan: DataFrame) -> int:
     return max(core_count(scan.sparkSession), math.ceil(_stored_bytes(scan) / BYTES_PER_TASK))
 
 
-def spread(scan: DataFrame, bytes_per_core: int = BYTES_PER_TASK) -> DataFrame:
+def spread(scan: DataFrame) -> DataFrame:
     """Deal the rows of a small scan out to all cores; a large scan is left unshuffled.
 
     A few megabytes of compressed text are one split to Spark but many seconds of tokenizing.
     """
     cores = core_count(scan.sparkSession)
-    return scan.repartition(cores) if _stored_bytes(scan) < cores * bytes_per_core else scan
+    return scan.repartition(cores) if _stored_bytes(scan) < cores * BYTES_PER_TASK else scan
 
 
 def fits_broadcast(scan: DataFrame) -> bool:

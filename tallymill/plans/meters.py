@@ -2,7 +2,7 @@
 
 from collections.abc import Sequence
 from functools import reduce
-from operator import and_
+from operator import and_, sub
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -73,6 +73,27 @@ def load_profile(readings: DataFrame) -> DataFrame:
     return described.toDF(*keys, "reading_count", "mean_power", "median_power", "max_power")
 
 
+def daily_energy(readings: DataFrame) -> DataFrame:
+    """Each meter's watt-hours per day: in all, on each circuit, and on none of them.
+
+    Every minute with a fully readable reading counts once, at the mean of its readings, so repeats
+    and meters that report more often inflate nothing. ``minute_count`` shows the day's coverage.
+    """
+    used = {
+        "total_wh": parse_decimal(F.col("global_active_power"), padded=True) * 1000 / 60,
+        **{f"{name}_wh": parse_decimal(F.col(name), padded=True) for name in CIRCUITS},
+    }
+    parsed = drop_unparsed(readings.withColumns(used).select("meter_id", _read_at(), *used))
+    day = F.col("read_at").cast("date").alias("reading_day")
+    days = (
+        parsed.groupBy("meter_id", day, F.hour("read_at"), F.minute("read_at"))
+        .agg(*(F.avg(name).alias(name) for name in used))
+        .groupBy("meter_id", "reading_day")
+        .agg(F.count("*").alias("minute_count"), *(F.sum(name).alias(name) for name in used))
+    )
+    return days.withColumn("unmetered_wh", reduce(sub, map(F.col, used)))
+
+
 def classify_lines(lines: DataFrame) -> DataFrame:
     """Give each raw ``line`` a ``status``, and the typed reading if that is 'ok'.
 

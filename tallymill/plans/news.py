@@ -17,10 +17,15 @@ from tallymill.functions.text import fused_words, letter_words, strip_non_letter
 from tallymill.operators import cooccurrence, frequency, itemsets
 from tallymill.operators.graph import WordGraph
 from tallymill.operators.search import match_word_lists
+from tallymill.operators.skew import salted_join
+from tallymill.operators.vocabulary import keep_words
 from tallymill.workspace import materialize
 
 TEXT_FIELDS = ("title", "headline")
 TOP_WORD_COUNT = 100
+SET_SUPPORT = Fraction(1, 500)
+MIN_SET_COUNT = 3
+MAX_SET_SIZE = 4
 
 # The header of a raw delivery, and the name of each column in the tables.
 FILE_COLUMNS = {
@@ -141,17 +146,27 @@ def word_associations(stories: DataFrame, min_count: int = 3) -> DataFrame:
     return cooccurrence.associations(with_topic, words("title"), "topic", min_count)
 
 
-def frequent_title_sets(
-    stories: DataFrame, support: Fraction = Fraction(1, 500), min_count: int = 3, max_size: int = 4
-) -> DataFrame:
-    """The sets of 2 to ``max_size`` words in at least ``support`` of the titles, and ``min_count``."""
+def _title_sets(stories: DataFrame, support: Fraction) -> tuple[DataFrame, int]:
     total = stories.count()
-    needed = max(min_count, math.ceil(support * total))
-    sets = itemsets.frequent_sets(stories, words("title"), needed, max_size)
-    counted = sets.withColumnRenamed("row_count", "title_count")
+    needed = max(MIN_SET_COUNT, math.ceil(support * total))
+    return itemsets.frequent_sets(stories, words("title"), needed, MAX_SET_SIZE), total
+
+
+def frequent_title_sets(stories: DataFrame, support: Fraction = SET_SUPPORT) -> DataFrame:
+    """The sets of two to four words that share at least ``support`` of the titles, and three."""
+    sets, total = _title_sets(stories, support)
+    counted = sets.where(F.col("set_size") > 1).withColumnRenamed("row_count", "title_count")
     return counted.withColumn("support", F.col("title_count") / total)
 
 
+def title_rules(
+    stories: DataFrame, support: Fraction = SET_SUPPORT, min_confidence: float = 0.5
+) -> DataFrame:
+    """The words that at least ``min_confidence`` of the titles with a frequent word set also hold."""
+    rules = itemsets.association_rules(*_title_sets(stories, support), min_confidence)
+    return rules.withColumnRenamed("row_count", "title_count")
+
+
 def frequent_headline_pairs(stories: DataFrame, support: Fraction = Fraction(1, 100)) -> DataFrame:
     """The word pairs in at least ``support`` of all headlines.
 
@@ -160,7 +175,8 @@ def frequent_headline_pairs(stories: DataFrame, support: Fraction = Fraction(1,
     """
     total = stories.count()
     needed = math.ceil(support * total)
-    baskets = itemsets.frequent_baskets(stories, words("headline"), needed)
+    frequent = itemsets.frequent_words(stories, words("headline"), needed)
+    baskets = keep_words(stories, words("headline"), frequent, [])
     pairs = cooccurrence.count_pairs(baskets, F.col("words")).where(F.col("pair_count") >= needed)
     return pairs.select(
         "word1",
@@ -195,9 +211,13 @@ def saved_search_matches(stories: DataFrame, searches: DataFrame) -> DataFrame:
     return matches.groupBy("search_id", "id_link").agg(F.count("*").alias("matching_rows"))
 
 
+def _headline_text() -> Column:
+    return F.array_join(words("headline"), " ").alias("headline_text")
+
+
 def syndication(stories: DataFrame) -> DataFrame:
     """The headlines that two or more outlets ran word for word, and when they ran."""
-    texts = stories.groupBy(F.array_join(words("headline"), " ").alias("headline_text")).agg(
+    texts = stories.groupBy(_headline_text()).agg(
         F.count_distinct("source_name").alias("source_count"),
         F.count_distinct("id_link").alias("story_count"),
         F.min("publish_date").alias("first_published"),
@@ -206,6 +226,26 @@ def syndication(stories: DataFrame) -> DataFrame:
     return texts.where((F.col("source_count") > 1) & (F.col("headline_text") != ""))
 
 
+def scoops(stories: DataFrame) -> DataFrame:
+    """For each outlet: its headlines that others ran too, how many it had first, and its mean lag."""
+    dated = stories.dropna(subset=["source_name", "publish_date"])
+    runs = dated.groupBy(_headline_text(), "source_name").agg(F.min("publish_date").alias("ran_at"))
+    firsts = runs.groupBy("headline_text").agg(
+        F.min("ran_at").alias("first_at"), F.count_if(F.col("headline_text") != "").alias("outlets")
+    )
+    syndicated = materialize(firsts.where(F.col("outlets") > 1), "syndicated")
+    lag = F.timestamp_diff("SECOND", "first_at", "ran_at") / 60
+    return (
+        salted_join(runs, syndicated, ["headline_text"], "outlets", "source_name")
+        .groupBy("source_name")
+        .agg(
+            F.count("*").alias("shared_headlines"),
+            F.count_if(F.col("ran_at") == F.col("first_at")).alias("ran_first"),
+            F.avg(lag).alias("mean_lag_minutes"),
+        )
+    )
+
+
 def sentiment_by_topic(stories: DataFrame) -> DataFrame:
     """The sum and mean of each topic's title scores and headline scores."""
     return stories.groupBy("topic").agg(

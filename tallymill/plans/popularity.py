@@ -63,6 +63,16 @@ def topic_curves(popularity: DataFrame) -> DataFrame:
     )
 
 
+def half_lives(popularity: DataFrame) -> DataFrame:
+    """The hours that series take to win half of their final shares, per platform and topic."""
+    slots = series.slot_names(popularity.columns)
+    final = F.col(slots[-1])
+    hours = series.first_slot_reaching(slots, final / 2) / series.SLOTS_PER_HOUR
+    keys = ["platform", "topic"]
+    described = describe_groups(popularity.where(final > 0).withColumn("hours", hours), keys, "hours")
+    return described.toDF(*keys, "series_count", "mean_hours", "median_hours", "max_hours")
+
+
 def shard_audit(popularity: DataFrame, stories: DataFrame) -> DataFrame:
     """For each platform: its shards, repeats, gaps, never-seen series and unknown stories."""
     slots = series.slot_array(series.slot_names(popularity.columns))

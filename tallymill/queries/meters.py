@@ -1,13 +1,11 @@
 """Queries over the meter readings and the raw meter exports."""
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from tallymill.functions.formatting import join_fields
 from tallymill.jobs import meters as jobs
 from tallymill.models import clustering, linear
 from tallymill.operators import cleaning, sketches, statistics
-from tallymill.operators.layout import spread
 from tallymill.plans import meters
 from tallymill.plans.meters import MEASURES
 from tallymill.sources.delimited import read_unquoted
@@ -15,20 +13,15 @@ from tallymill.sources.replay import replay_as_files
 from tallymill.sources.sinks import read_report, write_lines
 from tallymill.sources.tables import load_table
 from tallymill.streaming import ingest
-from tallymill.workspace import scratch_folder
+from tallymill.workspace import materialize, scratch_folder
 
 
 def _readings(spark: SparkSession, sf_dir: str) -> DataFrame:
     return load_table(spark, sf_dir, "meter_readings")
 
 
-def _spread_readings(spark: SparkSession, sf_dir: str) -> DataFrame:
-    # Parsing a reading costs little more than shuffling it, so only a tiny table is dealt out.
-    return spread(_readings(spark, sf_dir), bytes_per_core=1 << 20)
-
-
 def _cleaned(spark: SparkSession, sf_dir: str) -> DataFrame:
-    return meters.clean_readings(_spread_readings(spark, sf_dir))
+    return meters.clean_readings(_readings(spark, sf_dir))
 
 
 def _exports(spark: SparkSession, sf_dir: str) -> str:
@@ -47,7 +40,8 @@ def meter_profile_job(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 def meter_normalize_job(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Scale each measure to 0..1 by its overall range, and write the scaled readings."""
-    return jobs.write_scaled(_cleaned(spark, sf_dir), scratch_folder(spark, "meters"))
+    cleaned = materialize(_cleaned(spark, sf_dir), "readings")
+    return jobs.write_scaled(cleaned, scratch_folder(spark, "meters"))
 
 
 def meter_file_ingest(spark: SparkSession, sf_dir: str) -> DataFrame:
@@ -65,7 +59,12 @@ def meter_missing_value_audit(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 def meter_load_profile(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Give each meter's typical power by hour of the day, on weekdays and on weekends."""
-    return meters.load_profile(_spread_readings(spark, sf_dir))
+    return meters.load_profile(_readings(spark, sf_dir))
+
+
+def meter_daily_energy(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Split each meter's daily energy into its three circuits and the unmetered rest."""
+    return meters.daily_energy(_readings(spark, sf_dir))
 
 
 def meter_correlations(spark: SparkSession, sf_dir: str) -> DataFrame:

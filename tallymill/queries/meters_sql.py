@@ -2,7 +2,7 @@
 
 from itertools import combinations
 
-from tallymill.plans.meters import FILE_COLUMNS, FILE_MEASURES, MEASURES, TEXT_COLUMNS
+from tallymill.plans.meters import CIRCUITS, FILE_COLUMNS, FILE_MEASURES, MEASURES, TEXT_COLUMNS
 from tallymill.queries.common_sql import decimal, integer
 
 _KEY = "meter_id, reading_date, reading_time"
@@ -115,6 +115,19 @@ LOAD_PROFILE = f"""{_WITH}
            max(power) AS max_power
     FROM timed WHERE power IS NOT NULL GROUP BY ALL"""
 
+DAILY_ENERGY = f"""
+    WITH parsed AS (
+        SELECT meter_id, {_time("reading_date", "reading_time")} AS read_at,
+               {decimal("global_active_power", padding=" *")} * 1000 / 60 AS total_wh,
+               {", ".join(f"{decimal(name, padding=' *')} AS {name}_wh" for name in CIRCUITS)}
+        FROM meter_readings),
+    minutes AS (
+        SELECT meter_id, date_trunc('minute', read_at) AS minute, avg(COLUMNS('_wh'))
+        FROM parsed WHERE COLUMNS(*) IS NOT NULL GROUP BY ALL)
+    SELECT *, total_wh - {" - ".join(f"{name}_wh" for name in CIRCUITS)} AS unmetered_wh
+    FROM (SELECT meter_id, minute::DATE AS reading_day, count(*) AS minute_count, sum(COLUMNS('_wh'))
+          FROM minutes GROUP BY ALL)"""
+
 CORRELATIONS = _WITH + " UNION ALL ".join(
     f""" SELECT '{first}' AS measure1, '{second}' AS measure2,
                 count({first} + {second}) AS pair_count,

@@ -124,6 +124,11 @@ def news_syndication(spark: SparkSession, sf_dir: str) -> DataFrame:
     return news.syndication(_texts(spark, sf_dir))
 
 
+def news_scoops(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Compare outlets by how often they run a shared headline first, and how far they lag."""
+    return news.scoops(_texts(spark, sf_dir))
+
+
 def news_sentiment_trend(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Follow each topic's headline sentiment by day, with a trailing seven-day mean."""
     return news.sentiment_trend(_stories(spark, sf_dir))
@@ -154,6 +159,11 @@ def frequent_word_sets(spark: SparkSession, sf_dir: str) -> DataFrame:
     return news.frequent_title_sets(_texts(spark, sf_dir))
 
 
+def title_association_rules(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Find the words that most titles with a frequent word set also hold, with confidence and lift."""
+    return news.title_rules(_texts(spark, sf_dir))
+
+
 def approx_frequent_word_pairs(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Find the word pairs that share at least one headline in a hundred."""
     return news.frequent_headline_pairs(_texts(spark, sf_dir))

@@ -114,6 +114,17 @@ SYNDICATION = f"""{_WITH}
            min(publish_date) AS first_published, max(publish_date) AS last_published
     FROM stories WHERE len(headline_words) > 0 GROUP BY headline_text HAVING source_count > 1"""
 
+SCOOPS = f"""{_WITH},
+    runs AS (
+        SELECT source_name, min(publish_date) AS ran_at, min(min(publish_date)) OVER same AS first_at
+        FROM stories
+        WHERE len(headline_words) > 0 AND source_name IS NOT NULL AND publish_date IS NOT NULL
+        GROUP BY headline_words, source_name
+        WINDOW same AS (PARTITION BY headline_words) QUALIFY count(*) OVER same > 1)
+    SELECT source_name, count(*) AS shared_headlines, count(*) FILTER (ran_at = first_at) AS ran_first,
+           avg(date_sub('second', first_at, ran_at) / 60) AS mean_lag_minutes
+    FROM runs GROUP BY source_name"""
+
 SENTIMENT_BY_TOPIC = """
     SELECT topic, sum(sentiment_title) AS title_sum, sum(sentiment_headline) AS headline_sum,
            avg(sentiment_title) AS title_mean, avg(sentiment_headline) AS headline_mean
@@ -192,6 +203,18 @@ FREQUENT_WORD_SETS = f"""{_WITH},
     GROUP BY word_set, set_size
     HAVING count(*) >= 3 AND 500 * count(*) >= (SELECT count(*) FROM topic_news)"""
 
+TITLE_RULES = f"""
+    WITH sets AS MATERIALIZED (
+        SELECT word_set, string_split(word_set, ' ') AS words, title_count
+        FROM (SELECT word_set, title_count FROM ({FREQUENT_WORD_SETS})
+              UNION ALL ({_WITH} SELECT word, count(*) FROM titles GROUP BY word)))
+    SELECT g.word_set AS given, implied, w.title_count, w.title_count / g.title_count AS confidence,
+           confidence * (SELECT count(*) FROM topic_news) / i.title_count AS lift
+    FROM (SELECT *, unnest(words) AS implied FROM sets) w
+    JOIN sets g ON g.words = list_filter(w.words, lambda word: word <> implied)
+    JOIN sets i ON i.word_set = implied
+    WHERE 2 * w.title_count >= g.title_count"""
+
 FREQUENT_HEADLINE_PAIRS = f"""{_WITH}
     SELECT a.word AS word1, b.word AS word2, (SELECT count(*) FROM topic_news) AS row_total,
            count(*) AS estimated_count

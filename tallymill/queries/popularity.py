@@ -48,6 +48,11 @@ def popularity_topic_curves(spark: SparkSession, sf_dir: str) -> DataFrame:
     return popularity.topic_curves(load_corpus(spark, sf_dir, "popularity"))
 
 
+def popularity_half_life(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Tell how soon stories win half of their shares, per platform and topic."""
+    return popularity.half_lives(_series(spark, sf_dir))
+
+
 def popularity_top_stories(spark: SparkSession, sf_dir: str) -> DataFrame:
     """List the ten most shared stories of each platform and topic, with their titles."""
     return popularity.top_stories(_series(spark, sf_dir), _stories(spark, sf_dir))

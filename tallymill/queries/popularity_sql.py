@@ -64,6 +64,15 @@ TOPIC_CURVES = f"""{_WITH}
            median(mean) AS median_popularity, max(mean) AS max_popularity
     FROM hours WHERE seen AND mean IS NOT NULL GROUP BY ALL"""
 
+HALF_LIVES = f"""{_WITH}
+    SELECT platform, topic, count(*) AS series_count, avg(hours) AS mean_hours,
+           median(hours) AS median_hours, max(hours) AS max_hours
+    FROM (SELECT s.platform, s.topic, (min(s.slot) + 1) / 3 AS hours
+          FROM slots s JOIN slots final USING (row_no)
+          WHERE final.slot = {SLOT_COUNT - 1} AND final.x > 0 AND 2 * s.x >= final.x
+          GROUP BY row_no, s.platform, s.topic)
+    GROUP BY ALL"""
+
 TOP_STORIES = f"""{_WITH}
     SELECT *, (SELECT title FROM topic_news n WHERE n.id_link = best.id_link AND title IS NOT NULL
                ORDER BY collected_at DESC, title DESC LIMIT 1) AS title

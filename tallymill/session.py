@@ -30,6 +30,7 @@ def local_session(
         {
             "spark.master": f"local[{cores}]",
             "spark.driver.memory": memory,
+            "spark.driver.extraJavaOptions": "-XX:+UseParallelGC -XX:ReservedCodeCacheSize=512m",
             "spark.sql.shuffle.partitions": str(cores),
             **(settings or {}),
         }

@@ -28,12 +28,6 @@ def list_names(spark: SparkSession, folder: str) -> list[str]:
     return sorted(status.getPath().getName() for status in system.listStatus(location))
 
 
-def create_folder(spark: SparkSession, folder: str) -> None:
-    """Create a folder and its parents, unless it is already there."""
-    system, location = _resolve(spark, folder)
-    system.mkdirs(location)
-
-
 def create_temporary_folder(spark: SparkSession, folder: str) -> None:
     """Create a folder that goes away with the application; an existing one is refused."""
     system, location = _resolve(spark, folder)

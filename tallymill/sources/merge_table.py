@@ -1,5 +1,6 @@
 """A Parquet table that takes numbered loads, each exactly once."""
 
+import uuid
 from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
@@ -79,16 +80,17 @@ class MergeTable:
         return self._commit(self._committed(), load, content, _SNAPSHOT)
 
     def superseded(self) -> list[str]:
-        """Folders that new reads no longer touch, for the storage's retention policy to expire."""
+        """The folders of folded and of abandoned loads, for a retention policy to expire."""
         committed = self._committed()
-        stale = committed[: len(committed) - len(_live(committed))]
-        return [f"{self._path}/{name}" for name in stale]
+        names = set(filesystem.list_names(self._spark, self._path)) - set(_live(committed))
+        settled = (name for name in names if name[0].isdigit() and int(name[:10]) < len(committed))
+        return [f"{self._path}/{name}" for name in sorted(settled)]
 
     def _commit(self, committed: list[str], load: int, rows: DataFrame, kind: str) -> bool:
         if load in map(_load_number, committed):
             return False
-        name = f"{len(committed):010d}_{load}_{kind}"
-        rows.write.parquet(f"{self._path}/{name}", mode="overwrite")
+        name = f"{len(committed):010d}_{load}_{uuid.uuid4().hex[:8]}_{kind}"
+        rows.write.parquet(f"{self._path}/{name}")
         filesystem.create_marker(self._spark, f"{self._path}/_commits/{name}")
         return True
 

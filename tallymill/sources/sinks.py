@@ -1,13 +1,27 @@
 """Distributed writers for CSV tables and text reports.
 
 Every output is a folder of part files that read in order when sorted by name. Writing an output
-again replaces it, so a rerun never doubles rows.
+again replaces it, so a rerun never doubles rows; a folder that is not such an output is refused.
 """
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, SparkSession
-from pyspark.sql import functions as F
+from pyspark.sql import Column, DataFrame, DataFrameWriter, SparkSession
+
+from tallymill.sources import filesystem
+
+
+def _replacing(frame: DataFrame, path: str) -> DataFrameWriter:
+    """A writer that may replace only what these writers put at ``path``, as a marker beside it says."""
+    spark = frame.sparkSession
+    parent, slash, name = path.rstrip("/").rpartition("/")
+    marker = f"{parent}{slash}.{name}.tallymill"
+    if filesystem.exists(spark, marker):
+        return frame.write.mode("overwrite")
+    if filesystem.exists(spark, path):
+        raise FileExistsError(f"{path} is not an output of this library and will not be replaced")
+    filesystem.create_marker(spark, marker)
+    return frame.write
 
 
 def write_csv(
@@ -17,10 +31,9 @@ def write_csv(
 
     Inner quotes are doubled, or preceded by ``escape`` in fields that are then always quoted.
     """
-    writer = frame.write.partitionBy(*partition_by)
+    writer = _replacing(frame, path).partitionBy(*partition_by)
     writer.option("timestampNTZFormat", "yyyy-MM-dd HH:mm:ss.SSSSSS").csv(
         path,
-        mode="overwrite",
         header=True,
         escape=escape,
         quoteAll=escape != '"',
@@ -35,7 +48,7 @@ def write_lines(
 ) -> None:
     """Write ``line`` for each row, in the frame's order."""
     lines = frame.select(*partition_by, line.alias("value"))
-    lines.write.mode("overwrite").partitionBy(*partition_by).text(path)
+    _replacing(lines, path).partitionBy(*partition_by).text(path)
 
 
 def read_report(spark: SparkSession, path: str) -> DataFrame:
@@ -45,5 +58,5 @@ def read_report(spark: SparkSession, path: str) -> DataFrame:
 
 def write_table(frame: DataFrame, path: str) -> DataFrame:
     """Write a Parquet table and return a scan of it."""
-    frame.write.parquet(path, mode="overwrite")
+    _replacing(frame, path).parquet(path)
     return frame.sparkSession.read.schema(frame.schema).parquet(path)

@@ -45,7 +45,8 @@ def test_regression_equals_least_squares(spark, training_tables, readings):
     design = np.c_[np.ones(len(readings)), readings[:, :3]]
     fit = np.linalg.lstsq(design, readings[:, 3], rcond=None)[0]
     expected = [len(readings), *fit, rms(design @ fit - readings[:, 3])]
-    assert meters.meter_intensity_regression(spark, training_tables).first() == pytest.approx(expected, rel=1e-9)
+    actual = meters.meter_intensity_regression(spark, training_tables).first()
+    assert actual == pytest.approx(expected, rel=1e-9)
 
 
 @pytest.mark.parametrize("second", [lambda n: 0.1, lambda n: 0.3 * n + 7, lambda n: None])
@@ -57,7 +58,8 @@ def test_regression_without_a_single_best_fit(spark, second):
 
 def test_principal_components_are_eigenvectors(spark, training_tables, readings):
     rows = as_pandas(meters.meter_principal_components(spark, training_tables))
-    vectors = rows.pivot(index="measure", columns="component_no", values="loading").loc[list(MEASURES)].to_numpy()
+    loadings = rows.pivot(index="measure", columns="component_no", values="loading")
+    vectors = loadings.loc[list(MEASURES)].to_numpy()
     shares = rows.groupby("component_no").variance_share.first().to_numpy()
     covariance = np.cov(scale(readings).T)
     assert vectors.T @ covariance @ vectors == pytest.approx(np.diag(shares) * covariance.trace())

@@ -23,10 +23,11 @@ def test_row_wise_queries_shuffle_nothing(spark, stored_tables, query):
     assert "Exchange" not in plan_of(query(spark, stored_tables))
 
 
-def test_only_small_scans_are_dealt_out(spark, stored_tables):
+def test_only_small_scans_are_dealt_out(spark, stored_tables, monkeypatch):
     scan = load_table(spark, stored_tables, "articles")
     assert "Exchange" in plan_of(layout.spread(scan))
-    assert "Exchange" not in plan_of(layout.spread(scan, bytes_per_core=1))
+    monkeypatch.setattr(layout, "BYTES_PER_TASK", 1)
+    assert "Exchange" not in plan_of(layout.spread(scan))
 
 
 def test_top_words_are_thinned_out_before_they_meet(spark, stored_tables):

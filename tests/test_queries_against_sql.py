@@ -28,6 +28,7 @@ STATEMENTS = {
     meters.meter_file_ingest: meters_sql.CLASSIFIED_LINES,
     meters.meter_missing_value_audit: meters_sql.MISSING_VALUE_AUDIT,
     meters.meter_load_profile: meters_sql.LOAD_PROFILE,
+    meters.meter_daily_energy: meters_sql.DAILY_ENERGY,
     meters.meter_correlations: meters_sql.CORRELATIONS,
     meters.meter_outliers: meters_sql.OUTLIERS,
     meters.scan_csv_delimited: meters_sql.EXPORT_CELLS,
@@ -75,11 +76,13 @@ STATEMENTS = {
     news.news_cooccurrence_matrix: news_sql.TITLE_MATRICES,
     news.news_title_headline_jaccard: news_sql.TITLE_HEADLINE_OVERLAP,
     news.news_syndication: news_sql.SYNDICATION,
+    news.news_scoops: news_sql.SCOOPS,
     news.news_sentiment_trend: news_sql.SENTIMENT_TREND,
     news.news_word_associations: news_sql.WORD_ASSOCIATIONS,
     news.news_trending_words: news_sql.TRENDING_WORDS,
     news.word_graph_rank: news_sql.WORD_CENTRALITY,
     news.frequent_word_sets: news_sql.FREQUENT_WORD_SETS,
+    news.title_association_rules: news_sql.TITLE_RULES,
     news.approx_frequent_word_pairs: news_sql.FREQUENT_HEADLINE_PAIRS,
     news.sink_csv: news_sql.EXPORTED_STORIES,
     news.project_columns: news_sql.SENTIMENT_GAPS,
@@ -103,6 +106,7 @@ STATEMENTS = {
     popularity.popularity_shard_audit: popularity_sql.SHARD_AUDIT,
     popularity.popularity_platform_lineup: popularity_sql.PLATFORM_LINEUP,
     popularity.popularity_topic_curves: popularity_sql.TOPIC_CURVES,
+    popularity.popularity_half_life: popularity_sql.HALF_LIVES,
     popularity.popularity_top_stories: popularity_sql.TOP_STORIES,
     popularity.sentiment_popularity_correlation: popularity_sql.SENTIMENT_CORRELATION,
     popularity.news_source_scorecard: popularity_sql.SOURCE_SCORECARD,

@@ -1,7 +1,6 @@
 """Readers, writers, scratch space and the tables that jobs keep."""
 
 import random
-from pathlib import Path
 from types import SimpleNamespace
 
 import pytest
@@ -9,7 +8,7 @@ from pyspark.sql import functions as F
 
 from tallymill import workspace
 from tallymill.plans.archive import extract_fields
-from tallymill.sources import delimited, files, replay
+from tallymill.sources import delimited, files, replay, sinks
 from tallymill.sources.merge_table import MergeTable, greatest_wins
 from tallymill.sources.stages import Stages
 from tallymill.sources.tables import local_table
@@ -104,6 +103,25 @@ def test_a_load_that_stops_midway_is_invisible_and_can_be_repeated(spark, tmp_pa
     assert_same_rows(table.read(), [(1, 1), (2, 1)])
     table.apply(1, update)
     assert_same_rows(table.read(), [(1, 2), (2, 1)])
+    assert len(table.superseded()) == 2
+
+
+def test_only_earlier_outputs_are_ever_replaced(spark, tmp_path):
+    (tmp_path / "mine").mkdir()
+    (tmp_path / "mine/notes.txt").write_text("keep")
+    with pytest.raises(FileExistsError):
+        sinks.write_csv(spark.range(1), str(tmp_path / "mine"))
+    assert (tmp_path / "mine/notes.txt").read_text() == "keep"
+    counts = [sinks.write_table(spark.range(n), str(tmp_path / "out")).count() for n in (3, 2)]
+    assert counts == [3, 2]
+
+
+def test_an_unfinished_stage_is_built_again(spark, tmp_path):
+    (tmp_path / "in").mkdir()
+    stages = Stages(spark, str(tmp_path / "in"), str(tmp_path / "out"))
+    with pytest.raises(Exception, match="stopped"):
+        stages.run("stage", lambda: spark.range(1).select(F.raise_error("stopped").cast("int")))
+    assert stages.run("stage", lambda: spark.range(2)).count() == 2
 
 
 def test_stages_are_reused_only_for_the_same_input_and_settings(spark, tmp_path):
@@ -113,7 +131,6 @@ def test_stages_are_reused_only_for_the_same_input_and_settings(spark, tmp_path)
 
     def run(value, **settings):
         stages = Stages(spark, str(source), str(tmp_path / "out"), **settings)
-        Path(stages.folder, "stage").mkdir(parents=True, exist_ok=True)
         return stages.run("stage", lambda: spark.range(value, value + 1)).first().id
 
     assert [run(1, size=3), run(2, size=3), run(3, size=4)] == [1, 1, 3]

@@ -38,8 +38,8 @@ def test_a_much_copied_long_text_stops_at_the_largest_set_size(spark):
     words = [f"w{number:02d}" for number in range(40)]
     frame = local_table(spark, [(words,)] * 50 + [(["rare", *words[:2]],), (None,)], "w array<string>")
     expected = [
-        (" ".join(chosen), size, 51 if chosen == tuple(words[:2]) else 50)
-        for size in (2, 3)
+        (" ".join(chosen), size, 51 if set(chosen) <= set(words[:2]) else 50)
+        for size in (1, 2, 3)
         for chosen in combinations(words, size)
     ]
     assert_same_rows(itemsets.frequent_sets(frame, F.col("w"), 2, 3), expected)
