@@ -44,7 +44,7 @@ def named_queries() -> dict[str, Callable]:
 
 
 def _summary(function: Callable) -> str:
-    return inspect.getdoc(function).splitlines()[0]
+    return inspect.getdoc(function).splitlines()[0].replace("``", "")
 
 
 def _run_job(settings: dict[str, str], job: Callable, **arguments) -> None:
@@ -83,7 +83,7 @@ def _parser() -> argparse.ArgumentParser:
     commands = parser.add_subparsers(required=True, metavar="COMMAND")
 
     def between_folders(name: str, function: Callable) -> argparse.ArgumentParser:
-        command = commands.add_parser(name, help=_summary(function), description=function.__doc__)
+        command = commands.add_parser(name, help=_summary(function), description=_summary(function))
         command.add_argument("source", help="the folder to read")
         command.add_argument("output", help="the folder to write under")
         return command
@@ -96,7 +96,7 @@ def _parser() -> argparse.ArgumentParser:
             if setting.default is setting.empty:
                 command.add_argument(flag, type=kind, required=True)
             elif kind in (int, float, str):
-                command.add_argument(flag, type=kind, default=setting.default, help="%(default)r")
+                command.add_argument(flag, type=kind, default=setting.default, help="default: %(default)r")
 
     for name, load in LOADS.items():
         command = between_folders(name, load)

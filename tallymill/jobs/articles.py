@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallymill.functions.formatting import join_fields, percent_text, record_line
+from tallymill.operators import frequency
 from tallymill.operators.layout import spread
 from tallymill.plans import articles as plans
 from tallymill.session import run_together
@@ -82,8 +83,7 @@ def run_article_report(
 
     def write_counts() -> None:
         daily = write_daily_words(plans.daily_word_counts(articles), output)
-        totals = daily.groupBy("text_field", "word").agg(F.sum("word_count").alias("word_count"))
-        write_word_totals(totals, output)
+        write_word_totals(frequency.add_up(daily, ["text_field"]), output)
 
     run_together(
         spark,

@@ -9,7 +9,6 @@ from functools import partial, reduce
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tallymill.functions.formatting import month_key
 from tallymill.operators import cooccurrence, frequency
 from tallymill.operators.layout import spread
 from tallymill.plans import news, popularity
@@ -54,9 +53,9 @@ def read_shards(spark: SparkSession, folder: str) -> DataFrame:
     return scan.withColumns(shard).withColumnRenamed(identity, "id_link")
 
 
-def write_word_counts(stories: DataFrame, output: str) -> DataFrame:
+def write_word_counts(counts: DataFrame, output: str) -> DataFrame:
     """Write ``word_count``: each field's words, most frequent first."""
-    counts = materialize(news.word_counts(stories), "word-counts")
+    counts = materialize(counts, "word-counts")
     ordered = counts.orderBy("text_field", F.desc("word_count"), "word")
     write_csv(ordered, f"{output}/word_count", ["text_field"])
     return counts
@@ -70,9 +69,10 @@ def write_top_word_by_day(stories: DataFrame, output: str) -> DataFrame:
     return leaders
 
 
-def write_top_word_by_topic(stories: DataFrame, output: str) -> DataFrame:
+def write_top_word_by_topic(topic_counts: DataFrame, output: str) -> DataFrame:
     """Write ``top_word_by_topic``: each field's leading word of each topic."""
-    leaders = materialize(news.top_words_by_topic(stories, 1).drop("word_rank"), "topic-leaders")
+    leaders = frequency.leading_words(topic_counts, ["text_field", "topic"], 1)
+    leaders = materialize(leaders.drop("word_rank"), "topic-leaders")
     write_csv(leaders, f"{output}/top_word_by_topic", ["text_field"])
     return leaders
 
@@ -98,14 +98,14 @@ def write_daily_popularity(series: DataFrame, output: str) -> DataFrame:
     return means
 
 
-def write_cooccurrence(stories: DataFrame, output: str) -> DataFrame:
+def write_cooccurrence(stories: DataFrame, topic_counts: DataFrame, output: str) -> DataFrame:
     """Write ``cooccurrence``: a square matrix per field and topic; return its non-zero cells.
 
     Each matrix has its own header, in which words may differ only by case, so the lines are built
     as text. Words hold only letters and +, and need no quoting.
     """
     matrix = ["text_field", "topic"]
-    lists = news.top_word_lists(stories)
+    lists = news.top_word_lists(topic_counts)
     counts = materialize(news.top_word_cooccurrence(stories, lists), "cooccurrence")
     rows = cooccurrence.matrix_rows(counts, lists, matrix)
     header = F.concat_ws(",", F.lit(cooccurrence.MATRIX_LABEL), "header")
@@ -136,13 +136,19 @@ def run_news_report(spark: SparkSession, source: str, output: str) -> DataFrame:
 
     The result has ``(report, subject, record_count)`` for each CSV, counted from what was written.
     """
-    stories = news.strip_stories(spread(read_stories(spark, f"{source}/stories")))
-    stories = materialize(stories, "stories")
-    series = materialize(read_shards(spark, f"{source}/popularity"), "series")
+
+    def load_stories() -> tuple[DataFrame, DataFrame]:
+        stripped = news.strip_stories(spread(read_stories(spark, f"{source}/stories")))
+        stored = materialize(stripped, "stories")
+        return stored, materialize(news.topic_word_counts(stored), "topic-counts")
+
+    (stories, topic_counts), series = run_together(
+        spark, load_stories, lambda: materialize(read_shards(spark, f"{source}/popularity"), "series")
+    )
     reports = {
-        "word_count": (write_word_counts, stories, "text_field"),
+        "word_count": (write_word_counts, frequency.add_up(topic_counts, ["text_field"]), "text_field"),
         "top_word_by_day": (write_top_word_by_day, stories, "text_field"),
-        "top_word_by_topic": (write_top_word_by_topic, stories, "text_field"),
+        "top_word_by_topic": (write_top_word_by_topic, topic_counts, "text_field"),
         "sentiment": (write_sentiment, stories, None),
         "popularity_hourly": (write_hourly_popularity, series, "platform"),
         "popularity_daily": (write_daily_popularity, series, "platform"),
@@ -153,7 +159,7 @@ def run_news_report(spark: SparkSession, source: str, output: str) -> DataFrame:
         return _count_records(write(table, output), output, report, subject)
 
     def write_matrices() -> DataFrame:
-        write_cooccurrence(stories, output)
+        write_cooccurrence(stories, topic_counts, output)
         return _count_matrix_rows(spark, output)
 
     counts = run_together(spark, write_matrices, *(partial(write_report, name) for name in reports))
@@ -177,16 +183,15 @@ def word_count_table(spark: SparkSession, path: str) -> MergeTable:
 def merge_monthly_word_counts(stories: DataFrame, path: str) -> DataFrame:
     """Merge each month of ``collected_at`` that the table lacks, oldest first; return the table.
 
-    A month is loaded once, so ``stories`` should hold only months that are over. Each load reads
-    just its own month, by a filter that reaches the scan.
+    A month is loaded once, so ``stories`` should hold only months that are over. However many months
+    are due, their text is read in one pass.
     """
     table = word_count_table(stories.sparkSession, path)
-    collected = F.col("collected_at")
-    months = sorted(row[0] for row in stories.select(month_key(collected)).distinct().collect())
-    for month in months:
-        start = F.lit(f"{month}-01").cast("timestamp_ntz")
-        load = stories.where((collected >= start) & (collected < start + F.expr("interval 1 month")))
-        words = frequency.explode_words(load, news.words("headline"), ["topic"])
-        counted = {"word_count": F.lit(1), "first_load": F.lit(month), "last_load": F.lit(month)}
-        table.apply(int(month.replace("-", "")), words.withColumns(counted))
+    load = F.year("collected_at") * 100 + F.month("collected_at")
+    due = stories.withColumn("load", load).where(~F.col("load").isin(table.loads()))
+    counts = frequency.count_words(due, news.words("headline"), ["load", "topic"])
+    month = F.format_string("%04d-%02d", F.floor(F.col("load") / 100), F.col("load") % 100)
+    counts = materialize(counts.withColumns({"first_load": month, "last_load": month}), "loads")
+    for (number,) in sorted(counts.select("load").distinct().collect()):
+        table.apply(number, counts.where(F.col("load") == number).drop("load"), merged=True)
     return table.read()

@@ -27,6 +27,11 @@ def count_words(frame: DataFrame, words: Column, by: Sequence[str] = ()) -> Data
     return occurrences.groupBy(*by, "word").agg(F.count("*").alias("word_count"))
 
 
+def add_up(counts: DataFrame, by: Sequence[str]) -> DataFrame:
+    """Sum word counts into the groups of ``by``, which costs less than reading the text again."""
+    return counts.groupBy(*by, "word").agg(F.sum("word_count").alias("word_count"))
+
+
 def leading_words(counts: DataFrame, by: Sequence[str], k: int) -> DataFrame:
     """The words of each group that fewer than ``k`` exceed, with ``word_rank``; ties all stay."""
     leaders = top_per_group(counts, by, [F.desc("word_count")], k, "word_rank")

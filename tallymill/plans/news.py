@@ -83,18 +83,23 @@ def top_word_by_day(stories: DataFrame, fields: Sequence[str] = TEXT_FIELDS) ->
     return frequency.leading_words(counts, ["text_field", "publish_day"], 1)
 
 
+def topic_word_counts(stories: DataFrame, fields: Sequence[str] = TEXT_FIELDS) -> DataFrame:
+    """:func:`word_counts` per topic; stories without one form a null topic."""
+    return word_counts(stories, ["topic"], fields)
+
+
 def top_words_by_topic(
     stories: DataFrame, k: int = TOP_WORD_COUNT, fields: Sequence[str] = TEXT_FIELDS
 ) -> DataFrame:
     """Each topic's ``k`` most frequent words per field; ties can make more."""
-    counts = word_counts(stories, ["topic"], fields)
-    return frequency.leading_words(counts, ["text_field", "topic"], k)
+    return frequency.leading_words(topic_word_counts(stories, fields), ["text_field", "topic"], k)
 
 
-def top_word_lists(stories: DataFrame, fields: Sequence[str] = TEXT_FIELDS) -> DataFrame:
-    """The stored :func:`top_words_by_topic` of the real topics: the axes of their matrices."""
-    with_topic = stories.where(F.col("topic").isNotNull())
-    return materialize(top_words_by_topic(with_topic, fields=fields), "top-words")
+def top_word_lists(topic_counts: DataFrame) -> DataFrame:
+    """The stored top words of the real topics, which are the axes of their matrices."""
+    with_topic = topic_counts.where(F.col("topic").isNotNull())
+    leaders = frequency.leading_words(with_topic, ["text_field", "topic"], TOP_WORD_COUNT)
+    return materialize(leaders, "top-words")
 
 
 def top_word_cooccurrence(
@@ -107,7 +112,7 @@ def top_word_cooccurrence(
 
 def cooccurrence_matrices(stories: DataFrame, field: str) -> DataFrame:
     """``(topic, word, word_no, cells)``: each topic's square matrix for one field, row by row."""
-    lists = top_word_lists(stories, [field])
+    lists = top_word_lists(topic_word_counts(stories, [field]))
     counts = top_word_cooccurrence(stories, lists, [field])
     rows = cooccurrence.matrix_rows(counts, lists, ["topic"])
     return rows.select("topic", "word", "word_no", "cells")
@@ -234,7 +239,7 @@ def scoops(stories: DataFrame) -> DataFrame:
         F.min("ran_at").alias("first_at"), F.count_if(F.col("headline_text") != "").alias("outlets")
     )
     syndicated = materialize(firsts.where(F.col("outlets") > 1), "syndicated")
-    lag = F.timestamp_diff("SECOND", "first_at", "ran_at") / 60
+    lag = (F.col("ran_at") - F.col("first_at")).cast("bigint") / 60
     return (
         salted_join(runs, syndicated, ["headline_text"], "outlets", "source_name")
         .groupBy("source_name")

@@ -68,11 +68,15 @@ _SORTED = rf"""
         FROM ({triples("split", "list_sort(words[start_no:start_no + 2])")})),
     vocabulary AS (SELECT DISTINCT shingle FROM own),
     held AS (SELECT id, unnest(list_distinct(words)) AS word FROM split),
+    rarest AS MATERIALIZED (
+        SELECT shingle, arg_min(word, holders) AS word
+        FROM (SELECT shingle, unnest(string_split(shingle, ' ')) AS word FROM vocabulary)
+        JOIN (SELECT word, count(*) AS holders FROM held GROUP BY word) USING (word) GROUP BY shingle),
     contained AS (
-        SELECT a.id, shingle FROM vocabulary
-        JOIN held a ON a.word = split_part(shingle, ' ', 1)
-        JOIN held b ON b.word = split_part(shingle, ' ', 2) AND b.id = a.id
-        JOIN held c ON c.word = split_part(shingle, ' ', 3) AND c.id = a.id),
+        SELECT id, shingle
+        FROM (SELECT id, shingle, unnest(string_split(shingle, ' ')) AS word
+              FROM rarest JOIN held USING (word))
+        JOIN held USING (id, word) GROUP BY ALL HAVING count(*) = 3),
     orderings AS (
         SELECT *, row_number() OVER (
                       PARTITION BY ordering_no

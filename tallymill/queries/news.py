@@ -50,7 +50,7 @@ def news_report_run(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 def news_word_count_job(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Count and report every word of the titles and of the headlines."""
-    return jobs.write_word_counts(_texts(spark, sf_dir), _output(spark))
+    return jobs.write_word_counts(news.word_counts(_texts(spark, sf_dir)), _output(spark))
 
 
 def news_top_word_by_day_job(spark: SparkSession, sf_dir: str) -> DataFrame:
@@ -60,7 +60,7 @@ def news_top_word_by_day_job(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 def news_top_word_by_topic_job(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Report each topic's most frequent word in titles and in headlines."""
-    return jobs.write_top_word_by_topic(_texts(spark, sf_dir), _output(spark))
+    return jobs.write_top_word_by_topic(news.topic_word_counts(_texts(spark, sf_dir)), _output(spark))
 
 
 def news_sentiment_job(spark: SparkSession, sf_dir: str) -> DataFrame:
@@ -70,7 +70,8 @@ def news_sentiment_job(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 def news_cooccurrence_job(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Report how often each two of a topic's hundred top words share a title or a headline."""
-    counts = jobs.write_cooccurrence(_texts(spark, sf_dir), _output(spark))
+    stories = _texts(spark, sf_dir)
+    counts = jobs.write_cooccurrence(stories, news.topic_word_counts(stories), _output(spark))
     return counts.withColumnRenamed("pair_count", "story_count")
 
 
@@ -88,7 +89,7 @@ def news_file_type_inference(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 def news_word_count_merge(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Build the table of headline word counts per topic by merging in one month at a time."""
-    return jobs.merge_monthly_word_counts(_stories(spark, sf_dir), _output(spark))
+    return jobs.merge_monthly_word_counts(_texts(spark, sf_dir), _output(spark))
 
 
 def news_saved_search_matches(spark: SparkSession, sf_dir: str) -> DataFrame:
@@ -204,13 +205,13 @@ def filter_all_tokens(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 def word_pairs(spark: SparkSession, sf_dir: str) -> DataFrame:
     """List the cells on and below the diagonal of each topic's matrix of top title words."""
-    lists = news.top_word_lists(_texts(spark, sf_dir), ["title"])
+    lists = news.top_word_lists(news.topic_word_counts(_texts(spark, sf_dir), ["title"]))
     return cooccurrence.triangle_cells(lists, ["topic"])
 
 
 def word_count_by_topic(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Count every word of titles and headlines for each topic."""
-    return news.word_counts(_texts(spark, sf_dir), ["topic"])
+    return news.topic_word_counts(_texts(spark, sf_dir))
 
 
 def sentiment_by_topic(spark: SparkSession, sf_dir: str) -> DataFrame:
@@ -221,7 +222,7 @@ def sentiment_by_topic(spark: SparkSession, sf_dir: str) -> DataFrame:
 def cooccurrence_counts(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Count the titles that hold each two of a topic's top title words."""
     stories = _texts(spark, sf_dir)
-    lists = news.top_word_lists(stories, ["title"])
+    lists = news.top_word_lists(news.topic_word_counts(stories, ["title"]))
     return news.top_word_cooccurrence(stories, lists, ["title"]).drop("text_field")
 
 

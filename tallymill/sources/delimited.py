@@ -19,9 +19,14 @@ def text_schema(names: Sequence[str]) -> StructType:
     return StructType([StructField(name, StringType()) for name in names])
 
 
-def _without_line_end(frame: DataFrame, last_column: str) -> DataFrame:
-    cell = drop_carriage_return(frame[f"`{last_column}`"])
-    return frame.withColumn(last_column, F.nullif(cell, F.lit("")))
+def _without_line_end(frame: DataFrame, names: Sequence[str]) -> DataFrame:
+    """Take the CR of a CRLF line end off the last of the named columns that a line fills."""
+    cells = [frame[f"`{name}`"] for name in names]
+    trimmed = (
+        F.nullif(F.when(following.isNull(), drop_carriage_return(cell)).otherwise(cell), F.lit(""))
+        for cell, following in zip(cells, [*cells[1:], F.lit(None)])
+    )
+    return frame.withColumns(dict(zip(names, trimmed)))
 
 
 def read_unquoted(spark: SparkSession, path: str, names: Sequence[str], sep: str) -> DataFrame:
@@ -31,7 +36,7 @@ def read_unquoted(spark: SparkSession, path: str, names: Sequence[str], sep: str
     """
     reader = spark.read.schema(text_schema(names))
     scan = reader.csv(path, header=True, sep=sep, quote="", lineSep="\n")
-    return _without_line_end(scan, names[-1])
+    return _without_line_end(scan, names)
 
 
 def read_csv(
@@ -83,7 +88,7 @@ def read_csv_records(reader: Reader, folder: str, names: Sequence[str]) -> DataF
         columnNameOfCorruptRecord=MALFORMED,
     )
     empty_line = F.col(MALFORMED).eqNullSafe("") & scan[0].eqNullSafe("\r")
-    return _without_line_end(scan.select(source_file_name(), "*").where(~empty_line), names[-1])
+    return _without_line_end(scan.select(source_file_name(), "*").where(~empty_line), names[-1:])
 
 
 def infer_column_types(spark: SparkSession, folder: str) -> DataFrame:

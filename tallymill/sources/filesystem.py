@@ -1,5 +1,7 @@
 """Folder metadata through Hadoop's file system, so that any scheme Spark reads works here."""
 
+from collections.abc import Callable
+
 from pyspark.sql import SparkSession
 
 
@@ -28,13 +30,17 @@ def list_names(spark: SparkSession, folder: str) -> list[str]:
     return sorted(status.getPath().getName() for status in system.listStatus(location))
 
 
-def create_temporary_folder(spark: SparkSession, folder: str) -> None:
-    """Create a folder that goes away with the application; an existing one is refused."""
+def create_temporary_folder(spark: SparkSession, folder: str) -> Callable[[], object]:
+    """Create a folder that goes away with the application; an existing one is refused.
+
+    The function returned gives this new folder up sooner.
+    """
     system, location = _resolve(spark, folder)
     if system.exists(location):
         raise FileExistsError(folder)
     system.mkdirs(location)
     system.deleteOnExit(location)
+    return lambda: system.cancelDeleteOnExit(location) and system.delete(location, True)
 
 
 def create_marker(spark: SparkSession, path: str) -> None:

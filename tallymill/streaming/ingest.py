@@ -57,7 +57,7 @@ def load_meter_files(
     schedule: Schedule = Schedule(),
     files_per_batch: int | None = None,
 ) -> StreamingQuery:
-    """Validate new meter exports line by line into :func:`meter_intake`.
+    """Validate new meter exports line by line into the tables ``readings`` and ``quarantine``.
 
     Files are split between tasks, which cannot tell a file's first line. So one copy of the header
     is taken out of each file's refused lines, and any repeat of it stays among them.
@@ -99,7 +99,7 @@ def load_news_files(
     schedule: Schedule = Schedule(),
     files_per_batch: int | None = None,
 ) -> StreamingQuery:
-    """Load new CSV deliveries into :func:`news_intake`; a story needs eight fields and an id."""
+    """Load new CSV deliveries into ``stories``; a record needs eight fields and an id."""
     intake = news_intake(spark, folder)
     fields = list(news.FILE_COLUMNS.values())
     records = read_csv_records(_arrivals(spark, files_per_batch), source, list(news.FILE_COLUMNS))

@@ -1,11 +1,14 @@
 """Tables and alerts kept from streams of stories, articles and popularity series."""
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from tallymill.functions import series
 from tallymill.operators import frequency
+from tallymill.operators.layout import fits_broadcast
 from tallymill.plans import articles, news
 from tallymill.sources.merge_table import MergeTable, greatest_wins
 from tallymill.sources.tables import SCHEMAS
@@ -47,11 +50,7 @@ def raise_keyword_alerts(
 
 def weekly_word_table(spark: SparkSession, folder: str) -> MergeTable:
     """The count of every title word per topic and week."""
-
-    def add_up(rows: DataFrame) -> DataFrame:
-        weeks = rows.groupBy("topic", "week_start", "word")
-        return weeks.agg(F.sum("word_count").alias("word_count"))
-
+    add_up = partial(frequency.add_up, by=["topic", "week_start"])
     schema = "topic string, week_start date, word string, word_count bigint"
     return MergeTable(spark, f"{folder}/table", schema, add_up)
 
@@ -148,7 +147,12 @@ def track_milestones(
 
     def upsert(batch: DataFrame, number: int) -> None:
         firsts = batch.dropna().groupBy("platform", "id_link").agg(F.min("slot_no").alias("slot_no"))
-        timed = firsts.join(published, "id_link", "left").withColumn("reached_at", reached_at)
+        stored = published
+        if not fits_broadcast(published):
+            # A stored batch has a known size, so it can filter the stories where they are read.
+            firsts = materialize(firsts, "milestones")
+            stored = published.join(firsts, "id_link", "left_semi")
+        timed = firsts.join(stored, "id_link", "left").withColumn("reached_at", reached_at)
         table.apply(number, timed, merged=True)
 
     slots = popularity.select("platform", "id_link", slot_no.alias("slot_no"))

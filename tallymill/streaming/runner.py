@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from tallymill.sources.merge_table import MergeTable, greatest_wins
+from tallymill.workspace import scratch_scope
 
 _STATE_SETTINGS = {
     "spark.sql.streaming.stateStore.providerClass": (
@@ -68,7 +69,12 @@ def for_each_batch(
     stream: DataFrame, handle: Callable[[DataFrame, int], None], folder: str, schedule: Schedule
 ) -> StreamingQuery:
     """Pass the new and changed rows of each batch, and the batch's number, to ``handle``."""
-    writer = stream.writeStream.outputMode("update").foreachBatch(handle)
+
+    def handle_in_scope(batch: DataFrame, number: int) -> None:
+        with scratch_scope():
+            handle(batch, number)
+
+    writer = stream.writeStream.outputMode("update").foreachBatch(handle_in_scope)
     return start(stream.sparkSession, writer, folder, schedule)
 
 

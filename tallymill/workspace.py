@@ -2,6 +2,9 @@
 
 import tempfile
 import uuid
+from collections.abc import Iterator
+from contextlib import ExitStack, contextmanager
+from contextvars import ContextVar
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -9,6 +12,8 @@ from tallymill.sources import filesystem
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
+_scope: ContextVar[ExitStack | None] = ContextVar("scratch_scope", default=None)
+
 
 def shared_root(spark: SparkSession) -> str:
     """Return the folder that the cluster names for checkpoints.
@@ -24,10 +29,23 @@ def shared_root(spark: SparkSession) -> str:
     raise RuntimeError(f"set {CHECKPOINT_SETTING} to a folder that every executor can reach")
 
 
+@contextmanager
+def scratch_scope() -> Iterator[None]:
+    """Give up the scratch folders that this thread creates in the block as soon as it ends.
+
+    It goes around work whose result is written elsewhere, such as a stage or a stream's batch.
+    """
+    with ExitStack() as folders:
+        folders.callback(_scope.reset, _scope.set(folders))
+        yield
+
+
 def scratch_folder(spark: SparkSession, label: str) -> str:
-    """Create a new, uniquely named folder that lasts until the application ends."""
+    """Create a new, uniquely named folder that lasts as long as its scope or the application."""
     path = f"{shared_root(spark)}/tallymill-{label}-{uuid.uuid4().hex}"
-    filesystem.create_temporary_folder(spark, path)
+    give_up = filesystem.create_temporary_folder(spark, path)
+    if (scope := _scope.get()) is not None:
+        scope.callback(give_up)
     return path
 
 

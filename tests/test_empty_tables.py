@@ -10,6 +10,7 @@ FIXED_ROWS = {
     "approx_shingle_count": 5,
     "column_extents": 4,
     "column_moments": 4,
+    "lsh_band_tuning": 5,
     "meter_correlations": 6,
     "meter_intensity_regression": 1,
     "meter_missing_value_audit": 9,

@@ -108,7 +108,8 @@ def test_partial_buckets_of_slots_are_refused(spark, folder_of, out):
 def test_word_counts_are_written_most_frequent_first(spark, awkward_tables, out):
     spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
     try:
-        counts = news.write_word_counts(load_table(spark, awkward_tables, "topic_news"), str(out))
+        stories = load_table(spark, awkward_tables, "topic_news")
+        counts = news.write_word_counts(news_plans.word_counts(stories), str(out))
     finally:
         spark.conf.unset("spark.sql.adaptive.coalescePartitions.enabled")
     records = csv.reader(io.StringIO(written_text(out / "word_count/text_field=title")))
@@ -160,7 +161,9 @@ def test_deliveries_merge_once_and_the_last_record_wins(spark, folder_of, out):
 
 
 DOCUMENT_CSV = f"a,b,c,d,e\n1,,,,{STORY}\n2,,,,{STORY}\n3,,,,\n4,,,,\n5,,,,no such words here\n"
+DOCUMENT_CSV += f",,,,{STORY}\n2,,,,{STORY}\n"
 TAGGED = "".join(f'<REC NEWID="{n}"><BODY>{STORY if n < 3 else ""}</REC>' for n in range(1, 5))
+TAGGED += f"<REC><BODY>{STORY}</REC>"
 
 
 # Hash values that range over a vocabulary of a dozen collide, so there document 5 is a candidate too.

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from tallymill import workspace
 from tallymill.plans.archive import extract_fields
-from tallymill.sources import delimited, files, replay, sinks
+from tallymill.sources import delimited, files, filesystem, replay, sinks
 from tallymill.sources.merge_table import MergeTable, greatest_wins
 from tallymill.sources.stages import Stages
 from tallymill.sources.tables import local_table
@@ -20,6 +20,14 @@ def test_scratch_lies_in_the_shared_folder(spark):
     assert all(spark.conf.get("spark.checkpoint.dir") in path for path in stored.inputFiles())
 
 
+def test_a_scope_gives_up_only_its_own_scratch(spark):
+    before = workspace.scratch_folder(spark, "before")
+    with workspace.scratch_scope():
+        inside = workspace.scratch_folder(spark, "inside")
+    after = workspace.scratch_folder(spark, "after")
+    assert [filesystem.exists(spark, path) for path in (before, inside, after)] == [True, False, True]
+
+
 @pytest.mark.parametrize("master", ["yarn", "spark://host:7077", "k8s://host:443"])
 def test_a_cluster_without_a_shared_folder_is_refused(master):
     context = SimpleNamespace(master=master, getCheckpointDir=lambda: None)

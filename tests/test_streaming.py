@@ -90,7 +90,7 @@ def test_weekly_words_survive_a_stop(spark, awkward_tables, folder, run_in_halve
     assert_matches_sql(news.read_weekly_leaders(spark, folder), news_sql.WEEKLY_TOP_WORDS, awkward_tables)
 
 
-def test_milestones_survive_a_stop(spark, awkward_tables, folder, run_in_halves):
+def test_milestones_survive_a_stop(spark, awkward_tables, folder, run_in_halves, as_if_large):
     stories = load_table(spark, awkward_tables, "topic_news")
     run_in_halves(partial(news.track_milestones, stories=stories), "popularity")
     assert_matches_sql(news.milestone_table(spark, folder).read(), popularity_sql.MILESTONES, awkward_tables)
