@@ -27,11 +27,11 @@ def vocabulary(sets: DataFrame) -> DataFrame:
     return incidence(sets).groupBy("feature").agg(F.count("*").alias("document_count"))
 
 
-def numbered_incidence(sets: DataFrame) -> DataFrame:
-    """``(doc_id, feature, feature_id)``, with features numbered from 0 in code point order."""
-    numbered, _ = number_rows(vocabulary(sets), ["feature"], "feature_id")
+def numbered_incidence(sets: DataFrame) -> tuple[DataFrame, int]:
+    """``(doc_id, feature, feature_id)``, numbered from 0 in code point order, and the number of ids."""
+    numbered, size = number_rows(vocabulary(sets), ["feature"], "feature_id")
     cells = salted_join(incidence(sets), numbered, ["feature"], "document_count", "doc_id")
-    return cells.select("doc_id", "feature", "feature_id")
+    return cells.select("doc_id", "feature", "feature_id"), size
 
 
 def posting_lists(sets: DataFrame) -> DataFrame:

@@ -83,12 +83,11 @@ def sign_features(sets: DataFrame, hashes: LinearHashes) -> DataFrame:
     return sets.withColumn("signature", hashes.signature(feature_numbers(F.col("features"))))
 
 
-def sign_incidence(cells: DataFrame, hashes: LinearHashes) -> DataFrame:
-    """``(doc_id, signature)`` over gapless ``feature_id``s, hashed modulo the vocabulary's size."""
-    size = cells.agg(F.max("feature_id") + 1).first()[0]
-    if size and size > 2**32:
+def sign_incidence(cells: DataFrame, size: int, hashes: LinearHashes) -> DataFrame:
+    """``(doc_id, signature)`` over the ``feature_id``s of a vocabulary, hashed modulo its ``size``."""
+    if size > 2**32:
         raise ValueError("the vocabulary is too large to hash by number; use sign_features")
-    ids = cells.groupBy("doc_id").agg(F.collect_list("feature_id").alias("ids"))
+    ids = cells.groupBy("doc_id").agg(F.collect_set("feature_id").alias("ids"))
     return ids.select("doc_id", hashes.signature(F.col("ids"), size).alias("signature"))
 
 

@@ -140,7 +140,7 @@ def sub_themes(stories: DataFrame) -> DataFrame:
     evidence = 2 * count * (F.log(lift) - 1 + 1 / lift)
     # More titles offer more pairs a lucky meeting, so the bar rises with their number.
     title_count = lift * F.col("count1") * F.col("count2") / count
-    links = pairs.where((lift > 2) & (evidence > 3 * F.log(title_count)))
+    links = pairs.where((lift > 2) & (evidence > 2 * F.log(title_count)))
     weighted = links.select("topic", "word1", "word2", F.ceil(evidence).alias("weight"))
     return WordGraph(weighted, "topic").communities()
 

@@ -1,6 +1,6 @@
 """Named queries over a folder of the stored tables.
 
 Every query is a function of ``(spark, sf_dir)`` that returns a DataFrame. One that stands for a job
-also writes that job's outputs, to scratch space; call the job itself to choose where they go. Beside
-each module, ``<module>_sql`` states the same results in DuckDB's SQL, which the tests compare with.
+also writes that job's outputs, to scratch space; call the job itself to choose where they go. The
+``*_sql`` modules state the same results in DuckDB's SQL, by data set, and the tests compare the two.
 """

@@ -29,7 +29,7 @@ def _shingle_sets(spark: SparkSession, sf_dir: str) -> DataFrame:
     return duplicates.letter_shingle_sets(_documents(spark, sf_dir))
 
 
-def _term_cells(spark: SparkSession, sf_dir: str) -> DataFrame:
+def _terms(spark: SparkSession, sf_dir: str) -> tuple[DataFrame, int]:
     return incidence.numbered_incidence(duplicates.term_sets(_documents(spark, sf_dir)))
 
 
@@ -64,13 +64,13 @@ def containment_candidates_run(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 def term_incidence_job(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Write the binary term-document matrix over a sorted, numbered vocabulary, as sparse rows."""
-    cells = _term_cells(spark, sf_dir).toDF("new_id", "term", "term_id")
-    return write_table(cells, f"{_output(spark)}/incidence")
+    cells, _ = _terms(spark, sf_dir)
+    return write_table(cells.toDF("new_id", "term", "term_id"), f"{_output(spark)}/incidence")
 
 
 def linear_minhash_job(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Write each document's signature over its term ids, and return it as a row per value."""
-    signatures = minhash.sign_incidence(_term_cells(spark, sf_dir), _hashes(spark, sf_dir))
+    signatures = minhash.sign_incidence(*_terms(spark, sf_dir), _hashes(spark, sf_dir))
     written = write_table(signatures, f"{_output(spark)}/signatures")
     return written.select("doc_id", F.posexplode("signature")).select(
         F.col("doc_id").alias("new_id"),
@@ -173,7 +173,7 @@ def shingle_containment(spark: SparkSession, sf_dir: str) -> DataFrame:
 def lsh_bucket_pairs(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Pair the documents whose term signatures are identical in some band."""
     hashes = _hashes(spark, sf_dir)
-    signatures = minhash.sign_incidence(_term_cells(spark, sf_dir), hashes)
+    signatures = minhash.sign_incidence(*_terms(spark, sf_dir), hashes)
     return lsh.candidate_pairs(materialize(signatures, "signatures"), _banding(hashes))
 
 
@@ -209,7 +209,8 @@ def shingles_sorted(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 def term_incidence(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Give the sparse term-document matrix, without writing it."""
-    return _term_cells(spark, sf_dir)
+    cells, _ = _terms(spark, sf_dir)
+    return cells
 
 
 def incidence_matrix(spark: SparkSession, sf_dir: str) -> DataFrame:
@@ -219,7 +220,7 @@ def incidence_matrix(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 def minhash_linear(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Give each document's linear-hash signature over its term ids, as an array."""
-    return minhash.sign_incidence(_term_cells(spark, sf_dir), _hashes(spark, sf_dir))
+    return minhash.sign_incidence(*_terms(spark, sf_dir), _hashes(spark, sf_dir))
 
 
 def minhash_permutation(spark: SparkSession, sf_dir: str) -> DataFrame:

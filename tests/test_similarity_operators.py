@@ -89,7 +89,7 @@ def test_linear_signatures(spark):
 
 def test_signatures_over_term_ids_are_reduced_by_the_vocabulary_size(spark):
     cells = local_table(spark, [(1, 0), (1, 2), (2, 4)], "doc_id bigint, feature_id bigint")
-    signatures = minhash.sign_incidence(cells, minhash.LinearHashes(((1, 1), (3, 4))))
+    signatures = minhash.sign_incidence(cells, 5, minhash.LinearHashes(((1, 1), (3, 4))))
     assert_same_rows(signatures, [(1, [1, 0]), (2, [0, 1])])
 
 
