@@ -61,12 +61,12 @@ def bucket_links(bands: DataFrame) -> DataFrame:
 
 def _bucket_mates(bands: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
     mates = tiled_self_join(bands, [*keep, *BUCKET], "doc_id")
-    return mates.select(*keep, "first", "second").toDF(*keep, "doc1", "doc2").distinct()
+    return mates.select(*keep, "first", "second").toDF(*keep, "doc1", "doc2")
 
 
 def leader_candidates(groups: CopyGroups, banding: Banding) -> DataFrame:
     """The candidate pairs among the leaders of signed copy groups, inner pairs included."""
-    return _bucket_mates(banding.cut(groups.leaders)).union(groups.inner_pairs())
+    return _bucket_mates(banding.cut(groups.leaders)).distinct().union(groups.inner_pairs())
 
 
 def candidate_pairs(signatures: DataFrame, banding: Banding) -> DataFrame:
@@ -82,32 +82,26 @@ def compare_bandings(
 
     Pairs of copies are counted by arithmetic and never listed.
     """
-    cuts = (
-        banding.cut(groups.leaders).withColumn("band_count", F.lit(banding.bands))
-        for banding in bandings
-    )
-    candidates = _bucket_mates(reduce(DataFrame.union, cuts), ["band_count"])
-    evidence = candidates.unionByName(similar.select("doc1", "doc2"), allowMissingColumns=True)
-
-    def proposed_by(banding: Banding) -> Column:
-        return F.col("band_count").eqNullSafe(banding.bands) | (F.col("doc1") == F.col("doc2"))
-
-    pairs = evidence.groupBy("doc1", "doc2").agg(
-        F.bool_or(F.col("band_count").isNull()).alias("similar"),
-        F.array(*(F.bool_or(proposed_by(banding)) for banding in bandings)).alias("proposed"),
-    )
-
-    def total(condition: Column) -> Column:
-        return F.coalesce(F.sum(F.when(condition, F.col("pair_count"))), F.lit(0))
+    # A pair's evidence has the lowest bit for being similar, and one for each banding that finds it.
+    bits = {2 << place: banding for place, banding in enumerate(bandings)}
+    cuts = (banding.cut(groups.leaders).withColumn("bit", F.lit(bit)) for bit, banding in bits.items())
+    candidates = _bucket_mates(reduce(DataFrame.union, cuts), ["bit"])
+    similar_bits = F.when(F.col("doc1") == F.col("doc2"), 1 + sum(bits)).otherwise(1)
+    found = candidates.union(similar.select(similar_bits, "doc1", "doc2"))
+    pairs = found.groupBy("doc1", "doc2").agg(F.bit_or("bit").alias("evidence"))
+
+    def total(wanted: int) -> Column:
+        counted = F.when(F.col("evidence").bitwiseAND(wanted) == wanted, F.col("pair_count"))
+        return F.coalesce(F.sum(counted), F.lit(0))
 
     rows = (
         F.struct(
             F.lit(banding.bands).alias("band_count"),
-            total(F.col("proposed")[place]).alias("candidate_pairs"),
-            total(F.col("similar")).alias("similar_pairs"),
-            total(F.col("proposed")[place] & F.col("similar")).alias("found_pairs"),
+            total(bit).alias("candidate_pairs"),
+            total(1).alias("similar_pairs"),
+            total(bit + 1).alias("found_pairs"),
         )
-        for place, banding in enumerate(bandings)
+        for bit, banding in bits.items()
     )
     totals = groups.weigh(pairs).agg(F.array(*rows).alias("rows")).select(F.inline("rows"))
     return totals.withColumns(

@@ -117,8 +117,14 @@ def tiled_self_join(rows: DataFrame, keys: Sequence[str], identity: str) -> Data
     own, every = own_part(identity, "_tiles"), every_part("_tiles")
     left = members.select("_key", *keys, identity, own, every).toDF("_key", *keys, "first", *TILE)
     right = members.select("_key", *keys, identity, every, own).toDF("_key", *keys, "second", *TILE)
-    pairs = _join_tiles(left, right, ["_key", *keys])
-    return pairs.where(F.col("first") < F.col("second")).drop("_key")
+    # The grid is symmetric, so only the tiles on and above its diagonal are joined.
+    row, column = map(F.col, TILE)
+    left = left.where(row <= column).withColumn("_above", row < column)
+    met = _join_tiles(left, right.where(row <= column), ["_key", *keys])
+    once = met.where(F.col("_above") | (F.col("first") < F.col("second")))
+    return once.select(
+        *keys, F.least("first", "second").alias("first"), F.greatest("first", "second").alias("second")
+    )
 
 
 def _join_tiles(left: DataFrame, right: DataFrame, keys: Sequence[str]) -> DataFrame:
