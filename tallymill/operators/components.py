@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tallymill.operators.skew import salted_join
-from tallymill.workspace import materialize
+from tallymill.workspace import Succession
 
 LINKS_PER_CONTRACTION = 2_000_000
 
@@ -49,7 +49,7 @@ def _lowest_neighbors(links: DataFrame) -> DataFrame:
     """The nodes that break the star shape, with their ``lowest`` neighbor and their ``degree``."""
     ends = links.select("node", "root").union(links.select("root", F.lit(None)))
     nodes = ends.groupBy("node").agg(F.min("root").alias("lowest"), F.count("*").alias("degree"))
-    return materialize(nodes.where(F.col("lowest").isNotNull() & (F.col("degree") > 1)), "nodes")
+    return nodes.where(F.col("lowest").isNotNull() & (F.col("degree") > 1))
 
 
 def _large_star(links: DataFrame, unsettled: DataFrame) -> DataFrame:
@@ -74,9 +74,10 @@ def component_roots(edges: DataFrame, first: str, second: str) -> DataFrame:
     ends = F.col(first).cast("bigint"), F.col(second).cast("bigint")
     links = edges.select(F.greatest(*ends).alias("node"), F.least(*ends).alias("root"))
     step, next_step = _large_star, _small_star
+    link_rounds, node_rounds = Succession("links"), Succession("nodes")
     while True:
-        links = materialize(_contract_locally(links.distinct()), "links")
-        unsettled = _lowest_neighbors(links)
+        links = link_rounds.advance(_contract_locally, links.distinct())
+        unsettled = node_rounds.advance(_lowest_neighbors, links)
         if unsettled.isEmpty():
             return links
         links = step(links, unsettled)

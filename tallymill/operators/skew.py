@@ -46,11 +46,24 @@ def salted_join(
     dealt out by ``salt_by``, and its lookup row is copied to each share. A lookup that is small
     enough is broadcast instead.
     """
-    keys = list(keys)
     if fits_broadcast(lookup):
-        return rows.join(F.broadcast(lookup), keys, how)
-    hot = lookup.where(F.col(size) > ROWS_PER_SALT).orderBy(F.desc(size), *keys)
-    hot = hot.limit(HOT_KEY_LIMIT).select(*keys, F.ceil(F.col(size) / ROWS_PER_SALT).alias("_salts"))
+        return rows.join(F.broadcast(lookup), list(keys), how)
+    return _join_salted(rows, lookup, lookup.select(*keys, F.col(size).alias("count")), salt_by, how)
+
+
+def salted_lookup(
+    rows: DataFrame, lookup: DataFrame, keys: Sequence[str], salt_by: Column | str, how: str = "inner"
+) -> DataFrame:
+    """:func:`salted_join` for a lookup that does not know its keys' sizes. ``rows`` is read twice."""
+    return _join_salted(rows, lookup, rows.groupBy(*keys).count(), salt_by, how)
+
+
+def _join_salted(
+    rows: DataFrame, lookup: DataFrame, sizes: DataFrame, salt_by: Column | str, how: str
+) -> DataFrame:
+    keys = sizes.drop("count").columns
+    hot = sizes.where(F.col("count") > ROWS_PER_SALT).orderBy(F.desc("count"), *keys)
+    hot = hot.limit(HOT_KEY_LIMIT).select(*keys, F.ceil(F.col("count") / ROWS_PER_SALT).alias("_salts"))
 
     def salted(side: DataFrame, salt: Column) -> DataFrame:
         return side.join(F.broadcast(hot), keys, "left").withColumn("_salt", salt).drop("_salts")

@@ -47,3 +47,11 @@ def create_marker(spark: SparkSession, path: str) -> None:
     """Create an empty file; this fails if another writer has created it first."""
     system, location = _resolve(spark, path)
     system.create(location, False).close()
+
+
+def rename(spark: SparkSession, path: str, new_path: str) -> None:
+    """Give a file a name that nothing has yet."""
+    system, location = _resolve(spark, path)
+    _, new_location = _resolve(spark, new_path)
+    if system.exists(new_location) or not system.rename(location, new_location):
+        raise OSError(f"cannot rename {path} to {new_path}")

@@ -2,7 +2,7 @@
 
 import tempfile
 import uuid
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from contextlib import ExitStack, contextmanager
 from contextvars import ContextVar
 
@@ -29,14 +29,22 @@ def shared_root(spark: SparkSession) -> str:
     raise RuntimeError(f"set {CHECKPOINT_SETTING} to a folder that every executor can reach")
 
 
+@contextmanager
+def _owned_by(folders: ExitStack) -> Iterator[None]:
+    token = _scope.set(folders)
+    try:
+        yield
+    finally:
+        _scope.reset(token)
+
+
 @contextmanager
 def scratch_scope() -> Iterator[None]:
     """Give up the scratch folders that this thread creates in the block as soon as it ends.
 
     It goes around work whose result is written elsewhere, such as a stage or a stream's batch.
     """
-    with ExitStack() as folders:
-        folders.callback(_scope.reset, _scope.set(folders))
+    with ExitStack() as folders, _owned_by(folders):
         yield
 
 
@@ -59,3 +67,26 @@ def materialize(frame: DataFrame, label: str) -> DataFrame:
     path = f"{scratch_folder(spark, label)}/rows"
     frame.write.parquet(path)
     return spark.read.schema(frame.schema).parquet(path)
+
+
+def distill(build: Callable[[], DataFrame], label: str) -> DataFrame:
+    """Materialize what ``build`` returns, and then give up the scratch tables that it made on the way."""
+    with ExitStack() as interim:
+        with _owned_by(interim):
+            frame = build()
+        return materialize(frame, label)
+
+
+class Succession:
+    """Scratch tables that replace one another, as the rounds of a loop or the stages of a pipeline do."""
+
+    def __init__(self, label: str):
+        self._label = label
+        self._latest = ExitStack()
+        if (scope := _scope.get()) is not None:
+            scope.push(self._latest)
+
+    def advance(self, build: Callable[..., DataFrame], *arguments) -> DataFrame:
+        """Distill ``build(*arguments)`` as the next table, and then give up the one before it."""
+        with self._latest.pop_all(), _owned_by(self._latest):
+            return distill(lambda: build(*arguments), self._label)
