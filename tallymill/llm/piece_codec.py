@@ -22,7 +22,7 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 from tallymill.llm.piece_model import BYTE, CONTROL, NORMAL, SPACE_MARK, UNKNOWN, PieceModel
-from tallymill.llm.words import Ragged, bounds_of, chunk_slices, from_binary
+from tallymill.llm.words import Ragged, bounds_of, chunk_slices, from_binary, from_lists
 
 ID_TYPE = np.dtype("<u4")
 
@@ -215,7 +215,7 @@ def pack_ids(ids: Column) -> Column:
 
     @F.arrow_udf("binary")
     def pack(lists: pa.Array) -> pa.Array:
-        bounds = bounds_of(lists.value_lengths().fill_null(0).to_numpy())
-        return Ragged(lists.flatten().to_numpy().astype(ID_TYPE), bounds).to_binary()
+        values, bounds = from_lists(lists)
+        return Ragged(values.astype(ID_TYPE), bounds).to_binary()
 
     return pack(F.array_compact(ids))

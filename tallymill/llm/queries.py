@@ -3,7 +3,18 @@
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tallymill.llm import exact_dedup, language_id, line_dedup, piece_codec, secret_ledger
+from tallymill.llm import (
+    decontamination,
+    exact_dedup,
+    jaccard_join,
+    language_id,
+    licenses,
+    line_dedup,
+    piece_codec,
+    secret_ledger,
+    substring_dedup,
+    warc,
+)
 from tallymill.llm.secret_rules import BASE_RULES
 from tallymill.llm.tables import default_piece_model, load_table
 from tallymill.workspace import scratch_folder
@@ -71,3 +82,43 @@ def language_predictions(spark: SparkSession, sf_dir: str) -> DataFrame:
     return guessed.select(
         "doc_id", "held_out", F.col("guess.lang").alias("lang_pred"), "guess.score", "guess.family"
     )
+
+
+def benchmark_leaks(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Tell for each document which benchmark items it copies or paraphrases."""
+    documents = _texts(spark, sf_dir)
+    leaks = decontamination.find_leaks(documents, load_table(spark, sf_dir, "benchmark"))
+    return decontamination.mark_contaminated(documents, leaks)
+
+
+def archive_round_trip(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Archive every page as WARC, and describe each capture as it is read back."""
+    folder = f"{scratch_folder(spark, 'crawl')}/archives"
+    warc.write_archives(load_table(spark, sf_dir, "pages"), folder)
+    captures = warc.assemble_captures(warc.read_records(spark, folder, payloads=False))
+    return captures.select(
+        warc.metadata_field(captures.metadata, "page-id").cast("bigint").alias("page_id"),
+        "response.payload_bytes",
+        "response.payload_digest",
+        F.col("response.type").alias("record_type"),
+        warc.metadata_field(captures.metadata, "refers-to-page-id").cast("bigint").alias("refers_to"),
+        "response.target_uri",
+        F.size("requests").alias("n_requests"),
+    )
+
+
+def near_copy_classes(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Give each document the least id that five-word shingle similarities of 0.8 or more lead to."""
+    return jaccard_join.similarity_classes(_texts(spark, sf_dir))
+
+
+def license_findings(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Tell for each document which license notices it holds, and where."""
+    return licenses.scan_licenses(_texts(spark, sf_dir))
+
+
+def repeated_passages(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Cut from each text the passages of 50 or more words that nearly repeat an earlier document."""
+    documents = _texts(spark, sf_dir)
+    cut = substring_dedup.cut_passages(documents, substring_dedup.repeated_passages(documents))
+    return cut.select("document.doc_id", "repeated", "removed_words", "passages", F.col("kept_text").alias("text"))

@@ -33,3 +33,31 @@ SELECT doc_id, count(*) AS n_lines, count(dropped) AS n_dropped,
 FROM keyed LEFT JOIN common USING (key)
 GROUP BY row_no, doc_id
 """
+
+NEAR_COPY_COMPONENTS = rf"""
+WITH RECURSIVE worded AS MATERIALIZED (
+    SELECT row_number() OVER () AS row_no, doc_id,
+           regexp_extract_all(translate(coalesce(text, ''), {_LOWER_ASCII}), '[^\x20\x09-\x0D]+') AS words
+    FROM documents
+), members AS MATERIALIZED (
+    SELECT DISTINCT row_no, shingle FROM (
+        SELECT row_no, unnest([array_to_string(words[i:i + 4], ' ') FOR i IN range(1, greatest(len(words) - 3, 2))]) AS shingle
+        FROM worded WHERE len(words) > 0
+    )
+), sizes AS MATERIALIZED (
+    SELECT row_no, doc_id, count(shingle) AS n_shingles FROM worded LEFT JOIN members USING (row_no) GROUP BY ALL
+), links AS MATERIALIZED (
+    SELECT one, other FROM (
+        SELECT a.row_no AS one, b.row_no AS other, count(*) AS common
+        FROM members a JOIN members b ON a.shingle = b.shingle AND a.row_no <> b.row_no GROUP BY ALL
+    ) JOIN sizes a ON a.row_no = one JOIN sizes b ON b.row_no = other
+    WHERE 100 * common >= 80 * (a.n_shingles + b.n_shingles - common)
+), reached (row_no, other) AS (
+    SELECT row_no, row_no FROM sizes
+    UNION
+    SELECT row_no, links.other FROM reached JOIN links ON links.one = reached.other
+)
+SELECT own.doc_id, own.n_shingles, min(met.doc_id) AS component_id
+FROM sizes own JOIN reached USING (row_no) JOIN sizes met ON met.row_no = reached.other
+GROUP BY own.row_no, own.doc_id, own.n_shingles
+"""

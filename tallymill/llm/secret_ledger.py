@@ -9,7 +9,7 @@ Every ledger row is complete by itself, so a run that stops halfway or twice at
 missing pairs are scanned next time, and pairs recorded twice are read once.
 """
 
-from collections.abc import Iterator, Sequence
+from collections.abc import Sequence
 
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -20,7 +20,7 @@ from pyspark.sql.types import StructType
 from tallymill.llm.bloom import BloomFilter
 from tallymill.llm.documents import whole_text
 from tallymill.llm.secret_rules import DEFAULT_RULES, Rule
-from tallymill.llm.words import text_chunks
+from tallymill.llm.words import Batches, text_chunks
 from tallymill.operators.skew import salted_join
 from tallymill.sources import filesystem
 from tallymill.sources.tables import local_table
@@ -71,7 +71,7 @@ def _scan(pending: DataFrame, rules: Sequence[Rule]) -> DataFrame:
     by_version = {rule.version: rule for rule in rules}
     found_type = to_arrow_schema(StructType.fromDDL(LEDGER_SCHEMA)).field("found").type
 
-    def scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def scan(batches: Batches) -> Batches:
         for batch in text_chunks(batches):
             found = [
                 [(version, *span) for version in versions for span in by_version[version].spans(text)]

@@ -1,7 +1,7 @@
 """Words and shingles of Arrow batches as 64-bit hashes, for the operators that use NumPy in tasks."""
 
 import string
-from collections.abc import Iterable, Iterator
+from collections.abc import Iterator
 from itertools import pairwise
 from typing import NamedTuple
 
@@ -13,6 +13,8 @@ import xxhash
 # Working arrays are several times the size of their text; this much keeps them in a processor's cache.
 CHUNK_BYTES = 1 << 19
 
+Batches = Iterator[pa.RecordBatch]
+
 _SPACE = ord(" ")
 _SPACED = bytes(_SPACE if bytes([byte]).isspace() else byte for byte in range(256)).lower()
 _PLAIN = bytes(
@@ -54,6 +56,12 @@ def from_binary(rows: pa.Array | pa.ChunkedArray, dtype) -> Ragged:
     return Ragged(values, (ends - ends[0]) // values.itemsize)
 
 
+def from_lists(rows: pa.Array) -> Ragged:
+    """The inverse of :meth:`Ragged.to_lists`; a null row is empty."""
+    sizes = rows.value_lengths().fill_null(0).to_numpy()
+    return Ragged(rows.flatten().to_numpy(zero_copy_only=False), bounds_of(sizes))
+
+
 def bounds_of(sizes) -> np.ndarray:
     """Where each of consecutive rows of these sizes starts, and where the last ends."""
     return np.concatenate([[0], np.cumsum(sizes, dtype=np.int64)])
@@ -88,7 +96,7 @@ def chunk_slices(texts: pa.Array, limit: int = CHUNK_BYTES) -> list[slice]:
     return [slice(first, end) for first, end in pairwise(run_bounds(starts // limit).tolist())]
 
 
-def text_chunks(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def text_chunks(batches: Batches) -> Batches:
     """Cut batches with a ``text`` column into pieces of bounded size."""
     for batch in batches:
         for rows in chunk_slices(batch["text"]):
