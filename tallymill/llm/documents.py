@@ -14,7 +14,7 @@ Every operator of this package follows these rules:
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tallymill.llm.bloom import BloomFilter
+from tallymill.operators.bloom import BloomFilter
 from tallymill.operators.layout import fits_broadcast
 from tallymill.workspace import materialize
 

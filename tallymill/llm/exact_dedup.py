@@ -10,11 +10,31 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tallymill.llm.bloom import BloomFilter
 from tallymill.llm.documents import ASCII_SPACES, whole_text
+from tallymill.operators.bloom import BloomFilter, block_count, block_of, cells_of
 from tallymill.operators.skew import salted_join
 from tallymill.workspace import materialize
 
+_COUNTER_LIMIT = 15
+_LOW_BIT_OF_EVERY_CELL = 0x0111_1111_1111_1111
+
+
+def repeated_keys(rows: DataFrame, key: Column) -> BloomFilter:
+    """The filter of the cells that two or more rows hit, and so of every repeated key.
+
+    Cells are four-bit counters and a block is their 64-bit sum. Each task sums its own first, so a key
+    in a third of all rows costs one block per task.
+    """
+    blocks = block_count(rows.count())
+    keys = rows.select(key.alias("key"))
+    hits = keys.select(block_of(keys.key, blocks).alias("block"), cells_of(keys.key).alias("cells"))
+    twos, fours, eights = (F.shiftright(F.try_sum("cells"), place) for place in (1, 2, 3))
+    twice = twos.bitwiseOR(fours).bitwiseOR(eights).bitwiseAND(_LOW_BIT_OF_EVERY_CELL)
+    # Where a counter may have overflowed, every cell that was hit counts as repeated.
+    repeated = F.when(F.count("*") <= _COUNTER_LIMIT, twice).otherwise(F.bit_or("cells"))
+    marked = hits.groupBy("block").agg(repeated.alias("cells"))
+    return BloomFilter.of_blocks(marked.where(F.bit_count("cells") >= 3), blocks)
+
 
 def elect_keepers(rows: DataFrame, digest: str, preference: Column) -> DataFrame:
     """Add ``kept``, ``keeper`` and ``group_size`` to ``rows``, which is read three times.
@@ -24,7 +44,7 @@ def elect_keepers(rows: DataFrame, digest: str, preference: Column) -> DataFrame
     its rows are salted when they learn the outcome, so it may be of any size.
     """
     key = F.xxhash64(digest)
-    alone, suspects = BloomFilter.of_repeats(rows, key).split(rows, key)
+    alone, suspects = repeated_keys(rows, key).split(rows, key)
     # The row number that breaks full ties is written down, so that a repeated task cannot change it.
     rank = F.struct(preference.alias("preference"), F.monotonically_increasing_id().alias("row"))
     suspects = materialize(suspects.withColumn("_rank", rank), "suspects")

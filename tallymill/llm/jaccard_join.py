@@ -19,11 +19,11 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tallymill.llm.bloom import BloomFilter
 from tallymill.llm.collisions import Entries, colliding_entries
 from tallymill.llm.documents import IDENTITY, boxed, join_findings, keyed_texts
 from tallymill.llm.segments import Scheme, set_digests
 from tallymill.llm.words import Batches, text_chunks
+from tallymill.operators.bloom import BloomFilter
 from tallymill.operators.components import component_roots, label_components
 from tallymill.operators.layout import shuffle_partitions
 from tallymill.operators.ranking import number_rows

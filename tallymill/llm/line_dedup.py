@@ -90,13 +90,13 @@ def _stream_occurrences(occurrences: DataFrame) -> DataFrame:
     striped = marked.withColumn("stripe", F.when(F.isnotnull("hot_documents"), F.col("doc_key")))
     in_order = Window.partitionBy(run).orderBy(*_place())
     whole_run = in_order.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
-    streamed = striped.repartitionByRange(partitions, *run).withColumn(
-        "previous", F.lag("doc_key").over(in_order)
+    streamed = striped.repartitionByRange(partitions, *run).withColumns(
+        {"previous": F.lag("doc_key").over(in_order), "rank": F.rank().over(in_order)}
     )
     opens_document = ~F.col("previous").eqNullSafe(F.col("doc_key"))
     return streamed.withColumns(
         {
-            "is_first": F.coalesce(F.struct(*_place()) == F.col("hot_first"), F.isnull("previous")),
+            "is_first": F.coalesce(F.struct(*_place()) == F.col("hot_first"), F.col("rank") == 1),
             "documents": F.coalesce("hot_documents", F.count_if(opens_document).over(whole_run)),
         }
     )

@@ -17,10 +17,10 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
-from tallymill.llm.bloom import BloomFilter
 from tallymill.llm.documents import whole_text
 from tallymill.llm.secret_rules import DEFAULT_RULES, Rule
 from tallymill.llm.words import Batches, text_chunks
+from tallymill.operators.bloom import BloomFilter
 from tallymill.operators.skew import salted_join
 from tallymill.sources import filesystem
 from tallymill.sources.tables import local_table

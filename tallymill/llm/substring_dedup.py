@@ -20,11 +20,11 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tallymill.llm.bloom import BloomFilter
 from tallymill.llm.collisions import Entries, colliding_entries
 from tallymill.llm.compact_windows import aligned_similarities, compact_windows, coverage, true_runs
 from tallymill.llm.documents import ASCII_SPACES, IDENTITY, LAST_ID, boxed, join_findings, keyed_texts
 from tallymill.llm.words import Batches, Ragged, bounds_of, from_lists, ranges, shingles, spaced_words, text_chunks
+from tallymill.operators.bloom import BloomFilter
 from tallymill.operators.skew import salted_join, salted_lookup
 from tallymill.workspace import distill, materialize
 
