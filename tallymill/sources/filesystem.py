@@ -1,6 +1,8 @@
 """Folder metadata through Hadoop's file system, so that any scheme Spark reads works here."""
 
+import uuid
 from collections.abc import Callable
+from contextlib import closing
 
 from pyspark.sql import SparkSession
 
@@ -43,10 +45,22 @@ def create_temporary_folder(spark: SparkSession, folder: str) -> Callable[[], ob
     return lambda: system.cancelDeleteOnExit(location) and system.delete(location, True)
 
 
-def create_marker(spark: SparkSession, path: str) -> None:
-    """Create an empty file; this fails if another writer has created it first."""
+def create_marker(spark: SparkSession, path: str, note: str = "") -> None:
+    """Create a small file whole or not at all; this fails if another writer has created it first."""
+    folder, _, name = path.rpartition("/")
+    draft = f"{folder}/.{name}.{uuid.uuid4().hex}" if note else path
+    system, location = _resolve(spark, draft)
+    with closing(system.create(location, False)) as file:
+        file.write(bytearray(note.encode()))
+    if note:
+        rename(spark, draft, path)
+
+
+def read_marker(spark: SparkSession, path: str) -> str:
+    """Return the note in a marker."""
     system, location = _resolve(spark, path)
-    system.create(location, False).close()
+    with closing(system.open(location)) as file:
+        return bytes(file.readAllBytes()).decode()
 
 
 def rename(spark: SparkSession, path: str, new_path: str) -> None:

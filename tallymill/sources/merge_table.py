@@ -1,18 +1,15 @@
 """A Parquet table that takes numbered loads, each exactly once."""
 
-import uuid
 from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallymill.sources import filesystem
+from tallymill.sources.versions import Version
 
 MergeRule = Callable[[DataFrame], DataFrame]
 
-_SNAPSHOT = "snapshot"
-_CHANGES = "changes"
-
 
 def greatest_wins(keys: Sequence[str], order: Sequence[str]) -> MergeRule:
     """A rule that keeps, for each key, the row that sorts last by ``order``, null being least.
@@ -54,11 +51,11 @@ class MergeTable:
 
     def loads(self) -> list[int]:
         """The numbers of the loads taken so far, in the order they came."""
-        return [_load_number(name) for name in self._committed()]
+        return [load for first, end in self._latest().runs for load in range(first, end)]
 
     def read(self) -> DataFrame:
         """The table's current content."""
-        live = _live(self._committed())
+        live = self._latest().live
         rows = self._scan(live)
         return self._merge(rows) if self._merge and len(live) > 1 else rows
 
@@ -67,45 +64,34 @@ class MergeTable:
 
         ``merged`` says that ``rows`` need no merging among themselves, which saves a shuffle.
         """
-        committed = self._committed()
-        live = _live(committed)
-        if self._merge and len(live) >= self._fold_every:
-            content = self._merge(self._scan(live).unionByName(rows))
-            return self._commit(committed, load, content, _SNAPSHOT)
+        version = self._latest()
+        if self._merge and len(version.live) >= self._fold_every:
+            return self._commit(version, load, self._merge(self._scan(version.live).unionByName(rows)), [])
         changes = self._merge(rows) if self._merge and not merged else rows
-        return self._commit(committed, load, changes, _CHANGES)
+        return self._commit(version, load, changes, version.live)
 
     def replace(self, load: int, content: DataFrame) -> bool:
         """Make ``content`` the whole table, as load number ``load``, unless that was taken before."""
-        return self._commit(self._committed(), load, content, _SNAPSHOT)
+        return self._commit(self._latest(), load, content, [])
 
     def superseded(self) -> list[str]:
         """The folders of folded and of abandoned loads, for a retention policy to expire."""
-        committed = self._committed()
-        names = set(filesystem.list_names(self._spark, self._path)) - set(_live(committed))
-        settled = (name for name in names if name[0].isdigit() and int(name[:10]) < len(committed))
+        version = self._latest()
+        names = set(filesystem.list_names(self._spark, self._path)) - set(version.live)
+        settled = (name for name in names if name[0].isdigit() and int(name[:10]) <= version.number)
         return [f"{self._path}/{name}" for name in sorted(settled)]
 
-    def _commit(self, committed: list[str], load: int, rows: DataFrame, kind: str) -> bool:
-        if load in map(_load_number, committed):
+    def _latest(self) -> Version:
+        return Version.latest(self._spark, self._path)
+
+    def _commit(self, version: Version, load: int, rows: DataFrame, kept: Sequence[str]) -> bool:
+        if version.has_taken(load):
             return False
-        name = f"{len(committed):010d}_{load}_{uuid.uuid4().hex[:8]}_{kind}"
+        name = version.draft_name(load)
         rows.write.parquet(f"{self._path}/{name}")
-        filesystem.create_marker(self._spark, f"{self._path}/_commits/{name}")
+        version.commit_next(self._spark, self._path, load, [*kept, name])
         return True
 
-    def _committed(self) -> list[str]:
-        return filesystem.list_names(self._spark, f"{self._path}/_commits")
-
-    def _scan(self, names: list[str]) -> DataFrame:
+    def _scan(self, names: Sequence[str]) -> DataFrame:
         folders = [f"{self._path}/{name}" for name in names]
         return self._spark.read.schema(self._schema).parquet(*folders)
-
-
-def _load_number(name: str) -> int:
-    return int(name.split("_")[1])
-
-
-def _live(committed: list[str]) -> list[str]:
-    snapshots = [place for place, name in enumerate(committed) if name.endswith(_SNAPSHOT)]
-    return committed[max(snapshots, default=0) :]

@@ -5,12 +5,17 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from tallymill.operators import lsh
+from tallymill.operators.bloom import BloomFilter
 from tallymill.operators.minhash import LinearHashes
+from tallymill.operators.skew import salted_join
 from tallymill.plans import duplicates
 from tallymill.sources.merge_table import MergeTable
 from tallymill.streaming.runner import Schedule, for_each_batch
+from tallymill.workspace import materialize
 
-BROADCAST_BUCKET_LIMIT = 4_000_000
+SHARD_BITS = 12
+
+_BANDS = "doc_id bigint, band_no int, band array<int>, bucket_hash bigint, shard int, batch bigint"
 
 
 def flag_table(spark: SparkSession, folder: str) -> MergeTable:
@@ -22,18 +27,25 @@ def flag_table(spark: SparkSession, folder: str) -> MergeTable:
     return MergeTable(spark, f"{folder}/flags", "new_id bigint, original_id bigint", lowest)
 
 
-def _touched_buckets(known: DataFrame, arrived: DataFrame, banding: lsh.Banding) -> DataFrame:
-    """The bands of all ``known`` signatures, less most of those that no arrival shares.
+def _changed_links(known: DataFrame, number: int) -> DataFrame:
+    """``(new_id, original_id)`` where the document or the lowest id of its bucket came in this batch.
 
-    A batch small enough to broadcast filters the history where it is read. After a larger one all
-    buckets are linked again, which is as right, since a flag found twice is the same flag.
+    Each load is stored in order of bucket hash, so a small batch skips most of the history by its
+    shards. A Bloom filter of the touched buckets keeps the rest of it out of the shuffle.
     """
-    bands = banding.cut(known)
-    if arrived.count() * banding.bands > BROADCAST_BUCKET_LIMIT:
-        return bands
-    digest = F.xxhash64(*lsh.BUCKET)
-    touched = F.broadcast(banding.cut(arrived).select(digest.alias("touched")))
-    return bands.join(touched, digest == F.col("touched"), "left_semi")
+    arrived, key = known.where(F.col("batch") == number), F.col("bucket_hash")
+    shards = [row.shard for row in arrived.select("shard").distinct().collect()]
+    nearby = known.where(f"shard IN ({', '.join(map(str, shards)) or 'NULL'})")
+    _, members = BloomFilter.of_keys(arrived, key).split(nearby, key)
+    buckets = members.groupBy(*lsh.BUCKET).agg(
+        F.count("*").alias("size"),
+        F.min(F.struct("doc_id", "batch")).alias("first"),
+        F.max("batch").alias("latest"),
+    )
+    touched = materialize(buckets.where((F.col("size") > 1) & (F.col("latest") == number)), "buckets")
+    links = salted_join(members, touched, lsh.BUCKET, "size", "doc_id").where("first.doc_id < doc_id")
+    changed = links.where(F.lit(number).isin(F.col("batch"), F.col("first.batch")))
+    return changed.select("doc_id", "first.doc_id").toDF("new_id", "original_id")
 
 
 def track_near_duplicates(
@@ -46,21 +58,20 @@ def track_near_duplicates(
 ) -> StreamingQuery:
     """Match each batch against itself and all earlier ones, and upsert :func:`flag_table`.
 
-    Texts are signed once and only signatures are kept. A document links to the lowest id of each of
+    Texts are signed once and only their bands are kept. A document links to the lowest id of each of
     its buckets, so no pairs are formed, and an original that comes late takes over earlier flags.
+    A batch writes only the links that it brings about.
     """
     spark = documents.sparkSession
     banding = lsh.Banding(len(hashes), bands)
     flags = flag_table(spark, folder)
-    signatures = MergeTable(
-        spark, f"{folder}/signatures", "doc_id bigint, signature array<int>, batch bigint"
-    )
+    history = MergeTable(spark, f"{folder}/bands", _BANDS)
 
     def match(batch: DataFrame, number: int) -> None:
-        signatures.apply(number, batch.withColumn("batch", F.lit(number).cast("bigint")))
-        known = signatures.read()
-        arrived = known.where(F.col("batch") == number)
-        links = lsh.bucket_links(_touched_buckets(known, arrived, banding))
-        flags.apply(number, links.toDF("new_id", "original_id"))
+        banded = banding.cut(materialize(batch, "signatures")).withColumn("bucket_hash", F.xxhash64(*lsh.BUCKET))
+        shard = F.shiftright("bucket_hash", 64 - SHARD_BITS).cast("int")
+        banded = banded.withColumns({"shard": shard, "batch": F.lit(number).cast("bigint")})
+        history.apply(number, banded.orderBy("bucket_hash"))
+        flags.apply(number, _changed_links(history.read(), number))
 
     return for_each_batch(duplicates.signatures(documents, hashes), match, folder, schedule)

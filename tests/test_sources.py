@@ -12,6 +12,7 @@ from tallymill.sources import delimited, files, filesystem, replay, sinks
 from tallymill.sources.merge_table import MergeTable, greatest_wins
 from tallymill.sources.stages import Stages
 from tallymill.sources.tables import local_table
+from tallymill.sources.versions import Version
 from tests.helpers import assert_same_rows
 
 
@@ -114,6 +115,16 @@ def test_a_load_that_stops_midway_is_invisible_and_can_be_repeated(spark, tmp_pa
     assert len(table.superseded()) == 2
 
 
+def test_of_two_writers_that_start_from_one_version_the_second_fails(spark, tmp_path):
+    for load in range(5):
+        Version.latest(spark, str(tmp_path)).commit_next(spark, str(tmp_path), load, ["old"])
+    version = Version.latest(spark, str(tmp_path))
+    version.commit_next(spark, str(tmp_path), 9, ["first"])
+    with pytest.raises(OSError):
+        version.commit_next(spark, str(tmp_path), 9, ["second"])
+    assert Version.latest(spark, str(tmp_path)) == (6, [[0, 5], [9, 10]], ["first"])
+
+
 def test_only_earlier_outputs_are_ever_replaced(spark, tmp_path):
     (tmp_path / "mine").mkdir()
     (tmp_path / "mine/notes.txt").write_text("keep")

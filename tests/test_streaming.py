@@ -7,6 +7,7 @@ import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import StreamingQueryException
 
+from tallymill.operators import bloom
 from tallymill.operators.minhash import LinearHashes
 from tallymill.plans.archive import file_accounts
 from tallymill.queries import archive_sql, articles_sql, duplicates_sql, meters_sql, news_sql
@@ -43,8 +44,8 @@ def stop_after_writing(monkeypatch):
     """Run a job so that it fails once a table has taken the batch, before the checkpoint has."""
     create_marker = filesystem.create_marker
 
-    def mark_and_stop(spark, path):
-        create_marker(spark, path)
+    def mark_and_stop(*arguments):
+        create_marker(*arguments)
         raise InterruptedError
 
     def interrupted(job):
@@ -101,15 +102,30 @@ def test_alerts_are_not_repeated_after_a_restart(spark, awkward_tables, folder,
     assert_matches_sql(news.read_alerts(spark, folder), articles_sql.KEYWORD_ALERTS, awkward_tables)
 
 
-def test_flags_survive_a_stop_with_batches_too_large_to_broadcast(
+def test_flags_survive_a_stop_with_batches_that_saturate_the_filter(
     spark, awkward_tables, folder, run_in_halves, as_if_large, monkeypatch
 ):
-    monkeypatch.setattr(duplicates, "BROADCAST_BUCKET_LIMIT", 0)
+    monkeypatch.setattr(bloom, "MAX_WORDS", bloom.PAGE_WORDS)
     hashes = LinearHashes.from_table(load_table(spark, awkward_tables, "hash_params"))
     run_in_halves(partial(duplicates.track_near_duplicates, hashes=hashes), "wire_documents")
     assert_matches_sql(duplicates.flag_table(spark, folder).read(), duplicates_sql.COPY_FLAGS, awkward_tables)
 
 
+def test_a_batch_writes_only_the_flags_that_it_changes(spark, inbox, folder, run, as_if_large):
+    def deliver(*documents):
+        (batch := inbox / str(documents[0][0])).mkdir()
+        write_table(batch, "wire_documents", [(new_id, None, None, None, body) for new_id, body in documents])
+        run(partial(duplicates.track_near_duplicates, hashes=LinearHashes.from_seed()), "wire_documents")
+        newest = max(duplicates.flag_table(spark, folder).read().inputFiles())
+        return spark.read.parquet(newest.rpartition("/")[0])
+
+    assert_same_rows(deliver((5, "a b c d"), (6, "a b c d")), [(6, 5)])
+    assert_same_rows(deliver((7, "w x y z"), (8, "w x y z")), [(8, 7)])
+    assert_same_rows(deliver((9, "a b c d")), [(9, 5)])
+    assert_same_rows(deliver((1, "a b c d")), [(5, 1), (6, 1), (9, 1)])
+    assert_same_rows(duplicates.flag_table(spark, folder).read(), [(5, 1), (6, 1), (8, 7), (9, 1)])
+
+
 def test_a_late_reading_joins_two_outages(spark, inbox, folder, run):
     def deliver(*minutes):
         (batch := inbox / str(minutes[0])).mkdir()
