@@ -1,83 +1,70 @@
-"""K-means in few passes over the data.
+"""K-means in which every step, the first included, is an aggregate over all points.
 
-Lloyd's steps run over all points until the centers stop moving. They start from the best of several
-local fits to a random draw (Bradley and Fayyad, 1998), so two or three passes do what takes dozens
-from scattered seeds.
+It starts from one cluster. Whenever there are fewer than wanted, at the start or because one has lost
+all its points, the cluster with the largest squared error is split across its widest coordinate (Su and
+Dy, 2007). Lloyd's steps then run until the centers stop moving. Nothing is sampled or left to chance.
 """
 
+from collections.abc import Sequence
+
 import numpy as np
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-SEED = 7
-SEEDING_POINTS = 10_000
-SEEDING_TRIES = 6
-MAX_STEPS = 100
 TOLERANCE = 4e-3
 
 
-def _squared_distances(points: np.ndarray, centers: np.ndarray) -> np.ndarray:
-    products = np.einsum("pd,cd->pc", points, centers)
-    lengths = np.einsum("pd,pd->p", points, points)
-    return (lengths[:, None] - 2 * products + (centers**2).sum(axis=1)).clip(min=0)
-
-
-def _fit_locally(points: np.ndarray, k: int, random: np.random.Generator) -> np.ndarray:
-    centers = points[random.integers(len(points), size=1)]
-    distance = np.full(len(points), np.inf)
-    while len(centers) < k:
-        distance = np.minimum(distance, ((points - centers[-1]) ** 2).sum(axis=1))
-        centers = np.vstack([centers, random.choice(points, p=distance / distance.sum())])
-    for _ in range(MAX_STEPS):
-        nearest = _squared_distances(points, centers).argmin(axis=1)
-        before = centers.copy()
-        for cluster in np.unique(nearest):
-            centers[cluster] = points[nearest == cluster].mean(axis=0)
-        if np.abs(centers - before).max() < TOLERANCE / 4:
-            break
-    return centers
+def nearest(centers: Sequence[Sequence[float]]) -> Column:
+    """The place of the center nearest to ``point``; ties go to the first."""
 
+    def distance(center: Sequence[float]) -> str:
+        return " + ".join(f"pow(point[{at}] - {value}D, 2)" for at, value in enumerate(center))
 
-def _first_centers(points: DataFrame, k: int) -> np.ndarray | None:
-    share = min(1.0, SEEDING_POINTS / max(points.count(), 1))
-    drawn = list(points.sample(share, SEED).toArrow()["point"].to_numpy())
-    if len(set(map(tuple, drawn))) < k:
-        distinct = points.distinct().limit(k).collect()
-        if len(distinct) < k:
-            return None
-        drawn += [row.point for row in distinct]
-    drawn, random = np.array(drawn), np.random.default_rng(SEED)
-    fits = (_fit_locally(drawn, k, random) for _ in range(SEEDING_TRIES))
-    best = min(fits, key=lambda centers: _squared_distances(drawn, centers).min(axis=1).sum())
-    return best[best.sum(axis=1).argsort()]
+    entries = (f"({distance(center)}, {place})" for place, center in enumerate(centers))
+    return F.expr(f"array_min(array({', '.join(entries)})).col2")
 
 
-def _nearest(centers: np.ndarray) -> Column:
-    """The place of the center nearest to ``point``; ties go to the first."""
+def _clusters(points: DataFrame, centers: np.ndarray) -> tuple[list[int], np.ndarray]:
+    """The size and the mean of each center's points, leaving out the centers that have none."""
+    mean = F.expr(f"array({', '.join(f'avg(point[{at}])' for at in range(centers.shape[1]))})")
+    _, sizes, means = zip(*sorted(points.groupBy(nearest(centers)).agg(F.count("*"), mean).collect()))
+    return list(sizes), np.array(means)
 
-    def distance(center: np.ndarray) -> str:
-        return " + ".join(f"pow(point[{at}] - {value}D, 2)" for at, value in enumerate(center))
 
-    entries = (f"({distance(center)}, {place})" for place, center in enumerate(centers))
-    return F.expr(f"least({', '.join(entries)}).col2")
+def _split_widest(points: DataFrame, centers: np.ndarray) -> np.ndarray | None:
+    """The centers with the worst cluster's replaced by two; none if no cluster has two distinct points."""
+    values = points.withColumn("cluster", nearest(centers)).select("cluster", F.posexplode("point").alias("axis", "x"))
+    spreads = values.groupBy("cluster", "axis").agg(
+        F.avg("x"), F.when(F.min("x") < F.max("x"), F.stddev_pop("x")).otherwise(0), F.count("*")
+    )
+    means, deviations, errors = centers.copy(), np.zeros_like(centers), np.zeros(len(centers))
+    for cluster, axis, mean, deviation, size in spreads.collect():
+        means[cluster, axis], deviations[cluster, axis] = mean, deviation
+        errors[cluster] += size * deviation**2
+    if not errors.any():
+        return None
+    worst = errors.argmax()
+    step = np.eye(centers.shape[1])[deviations[worst].argmax()] * deviations[worst].max() / 2
+    return np.vstack([means[:worst], means[worst] - step, means[worst] + step, means[worst + 1 :]])
 
 
 def learn_centers(points: DataFrame, k: int) -> list[tuple[list[float], int]]:
-    """``k`` centers of the arrays in ``point``, each with the number of points nearest to it.
+    """``k`` centers of the arrays in ``point``, each with the number of points nearest to it, never 0.
 
-    There are none if fewer than ``k`` points are distinct. ``points`` is read several times.
+    There are none if fewer than ``k`` points are distinct. ``points`` is read once for each step.
     """
     if k < 2:
         raise ValueError(f"clustering needs at least two centers, not {k}")
-    means = _first_centers(points, k)
-    if means is None:
-        return []
-    mean = F.expr(f"array({', '.join(f'avg(point[{at}])' for at in range(means.shape[1]))})")
-    for step in range(MAX_STEPS):
-        centers, sizes = means.copy(), [0] * k
-        clusters = points.groupBy(_nearest(centers).alias("cluster")).agg(F.count("*"), mean)
-        for cluster, size, center in clusters.collect():
-            sizes[cluster], means[cluster] = size, center
-        if step and np.abs(means - centers).max() < TOLERANCE:
-            break
-    return list(zip(centers.tolist(), sizes))
+    first = points.select("point").first()
+    centers = first and np.array([first.point])
+    while centers is not None:
+        if len(centers) < k:
+            centers = _split_widest(points, centers)
+            if centers is not None:
+                _, centers = _clusters(points, centers)
+            continue
+        sizes, means = _clusters(points, centers)
+        if len(sizes) == k and np.abs(means - centers).max() < TOLERANCE:
+            return list(zip(centers.tolist(), sizes))
+        centers = means
+    return []

@@ -1,23 +1,23 @@
 """Supervised models of stories: their topic, their title's sentiment and their final shares.
 
 Every fifth id is held out: it is predicted like any other row, and nothing is learned from it.
-Words and categories are hashed, so a model has a fixed size whatever the vocabulary.
+The regressions hash words and categories, so they have a fixed size whatever the vocabulary.
 """
 
 from pyspark.ml import Pipeline
-from pyspark.ml.classification import NaiveBayes
 from pyspark.ml.feature import FeatureHasher, HashingTF, Normalizer, VectorAssembler
 from pyspark.ml.regression import LinearRegression
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
 from tallymill.functions import series
 from tallymill.functions.text import lower_words
+from tallymill.operators.skew import salted_join, salted_lookup
 from tallymill.workspace import materialize
 
 HOLD_OUT_EVERY = 5
 WORD_FEATURES = 2**16
-TOPIC_LIMIT = 256
+TOPIC_SMOOTHING = 0.3
 EARLY_HOURS = 6
 
 
@@ -34,34 +34,50 @@ def _clip(value: Column, low: float, high: float) -> Column:
     return F.greatest(F.lit(low), F.least(value, F.lit(high)))
 
 
+def _in_units(nats: Column) -> Column:
+    """A score as a whole number, so that sums do not depend on their order."""
+    return F.round(nats * 1e9).cast("bigint")
+
+
+def _topic_weights(training: DataFrame) -> tuple[DataFrame, Row | None]:
+    """``(word, guess, gain, per_word)`` for each word of each topic, and the topic of the best ``per_word``.
+
+    A text's score for a topic is its ``per_word`` times the text's length, plus its words' gains.
+    """
+    words = training.select(F.col("topic").alias("guess"), F.explode_outer("words").alias("word"))
+    counts = materialize(words.groupBy("guess", "word").agg(F.count("word").alias("count")), "topic-words")
+    by_word = materialize(counts.groupBy("word").agg(F.sum("count").alias("everywhere")), "word-totals")
+    total = by_word.agg(F.sum(F.col("everywhere") + TOPIC_SMOOTHING)).first()[0]
+    per_word = _in_units(F.log1p(-F.sum("count") / F.lit(total))).alias("per_word")
+    topics = materialize(counts.groupBy("guess").agg(per_word, F.count("*").alias("words")), "topics")
+    weights = salted_join(counts, topics, ["guess"], "words", "word")
+    weights = salted_join(weights, by_word, ["word"], "everywhere", "guess")
+    gain = _in_units(-F.log1p(-F.col("count") / (F.col("everywhere") + TOPIC_SMOOTHING)))
+    fallback = topics.orderBy(F.desc("per_word"), "guess").first()
+    return weights.select("word", "guess", gain.alias("gain"), "per_word"), fallback
+
+
 def predict_topics(stories: DataFrame) -> DataFrame:
     """Suggest a topic for every story from its title and headline, by naive Bayes.
 
-    The complement form (Rennie et al., 2003) keeps the largest topic from swallowing the others.
+    The complement form (Rennie et al., 2003) keeps the largest topic from swallowing the others. The
+    model is a table of each topic's words that is joined to the stories, so topics may be any number.
     """
     rows = stories.select("id_link", "topic", held_out(), _words("title", "headline"))
-    training = rows.where(~F.col("held_out") & F.col("topic").isNotNull())
-    # Only word totals matter to the model, and counting them first spares a large topic's task.
-    words = training.select("topic", F.explode_outer("words").alias("word"))
-    counts = materialize(words.groupBy("topic", "word").count(), "topic-words")
-    found = counts.select("topic").distinct().limit(TOPIC_LIMIT + 1).collect()
-    if len(found) > TOPIC_LIMIT:
-        raise ValueError(f"cannot tell more than {TOPIC_LIMIT} topics apart")
-    predicted = F.lit(None).cast("string")
-    if found:
-        topics = F.lit(sorted(row.topic for row in found))
-        labelled = counts.select(
-            (F.array_position(topics, F.col("topic")) - 1).alias("label"),
-            F.array_compact(F.array("word")).alias("words"),
-            "count",
-        )
-        stages = [
-            HashingTF(inputCol="words", outputCol="features", numFeatures=WORD_FEATURES),
-            NaiveBayes(modelType="complement", smoothing=0.3, weightCol="count"),
-        ]
-        rows = Pipeline(stages=stages).fit(labelled).transform(rows)
-        predicted = topics[F.col("prediction").cast("int")]
-    return rows.select("id_link", "topic", "held_out", predicted.alias("predicted_topic"))
+    rows = materialize(rows.withColumn("row", F.monotonically_increasing_id()), "stories")
+    weights, fallback = _topic_weights(rows.where(~F.col("held_out") & F.col("topic").isNotNull()))
+    columns = ["id_link", "topic", "held_out"]
+    if fallback is None:
+        return rows.select(*columns, F.lit(None).cast("string").alias("predicted_topic"))
+
+    length = F.array_size("words").alias("length")
+    met = salted_lookup(rows.select("row", length, F.explode("words").alias("word")), weights, ["word"], "row")
+    # Scores count from that of the topic which is best for a text that shares no word with any.
+    score = F.sum("gain") + F.first(F.col("length") * (F.col("per_word") - fallback.per_word))
+    scores = met.groupBy("row", "guess").agg(score.alias("score")).where(F.col("score") > 0)
+    best = scores.groupBy("row").agg(F.max(F.struct("score", "guess")).guess.alias("guess"))
+    predicted = F.coalesce("guess", F.lit(fallback.guess)).alias("predicted_topic")
+    return rows.join(best, "row", "left").select(*columns, predicted)
 
 
 def predict_sentiment(stories: DataFrame, penalty: float = 0.3) -> DataFrame:

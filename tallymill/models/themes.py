@@ -1,77 +1,82 @@
 """A topic model: every document is a mix of themes over a shared background of common words.
 
-It is fitted by expectation maximization (Hofmann, 1999; Zhai et al., 2004), one pass over all
-documents per step. The themes start from the main axes of co-occurrence and not at random, which
-takes a few steps where a random start takes dozens and often merges two themes.
+It is fitted by expectation maximization (Hofmann, 1999; Zhai et al., 2004) until the likelihood stops
+rising. The documents' mixes and the words' weights are both tables, so every word has its say. The
+mixes start from clusters on the main axes of co-occurrence and not at random, which takes a few steps
+where a random start takes dozens and often merges two themes.
 """
 
-import numpy as np
-import pyarrow as pa
+import math
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tallymill.models.word_space import CONTEXT_WORDS, Corpus, cell_reader
+from tallymill.models import kmeans
+from tallymill.models.sparse import sum_vectors, with_vectors
+from tallymill.models.word_space import Corpus
+from tallymill.operators.ranking import top_per_group
+from tallymill.workspace import Succession
 
-VOCABULARY_SIZE = 20_000
 BACKGROUND_SHARE = 0.7
-CORPUS_STEPS = 4
-DOCUMENT_STEPS = 8
+# The words of each theme that every document is credited with, so that no theme is ever ruled out.
+PRIOR_WORDS = 0.1
+# The fit ends when a step adds less than this to the mean log-likelihood of a word.
+TOLERANCE = 2e-3
 LEADING_WORDS = 10
-SEED = 7
-
-
-def _first_themes(axes: np.ndarray, background: np.ndarray, count: int) -> np.ndarray:
-    """Themes that each favor the context words in one direction, by spherical k-means."""
-    random = np.random.default_rng(SEED)
-    pull = (axes**2).sum(axis=1) + 1e-30
-
-    def closeness() -> np.ndarray:
-        directions = axes[random.choice(len(axes), count, p=pull / pull.sum())]
-        for _ in range(15):
-            near = axes @ directions.T / (np.linalg.norm(directions, axis=1) + 1e-30)
-            members = np.eye(count)[near.argmax(axis=1)] * near.clip(min=0)
-            directions = members.T @ axes
-        return members
-
-    members = max((closeness() for _ in range(40)), key=lambda fit: (fit**2).sum())
-    themes = np.tile(0.1 * background[:, None], count)
-    themes[: len(axes)] += members**2 / ((members**2).sum(axis=0) + 1e-30)
-    return themes / themes.sum(axis=0)
-
-
-def _explainer(vocabulary: pa.Array, background: np.ndarray, themes: np.ndarray):
-    """A function from a batch to its documents' mixes and the words that each theme explains."""
-    cells = cell_reader(vocabulary)
-    count = themes.shape[1]
-
-    def totals(groups: np.ndarray, values: np.ndarray, size: int) -> np.ndarray:
-        return np.stack([np.bincount(groups, theme, size) for theme in values])
-
-    def explain(batch: pa.RecordBatch) -> tuple[np.ndarray, np.ndarray]:
-        row, word, occurrences = cells(batch)
-        in_theme = (1 - BACKGROUND_SHARE) * themes.T.take(word, axis=1)
-        in_background = BACKGROUND_SHARE * background[word]
-        mixes = np.full((count, len(batch)), 1 / count)
-        for _ in range(DOCUMENT_STEPS):
-            explained = mixes.take(row, axis=1) * in_theme
-            explained *= occurrences / (explained.sum(axis=0) + in_background)
-            mixes = totals(row, explained, len(batch)) + 0.1
-            mixes /= mixes.sum(axis=0)
-        return mixes.T, totals(word, explained, len(vocabulary)).T
-
-    return explain
-
-
-def _fit(corpus: Corpus, vocabulary: pa.Array, background: np.ndarray, count: int) -> np.ndarray:
-    if not corpus.size:
-        return np.zeros((0, count))
-    axes = corpus.context_axes(vocabulary[:CONTEXT_WORDS], max(count - 1, 1))
-    themes = _first_themes(axes, background, count)
-    for _ in range(CORPUS_STEPS):
-        explain = _explainer(vocabulary, background, themes)
-        words = corpus.add_up(lambda batch, explain=explain: explain(batch)[1], themes.shape) + 1e-3
-        themes = words / words.sum(axis=0)
-    return themes
+
+
+def _first_mixes(corpus: Corpus, count: int) -> DataFrame:
+    """Mixes that lean to the theme of each document's cluster."""
+    points = corpus.directions(count, by_strength=False)[0].withColumnRenamed("vector", "point")
+    centers = [center for center, _ in kmeans.learn_centers(points, count)]
+    cluster = kmeans.nearest(centers) if centers else F.pmod(F.hash("point"), F.lit(count))
+    mix = F.array(*(F.when(F.col("cluster") == theme, 0.98).otherwise(0) + 0.02 / count for theme in range(count)))
+    return points.withColumn("cluster", cluster).select("row", "cells", mix.alias("vector"))
+
+
+def _shares(words: DataFrame, count: int) -> DataFrame:
+    """Turn the occurrences of each word that each theme explains into its share of the theme."""
+    totals = words.agg(*(F.sum(F.col("vector")[theme]) for theme in range(count))).first()
+    shares = (F.col("vector")[theme] / (total or 1) for theme, total in enumerate(totals))
+    return words.withColumn("vector", F.array(*shares))
+
+
+def _fit(corpus: Corpus, count: int, size: int) -> tuple[DataFrame, DataFrame]:
+    """Each row's mix of themes, and each column's share of each theme."""
+    themes, occurrences = range(count), F.col("occurrences")
+    mix_rounds, word_rounds = Succession("mixes"), Succession("theme-words")
+    mixes = _first_mixes(corpus, count)
+    dealt = [occurrences * F.col("vector")[theme] for theme in themes]
+    words = word_rounds.follow_with(sum_vectors(with_vectors(corpus.cells, mixes, "row"), "column", dealt))
+
+    in_themes = [(1 - BACKGROUND_SHARE) * F.col("mix")[theme] * F.col("shares")[theme] for theme in themes]
+    chance = sum(in_themes, BACKGROUND_SHARE * F.col("total") / size)
+    explained = [occurrences * in_theme / F.col("chance") for in_theme in in_themes]
+    credited = [F.col("vector")[theme] + PRIOR_WORDS for theme in themes]
+
+    def weighed(mixes: DataFrame, shares: DataFrame) -> DataFrame:
+        cells = with_vectors(with_vectors(corpus.cells, mixes, "row", "mix"), shares, "column", "shares")
+        return cells.withColumn("chance", chance)
+
+    likelihood = -math.inf
+    while True:
+        shares = _shares(words, count)
+        by_row = sum_vectors(weighed(mixes, shares), "row", explained, fit=occurrences * F.log("chance"))
+        by_row = mix_rounds.follow_with(by_row)
+        mixes = by_row.withColumn("vector", F.array(*(part / sum(credited) for part in credited)))
+        likelihood, before = (by_row.agg(F.sum("fit")).first()[0] or 0) / size, likelihood
+        if likelihood - before < TOLERANCE:
+            return mixes, shares
+        words = word_rounds.follow_with(sum_vectors(weighed(mixes, shares), "column", explained))
+
+
+def _leading_words(corpus: Corpus, shares: DataFrame, count: int, size: int) -> list[str]:
+    totals = corpus.cells.select("column", "total").distinct()
+    listed = shares.join(totals, "column").select("column", "total", F.posexplode("vector").alias("theme", "share"))
+    contrast = F.col("share") * F.log(F.col("share") * size / F.col("total"))
+    leaders = top_per_group(listed, ["theme"], [contrast.desc(), "column"], LEADING_WORDS, "place", ties=False)
+    found = sorted(leaders.select("place", "theme", "column").collect())
+    return [" ".join(row.column for row in found if row.theme == theme) for theme in range(count)]
 
 
 def theme_mixes(frame: DataFrame, identity: str, words: Column, count: int) -> DataFrame:
@@ -81,21 +86,12 @@ def theme_mixes(frame: DataFrame, identity: str, words: Column, count: int) -> D
     are those that set the theme furthest apart from the corpus. Rows without a word are left out.
     """
     corpus = Corpus(frame, words, [identity])
-    known = corpus.most_held(VOCABULARY_SIZE)
-    vocabulary, occurrences = known["word"].combine_chunks(), known["occurrences"].to_numpy()
-    background = occurrences / max(occurrences.sum(), 1)
-    themes = _fit(corpus, vocabulary, background, count)
-    explain = _explainer(vocabulary, background, themes)
-
-    @F.arrow_udf("array<double>")
-    def mix(bags: pa.Array) -> pa.Array:
-        return pa.array(list(explain(pa.record_batch({"bag": bags}))[0]), pa.list_(pa.float64()))
-
-    contrast = themes * np.log(themes / background[:, None])
-    leaders = np.argsort(-contrast, axis=0, kind="stable")[:LEADING_WORDS].T
-    labels = F.lit([" ".join(vocabulary.take(places).to_pylist()) for places in leaders])
+    size = corpus.cells.agg(F.sum("occurrences")).first()[0] or 1
+    mixes, shares = _fit(corpus, count, size)
+    labels = F.lit(_leading_words(corpus, shares, count, size))
     return (
-        corpus.documents.select(identity, F.posexplode(mix("bag")).alias("theme", "weight"))
+        mixes.join(corpus.documents, "row")
+        .select(identity, F.posexplode("vector").alias("theme", "weight"))
         .groupBy(identity, (F.col("theme") + 1).alias("theme_no"))
         .agg(F.avg("weight").alias("weight"))
         .withColumn("leading_words", F.element_at(labels, F.col("theme_no")))

@@ -76,8 +76,8 @@ def component_roots(edges: DataFrame, first: str, second: str) -> DataFrame:
     step, next_step = _large_star, _small_star
     link_rounds, node_rounds = Succession("links"), Succession("nodes")
     while True:
-        links = link_rounds.advance(_contract_locally, links.distinct())
-        unsettled = node_rounds.advance(_lowest_neighbors, links)
+        links = link_rounds.follow_with(_contract_locally(links.distinct()))
+        unsettled = node_rounds.follow_with(_lowest_neighbors(links))
         if unsettled.isEmpty():
             return links
         links = step(links, unsettled)

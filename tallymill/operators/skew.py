@@ -52,10 +52,18 @@ def salted_join(
 
 
 def salted_lookup(
-    rows: DataFrame, lookup: DataFrame, keys: Sequence[str], salt_by: Column | str, how: str = "inner"
+    rows: DataFrame,
+    lookup: DataFrame,
+    keys: Sequence[str],
+    salt_by: Column | str,
+    counted: DataFrame | None = None,
 ) -> DataFrame:
-    """:func:`salted_join` for a lookup that does not know its keys' sizes. ``rows`` is read twice."""
-    return _join_salted(rows, lookup, rows.groupBy(*keys).count(), salt_by, how)
+    """An inner :func:`salted_join` for a lookup that does not know its keys' sizes, or repeats a key.
+
+    The keys are counted in ``rows``, which is then read twice, or in the cheaper table ``counted``.
+    """
+    sizes = (rows if counted is None else counted).groupBy(*keys).count()
+    return _join_salted(rows, lookup, sizes, salt_by, "inner")
 
 
 def _join_salted(
@@ -117,6 +125,15 @@ def tiled_join(
     return _join_tiles(*cut_into_tiles(left, right, keys, left_id, right_id, shape), keys)
 
 
+def many_to_many_join(
+    left: DataFrame, right: DataFrame, keys: Sequence[str], left_id: str, right_id: str
+) -> DataFrame:
+    """Broadcast ``right`` if its stored size allows, and otherwise make a :func:`tiled_join`."""
+    if fits_broadcast(right):
+        return left.join(F.broadcast(right), list(keys))
+    return tiled_join(left, right, keys, left_id, right_id)
+
+
 def tiled_self_join(rows: DataFrame, keys: Sequence[str], identity: str) -> DataFrame:
     """The ``keys`` and the ids ``first < second`` of each two rows with the same key.
 

@@ -90,3 +90,7 @@ class Succession:
         """Distill ``build(*arguments)`` as the next table, and then give up the one before it."""
         with self._latest.pop_all(), _owned_by(self._latest):
             return distill(lambda: build(*arguments), self._label)
+
+    def follow_with(self, frame: DataFrame) -> DataFrame:
+        """Materialize ``frame`` as the next table, and then give up the one before it."""
+        return self.advance(lambda: frame)
