@@ -9,7 +9,7 @@ from functools import partial, reduce
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tallymill.operators import cooccurrence, frequency
+from tallymill.operators import cooccurrence, frequency, search
 from tallymill.operators.layout import spread
 from tallymill.plans import news, popularity
 from tallymill.session import run_together
@@ -17,7 +17,7 @@ from tallymill.sources import filesystem
 from tallymill.sources.delimited import read_csv, read_header
 from tallymill.sources.files import source_file_name
 from tallymill.sources.merge_table import MergeTable
-from tallymill.sources.sinks import write_csv, write_lines
+from tallymill.sources.sinks import write_csv, write_lines, write_table
 from tallymill.sources.tables import SCHEMAS, local_table
 from tallymill.workspace import materialize
 
@@ -28,8 +28,8 @@ STORY_FILE_SCHEMA = (
 
 
 def read_stories(spark: SparkSession, path: str) -> DataFrame:
-    """Read stories from quoted, headered CSV."""
-    return read_csv(spark, path, STORY_FILE_SCHEMA).withColumnsRenamed(news.FILE_COLUMNS)
+    """Read stories from quoted, headered CSV, in which ``""`` is empty text and not null."""
+    return read_csv(spark, path, STORY_FILE_SCHEMA, keep_quoted_empty=True).withColumnsRenamed(news.FILE_COLUMNS)
 
 
 def read_shards(spark: SparkSession, folder: str) -> DataFrame:
@@ -102,7 +102,8 @@ def write_cooccurrence(stories: DataFrame, topic_counts: DataFrame, output: str)
     """Write ``cooccurrence``: a square matrix per field and topic; return its non-zero cells.
 
     Each matrix has its own header, in which words may differ only by case, so the lines are built
-    as text. Words hold only letters and +, and need no quoting.
+    as text. Words hold only letters and +, and need no quoting. Spark would file an empty topic as
+    null, so its folder has the name in quotes, as has that of a topic that starts with a quote.
     """
     matrix = ["text_field", "topic"]
     lists = news.top_word_lists(topic_counts)
@@ -111,7 +112,8 @@ def write_cooccurrence(stories: DataFrame, topic_counts: DataFrame, output: str)
     header = F.concat_ws(",", F.lit(cooccurrence.MATRIX_LABEL), "header")
     record = F.concat_ws(",", "word", F.col("cells").cast("array<string>"))
     lines = F.when(F.col("word_no") == 1, F.concat_ws("\n", header, record)).otherwise(record)
-    files = rows.select(*matrix, "word_no", lines.alias("lines")).repartition(*matrix)
+    topic = F.regexp_replace("topic", r'(?s)\A(|".*)\z', '"$1"').alias("topic")
+    files = rows.select("text_field", topic, "word_no", lines.alias("lines")).repartition(*matrix)
     ordered = files.sortWithinPartitions(*matrix, "word_no")
     write_lines(ordered, F.col("lines"), f"{output}/cooccurrence", matrix)
     return counts
@@ -128,7 +130,7 @@ def _count_matrix_rows(spark: SparkSession, output: str) -> DataFrame:
     reader = spark.read.schema(f"{cooccurrence.MATRIX_LABEL} string, text_field string, topic string")
     written = reader.csv(f"{output}/cooccurrence", header=True)
     report = F.concat(F.lit("cooccurrence_"), "text_field")
-    return written.groupBy(report, F.coalesce("topic", F.lit(""))).count()
+    return written.groupBy(report, F.regexp_replace("topic", r'(?s)\A"(.*)"\z', "$1")).count()
 
 
 def run_news_report(spark: SparkSession, source: str, output: str) -> DataFrame:
@@ -166,6 +168,17 @@ def run_news_report(spark: SparkSession, source: str, output: str) -> DataFrame:
     return reduce(DataFrame.union, counts).toDF("report", "subject", "record_count")
 
 
+def write_word_index(stories: DataFrame, output: str) -> DataFrame:
+    """Write ``word_index``, in order of word so that a search can skip most of it."""
+    entries = materialize(news.word_index(stories), "entries")
+    return write_table(entries.orderBy("word", "id_link"), f"{output}/word_index")
+
+
+def answer_searches(index: DataFrame, searches: DataFrame, k: int = 10) -> DataFrame:
+    """``(search_id, place, id_link, score)``: each search's ``k`` most relevant stories in a word index."""
+    return search.best_matches(index, news.search_terms(searches), "id_link", k)
+
+
 def word_count_table(spark: SparkSession, path: str) -> MergeTable:
     """Headline word counts per topic, with the first and last monthly load that added to each."""
 

@@ -1,14 +1,12 @@
-"""Centrality and communities in weighted, undirected word graphs, one graph per group."""
+"""Centrality in weighted, undirected word graphs, one graph per group."""
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tallymill.operators import skew
-from tallymill.operators.ranking import top_per_group
-from tallymill.workspace import materialize
+from tallymill.workspace import Succession, materialize
 
 STEPS_PER_CHECKPOINT = 5
-LEADING_WORDS = 5
 
 
 class WordGraph:
@@ -21,11 +19,7 @@ class WordGraph:
         self._group = group
         pairs = materialize(pairs, "pairs")
         ends = pairs.select(group, F.explode(F.array("word1", "word2")).alias("word"), "weight")
-        nodes = ends.groupBy(group, "word").agg(
-            F.count("*").alias("degree"),
-            F.sum("weight").alias("strength"),
-            F.max("weight").alias("strongest_link"),
-        )
+        nodes = ends.groupBy(group, "word").agg(F.count("*").alias("degree"), F.sum("weight").alias("strength"))
         self._nodes = materialize(nodes.withColumn("node", F.monotonically_increasing_id()), "nodes")
         self._has_hubs = not self._nodes.where(F.col("degree") > skew.ROWS_PER_SALT).isEmpty()
         self._links = materialize(self._directed(pairs), "links")
@@ -47,7 +41,7 @@ class WordGraph:
             )
             for own, other in directions
         )
-        links = pairs.select(F.inline(F.array(*both_ways)), "weight")
+        links = pairs.select(F.inline(F.array(*both_ways)))
         return links.withColumn("part", skew.own_part("neighbor", "parts")).drop("parts")
 
     def _send(self, values: DataFrame) -> DataFrame:
@@ -73,10 +67,11 @@ class WordGraph:
         scores = self._nodes.select("node", "degree", F.lit(1.0).alias("score"))
         score = (1 - damping + damping * F.sum(F.col("score") * F.col("share"))).alias("score")
         receiver, degree = F.col("neighbor").alias("node"), F.count("*").alias("degree")
+        rounds = Succession("scores")
         for step in range(1, steps + 1):
             scores = self._send(scores).groupBy(receiver).agg(degree, score)
             if step % STEPS_PER_CHECKPOINT == 0:
-                scores = materialize(scores, "scores")
+                scores = rounds.follow_with(scores)
         sizes = self._nodes.groupBy(group).agg(F.count("*").alias("size"))
         sized = skew.salted_join(self._nodes, sizes, [group], "size", "word")
         return sized.join(scores.drop("degree"), "node").select(
@@ -85,38 +80,3 @@ class WordGraph:
             F.col("degree").alias("neighbor_count"),
             (F.col("score") / F.col("size")).alias("score"),
         )
-
-    def communities(self, max_steps: int = 12) -> DataFrame:
-        """``(group, community, community_size, word, strength)`` by weighted label propagation.
-
-        Each word takes the label with the most link weight around it. Its own label counts as much
-        as its strongest link, which keeps two words from swapping labels forever. A community is
-        named by its five strongest words.
-        """
-        labels = self._nodes.select("node", "degree", "strongest_link", F.col("word").alias("label"))
-        for _ in range(max_steps):
-            labels = materialize(self._relabel(labels), "labels")
-            if labels.where(F.col("label") != F.col("before")).isEmpty():
-                break
-        labelled = self._nodes.join(labels.select("node", "label"), "node")
-        key = [self._group, "label"]
-        order = [F.desc("strength"), "word"]
-        leaders = top_per_group(labelled, key, order, LEADING_WORDS, "place", ties=False)
-        in_order = F.sort_array(F.collect_list(F.struct("place", "word")))["word"]
-        names = leaders.groupBy(*key).agg(F.array_join(in_order, " ").alias("community"))
-        sizes = labelled.groupBy(*key).agg(F.count("*").alias("community_size"))
-        named = materialize(names.join(sizes, key), "communities")
-        members = skew.salted_join(labelled, named, key, "community_size", "word")
-        return members.select(self._group, "community", "community_size", "word", "strength")
-
-    def _relabel(self, labels: DataFrame) -> DataFrame:
-        heard = self._send(labels).select(F.col("neighbor").alias("node"), "label", "weight")
-        own = labels.withColumns({"weight": F.col("strongest_link"), "before": F.col("label")})
-        carried = [F.max(name).alias(name) for name in ("degree", "strongest_link", "before")]
-        return (
-            heard.unionByName(own, allowMissingColumns=True)
-            .groupBy("node", "label")
-            .agg(F.sum("weight").alias("votes"), *carried)
-            .groupBy("node")
-            .agg(F.min(F.struct(-F.col("votes"), "label"))["label"].alias("label"), *carried)
-        )

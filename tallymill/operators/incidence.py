@@ -11,8 +11,10 @@ from pyspark.sql import functions as F
 
 from tallymill.operators.ranking import number_rows
 from tallymill.operators.skew import salted_join
+from tallymill.workspace import materialize
 
 TILE_WIDTH = 64
+ID_RANGE_BITS = 20
 
 
 def incidence(sets: DataFrame) -> DataFrame:
@@ -37,11 +39,15 @@ def numbered_incidence(sets: DataFrame) -> tuple[DataFrame, int]:
 def posting_lists(sets: DataFrame) -> DataFrame:
     """One matrix row per feature: ``(feature, row_no, document_count, doc_ids)``.
 
-    A row is as long as its feature is common. Where a feature can be in more than some millions of
-    documents, use :func:`matrix_tiles`, whose rows have a fixed size.
+    The bare features are numbered, ids are gathered and sorted by range in separate tasks, and only
+    the last step puts a feature's ranges end to end. A row is still as long as its feature is common:
+    where that can be many millions of documents, use :func:`matrix_tiles`, whose rows have a fixed size.
     """
-    ids = F.sort_array(F.collect_list("doc_id")).alias("doc_ids")
-    rows, _ = number_rows(incidence(sets).groupBy("feature").agg(ids), ["feature"], "row_no")
+    ranges = incidence(sets).groupBy("feature", F.shiftright("doc_id", ID_RANGE_BITS).alias("range_no"))
+    ranges = materialize(ranges.agg(F.sort_array(F.collect_list("doc_id")).alias("ids")), "id-ranges")
+    numbered, _ = number_rows(ranges.select("feature").distinct(), ["feature"], "row_no")
+    ids = F.flatten(F.sort_array(F.collect_list(F.struct("range_no", "ids"))).ids)
+    rows = ranges.groupBy("feature").agg(ids.alias("doc_ids")).join(numbered, "feature")
     count = F.array_size("doc_ids").cast("bigint").alias("document_count")
     return rows.select("feature", "row_no", count, "doc_ids")
 

@@ -28,12 +28,17 @@ def task_count(scan: DataFrame) -> int:
 
 
 def spread(scan: DataFrame) -> DataFrame:
-    """Deal the rows of a small scan out to all cores; a large scan is left unshuffled.
+    """Deal out the rows of a scan that has too few splits; any other is left unshuffled.
 
-    A few megabytes of compressed text are one split to Spark but many seconds of tokenizing.
+    A few megabytes of compressed text are one split to Spark but many seconds of tokenizing, and a
+    file that cannot be split, such as CSV with quoted line breaks, is one split however large it is.
     """
-    cores = core_count(scan.sparkSession)
-    return scan.repartition(cores) if _stored_bytes(scan) < cores * BYTES_PER_TASK else scan
+    size, tasks = _stored_bytes(scan), task_count(scan)
+    if size < core_count(scan.sparkSession) * BYTES_PER_TASK:
+        return scan.repartition(tasks)
+    split_bytes = scan.sparkSession._jsparkSession.sessionState().conf().filesMaxPartitionBytes()
+    splits = scan._jdf.queryExecution().toRdd().getNumPartitions()
+    return scan.repartition(tasks) if size > 2 * splits * split_bytes else scan
 
 
 def fits_broadcast(scan: DataFrame) -> bool:

@@ -7,7 +7,7 @@ from collections.abc import Sequence
 from dataclasses import dataclass
 from functools import reduce
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tallymill.operators.copies import CopyGroups, group_copies
@@ -59,14 +59,31 @@ def bucket_links(bands: DataFrame) -> DataFrame:
     return links.where(F.col("doc_id") != F.col("first_doc")).select("doc_id", "first_doc")
 
 
-def _bucket_mates(bands: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
-    mates = tiled_self_join(bands, [*keep, *BUCKET], "doc_id")
-    return mates.select(*keep, "first", "second").toDF(*keep, "doc1", "doc2")
+def united_pairs(bands: DataFrame) -> DataFrame:
+    """Every pair ``doc1 < doc2`` that shares a bucket, once however many bands find it."""
+    return tiled_self_join(bands, BUCKET, "doc_id").select("first", "second").distinct().toDF("doc1", "doc2")
+
+
+def _first_meetings(bands: DataFrame) -> DataFrame:
+    """``(bit, doc1, doc2)``, once for each banding ``bit`` in which the two share a bucket.
+
+    A document brings its shared buckets of the earlier bands along, and a pair that has met in one of
+    those is dropped where it is formed.
+    """
+    bucket = ["bit", *BUCKET]
+    shared = bands.groupBy(bucket).count().where(F.col("count") > 1)
+    shared = materialize(shared.withColumn("bucket", F.monotonically_increasing_id()), "buckets")
+    before = Window.partitionBy("doc_id", "bit").orderBy("band_no").rowsBetween(Window.unboundedPreceding, -1)
+    member = F.struct("doc_id", F.collect_list("bucket").over(before).alias("earlier")).alias("member")
+    members = salted_join(bands, shared, bucket, "count", "doc_id").select("bit", "bucket", member)
+    met = tiled_self_join(materialize(members, "members"), ["bit", "bucket"], "member")
+    first_time = met.where(~F.arrays_overlap("first.earlier", "second.earlier"))
+    return first_time.select("bit", "first.doc_id", "second.doc_id").toDF("bit", "doc1", "doc2")
 
 
 def leader_candidates(groups: CopyGroups, banding: Banding) -> DataFrame:
     """The candidate pairs among the leaders of signed copy groups, inner pairs included."""
-    return _bucket_mates(banding.cut(groups.leaders)).distinct().union(groups.inner_pairs())
+    return united_pairs(banding.cut(groups.leaders)).union(groups.inner_pairs())
 
 
 def candidate_pairs(signatures: DataFrame, banding: Banding) -> DataFrame:
@@ -85,7 +102,7 @@ def compare_bandings(
     # A pair's evidence has the lowest bit for being similar, and one for each banding that finds it.
     bits = {2 << place: banding for place, banding in enumerate(bandings)}
     cuts = (banding.cut(groups.leaders).withColumn("bit", F.lit(bit)) for bit, banding in bits.items())
-    candidates = _bucket_mates(reduce(DataFrame.union, cuts), ["bit"])
+    candidates = _first_meetings(reduce(DataFrame.union, cuts))
     similar_bits = F.when(F.col("doc1") == F.col("doc2"), 1 + sum(bits)).otherwise(1)
     found = candidates.union(similar.select(similar_bits, "doc1", "doc2"))
     pairs = found.groupBy("doc1", "doc2").agg(F.bit_or("bit").alias("evidence"))

@@ -11,7 +11,7 @@ from tallymill.workspace import materialize
 Order = Sequence[Column | str]
 
 # Spark's monotonic ids hold the partition above this many bits of row number.
-_ROW_BITS = 33
+ROW_BITS = 33
 
 
 def top_per_group(
@@ -48,9 +48,9 @@ def number_rows(frame: DataFrame, order: Order, name: str) -> tuple[DataFrame, i
     """
     placed = frame.orderBy(*order).withColumn("_slot", F.monotonically_increasing_id())
     placed = materialize(placed, "numbered")
-    part = F.shiftright("_slot", _ROW_BITS).cast("int")
+    part = F.shiftright("_slot", ROW_BITS).cast("int")
     sizes = dict(placed.groupBy(part).count().collect())
     starts = [0, *accumulate(sizes.get(index, 0) for index in range(max(sizes, default=0) + 1))]
     start = F.expr(f"array({', '.join(f'{first}L' for first in starts)})")[part]
-    number = start + F.col("_slot").bitwiseAND((1 << _ROW_BITS) - 1)
+    number = start + F.col("_slot").bitwiseAND((1 << ROW_BITS) - 1)
     return placed.withColumn(name, number).drop("_slot"), starts[-1]

@@ -4,18 +4,43 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallymill.functions.arrays import contains_all, longest
+from tallymill.operators.ranking import top_per_group
+from tallymill.operators.skew import many_to_many_join, salted_join
+from tallymill.workspace import materialize
+
+# The usual constants of BM25: how soon repeats of a word stop counting, and how much length matters.
+SATURATION = 1.2
+LENGTH_WEIGHT = 0.75
 
 
 def match_word_lists(frame: DataFrame, words: Column, lists: DataFrame, wanted: str) -> DataFrame:
     """Pair each row with every list whose non-null ``wanted`` entries are all among its ``words``.
 
     A list meets only the rows that hold its longest word, which tends to be its rarest; the rest is
-    checked on those. Lists without an entry match nothing. Spark broadcasts a small table of lists
-    by its stored size, and otherwise shuffles and splits skewed words adaptively.
+    checked on those. Lists without an entry match nothing. A small table of lists is broadcast;
+    otherwise the matches of a common word are cut into tiles.
     """
     entries = F.array_compact(wanted)
     anchored = lists.withColumns({"_wanted": entries, "_word": longest(entries)}).drop(wanted)
     held = frame.withColumn("_words", F.array_distinct(words))
     held = held.withColumn("_word", F.explode_outer("_words"))
-    matches = held.join(anchored, "_word").where(contains_all(F.col("_words"), F.col("_wanted")))
-    return matches.drop("_word", "_words", "_wanted")
+    matches = many_to_many_join(held, anchored, ["_word"], "_words", "_wanted")
+    return matches.where(contains_all(F.col("_words"), F.col("_wanted"))).drop("_word", "_words", "_wanted")
+
+
+def best_matches(index: DataFrame, terms: DataFrame, identity: str, k: int) -> DataFrame:
+    """``(search_id, place, identity, score)``: each search's ``k`` best documents by BM25.
+
+    ``index`` is a stored table of ``(word, identity, occurrences, length)``, and ``terms`` has each
+    search's distinct ``(search_id, word)``. Scores that agree to nine decimals go by identity.
+    """
+    documents, words = index.agg(F.count_distinct(identity), F.sum("occurrences")).first()
+    holders = index.groupBy("word").agg(F.count("*").alias("holders"))
+    rarity = F.log1p((documents - F.col("holders") + 0.5) / (F.col("holders") + 0.5)).alias("rarity")
+    weighted = salted_join(terms, holders, ["word"], "holders", "search_id").select("search_id", "word", rarity)
+    hits = many_to_many_join(index, materialize(weighted, "terms"), ["word"], identity, "search_id")
+    damping = SATURATION * (1 - LENGTH_WEIGHT + LENGTH_WEIGHT * F.col("length") * documents / F.lit(words))
+    score = F.sum(F.col("rarity") * (SATURATION + 1) * F.col("occurrences") / (F.col("occurrences") + damping))
+    scored = hits.groupBy("search_id", identity).agg(score.alias("score"))
+    best = top_per_group(scored, ["search_id"], [F.round("score", 9).desc(), identity], k, "place", ties=False)
+    return best.select("search_id", "place", identity, "score")

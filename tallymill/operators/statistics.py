@@ -37,11 +37,6 @@ def profile(frame: DataFrame, measures: Sequence[str], by: Sequence[str] = ()) -
     return summarize(frame, measures, lambda value: extents(value) + moments(value), by)
 
 
-def fetch_profile(frame: DataFrame, measures: Sequence[str]) -> dict[str, Row]:
-    """The overall :func:`profile` as local values, one row per measure."""
-    return {row.measure: row for row in profile(frame, measures).collect()}
-
-
 def scaled(value: Column, summary: Row) -> Column:
     """Map a value to 0..1 by its measure's extents; a constant measure maps to 0.5."""
     if summary.min_value == summary.max_value:
@@ -51,7 +46,7 @@ def scaled(value: Column, summary: Row) -> Column:
 
 def minmax_normalize(frame: DataFrame, measures: Sequence[str], prefix: str = "") -> DataFrame:
     """Replace each measure with its value scaled to 0..1, named ``prefix`` plus its name."""
-    summaries = fetch_profile(frame, measures)
+    summaries = {row.measure: row for row in summarize(frame, measures, extents).collect()}
     return frame.select(
         *(name for name in frame.columns if name not in measures),
         *(scaled(F.col(name), summaries[name]).alias(prefix + name) for name in measures),
@@ -73,7 +68,7 @@ def outliers(frame: DataFrame, measures: Sequence[str], limit: float = 3.0) -> D
             F.try_divide(value - F.lit(summary.mean_value), F.lit(deviation)).alias("z_score"),
         )
 
-    values = F.array(*map(scored, fetch_profile(frame, measures).values()))
+    values = F.array(*map(scored, profile(frame, measures).collect()))
     others = [name for name in frame.columns if name not in measures]
     return frame.select(*others, F.inline(values)).where(F.abs("z_score") > limit)
 

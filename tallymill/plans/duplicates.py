@@ -18,6 +18,7 @@ from tallymill.operators.components import label_components
 from tallymill.operators.copies import CopyGroups, group_copies
 from tallymill.operators.lsh import Banding
 from tallymill.operators.minhash import LinearHashes
+from tallymill.operators.passages import shared_passages
 from tallymill.operators.permutations import Shuffles
 from tallymill.workspace import materialize
 
@@ -67,10 +68,10 @@ def sorted_vocabulary(documents: DataFrame, size: int = SHINGLE_SIZE) -> DataFra
     return vocabulary.withColumnRenamed("feature", "shingle")
 
 
-def first_positions(documents: DataFrame, orderings: int = 20) -> DataFrame:
+def permutation_signatures(documents: DataFrame, orderings: int = 20) -> DataFrame:
     """Where each document's first own sorted shingle stands in each shuffle of the vocabulary."""
     vocabulary = materialize(sorted_vocabulary(documents).select("shingle"), "vocabulary")
-    return Shuffles(vocabulary, orderings).own_positions(sorted_shingle_sets(documents))
+    return Shuffles(vocabulary, orderings).own_signatures(sorted_shingle_sets(documents))
 
 
 def signatures(documents: DataFrame, hashes: LinearHashes, size: int = SHINGLE_SIZE) -> DataFrame:
@@ -162,3 +163,8 @@ def redelivered(delivery: DataFrame, store: DataFrame, threshold: float = SIMILA
     return pairs.where(F.col("doc1") != F.col("doc2")).select(
         F.col("doc1").alias("delivered_id"), F.col("doc2").alias("stored_id"), "jaccard"
     )
+
+
+def common_passages(documents: DataFrame, min_words: int = 10) -> DataFrame:
+    """Every longest run of at least ``min_words`` letter words that two documents share, and where."""
+    return shared_passages(_per_document(documents, "words", letter_words(F.col("body"))), min_words)

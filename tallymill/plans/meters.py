@@ -4,9 +4,10 @@ from collections.abc import Sequence
 from functools import reduce
 from operator import and_, sub
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from tallymill.functions.clock import MINUTES_PER_DAY, minute_number, minute_start
 from tallymill.functions.parsing import parse_day_first, parse_decimal, parse_integer
 from tallymill.operators import statistics
 from tallymill.operators.cleaning import MISSING_MARK, drop_incomplete, drop_unparsed, is_present
@@ -94,6 +95,30 @@ def daily_energy(readings: DataFrame) -> DataFrame:
     return days.withColumn("unmetered_wh", reduce(sub, map(F.col, used)))
 
 
+def minute_series(readings: DataFrame, max_gap: int = 60) -> DataFrame:
+    """``(meter_id, minute_start, power, reading_count)``: each minute's mean power, with short gaps filled.
+
+    The minutes between two measured ones at most ``max_gap`` apart are interpolated, with a count of 0.
+    A window holds one day of one meter, and the start of the next day to bridge midnight.
+    """
+    span = max(MINUTES_PER_DAY, max_gap)
+    minute, step, gap = F.col("minute"), F.col("step"), F.col("gap")
+    measured = drop_unparsed(timed_power(readings)).groupBy("meter_id", minute_number(F.col("read_at")).alias("minute"))
+    measured = measured.agg(F.avg("power").alias("power"), F.count("*").alias("readings"))
+    days = F.array_distinct(F.array(F.floor(minute / span), F.floor((minute - max_gap) / span)))
+    in_order = Window.partitionBy("meter_id", "day").orderBy("minute")
+    ahead = {"gap": F.lead("minute").over(in_order) - minute, "next_power": F.lead("power").over(in_order)}
+    bridged = measured.withColumn("day", F.explode(days)).withColumns(ahead)
+    steps = F.sequence(F.lit(0), F.when(gap <= max_gap, gap - 1).otherwise(0))
+    between = (F.col("power") * (gap - step) + F.col("next_power") * step) / gap
+    return bridged.where(F.col("day") == F.floor(minute / span)).withColumn("step", F.explode(steps)).select(
+        "meter_id",
+        minute_start(minute + step).alias("minute_start"),
+        F.when(step == 0, F.col("power")).otherwise(between).alias("power"),
+        F.when(step == 0, F.col("readings")).otherwise(0).alias("reading_count"),
+    )
+
+
 def classify_lines(lines: DataFrame) -> DataFrame:
     """Give each raw ``line`` a ``status``, and the typed reading if that is 'ok'.
 

@@ -15,6 +15,7 @@ from tallymill.functions.formatting import day_key
 from tallymill.functions.parsing import parse_decimal, parse_integer, parse_timestamp
 from tallymill.functions.text import fused_words, letter_words, strip_non_letters
 from tallymill.operators import cooccurrence, frequency, itemsets
+from tallymill.operators.communities import communities
 from tallymill.operators.graph import WordGraph
 from tallymill.operators.search import match_word_lists
 from tallymill.operators.skew import salted_join
@@ -26,6 +27,7 @@ TOP_WORD_COUNT = 100
 SET_SUPPORT = Fraction(1, 500)
 MIN_SET_COUNT = 3
 MAX_SET_SIZE = 4
+EVIDENCE_WEIGHT = 10
 
 # The header of a raw delivery, and the name of each column in the tables.
 FILE_COLUMNS = {
@@ -126,23 +128,19 @@ def word_centrality(stories: DataFrame) -> DataFrame:
 
 
 def sub_themes(stories: DataFrame) -> DataFrame:
-    """Communities of the lower-cased title words that belong together within each topic.
+    """Split all lower-cased title words of each topic into communities that belong together.
 
-    Raw co-occurrence ties every word to "the", so a link is kept only if its two words share far
-    more titles than chance would have it, and is weighted by that log-likelihood ratio. A story
-    that was revised or syndicated counts once. Words without such a link are in no community.
+    Every distinct title of a topic counts once. Raw co-occurrence ties every word to "the", so a link
+    weighs 1, and more by the log-likelihood ratio of its words meeting more often than by chance.
     """
-    word_set = arrays.sorted_set(letter_words(F.lower(strip_non_letters(F.col("title")))))
-    versions = stories.where(F.col("topic").isNotNull()).groupBy("topic", "id_link")
-    titles = versions.agg(F.max("title").alias("title")).select("topic", word_set.alias("words"))
-    pairs = cooccurrence.associations(titles.distinct(), F.col("words"), "topic", min_count=2)
-    count, lift = F.col("pair_count"), F.col("lift")
-    evidence = 2 * count * (F.log(lift) - 1 + 1 / lift)
-    # More titles offer more pairs a lucky meeting, so the bar rises with their number.
-    title_count = lift * F.col("count1") * F.col("count2") / count
-    links = pairs.where((lift > 2) & (evidence > 2 * F.log(title_count)))
-    weighted = links.select("topic", "word1", "word2", F.ceil(evidence).alias("weight"))
-    return WordGraph(weighted, "topic").communities()
+    word_set = arrays.sorted_set(_search_words(F.col("title")))
+    titles = stories.where(F.col("topic").isNotNull()).select("topic", word_set.alias("words"))
+    titles = materialize(titles.distinct(), "titles")
+    pairs = cooccurrence.associations(titles, F.col("words"), "topic", min_count=1)
+    lift = F.greatest("lift", F.lit(1.0))
+    evidence = 2 * F.col("pair_count") * (F.log(lift) - 1 + 1 / lift)
+    links = pairs.select("topic", "word1", "word2", (1 + F.floor(EVIDENCE_WEIGHT * evidence)).alias("weight"))
+    return communities(titles.select("topic", F.explode("words").alias("word")), links, "topic")
 
 
 def word_associations(stories: DataFrame, min_count: int = 3) -> DataFrame:
@@ -216,6 +214,24 @@ def saved_search_matches(stories: DataFrame, searches: DataFrame) -> DataFrame:
     return matches.groupBy("search_id", "id_link").agg(F.count("*").alias("matching_rows"))
 
 
+def _search_words(text: Column) -> Column:
+    return letter_words(F.lower(strip_non_letters(text)))
+
+
+def word_index(stories: DataFrame) -> DataFrame:
+    """``(word, id_link, occurrences, length)`` over the title and headline of each story's latest row."""
+    latest = stories.groupBy("id_link").agg(F.max(F.struct("collected_at", *TEXT_FIELDS)).alias("row"))
+    worded = latest.select("id_link", _search_words(F.concat_ws(" ", "row.title", "row.headline")).alias("words"))
+    entries = F.inline(arrays.tally(F.col("words"))).alias("word", "occurrences")
+    return worded.select("id_link", F.array_size("words").alias("length"), entries)
+
+
+def search_terms(searches: DataFrame) -> DataFrame:
+    """``(search_id, word)``: the distinct words of each search, spelled as in :func:`word_index`."""
+    terms = F.array_distinct(_search_words(F.array_join("words", " ")))
+    return searches.select("search_id", F.explode(terms).alias("word"))
+
+
 def _headline_text() -> Column:
     return F.array_join(words("headline"), " ").alias("headline_text")
 

@@ -7,11 +7,14 @@ from tallymill.functions.shingles import ordered_shingles, shingle_label
 from tallymill.functions.text import letter_words
 from tallymill.jobs import duplicates as jobs
 from tallymill.jobs.archive import BACKSLASH
+from tallymill.jobs.refresh import PairedStore, run_archive_refresh
+from tallymill.models.sparse import singular_vectors
 from tallymill.operators import incidence, lsh, minhash, similarity, sketches
 from tallymill.operators.band_overlap import overlapping_bands
 from tallymill.operators.containment import contained_shingles
+from tallymill.operators.layout import spread
 from tallymill.operators.minhash import LinearHashes
-from tallymill.operators.permutations import as_signatures
+from tallymill.operators.permutations import as_positions
 from tallymill.plans import archive, duplicates
 from tallymill.sources.replay import replay_as_csv, replay_as_files
 from tallymill.sources.sinks import write_table
@@ -46,9 +49,8 @@ def _output(spark: SparkSession) -> str:
 
 
 def _overlapping_bands(spark: SparkSession, sf_dir: str, threshold: float) -> DataFrame:
-    positions = duplicates.first_positions(_documents(spark, sf_dir), _PERMUTATION_BANDING.length)
-    signatures = materialize(as_signatures(positions), "signatures")
-    return overlapping_bands(signatures, _PERMUTATION_BANDING, threshold)
+    signatures = duplicates.permutation_signatures(_documents(spark, sf_dir), _PERMUTATION_BANDING.length)
+    return overlapping_bands(materialize(signatures, "signatures"), _PERMUTATION_BANDING, threshold)
 
 
 def shingle_containment_job(spark: SparkSession, sf_dir: str) -> DataFrame:
@@ -111,7 +113,7 @@ def shingle_incidence_matrix(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 def permutation_minhash(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Give where each document's first shingle stands in each of 20 shuffles of the vocabulary."""
-    positions = duplicates.first_positions(_documents(spark, sf_dir))
+    positions = as_positions(duplicates.permutation_signatures(_documents(spark, sf_dir)))
     return positions.toDF("new_id", "ordering_no", "first_position")
 
 
@@ -153,6 +155,26 @@ def archive_matches_in_store(spark: SparkSession, sf_dir: str) -> DataFrame:
     return duplicates.redelivered(archive.extract_documents(records), _documents(spark, sf_dir))
 
 
+def archive_refresh_run(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Bring the store and its near-duplicate pairs up to date with the tagged files."""
+    hashes, folder = _hashes(spark, sf_dir), _output(spark)
+    PairedStore(spark, folder, hashes).seed(_documents(spark, sf_dir))
+    return run_archive_refresh(spark, replay_as_files(load_table(spark, sf_dir, "archive_files")), folder, 1, hashes)
+
+
+def document_shared_passages(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Find every passage of ten or more words that two documents share, and where it stands in each."""
+    return duplicates.common_passages(_documents(spark, sf_dir))
+
+
+def document_latent_factors(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Give each document's loadings on the term matrix's ten strongest factors, and write the terms'."""
+    cells = incidence.incidence(duplicates.term_sets(_documents(spark, sf_dir))).toDF("row", "column")
+    factors = singular_vectors(materialize(cells.withColumn("value", F.lit(1.0)), "cells"), 10, tolerance=0.025)
+    write_table(factors.loadings("column", "term"), f"{_output(spark)}/term_loadings")
+    return factors.loadings("row", "new_id")
+
+
 def near_duplicate_clusters(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Group the documents into families linked by chains of candidate pairs."""
     return duplicates.clusters(_documents(spark, sf_dir), _hashes(spark, sf_dir))
@@ -167,7 +189,7 @@ def shingle_containment(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Give which documents hold all the words of which corpus shingle, without writing it."""
     documents = _documents(spark, sf_dir)
     vocabulary = materialize(duplicates.sorted_vocabulary(documents).select("shingle"), "vocabulary")
-    return contained_shingles(materialize(duplicates.word_sets(documents), "words"), vocabulary)
+    return contained_shingles(duplicates.word_sets(documents), spread(vocabulary))
 
 
 def lsh_bucket_pairs(spark: SparkSession, sf_dir: str) -> DataFrame:
@@ -188,11 +210,10 @@ def shingle_vocabulary(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 
 def union_distinct_pairs(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Pair each document with the lowest id of each of its buckets, once over all bands."""
+    """List the pairs that each band of the shingle signatures finds, and unite them without repeats."""
     hashes = _hashes(spark, sf_dir)
     signatures = materialize(duplicates.signatures(_documents(spark, sf_dir), hashes), "signatures")
-    links = lsh.bucket_links(_banding(hashes).cut(signatures))
-    return links.select("first_doc", "doc_id").distinct().toDF("doc1", "doc2")
+    return lsh.united_pairs(_banding(hashes).cut(signatures))
 
 
 def shingles_ordered(spark: SparkSession, sf_dir: str) -> DataFrame:
@@ -225,7 +246,7 @@ def minhash_linear(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 def minhash_permutation(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Give each document's permutation signature as an array."""
-    return as_signatures(duplicates.first_positions(_documents(spark, sf_dir)))
+    return duplicates.permutation_signatures(_documents(spark, sf_dir))
 
 
 def lsh_bands(spark: SparkSession, sf_dir: str) -> DataFrame:

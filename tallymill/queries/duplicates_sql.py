@@ -1,6 +1,6 @@
 """The results of the similarity queries, stated by brute force in DuckDB's SQL."""
 
-from tallymill.queries.archive_sql import EXTRACTED_DOCUMENTS
+from tallymill.queries.archive_sql import EXTRACTED_DOCUMENTS, MERGED_STORE
 from tallymill.queries.common_sql import UNICODE_SPACE, overlaps, triples
 
 
@@ -148,10 +148,6 @@ SHARED_BUCKETS = f"""{_LETTERS}
            min(id) AS first_doc, count(*) * (count(*) - 1) // 2 AS pair_count
     FROM ({_bands("hashes")}) GROUP BY band_no, band HAVING count(*) > 1"""
 
-BUCKET_LINKS = f"""{_LETTERS}
-    SELECT DISTINCT min(id) OVER (PARTITION BY band_no, band) AS doc1, id AS doc2
-    FROM ({_bands("hashes")}) QUALIFY doc1 < doc2"""
-
 VERIFIED_PAIRS = f"""{_LETTERS}
     SELECT doc1, doc2, shared / total AS jaccard, avg((a.min_hash = b.min_hash)::INT) AS estimate
     FROM candidates JOIN overlapping USING (doc1, doc2)
@@ -199,3 +195,21 @@ DELIVERY_CANDIDATES = f"{_DELIVERED} {_candidates('delivered_hashes')}"
 REDELIVERED = f"""{_DELIVERED}
     SELECT doc1 AS delivered_id, doc2 AS stored_id, shared / total AS jaccard
     FROM ({overlaps("delivered", "stored")}) WHERE doc1 <> doc2 AND 2 * shared >= total"""
+
+REFRESHED_PAIRS = f"""{_LETTERS},
+    merged AS MATERIALIZED ({MERGED_STORE}),
+    merged_hashes AS ({_shingle_hashes(f"({triples(_letter_words('merged'))})")})
+    SELECT doc1, doc2, if(count(*) = 2, 'kept', min(outcome)) AS outcome
+    FROM (SELECT *, 'dropped' AS outcome FROM candidates
+          UNION ALL SELECT *, 'added' FROM ({_candidates("merged_hashes")}))
+    GROUP BY doc1, doc2"""
+
+SHARED_PASSAGES = f"""
+    WITH runs AS MATERIALIZED (
+        SELECT id, start_no::INT AS start_no, array_to_string(words[start_no:start_no + 9], ' ') AS run
+        FROM (SELECT *, unnest(range(1, len(words) - 8)) AS start_no FROM {_letter_words("wire_documents")}))
+    SELECT doc1, doc2, min(one) AS start1, min(other) AS start2, (count(*) + 9)::INT AS word_count
+    FROM (SELECT *, one - row_number() OVER (PARTITION BY doc1, doc2, one - other ORDER BY one) AS island
+          FROM (SELECT a.id AS doc1, b.id AS doc2, a.start_no AS one, b.start_no AS other
+                FROM runs a JOIN runs b USING (run) WHERE a.id < b.id))
+    GROUP BY doc1, doc2, one - other, island"""

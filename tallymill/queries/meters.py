@@ -5,15 +5,17 @@ from pyspark.sql import DataFrame, SparkSession
 from tallymill.functions.formatting import join_fields
 from tallymill.jobs import meters as jobs
 from tallymill.models import clustering, linear
-from tallymill.operators import cleaning, sketches, statistics
+from tallymill.models.load_forecast import forecast_load
+from tallymill.operators import cleaning, drift, sketches, statistics
 from tallymill.plans import meters
 from tallymill.plans.meters import MEASURES
 from tallymill.sources.delimited import read_unquoted
+from tallymill.sources.files import read_lines
 from tallymill.sources.replay import replay_as_files
-from tallymill.sources.sinks import read_report, write_lines
-from tallymill.sources.tables import load_table
+from tallymill.sources.sinks import read_report, write_lines, write_table
+from tallymill.sources.tables import load_corpus, load_table
 from tallymill.streaming import ingest
-from tallymill.workspace import materialize, scratch_folder
+from tallymill.workspace import scratch_folder
 
 
 def _readings(spark: SparkSession, sf_dir: str) -> DataFrame:
@@ -40,7 +42,7 @@ def meter_profile_job(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 def meter_normalize_job(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Scale each measure to 0..1 by its overall range, and write the scaled readings."""
-    cleaned = materialize(_cleaned(spark, sf_dir), "readings")
+    cleaned = meters.clean_readings(load_corpus(spark, sf_dir, "meter_readings"))
     return jobs.write_scaled(cleaned, scratch_folder(spark, "meters"))
 
 
@@ -67,6 +69,22 @@ def meter_daily_energy(spark: SparkSession, sf_dir: str) -> DataFrame:
     return meters.daily_energy(_readings(spark, sf_dir))
 
 
+def meter_gap_fill_job(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Write each meter's power minute by minute, filling outages of under an hour."""
+    return write_table(meters.minute_series(_readings(spark, sf_dir)), f"{scratch_folder(spark, 'meters')}/minutes")
+
+
+def meter_delivery_drift(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Tell how far the measures in the raw exports have moved from those of the stored readings."""
+    lines = meters.classify_lines(read_lines(spark.read, _exports(spark, sf_dir)))
+    return drift.compare_samples(_cleaned(spark, sf_dir), lines, MEASURES)
+
+
+def meter_load_forecast(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Predict each meter's mean power for the coming hour, holding out the later months."""
+    return forecast_load(meters.timed_power(_readings(spark, sf_dir)))
+
+
 def meter_correlations(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Give the Pearson correlation of each two measures."""
     return statistics.correlations(_cleaned(spark, sf_dir), MEASURES)

@@ -168,3 +168,29 @@ OUTAGES = f"""{_WITH},
     FROM (SELECT *, count(*) FILTER (opens) OVER (PARTITION BY meter_id ORDER BY read_at) AS outage
           FROM marked)
     GROUP BY meter_id, outage"""
+
+MINUTE_SERIES = f"""{_WITH},
+    measured AS (
+        SELECT meter_id, date_trunc('minute', read_at)::TIMESTAMP AS first, avg(power) AS power, count(*) AS n
+        FROM timed WHERE power IS NOT NULL GROUP BY ALL),
+    spans AS (
+        SELECT *, date_diff('minute', first, lead(first) OVER later) AS gap, lead(power) OVER later AS next
+        FROM measured WINDOW later AS (PARTITION BY meter_id ORDER BY first))
+    SELECT meter_id, first + to_minutes(step) AS minute_start,
+           if(step = 0, power, (power * (gap - step) + next * step) / gap) AS power,
+           if(step = 0, n, 0) AS reading_count
+    FROM (SELECT *, unnest(range(if(gap <= 60, gap, 1))) AS step FROM spans)"""
+
+DELIVERY_DRIFT = f"""{_WITH},
+    delivered AS MATERIALIZED ({CLASSIFIED_LINES}),
+    ranked AS (
+        SELECT *, min(x) FILTER (old) OVER whole AS low, max(x) FILTER (old) OVER whole AS high,
+               abs(sum(old::INT) OVER up_to / nullif(sum(old::INT) OVER whole, 0)
+                   - sum(1 - old::INT) OVER up_to / nullif(sum(1 - old::INT) OVER whole, 0)) AS gap
+        FROM (SELECT measure, x, true AS old FROM stacked
+              UNION ALL SELECT measure, x, false FROM ({_stacked("delivered", MEASURES)}))
+        WHERE x IS NOT NULL WINDOW whole AS (PARTITION BY measure), up_to AS (PARTITION BY measure ORDER BY x))
+    SELECT measure, count(*) FILTER (old) AS stored_count, count(*) FILTER (NOT old) AS delivered_count,
+           if(count(gap) > 0, count(*) FILTER (x < low), NULL) AS below_range,
+           if(count(gap) > 0, count(*) FILTER (x > high), NULL) AS above_range, max(gap) AS distance
+    FROM (SELECT unnest({list(MEASURES)}) AS measure) LEFT JOIN ranked USING (measure) GROUP BY measure"""

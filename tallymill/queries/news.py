@@ -98,6 +98,12 @@ def news_saved_search_matches(spark: SparkSession, sf_dir: str) -> DataFrame:
     return news.saved_search_matches(_texts(spark, sf_dir), searches)
 
 
+def news_search_run(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Write a word index of the current stories, and answer every saved search from it by relevance."""
+    index = jobs.write_word_index(_stories(spark, sf_dir), _output(spark))
+    return jobs.answer_searches(index, load_table(spark, sf_dir, "saved_searches"))
+
+
 def news_top_words_preview(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Show the twenty most frequent headline words."""
     counts = frequency.count_words(_texts(spark, sf_dir), news.words("headline"))

@@ -303,3 +303,22 @@ REPORT_RECORD_COUNTS = f"""
           UNION ALL SELECT 'cooccurrence_' || text_field, topic FROM ({TOP_WORDS_BY_TOPIC})
                     WHERE topic IS NOT NULL)
     GROUP BY ALL"""
+
+RELEVANT_STORIES = f"""
+    WITH held AS MATERIALIZED (
+        SELECT id_link, lower(word) AS word, count(*) AS f, sum(count(*)) OVER (PARTITION BY id_link) AS size
+        FROM (SELECT id_link, unnest({_words("concat_ws(' ', title, headline)")}) AS word FROM ({LATEST_STORIES}))
+        GROUP BY id_link, lower(word)),
+    terms AS (
+        SELECT DISTINCT search_id, lower(unnest({_words("entry")})) AS word
+        FROM (SELECT search_id, unnest(words) AS entry FROM saved_searches)),
+    scored AS (
+        SELECT search_id, id_link,
+               sum(ln(1 + (n - d + 0.5) / (d + 0.5)) * 2.2 * f / (f + 0.3 + 0.9 * size / mean_size)) AS score
+        FROM (SELECT *, count(*) OVER (PARTITION BY word) AS d FROM held) JOIN terms USING (word),
+             (SELECT count(DISTINCT id_link) AS n, sum(f) / n AS mean_size FROM held)
+        GROUP BY ALL)
+    SELECT search_id,
+           (row_number() OVER (PARTITION BY search_id ORDER BY round(score, 9) DESC, id_link))::INT AS place,
+           id_link, score
+    FROM scored QUALIFY place <= 10"""

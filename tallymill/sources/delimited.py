@@ -13,6 +13,9 @@ from tallymill.sources.files import Reader, source_file_name
 
 MALFORMED = "malformed_record"
 
+# Spark reads a bare empty field as null, and also any field that equals its null value.
+_NO_SUCH_TEXT = "\uffff\0\uffff"
+
 
 def text_schema(names: Sequence[str]) -> StructType:
     """A schema in which every column is text."""
@@ -40,13 +43,19 @@ def read_unquoted(spark: SparkSession, path: str, names: Sequence[str], sep: str
 
 
 def read_csv(
-    spark: SparkSession, path: str | list[str], schema: StructType | str, escape: str = '"'
+    spark: SparkSession,
+    path: str | list[str],
+    schema: StructType | str,
+    escape: str = '"',
+    keep_quoted_empty: bool = False,
 ) -> DataFrame:
     """Read headered UTF-8 CSV whose quoted fields may hold line breaks.
 
-    ``escape`` is the character that protects a quote inside quotes. Empty fields are null.
+    ``escape`` is the character that protects a quote inside quotes. Empty fields are null, but with
+    ``keep_quoted_empty`` a pair of quotes is empty text.
     """
-    return spark.read.schema(schema).csv(path, header=True, multiLine=True, escape=escape)
+    null = _NO_SUCH_TEXT if keep_quoted_empty else ""
+    return spark.read.schema(schema).csv(path, header=True, multiLine=True, escape=escape, nullValue=null)
 
 
 def read_header(spark: SparkSession, path: str) -> list[str]:

@@ -12,6 +12,7 @@ FIXED_ROWS = {
     "column_moments": 4,
     "lsh_band_tuning": 5,
     "meter_correlations": 6,
+    "meter_delivery_drift": 4,
     "meter_intensity_regression": 1,
     "meter_missing_value_audit": 9,
     "meter_profile_job": 4,

@@ -7,7 +7,7 @@ import json
 import pytest
 
 from tallymill import cli
-from tallymill.jobs import archive, articles, duplicates, meters, news
+from tallymill.jobs import archive, articles, duplicates, meters, news, refresh
 from tallymill.operators import lsh
 from tallymill.plans import meters as meter_plans
 from tallymill.plans import news as news_plans
@@ -98,6 +98,17 @@ def test_news_report_from_flat_shards(spark, folder_of, out):
     assert days[1:] == ["2024-01-02,The,1,1", "2024-01-02,US,1,1", "2024-01-01,the,2,1"]
 
 
+def test_news_report_keeps_an_empty_topic_apart_from_none(spark, folder_of, out):
+    stories = [f"{n},Word,word,S,{topic},2024-01-01 10:00:00,0.5," for n, topic in enumerate(['""', "", "a"])]
+    header = ",".join(news_plans.FILE_COLUMNS)
+    source = folder_of({"stories/all.csv": "\n".join([header, *stories]), "popularity/friends_a.csv": shard(72, 1)})
+    counts = rows_of(news.run_news_report(spark, source, str(out)))
+    matrices = [(f"cooccurrence_{field}", topic, 1) for field in ("headline", "title") for topic in ("", "a")]
+    assert [row for row in counts if row[0].startswith("cooccurrence")] == matrices
+    assert ("sentiment", "all", 3) in counts
+    assert written_text(out / "cooccurrence/text_field=title/topic=%22%22") == "word1_word2,Word\nWord,3\n"
+
+
 def test_partial_buckets_of_slots_are_refused(spark, folder_of, out):
     series = news.read_shards(spark, folder_of({"friends_t.csv": shard(6, 1)}))
     assert_same_rows(news.write_hourly_popularity(series, str(out)), [("friends", 1, 3.0, 3.0)])
@@ -160,6 +171,24 @@ def test_deliveries_merge_once_and_the_last_record_wins(spark, folder_of, out):
     assert_same_rows(store.quarantine.read().select("file_name", "title"), [("a.sgm", "lost")])
 
 
+def test_a_refresh_changes_all_tables_at_once_and_only_once(spark, folder_of, out, monkeypatch):
+    store = refresh.PairedStore(spark, str(out), duplicates.DEFAULT_HASHES)
+    store.seed(local_table(spark, [(n, None, None, None, STORY) for n in (1, 2, 3)], archive.DOCUMENT_SCHEMA))
+    source = folder_of({"a.sgm": f'<REC NEWID="3"></REC><REC NEWID="4"><BODY>{STORY}</REC><REC></REC>'})
+
+    def sizes():
+        return [store.table(name).count() for name in ("documents", "signatures", "pairs", "quarantine")]
+
+    with monkeypatch.context() as patch, pytest.raises(ZeroDivisionError):
+        patch.setattr(lsh, "candidate_pairs", lambda *_: 1 / 0)
+        refresh.run_archive_refresh(spark, source, str(out), 1)
+    assert sizes() == [3, 3, 3, 0]
+    expected = [(1, 2, "kept"), (1, 3, "dropped"), (2, 3, "dropped"), (1, 4, "added"), (2, 4, "added")]
+    for _ in range(2):
+        assert_same_rows(refresh.run_archive_refresh(spark, source, str(out), 1), expected)
+        assert sizes() == [4, 3, 3, 1]
+
+
 DOCUMENT_CSV = f"a,b,c,d,e\n1,,,,{STORY}\n2,,,,{STORY}\n3,,,,\n4,,,,\n5,,,,no such words here\n"
 DOCUMENT_CSV += f",,,,{STORY}\n2,,,,{STORY}\n"
 TAGGED = "".join(f'<REC NEWID="{n}"><BODY>{STORY if n < 3 else ""}</REC>' for n in range(1, 5))

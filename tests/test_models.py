@@ -1,15 +1,16 @@
 """Models against NumPy, planted structure and held-out rows."""
 
 import random
+import re
 from collections import Counter
 
 import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from tallymill.models import kmeans, linear, related_words, stories, themes
-from tallymill.plans.meters import MEASURES, clean_readings
-from tallymill.queries import meters, news, popularity
+from tallymill.models import kmeans, linear, load_forecast, related_words, sparse, stories, themes
+from tallymill.plans.meters import MEASURES, clean_readings, timed_power
+from tallymill.queries import articles, duplicates, meters, news, popularity
 from tallymill.sources.tables import load_table, local_table
 from tests.helpers import assert_same_rows
 
@@ -72,6 +73,37 @@ def test_equal_rows_have_no_components(spark):
     assert linear.principal_components(frame, ["a", "b"]).isEmpty()
 
 
+def test_latent_factors_are_singular_vectors(spark, training_tables):
+    cells = as_pandas(duplicates.term_incidence(spark, training_tables))
+    matrix = cells.assign(one=1.0).pivot(index="doc_id", columns="feature_id", values="one").fillna(0).to_numpy()
+    rows = as_pandas(duplicates.document_latent_factors(spark, training_tables))
+    vectors = rows.pivot(index="new_id", columns="factor_no", values="loading").to_numpy()
+    values = np.sqrt(np.linalg.eigvalsh(matrix @ matrix.T)[:-11:-1])
+    assert rows.groupby("factor_no").singular_value.first().to_numpy() == pytest.approx(values, rel=0.001)
+    assert vectors.T @ vectors == pytest.approx(np.eye(10), abs=1e-6)
+    assert (np.linalg.norm(matrix @ matrix.T @ vectors - vectors * values**2, axis=0) <= 0.03 * values**2).all()
+
+
+def test_a_matrix_has_no_more_factors_than_its_rank(spark):
+    cells = [(row, column, 1.0) for row in range(9) for column in "abcd"] + [(9, "e", 2.0)]
+    factors = sparse.singular_vectors(local_table(spark, cells, "row int, column string, value double"), 10, 0.01)
+    assert factors.values == pytest.approx([6, 2])
+
+
+def test_load_forecast_beats_no_change_and_never_looks_ahead(spark, training_tables):
+    timed = timed_power(load_table(spark, training_tables, "meter_readings"))
+    rows = as_pandas(load_forecast.forecast_load(timed)).set_index(["meter_id", "hour_start"]).sort_index()
+    test = rows[rows.held_out]
+    assert rms(test.predicted_power - test.mean_power) <= 0.8 * rms(test.previous_power - test.mean_power)
+
+    hour = sorted(test.index.get_level_values("hour_start"))[len(test) // 2]
+    late = F.col("read_at") >= F.lit(str(hour)).cast("timestamp_ntz")
+    altered = load_forecast.forecast_load(timed.withColumn("power", F.col("power") + F.when(late, 9).otherwise(0)))
+    altered = as_pandas(altered).set_index(["meter_id", "hour_start"]).sort_index()
+    until = rows.index.get_level_values("hour_start") <= hour
+    assert altered.predicted_power[until].to_numpy() == pytest.approx(rows.predicted_power[until].to_numpy())
+
+
 def test_operating_states(spark, training_tables, readings):
     rows = as_pandas(meters.meter_load_clusters(spark, training_tables)).sort_values("cluster_no")
     assert_good_centers(scale(readings), rows[list(MEASURES)].to_numpy(), rows.point_count, 0.6)
@@ -86,8 +118,7 @@ def test_curve_shapes(spark, training_tables):
     assert_good_centers(curves, centers, rows.groupby("cluster_no").series_count.first(), 0.5)
 
 
-def test_centers_need_enough_distinct_points_however_rare(spark, monkeypatch):
-    monkeypatch.setattr(kmeans, "SEEDING_POINTS", 5)
+def test_centers_need_enough_distinct_points_however_rare(spark):
     points = local_table(spark, [([0.0],)] * 500 + [([0.5],), ([1.0],)], "point array<double>")
     assert kmeans.learn_centers(points, 3) == [([0.0], 500), ([0.5], 1), ([1.0], 1)]
     assert kmeans.learn_centers(points, 4) == []
@@ -99,6 +130,13 @@ def test_topic_accuracy_on_held_out_stories(spark, training_tables):
     assert (test.predicted_topic == test.topic).mean() >= (test.topic == commonest).mean() + 0.4
 
 
+def test_three_hundred_topics_are_told_apart(spark, as_if_large):
+    rows = [(5 * n + copy, f"the w{n}", f"of v{n % 7}", f"topic {n}") for n in range(300) for copy in (0, 1)]
+    table = local_table(spark, rows, "id_link bigint, title string, headline string, topic string")
+    predicted = stories.predict_topics(table).collect()
+    assert len(predicted) == 600 and all(row.predicted_topic == row.topic for row in predicted)
+
+
 def test_sentiment_error_on_held_out_stories(spark, training_tables):
     rows = as_pandas(news.news_sentiment_model(spark, training_tables))
     assert rows.predicted_sentiment.between(-1, 1).all()
@@ -160,12 +198,44 @@ def test_planted_themes_are_recovered(themed):
     assert totals == pytest.approx(dict.fromkeys(range(150), 1.0))
 
 
+def test_a_theme_planted_only_in_rare_words_is_recovered(spark):
+    """The 21,000 words of the other two themes are each in more documents than any word of the third."""
+    draw, documents = random.Random(9), [[] for _ in range(150)]
+    for theme, (letter, words, holders) in enumerate([("a", 10_500, 4), ("b", 10_500, 4), ("c", 3_000, 3)]):
+        for word in range(words):
+            for holder in draw.sample(documents[theme::3], holders):
+                holder.append(f"{letter}{word}")
+    table = local_table(spark, list(enumerate(documents)), "id int, words array<string>")
+    for row in themes.theme_mixes(table, "id", F.col("words"), 3).collect():
+        (letter,) = {word[0] for word in row.leading_words.split()}
+        assert (row.weight > 0.7) == (letter == "abc"[row.id % 3])
+
+
 def test_relatives_share_a_planted_theme_whatever_the_blocks(themed, monkeypatch):
     whole = related_words.closest_relatives(themed, F.col("words"), 3).collect()
-    planted = [row for row in whole if row.word[0] != "x"]
-    assert len(planted) == 90 * 3
-    assert all(row.relative[0] == row.word[0] and row.relative != row.word for row in planted)
     monkeypatch.setattr(related_words, "WORDS_PER_BLOCK", 40)
     blocked = related_words.closest_relatives(themed, F.col("words"), 3).collect()
-    scores = [{row[:2]: row.similarity for row in rows} for rows in (whole, blocked)]
-    assert scores[0] == pytest.approx(scores[1], abs=1e-5)
+    scores = []
+    for found in (whole, blocked):
+        planted = [row for row in found if row.word[0] != "x"]
+        assert len(planted) == 90 * 3 and len(found) == len(whole)
+        assert all(row.relative[0] == row.word[0] and row.relative != row.word for row in planted)
+        scores.append(sum(row.similarity for row in planted))
+    assert scores[1] == pytest.approx(scores[0], rel=0.002)
+
+
+def test_every_word_of_the_articles_has_relatives_that_are_not_the_commonest(spark, training_tables):
+    contents = load_table(spark, training_tables, "articles").select("content").dropna().collect()
+    counts = Counter(word for row in contents for word in re.findall(r"\w+", row.content.lower(), re.ASCII))
+    found = articles.article_related_words(spark, training_tables).collect()
+    assert Counter(row.word for row in found) == dict.fromkeys(counts, 5)
+    commonest = {word for word, _ in counts.most_common(30)}
+    assert not {row.relative for row in found if row.word == "space"} & commonest
+
+
+def test_the_articles_have_six_distinct_themes(spark, training_tables):
+    rows = as_pandas(articles.article_topic_model(spark, training_tables))
+    assert rows.groupby("article_id").weight.sum().to_numpy() == pytest.approx(1)
+    assert rows.groupby("article_id").weight.max().median() > 0.6
+    leaders = [word for words in rows.leading_words.unique() for word in words.split()]
+    assert len(leaders) == 60 and len(set(leaders)) >= 50

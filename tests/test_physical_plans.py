@@ -3,10 +3,12 @@
 import re
 
 import pytest
+from pyspark.sql import DataFrameWriter
 
 from tallymill.operators import layout
 from tallymill.plans import news as news_plans
 from tallymill.queries import archive, articles, duplicates, meters, news, popularity
+from tallymill.sources.delimited import read_csv
 from tallymill.sources.tables import load_table
 from tests.helpers import plan_of
 
@@ -30,6 +32,30 @@ def test_only_small_scans_are_dealt_out(spark, stored_tables, monkeypatch):
     assert "Exchange" not in plan_of(layout.spread(scan))
 
 
+def test_one_large_file_that_cannot_be_split_is_dealt_out(spark, tmp_path, monkeypatch):
+    (tmp_path / "all.csv").write_text("n\n" + "12345\n" * 2000)
+    monkeypatch.setattr(layout, "BYTES_PER_TASK", 1000)
+    spark.conf.set("spark.sql.files.maxPartitionBytes", "2000")
+    try:
+        assert layout.spread(read_csv(spark, str(tmp_path), "n int")).rdd.getNumPartitions() == 13
+        assert "Exchange" not in plan_of(layout.spread(spark.read.text(str(tmp_path))))
+    finally:
+        spark.conf.unset("spark.sql.files.maxPartitionBytes")
+
+
+@pytest.mark.parametrize("query", [duplicates.permutation_minhash, duplicates.shingle_containment])
+def test_no_step_of_these_queries_runs_python(spark, stored_tables, monkeypatch, query):
+    plans, write = [], DataFrameWriter.parquet
+
+    def record_and_write(writer, path):
+        plans.append(plan_of(writer._df))
+        write(writer, path)
+
+    monkeypatch.setattr(DataFrameWriter, "parquet", record_and_write)
+    plans.append(plan_of(query(spark, stored_tables)))
+    assert len(plans) > 2 and not re.search("Python|Pandas|Arrow", "".join(plans))
+
+
 def test_top_words_are_thinned_out_before_they_meet(spark, stored_tables):
     plan = plan_of(news_plans.top_words_by_topic(load_table(spark, stored_tables, "topic_news")))
     assert re.search(r"WindowGroupLimit .*Partial", plan) and "partial_count" in plan

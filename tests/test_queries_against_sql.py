@@ -29,6 +29,8 @@ STATEMENTS = {
     meters.meter_missing_value_audit: meters_sql.MISSING_VALUE_AUDIT,
     meters.meter_load_profile: meters_sql.LOAD_PROFILE,
     meters.meter_daily_energy: meters_sql.DAILY_ENERGY,
+    meters.meter_gap_fill_job: meters_sql.MINUTE_SERIES,
+    meters.meter_delivery_drift: meters_sql.DELIVERY_DRIFT,
     meters.meter_correlations: meters_sql.CORRELATIONS,
     meters.meter_outliers: meters_sql.OUTLIERS,
     meters.scan_csv_delimited: meters_sql.EXPORT_CELLS,
@@ -71,6 +73,7 @@ STATEMENTS = {
     news.news_file_type_inference: news_sql.INFERRED_TYPES,
     news.news_word_count_merge: news_sql.MERGED_WORD_COUNTS,
     news.news_saved_search_matches: news_sql.SAVED_SEARCH_MATCHES,
+    news.news_search_run: news_sql.RELEVANT_STORIES,
     news.news_top_words_preview: news_sql.TOP_HEADLINE_WORDS,
     news.news_top_words_by_topic: news_sql.TOP_WORDS_BY_TOPIC,
     news.news_cooccurrence_matrix: news_sql.TITLE_MATRICES,
@@ -140,12 +143,14 @@ STATEMENTS = {
     duplicates.document_nearest_neighbors: duplicates_sql.NEAREST_NEIGHBORS,
     duplicates.lsh_band_tuning: duplicates_sql.BAND_TUNING,
     duplicates.archive_matches_in_store: duplicates_sql.REDELIVERED,
+    duplicates.archive_refresh_run: duplicates_sql.REFRESHED_PAIRS,
+    duplicates.document_shared_passages: duplicates_sql.SHARED_PASSAGES,
     duplicates.near_duplicate_clusters: duplicates_sql.CLUSTERS,
     duplicates.shingle_containment: duplicates_sql.CONTAINMENT_CELLS,
     duplicates.lsh_bucket_pairs: duplicates_sql.TERM_CANDIDATES,
     duplicates.lsh_band_jaccard_pairs: duplicates_sql.HALF_BAND_OVERLAPS,
     duplicates.shingle_vocabulary: duplicates_sql.SHINGLE_VOCABULARY,
-    duplicates.union_distinct_pairs: duplicates_sql.BUCKET_LINKS,
+    duplicates.union_distinct_pairs: duplicates_sql.SHINGLE_CANDIDATES,
     duplicates.shingles_ordered: duplicates_sql.SHINGLE_ARRAYS,
     duplicates.shingles_sorted: duplicates_sql.SORTED_SHINGLES,
     duplicates.term_incidence: duplicates_sql.TERM_CELLS,

@@ -103,6 +103,21 @@ def test_candidate_pairs(spark, as_if_large):
     assert_same_rows(lsh.candidate_pairs(frame, lsh.Banding(6, 3)), expected)
 
 
+def test_a_bucket_of_three_found_in_two_bands_gives_three_pairs(spark):
+    bands = [(doc_id, band_no, [7]) for doc_id in (1, 2, 3) for band_no in (0, 1)] + [(4, 0, [8])]
+    frame = local_table(spark, bands, "doc_id bigint, band_no int, band array<int>")
+    assert_same_rows(lsh.united_pairs(frame), [(1, 2), (1, 3), (2, 3)])
+
+
+def test_the_pairs_of_a_hub_are_spread_over_tasks(spark, as_if_large, uncoalesced):
+    pairs = spark.range(1, 200).selectExpr("id AS doc1", "0L AS doc2")
+    documents = spark.range(200).selectExpr("id AS doc_id", "id * 2 AS size")
+    joined = similarity.with_documents(pairs, documents, documents, "size")
+    assert_same_rows(joined, [(n, 0, 2 * n, 0) for n in range(1, 200)])
+    loads = Counter(row[0] for row in joined.select(F.spark_partition_id()).collect())
+    assert max(loads.values()) < 120
+
+
 @pytest.mark.parametrize("width, values, threshold", [(4, 7, "0.5"), (4, 5, "0.8"), (10, 16, "0.4")])
 def test_overlapping_bands(spark, as_if_large, width, values, threshold):
     signatures, frame = random_signatures(spark, 2 * width, values)
@@ -125,11 +140,7 @@ def test_bad_settings_are_refused():
 
 
 @pytest.fixture
-def containing(spark, monkeypatch):
-    monkeypatch.setattr(containment, "SHINGLES_PER_GROUP", 20)
-    monkeypatch.setattr(containment, "DOCUMENTS_PER_TILE", 150)
-    monkeypatch.setattr(containment, "DOCUMENTS_PER_STEP", 70)
-    monkeypatch.setattr(containment, "SHINGLES_PER_STEP", 16)
+def containing(spark):
     draw, sets = random.Random(6), families(300, 6)
     words = sorted({word for items in sets.values() for word in items if len(word) < 3} | {"absent"})
     shingles = sorted({" ".join(sorted(draw.choices(words, k=3))) for _ in range(400)})
@@ -143,7 +154,10 @@ def test_containment_over_several_tiles(as_if_large, containing):
     assert_same_rows(containment.contained_shingles(documents, vocabulary), cells)
 
 
-def test_first_positions_of_contained_shingles(as_if_large, containing, monkeypatch):
+@pytest.mark.parametrize("first_depth", [4, 1000])
+def test_first_positions_of_contained_shingles(as_if_large, containing, monkeypatch, first_depth):
+    monkeypatch.setattr(permutations, "FIRST_DEPTH", first_depth)
+    monkeypatch.setattr(permutations, "DEEPENING", 4)
     monkeypatch.setattr(permutations, "DIGESTS_PER_RANGE", 30)
     documents, vocabulary, shingles, cells = containing
     firsts = {}
@@ -151,8 +165,8 @@ def test_first_positions_of_contained_shingles(as_if_large, containing, monkeypa
         shuffled = sorted(shingles, key=lambda s, n=ordering: md5(f"9:{n}:{s}".encode()).hexdigest())
         for position, doc_id in sorted((shuffled.index(s) + 1, doc_id) for doc_id, s in cells):
             firsts.setdefault((doc_id, ordering), position)
-    positions = permutations.Shuffles(vocabulary, 3, seed=9).contained_positions(documents)
-    assert_same_rows(positions, [(*key, position) for key, position in firsts.items()])
+    signatures = permutations.Shuffles(vocabulary, 3, seed=9).contained_signatures(documents)
+    assert_same_rows(permutations.as_positions(signatures), [(*key, position) for key, position in firsts.items()])
 
 
 def test_wide_incidence(spark):

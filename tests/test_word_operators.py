@@ -1,6 +1,7 @@
 """Co-occurrence, frequent sets, keywords and word graphs against brute force."""
 
 import random
+import re
 from collections import Counter
 from itertools import combinations
 
@@ -12,7 +13,7 @@ from tallymill.operators.graph import WordGraph
 from tallymill.plans import news
 from tallymill.queries import articles, articles_sql, news_sql
 from tallymill.queries import news as news_queries
-from tallymill.sources.tables import local_table
+from tallymill.sources.tables import load_table, local_table
 from tests.helpers import assert_matches_sql, assert_same_rows
 
 
@@ -75,10 +76,21 @@ def test_sub_themes_recover_planted_phrases_despite_common_words(spark):
     titles = [["the", *draw.sample(filler, 4), *draw.sample(phrase, 3)] for phrase in phrases * 40]
     titles += [["the", *draw.sample(filler, 6)] for _ in range(300)]
     rows = [(n, "markets", " ".join(title)) for n, title in enumerate(titles + titles[-1:] * 200)]
-    rows += [(0, None, "oil chip"), (-1, "markets", None)]
+    rows += [(0, None, "oil chip"), (-1, "markets", None), (0, "markets", "Alone")]
     stories = local_table(spark, rows, "id_link int, topic string, title string")
     found = news.sub_themes(stories).collect()
+    assert sorted(row.word for row in found) == sorted({"alone", *(word for title in titles for word in title)})
     communities = [{row.word for row in found if row.community == one.community} for one in found]
-    assert all(set(phrase) in communities for phrase in phrases)
+    planted = {word for phrase in phrases for word in phrase}
+    assert all(set(phrase) in [words & planted for words in communities] for phrase in phrases)
+    assert {"alone"} in communities
     assert all(set(row.community.split()) <= words for row, words in zip(found, communities))
     assert [row.community_size for row in found] == list(map(len, communities))
+
+
+def test_every_word_of_every_topic_is_in_exactly_one_community(spark, stored_tables):
+    stories = load_table(spark, stored_tables, "topic_news").select("topic", "title").dropna().collect()
+    words = {(topic, word) for topic, title in stories for word in re.sub("[^A-Za-z +]", "", title).lower().split()}
+    found = news_queries.word_communities(spark, stored_tables).collect()
+    assert sorted((row.topic, row.word) for row in found) == sorted(words)
+    assert 8 < len({(row.topic, row.community) for row in found}) < len(words) / 8
