@@ -84,7 +84,7 @@ def _pieces(benchmark: DataFrame, answer: str | None, min_words: int) -> DataFra
         for batch in text_chunks(batches):
             words, answers = _words(batch["text"]), _words(batch["answer"])
             pieces = [
-                (row, piece.tobytes(), (answers.row(row) if answers.sizes[row] else piece[len(piece) * 3 // 4 :]).tobytes())
+                (row, piece.tobytes(), answers.row(row).tobytes() or piece[len(piece) * 3 // 4 :].tobytes())
                 for row, size in enumerate(words.sizes.tolist())
                 if size >= max(min_words, 1)
                 for piece in np.array_split(words.row(row), -(-size // PIECE_WORDS))
@@ -171,7 +171,8 @@ class _BlockSearch:
             word = (passage - grid.bounds[row]) * PASSAGE_WORDS
             if verdict := self._check(words.row(row), word, piece):
                 kind, *shares = verdict
-                yield *(batch[name][row].as_py() for name in IDENTITY), self.item_ids[piece], kind, word, cosine, *shares
+                identity = (batch[name][row].as_py() for name in IDENTITY)
+                yield *identity, self.item_ids[piece], kind, word, cosine, *shares
 
 
 def _search_block(texts: DataFrame, pieces: pa.Table, space: LatentSpace, criteria: LeakCriteria) -> DataFrame:
@@ -207,7 +208,8 @@ def find_leaks(
     size = pieces.agg(F.sum(F.octet_length("words") + F.octet_length("answer") + 4 * rank)).first()[0] or 0
     blocks = size // BLOCK_BYTES + 1
     block_of = F.pmod(F.xxhash64(*pieces.columns), F.lit(blocks))
-    found = (_search_block(texts, pieces.where(block_of == block).toArrow(), space, criteria) for block in range(blocks))
+    collected = (pieces.where(block_of == block).toArrow() for block in range(blocks))
+    found = (_search_block(texts, block, space, criteria) for block in collected)
     leaks = reduce(DataFrame.union, found)
     details = F.struct(*leaks.drop(*IDENTITY, "item_id").columns)
     best = F.max_by(details, F.struct("order_share", -leaks.word, details)).alias("best")

@@ -12,271 +12,40 @@ The pairs of a family are never listed. A first round sends each set to one or t
 most of any family. The second, exhaustive round compares only what is still in different components.
 """
 
-from collections.abc import Iterator
-
-import numpy as np
-import pyarrow as pa
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tallymill.llm.collisions import Entries, colliding_entries
 from tallymill.llm.documents import IDENTITY, boxed, join_findings, keyed_texts
-from tallymill.llm.segments import Scheme, set_digests
-from tallymill.llm.words import Batches, text_chunks
-from tallymill.operators.bloom import BloomFilter
-from tallymill.operators.components import component_roots, label_components
-from tallymill.operators.layout import shuffle_partitions
-from tallymill.operators.ranking import number_rows
-from tallymill.operators.skew import every_part, own_part, salted_join
+from tallymill.llm.jaccard_candidates import SET, first_document, neighborhoods, profile_sets, unsettled_sets
+from tallymill.llm.jaccard_tiles import all_links, spanning_links
+from tallymill.llm.segments import Scheme
+from tallymill.operators.components import component_roots
+from tallymill.operators.skew import salted_join
 from tallymill.workspace import distill, materialize
 
-SET = ["set_high", "set_low"]
-
-# One side of a tile has about this many sets, or fewer if they have this many shingles.
-TILE_SETS = 128
-TILE_SHINGLES = 100_000
-_MATRIX_COLUMNS = 4096
-
-
-def _profile(texts: DataFrame, scheme: Scheme) -> DataFrame:
-    """Each row's set digest and size, and its ``placements``: band, filled segments and slack."""
-
-    def profile(batches: Batches) -> Batches:
-        for batch in text_chunks(batches):
-            sets = scheme.sets(batch["text"])
-            cut = scheme.cut(sets)
-            filled = np.bincount(cut.placement[cut.filled], minlength=len(cut.row))
-            placements = pa.StructArray.from_arrays([cut.band, filled, cut.slack], ["band", "filled", "slack"])
-            bounds = pa.array(np.searchsorted(cut.row, np.arange(len(batch) + 1)), pa.int32())
-            columns = [*set_digests(sets), sets.sizes, pa.ListArray.from_arrays(bounds, placements)]
-            yield pa.record_batch([*batch.select(IDENTITY).columns, *columns], [*IDENTITY, *SET, "size", "placements"])
-
-    return texts.mapInArrow(
-        profile,
-        "doc_id bigint, doc_key bigint, set_high bigint, set_low bigint, size bigint, "
-        "placements array<struct<band: bigint, filled: bigint, slack: bigint>>",
-    )
-
-
-def _first_document() -> Column:
-    return F.struct(F.isnull("doc_id").alias("unnamed"), *IDENTITY)
-
-
-def _unsettled_sets(texts: DataFrame, profile: DataFrame, scheme: Scheme) -> DataFrame:
-    """The distinct sets that may have a partner, numbered as ``node`` with the most typical first."""
-
-    def filled_segments(batches: Batches) -> Iterator[Entries]:
-        seen: set[int] = set()
-        for batch in text_chunks(batches):
-            sets = scheme.sets(batch["text"])
-            cut, digests = scheme.cut(sets), set_digests(sets)[0]
-            is_new = np.array([digest not in seen and not seen.add(digest) for digest in digests.tolist()])
-            chosen = cut.filled & is_new[cut.row][cut.placement]
-            owners = digests[cut.row] ^ cut.band
-            yield {"key": cut.signature[chosen].view(np.int64), "owner": owners[cut.placement[chosen]]}
-
-    placements = profile.select(*IDENTITY, *SET, "size", F.inline("placements"))
-    entries = placements.agg(F.sum("filled")).first()[0] or 0
-    shared = colliding_entries(texts.select("text"), filled_segments, "key bigint, owner bigint", entries)
-    distinct = placements.groupBy(*SET, "size", "band", "filled", "slack").agg(F.min(_first_document()).alias("holder"))
-    distinct = distinct.withColumn("owner", F.col("set_high").bitwiseXOR(F.col("band")))
-    counted = distinct.join(shared.groupBy("owner").count(), "owner", "left")
-    counted = counted.withColumn("private", F.col("filled") - F.coalesce("count", F.lit(0)))
-    unsettled = counted.where("private <= slack").groupBy(*SET, "size", "holder.doc_id", "holder.doc_key")
-    unsettled = materialize(unsettled.agg(F.min("private").alias("private")), "unsettled")
-    return number_rows(unsettled, ["private", *SET], "node")[0].drop("private")
-
-
-def _index(nodes: DataFrame, scheme: Scheme) -> DataFrame:
-    """The entries that meet another, each with its list's ``wholes``, ``deletions`` and ``pivot``.
-
-    An entry is a ``whole`` segment or a one-deletion neighbor. Neighbors only ever have to meet whole
-    segments, so a Bloom filter of those keeps most neighbors out of the shuffle. ``spare`` is how far
-    the set's allotments may fall short of two for every segment.
-    """
-
-    def entries(whole: bool) -> DataFrame:
-        def emit(batches: Batches) -> Batches:
-            for batch in text_chunks(batches):
-                cut = scheme.cut(scheme.sets(batch["text"]))
-                segment = slice(None) if whole else cut.segment
-                signature = cut.signature if whole else cut.signature[segment] - cut.shingle
-                placement = cut.placement[segment]
-                yield pa.record_batch(
-                    {
-                        "signature": signature.view(np.int64),
-                        "node": batch["node"].to_numpy()[cut.row][placement],
-                        "band": cut.band[placement],
-                        "segment": cut.number[segment],
-                        "spare": (2 * np.bincount(cut.placement) - cut.slack - 1)[placement],
-                    }
-                )
-
-        schema = "signature bigint, node bigint, band bigint, segment bigint, spare bigint"
-        return nodes.select("node", "text").mapInArrow(emit, schema).withColumn("whole", F.lit(whole))
-
-    signature = F.col("signature")
-    wholes = materialize(entries(whole=True), "segments")
-    _, neighbors = BloomFilter.of_keys(wholes, signature).split(entries(whole=False), signature)
-    both = wholes.unionByName(materialize(neighbors, "neighbors"))
-    lists = both.groupBy("signature").agg(
-        F.count("*").alias("length"), F.count_if("whole").alias("wholes"), F.min("node").alias("pivot")
-    )
-    lists = materialize(lists.where("length > 1 AND wholes > 0"), "lists")
-    index = salted_join(both, lists, ["signature"], "length", "node")
-    return materialize(index.withColumn("deletions", index.length - index.wholes).drop("length"), "index")
-
-
-def _allot_probes(index: DataFrame) -> DataFrame:
-    """``(node, signature, whole, cost, pivot)``: the lists in which each set must look for partners.
-
-    A segment's first unit of allotment looks for equal segments, and its second for those one deletion
-    away on either side. A set gives up its ``spare`` costliest units; those that meet nobody are free.
-    """
-
-    def lookup(unit: int, whole: bool, cost: Column) -> Column:
-        return F.struct(F.lit(unit).alias("unit"), F.lit(whole).alias("whole"), cost.alias("cost"))
-
-    of_segment = F.array(lookup(1, True, index.wholes - 1), lookup(2, False, index.deletions))
-    of_neighbor = F.array(lookup(2, True, index.wholes))
-    lookups = index.repartition("node").select(
-        "node", "band", "segment", "spare", "signature", "pivot",
-        F.inline(F.when(index.whole, of_segment).otherwise(of_neighbor)),
-    )
-    up_to_unit = Window.partitionBy("node", "band", "segment").orderBy("unit")
-    costliest_first = Window.partitionBy("node", "band").orderBy(F.desc("price"), "segment", F.desc("unit"))
-    ranked = lookups.withColumn("price", F.sum("cost").over(up_to_unit))
-    ranked = ranked.withColumn("rank", F.dense_rank().over(costliest_first))
-    return ranked.where("rank > spare AND cost > 0").select("node", "signature", "whole", "cost", "pivot")
-
-
-def _neighborhoods(nodes: DataFrame, scheme: Scheme) -> DataFrame:
-    """``(pivot, node, size, probes)``: who is in a pivot's probed lists, or probes that many of them.
-
-    Each of two partners finds the other, so a set without probes is left out altogether.
-    """
-    index = _index(nodes, scheme)
-    probes = materialize(_allot_probes(index), "probes")
-    probed = materialize(probes.groupBy("signature", "whole").agg(F.max("cost").alias("cost")), "probed")
-    listed = salted_join(index, probed, ["signature", "whole"], "cost", "node")
-    seats = probes.select("pivot", "node", F.lit(1).alias("probes")).union(listed.select("pivot", "node", F.lit(0)))
-    searching = nodes.select("node", "size").join(probes.select("node").distinct(), "node")
-    return seats.groupBy("pivot", "node").agg(F.sum("probes").alias("probes")).join(searching, "node")
-
-
-def _similar(sets: Iterator[set], left: np.ndarray, right: np.ndarray, percent: int) -> np.ndarray:
-    """For each left and each right set, whether they link; overlaps are products of 0/1 matrices."""
-    numbers: dict = {}
-    rows = [np.array([numbers.setdefault(shingle, len(numbers)) for shingle in one]) for one in sets]
-    sizes, shingle = np.array([len(row) for row in rows]), np.concatenate(rows)
-    is_shared = np.bincount(shingle) > 1
-    row, column = np.repeat(np.arange(len(rows)), sizes), (np.cumsum(is_shared) - 1)[shingle]
-    row, column = row[is_shared[shingle]], column[is_shared[shingle]]
-    common = np.zeros((len(left), len(right)), np.int64)
-    for first in range(0, is_shared.sum(), _MATRIX_COLUMNS):
-        inside = (first <= column) & (column < first + _MATRIX_COLUMNS)
-        matrix = np.zeros((len(rows), column[inside].max() - first + 1), np.float32)
-        matrix[row[inside], column[inside] - first] = 1
-        common += (matrix[left] @ matrix[right].T).astype(np.int64)
-    return 100 * common >= percent * (sizes[left, None] + sizes[right] - common)
-
-
-def _verify(seats: DataFrame, nodes: DataFrame, scheme: Scheme, every_link: bool = False) -> DataFrame:
-    """The links ``(one, other)`` between the ``left`` and ``right`` sets of each tile of ``seats``.
-
-    Unless ``every_link`` is wanted, a tile gives only a spanning forest of them.
-    """
-
-    def verify(tile: pa.Table) -> pa.Table:
-        left, right = (np.flatnonzero(tile[side].to_numpy()) for side in ("left", "right"))
-        sets = (scheme.word_set(text.as_py()) for text in tile["text"])
-        linked = _similar(sets, left, right, scheme.percent)
-        ids, tree, links = tile["node"].to_numpy(), np.arange(len(tile)), []
-        for one, row in zip(left, linked):
-            others = right[row]
-            if not every_link:
-                trees, firsts = np.unique(tree[others], return_index=True)
-                others = others[firsts[trees != tree[one]]]
-                tree[np.isin(tree, trees)] = tree[one]
-            links += [(ids[one], other) for other in ids[others] if other != ids[one]]
-        return pa.table(list(np.array(links, np.int64).reshape(-1, 2).T), ["one", "other"])
-
-    # A node is in one tile for each ``TILE_SETS`` rivals, which adaptive execution can split if need be.
-    filled = seats.join(nodes.select("node", F.col("text").cast("binary")), "node")
-    tile = ["pivot", "row", "column"]
-    spread = filled.repartition(shuffle_partitions(nodes.sparkSession), *tile)
-    return materialize(spread.groupBy(tile).applyInArrow(verify, "one bigint, other bigint"), "verified")
-
-
-def _blocks(among: Column) -> Column:
-    sets, shingles = F.count_if(among), F.sum(F.when(among, F.col("size")))
-    return F.least(sets, F.greatest(F.ceil(sets / TILE_SETS), F.ceil(shingles / TILE_SHINGLES)))
 
-
-def _seated(seats: DataFrame, row: Column, column: Column, left: bool, right: bool) -> DataFrame:
-    sides = F.lit(left).alias("left"), F.lit(right).alias("right")
-    return seats.select("pivot", "node", row.alias("row"), column.alias("column"), *sides)
-
-
-def _likely_tiles(seats: DataFrame) -> DataFrame:
-    """Deal each set to two blocks of the pivot that it probes most, and the pivot to all of them."""
-    favorite = F.max_by("pivot", F.struct("probes", -seats.pivot)).alias("pivot")
-    followers = seats.groupBy("node", "size").agg(favorite).where("node != pivot")
-    followers = materialize(followers, "followers")
-    grid = followers.groupBy("pivot").agg(F.count("*").alias("count"), _blocks(F.lit(True)).alias("blocks"))
-    grid = materialize(grid, "grid")
-    two_blocks = F.array_distinct(F.array(own_part("node", "blocks"), own_part(F.bitwise_not("node"), "blocks")))
-    dealt = _seated(salted_join(followers, grid, ["pivot"], "count", "node"), F.explode(two_blocks), F.lit(0), True, True)
-    return dealt.union(_seated(grid.withColumn("node", grid.pivot), every_part("blocks"), F.lit(0), True, True))
-
-
-def _exhaustive_tiles(seats: DataFrame) -> DataFrame:
-    """Tiles in which each set that ``seeks`` meets every set of the same pivot."""
-    grid = seats.groupBy("pivot").agg(
-        F.count("*").alias("count"), _blocks(seats.seeks).alias("rows"), _blocks(F.lit(True)).alias("columns")
-    )
-    sized = salted_join(seats, materialize(grid.where("rows > 0"), "grid"), ["pivot"], "count", "node")
-    seekers = _seated(sized.where("seeks"), own_part("node", "rows"), every_part("columns"), True, False)
-    return seekers.union(_seated(sized, every_part("rows"), own_part("node", "columns"), False, True))
-
-
-def _spanning_links(nodes: DataFrame, scheme: Scheme) -> DataFrame:
-    """Links that connect the same nodes as all links would.
-
-    Either of two partners finds the other, so in the exhaustive round the largest component around a
-    pivot need not search: whatever links to it will come looking from a smaller one.
-    """
-    seats = distill(lambda: _neighborhoods(nodes, scheme), "seats")
-    likely = _verify(_likely_tiles(seats), nodes, scheme)
-    components = label_components(nodes.select("node"), likely, "one", "other")
-    standing = F.struct("component_size", "component").alias("standing")
-    ranked = materialize(seats.join(components.select("node", standing), "node"), "standings")
-    leaders = ranked.groupBy("pivot").agg(
-        F.max("standing").alias("leader"), F.min("standing").alias("last"), F.count("*").alias("seats")
-    )
-    contested = salted_join(ranked, materialize(leaders.where("last < leader"), "leaders"), ["pivot"], "seats", "node")
-    contested = materialize(contested.withColumn("seeks", F.expr("probes > 0 AND standing < leader")), "contested")
-    return likely.union(_verify(_exhaustive_tiles(contested), nodes, scheme))
-
-
-def _prepare(documents: DataFrame, scheme: Scheme) -> tuple[DataFrame, DataFrame]:
-    """The profile of every row, and the nodes: the sets that may have a partner, each with one text."""
+def _prepare(documents: DataFrame, scheme: Scheme) -> tuple[DataFrame, DataFrame, DataFrame]:
+    """Every row's profile; the nodes, which are the sets that may have a partner; and their seats."""
     texts = keyed_texts(documents)
-    profile = materialize(_profile(texts, scheme), "profile")
-    nodes = join_findings(texts, _unsettled_sets(texts, profile, scheme), "inner").dropDuplicates(["node"])
-    return profile.drop("placements"), materialize(nodes, "nodes")
+    profile = materialize(profile_sets(texts, scheme), "profile")
+    nodes = join_findings(texts, unsettled_sets(texts, profile, scheme), "inner").dropDuplicates(["node"])
+    nodes = materialize(nodes, "nodes")
+    return profile.drop("placements"), nodes, distill(lambda: neighborhoods(nodes, scheme), "seats")
 
 
 def _families(documents: DataFrame, scheme: Scheme) -> DataFrame:
     """``(doc_id, doc_key, size, first)``, with the first document of each row's family of two or more."""
-    profile, nodes = _prepare(documents, scheme)
-    roots = component_roots(_spanning_links(nodes, scheme), "one", "other")
-    rooted = nodes.select(*SET, "node").join(roots, "node", "left").select(*SET, F.coalesce("root", "node").alias("root"))
-    sets = profile.where("size > 0").groupBy(SET).agg(F.min(_first_document()).alias("first"), F.count("*").alias("copies"))
+    profile, nodes, seats = _prepare(documents, scheme)
+    roots = component_roots(spanning_links(seats, nodes, scheme), "one", "other")
+    rooted = nodes.join(roots, "node", "left").select(*SET, F.coalesce("root", "node").alias("root"))
+    sets = profile.where("size > 0").groupBy(SET).agg(
+        F.min(first_document()).alias("first"), F.count("*").alias("copies")
+    )
     sets = materialize(sets.join(rooted, SET, "left").where("copies > 1 OR root IS NOT NULL"), "sets")
     linked = sets.where("root IS NOT NULL")
     firsts = linked.groupBy("root").agg(F.min("first").alias("first"), F.sum("copies").alias("rows"))
-    linked = salted_join(linked.drop("first"), materialize(firsts.where("rows > 1"), "firsts"), ["root"], "rows", "set_low")
+    firsts = materialize(firsts.where("rows > 1"), "firsts")
+    linked = salted_join(linked.drop("first"), firsts, ["root"], "rows", "set_low")
     families = linked.drop("rows").unionByName(sets.where("root IS NULL"))
     joined = salted_join(profile, materialize(families, "families"), SET, "copies", "doc_key", "left")
     return joined.select(*IDENTITY, "size", "first")
@@ -298,7 +67,7 @@ def similarity_classes(documents: DataFrame, scheme: Scheme = Scheme()) -> DataF
 def drop_near_copies(documents: DataFrame, scheme: Scheme = Scheme()) -> DataFrame:
     """One row, that of the least id, from each class of :func:`similarity_classes`, with all its columns."""
     members = _families(documents, scheme).where("first IS NOT NULL")
-    verdicts = members.select(*IDENTITY, (_first_document() == F.col("first")).alias("stays"))
+    verdicts = members.select(*IDENTITY, (first_document() == F.col("first")).alias("stays"))
     verdicts = materialize(verdicts.groupBy(*IDENTITY, "stays").count().where("count > 1 OR NOT stays"), "verdicts")
     rows = boxed(documents)
     kept, repeated = join_findings(rows, verdicts.select(IDENTITY), "left_anti"), verdicts.where("stays")
@@ -312,10 +81,8 @@ def similar_pairs(documents: DataFrame, scheme: Scheme = Scheme()) -> DataFrame:
 
     Unlike the classes, this result is quadratic in a family of near copies; it is made in tiles.
     """
-    _, nodes = _prepare(documents, scheme)
-    seats = distill(lambda: _neighborhoods(nodes, scheme), "seats")
-    tiles = _exhaustive_tiles(seats.withColumn("seeks", seats.probes > 0))
-    links = _verify(tiles, nodes, scheme, every_link=True).where("one < other").distinct()
+    _, nodes, seats = _prepare(documents, scheme)
+    links = all_links(seats, nodes, scheme)
     for end in ("one", "other"):
         links = links.join(nodes.select(nodes.node.alias(end), nodes.doc_id.alias(f"{end}_name")), end)
     names = F.array_sort(F.array("one_name", "other_name"))

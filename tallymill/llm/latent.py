@@ -139,7 +139,7 @@ class LatentSpace:
         return lambda grid: _sum_rows(weighted, grid) / np.sqrt(_squared_lengths(grid, self.idf))[:, None]
 
 
-def fit_latent_space(passages: DataFrame, rank: int = 120, oversampling: int = 8, power_iterations: int = 0) -> LatentSpace:
+def fit_latent_space(passages: DataFrame, rank: int, oversampling: int = 8, power_iterations: int = 0) -> LatentSpace:
     """Fit the space to all of the stored ``passages``; it has fewer axes if they span fewer.
 
     A row of ``PASSAGE_SCHEMA`` is a grid of passages, each of which counts ``weight`` times in the SVD.

@@ -41,7 +41,8 @@ WITH RECURSIVE worded AS MATERIALIZED (
     FROM documents
 ), members AS MATERIALIZED (
     SELECT DISTINCT row_no, shingle FROM (
-        SELECT row_no, unnest([array_to_string(words[i:i + 4], ' ') FOR i IN range(1, greatest(len(words) - 3, 2))]) AS shingle
+        SELECT row_no,
+               unnest([array_to_string(words[i:i + 4], ' ') FOR i IN range(1, greatest(len(words) - 3, 2))]) AS shingle
         FROM worded WHERE len(words) > 0
     )
 ), sizes AS MATERIALIZED (

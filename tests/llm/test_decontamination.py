@@ -53,8 +53,9 @@ def test_copies_and_paraphrases_are_found_and_clean_texts_left_alone(spark, monk
     planted = [[word.upper() + "," for word in questions[number]] for number in range(200)]
     planted += [[*reworded(number), f"answer{number}"] for number in range(200, 300)]
     planted += [[*reworded(number), "unknown"] for number in range(300, 400)] + [[]] * 300
-    rows = [(n, " ".join(prose(draw, draw.randrange(200)) + words + prose(draw, 50))) for n, words in enumerate(planted)]
-    leaks = decontamination.find_leaks(documents(spark, rows), documents(spark, items, ITEM_SCHEMA), "solution").collect()
+    rows = enumerate(" ".join(prose(draw, draw.randrange(200)) + words + prose(draw, 50)) for words in planted)
+    benchmark = documents(spark, items, ITEM_SCHEMA)
+    leaks = decontamination.find_leaks(documents(spark, rows), benchmark, "solution").collect()
     assert all(leak.doc_id == leak.item_id for leak in leaks)
     assert sorted(leak.doc_id for leak in leaks if leak.kind == "copy") == list(range(200))
     paraphrases = {leak.doc_id for leak in leaks if leak.kind == "paraphrase"}
@@ -72,7 +73,8 @@ def test_odd_rows(spark, as_if_large):
     table, benchmark = documents(spark, leaking + clean), documents(spark, items, ITEM_SCHEMA)
     marked = decontamination.mark_contaminated(table, decontamination.find_leaks(table, benchmark))
     expected = [(doc_id, True, ids) for (doc_id, _), ids in zip(leaking, [[None, 1]] * 4 + [[5], [6]])]
-    assert_same_rows(marked.select("doc_id", "contaminated", "leaks.item_id"), expected + [(row[0], False, []) for row in clean])
+    expected += [(doc_id, False, []) for doc_id, _ in clean]
+    assert_same_rows(marked.select("doc_id", "contaminated", "leaks.item_id"), expected)
     kept = decontamination.decontaminate(table, benchmark)
     assert_same_rows(kept.select("doc_id", "text"), clean)
     assert_columns_survive(kept, table)

@@ -6,7 +6,7 @@ from itertools import combinations
 import pytest
 from pyspark.sql import functions as F
 
-from tallymill.llm import collisions, jaccard_join
+from tallymill.llm import collisions, jaccard_join, jaccard_tiles
 from tallymill.llm.segments import Scheme
 from tests.helpers import assert_same_rows
 from tests.llm.corpus import assert_columns_survive, documents, edited, prose
@@ -19,11 +19,12 @@ def families():
         family = [prose(draw, size)]
         while len(family) < 22:
             parent = draw.choice(family)
-            family.append(draw.choice([edited(draw, parent, 1 + draw.randrange(1 + size // 35)), parent[: len(parent) * 9 // 10 + 1]]))
+            reworded = edited(draw, parent, 1 + draw.randrange(1 + size // 35))
+            family.append(draw.choice([reworded, parent[: len(parent) * 9 // 10 + 1]]))
         texts += family
     notice = prose(draw, 70)
     texts += [notice + prose(draw, draw.randrange(25)) for _ in range(50)]
-    texts += [list("abcdefgh"), list("abcdefghi"), list("ABCDEFGH"), list("abcd"), list("abcd"), list("abc"), ["É"], ["é"], [], []]
+    texts += map(list, ["abcdefgh", "abcdefghi", "ABCDEFGH", "abcd", "abcd", "abc", "É", "é", "", ""])
     return dict(zip(draw.sample(range(-100, 1000), len(texts)), texts))
 
 
@@ -43,7 +44,7 @@ def table_of(spark, texts):
 
 @pytest.fixture
 def small_tiles(as_if_large, monkeypatch):
-    monkeypatch.setattr(jaccard_join, "TILE_SETS", 4)
+    monkeypatch.setattr(jaccard_tiles, "TILE_SETS", 4)
     monkeypatch.setattr(collisions, "BUFFERED_ENTRIES", 500)
 
 
@@ -79,8 +80,13 @@ def test_one_row_of_each_class_stays_among_odd_rows(spark):
 
 
 def test_a_large_family_is_joined_without_comparing_all_its_pairs(spark, monkeypatch):
-    draw, seats, verify = random.Random(6), [], jaccard_join._verify
-    monkeypatch.setattr(jaccard_join, "_verify", lambda tiles, *rest: seats.append(tiles.count()) or verify(tiles, *rest))
+    draw, seats, verify = random.Random(6), [], jaccard_tiles._verify
+
+    def count_and_verify(tiles, *rest):
+        seats.append(tiles.count())
+        return verify(tiles, *rest)
+
+    monkeypatch.setattr(jaccard_tiles, "_verify", count_and_verify)
     base = prose(draw, 70)
     texts = dict(enumerate([*(edited(draw, base, 1) for _ in range(3000)), base]))
     classes = jaccard_join.similarity_classes(table_of(spark, texts))

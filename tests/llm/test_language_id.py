@@ -35,7 +35,8 @@ def texts(seed, count):
 
 def guesses(spark, rows, model):
     guess = language_id.predict_language(F.col("text"), model).alias("guess")
-    return documents(spark, rows, SCHEMA).select(F.col("lang").alias("label"), guess).select("label", "guess.*").collect()
+    guessed = documents(spark, rows, SCHEMA).select(F.col("lang").alias("label"), guess)
+    return guessed.select("label", "guess.*").collect()
 
 
 @pytest.fixture(scope="module")
@@ -61,7 +62,8 @@ def test_accuracy_on_held_out_texts(spark, model):
 
 def test_a_long_text_is_judged_whole_and_letterless_ones_are_undetermined(spark, model):
     samples = dict(texts(3, 1))
-    rows = [("pt", f"{samples['sv']} " * 500 + f"{samples['pt']} " * 20_000), ("und", None), ("und", ""), ("und", "12 😀")]
+    long = f"{samples['sv']} " * 500 + f"{samples['pt']} " * 20_000
+    rows = [("pt", long), ("und", None), ("und", ""), ("und", "12 😀")]
     assert all(row.lang == row.label and (row.score == 0) == (row.lang == "und") for row in guesses(spark, rows, model))
     table = documents(spark, rows * 2, SCHEMA)
     kept = language_id.keep_identified(table, model)

@@ -15,7 +15,7 @@ from tests.llm.corpus import documents, edited, prose
 def test_every_notice_is_named_and_its_close_relatives_are_not(spark, stored_plans):
     draw = random.Random(7)
     rows = [
-        (number, " ".join([*prose(draw, draw.randrange(90)), template.text.upper().replace(" ", "\n# "), *prose(draw, 9)]))
+        (number, "\n# ".join([*prose(draw, draw.randrange(90)), *template.text.upper().split(), *prose(draw, 9)]))
         for number, template in enumerate(DEFAULT_TEMPLATES)
     ]
     expected = [(number, [template.license]) for number, template in enumerate(DEFAULT_TEMPLATES)]

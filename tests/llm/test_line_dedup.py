@@ -31,7 +31,9 @@ def expected_rows(min_documents, keep_first):
         kept = [
             line
             for position, line in enumerate(lines)
-            if not key(line) or len(holders[key(line)]) < min_documents or keep_first and first[key(line)] == (row, position)
+            if not key(line)
+            or len(holders[key(line)]) < min_documents
+            or (keep_first and first[key(line)] == (row, position))
         ]
         yield row[0], len(lines), len(lines) - len(kept), "\n".join(kept)
 

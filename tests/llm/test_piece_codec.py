@@ -48,7 +48,8 @@ def test_any_ids_decode_as_in_the_library(spark, library):
     likely = [0, 1, 2, 259, 264, 28705, *(3 + byte for byte in b" a\xe2\x96\x81\xf0\x9f\x98\x80\xc3\xa9\xed\xa0\xff")]
     sequences = [draw.choices(likely, k=draw.randrange(8)) for _ in range(3000)]
     table = local_table(spark, [(ids,) for ids in [*sequences, None]], "ids array<int>")
-    for ids, text in table.select("ids", piece_codec.decode(piece_codec.pack_ids("ids"), default_piece_model())).collect():
+    decoded = piece_codec.decode(piece_codec.pack_ids("ids"), default_piece_model())
+    for ids, text in table.select("ids", decoded).collect():
         assert text == library.decode(ids or [])
 
 

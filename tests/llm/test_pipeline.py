@@ -25,7 +25,8 @@ def test_each_stage_drops_what_was_planted_for_it(spark, folder):
     clean = {doc_id: " ".join(prose(draw, 100_000 if doc_id == 20 else 120)) for doc_id in [*range(30), None]}
     texts = {doc_id: f"{text}\nSubscribe now" for doc_id, text in clean.items()}
     texts |= {40: None, 41: "", 42: "12345", 50: "subscribe now\n", 60: clean[5]}
-    texts |= {61: " ".join(edited(draw, clean[6].split(), 1)), 70: " ".join(prose(draw, 99) + prose(random.Random(0), 30))}
+    texts[61] = " ".join(edited(draw, clean[6].split(), 1))
+    texts[70] = " ".join(prose(draw, 99) + prose(random.Random(0), 30))
     rows = [(doc_id, text, "en" if doc_id else None, None, text and len(text) or 0) for doc_id, text in texts.items()]
     docs = source = documents(spark, rows + rows[7:8], SCHEMA)
 

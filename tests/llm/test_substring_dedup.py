@@ -22,7 +22,8 @@ def test_every_stretch_is_in_one_window_whose_center_depends_on_its_set_alone():
             stretch = frozenset(tokens.row(text)[start : start + length])
             assert chosen.setdefault((function, stretch), tokens.row(text)[center]) == tokens.row(text)[center]
             seen.append((function, text, start))
-    assert sorted(seen) == [(f, t, s) for f in range(3) for t, size in enumerate(sizes) for s in range(size - length + 1)]
+    stretches = [(text, start) for text, size in enumerate(sizes) for start in range(size - length + 1)]
+    assert sorted(seen) == [(function, *stretch) for function in range(3) for stretch in stretches]
 
 
 def test_aligned_similarities_equal_those_of_sets():
@@ -64,7 +65,8 @@ def test_every_exact_repeat_goes_and_nothing_goes_without_a_similar_source(spark
 def test_edited_passages_are_found_and_unrelated_texts_left_alone(spark):
     draw = random.Random(4)
     sources = [prose(draw, 80) for _ in range(100)]
-    copies = [prose(draw, 20) + words[:35] + edited(draw, words[35:45], 1) + words[45:] + prose(draw, 20) for words in sources]
+    copies = [words[:35] + edited(draw, words[35:45], 1) + words[45:] for words in sources]
+    copies = [prose(draw, 20) + words + prose(draw, 20) for words in copies]
     short = [prose(draw, 20) + words[:40] + prose(draw, 20) for words in sources]
     _, cleaned = cleaned_rows(spark, enumerate(map(" ".join, sources + copies + short)))
     removed = [count for _, count in sorted(cleaned.select("document.doc_id", "removed_words").collect())]

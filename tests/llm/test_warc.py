@@ -38,10 +38,13 @@ def test_pages_come_back_byte_for_byte(spark, tmp_path, as_if_large):
         digest = base64.b32encode(hashlib.sha1(payload).digest()).decode()
         stored = ("revisit", b"", originals[payload]) if payload in originals else ("response", payload, None)
         originals.setdefault(payload, page_id)
-        expected.append((page_id, len(payload), digest, stored[0], hashlib.md5(stored[1]).hexdigest(), stored[2], True, 1))
-    page_id, original = (warc.metadata_field(captures.metadata, name).cast("int") for name in ("page-id", "refers-to-page-id"))
+        kind, block, original = stored
+        expected.append((page_id, len(payload), digest, kind, hashlib.md5(block).hexdigest(), original, True, 1))
+    fields = ("page-id", "refers-to-page-id")
+    page_id, original = (warc.metadata_field(captures.metadata, name).cast("int") for name in fields)
     described = captures.select("response.*", "requests", page_id.alias("page"), original.alias("original"))
-    columns = ["page", "payload_bytes", "payload_digest", "type", F.md5("payload"), "original", "intact", F.size("requests")]
+    columns = ["page", "payload_bytes", "payload_digest", "type", F.md5("payload"), "original", "intact"]
+    columns.append(F.size("requests"))
     assert_same_rows(described.select(columns), expected)
 
     rows = described.drop("payload").collect()
@@ -63,9 +66,10 @@ def test_small_payloads_are_stored_again(spark, tmp_path):
 def test_records_are_joined_in_either_direction_and_across_files(spark, tmp_path, monkeypatch):
     monkeypatch.setattr(warc, "COMPANIONS_PER_ROW", 10)
     first = [record("warcinfo", "i"), record("response", "a"), record("request", "b1"), record("metadata", "a2", "a1")]
-    second = [record("request", "a1", "a"), "stray bytes", record("response", "b", "b1", "b2"), record("metadata", "b2")]
+    second = [record("request", "a1", "a"), "junk", record("response", "b", "b1", "b2"), record("metadata", "b2")]
     second += [record("request", "a1", "a"), record("request", "lost", "gone"), record("resource", "hub")]
-    second += [record("metadata", f"m{n}", "hub") for n in range(40)] + [record("response", "cut", block="ab", length=99)]
+    second += [record("metadata", f"m{n}", "hub") for n in range(40)]
+    second += [record("response", "cut", block="ab", length=99)]
     (tmp_path / "one.warc").write_bytes("".join(first).encode())
     (tmp_path / "two.warc.gz").write_bytes(gzip.compress("".join(second).encode()))
     captures = warc.assemble_captures(warc.read_records(spark, str(tmp_path)))
