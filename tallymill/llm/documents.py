@@ -9,6 +9,8 @@ Every operator of this package follows these rules:
   documents, and a null id is an id like any other that sorts last.
 * A result per document has a row for every input row, so repeated rows stay repeated.
 * An empty table gives an empty result with the usual columns.
+* The documents may be read several times, and a task that runs again must meet them in the same
+  order. They should therefore be a scan of stored files, filtered or projected at most.
 """
 
 from pyspark.sql import Column, DataFrame

@@ -9,7 +9,7 @@ from dataclasses import astuple, dataclass
 class Rule:
     """A kind of secret: the leftmost, non-overlapping matches of an ASCII ``pattern``.
 
-    The secret is the match's ``group``, and a match whose secret is under ``min_length`` is dropped.
+    A match is dropped if its ``group``, the credential itself, is shorter than ``min_length``.
     """
 
     kind: str
@@ -23,9 +23,9 @@ class Rule:
         return f"{self.kind}@{hashlib.sha256(repr(astuple(self)).encode()).hexdigest()[:12]}"
 
     def spans(self, text: str) -> list[tuple[int, int]]:
-        """The secrets' offsets in code points, with exclusive ends."""
-        found = (match.span(self.group) for match in re.finditer(self.pattern, text, re.ASCII))
-        return [(start, end) for start, end in found if end - start >= self.min_length]
+        """The whole matches' offsets in code points, with exclusive ends."""
+        matches = re.finditer(self.pattern, text, re.ASCII)
+        return [match.span() for match in matches if len(match[self.group]) >= self.min_length]
 
 
 # Assigned credentials, cloud access key ids and long hexadecimal strings.

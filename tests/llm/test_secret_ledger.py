@@ -20,13 +20,13 @@ def secrets_of(result):
 @pytest.mark.parametrize(
     "text, expected",
     [
-        ('API_KEY" : "abcdefgh"', [("assign", 12, 20)]),
+        ('API_KEY" : "abcdefgh"', [("assign", 0, 20)]),
         ("token=short, ſecret=abcdefgh, token\n=abcdefgh", []),
         (f"{ACCESS[:-1]} {ACCESS}", [("access", 16, 32)]),
         ("f" * 31 + "g" + "0" * 32, [("hex", 32, 64)]),
         ("-----BEGIN RSA PRIVATE KEY-----", [("private_key", 0, 31)]),
         ("ghp_" + "z" * 36 + " xoxb-" + "z" * 10, [("github_token", 0, 40), ("slack_token", 41, 56)]),
-        ("eyJzzzzzzzz.eyJzzzzzzzz.zzzzzzzz db://me:zzzz@host", [("web_token", 0, 32), ("url_password", 41, 45)]),
+        ("eyJzzzzzzzz.eyJzzzzzzzz.zzzzzzzz db://me:zzzz@host", [("web_token", 0, 32), ("url_password", 35, 46)]),
         ("eyJ" * 100_000, []),
     ],
     ids=range(8),
@@ -36,7 +36,7 @@ def test_rules(text, expected):
 
 
 def test_findings_reach_every_holder_among_odd_rows(spark, tmp_path, as_if_large):
-    both, found = "😀 token=" + "a" * 32, [("assign", 8, 40), ("hex", 8, 40)]
+    both, found = "😀 token=" + "a" * 32, [("assign", 2, 40), ("hex", 8, 40)]
     cases = [(f"copy{n}", n, both, found) for n in range(30)] + [("twice", 1, both, found)] * 2
     cases += [(None, None, both, found), ("null", 1, None, []), ("empty", 1, "", [])]
     cases += [("long", 1, "é " * 1_000_000 + ACCESS, [("access", 2_000_000, 2_000_016)])]
