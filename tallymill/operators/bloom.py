@@ -5,7 +5,7 @@ which leaves room to count in them; the finished filter interleaves four blocks
 
 A filter only decides which rows have to be shuffled, never a result. It is folded to at most
 ``MAX_WORDS`` words (128 MB), which bounds its broadcast and suits about 130 million keys. With more
-keys it lets more rows through to the shuffle, and in the end all of them.
+keys it lets more rows through. Once it is nearly full it is not broadcast, and every row is shuffled.
 """
 
 from dataclasses import dataclass
@@ -17,6 +17,8 @@ from tallymill.workspace import materialize
 
 MAX_WORDS = 1 << 24
 PAGE_WORDS = 32
+# With this many of a word's 60 cells set, a filter claims half of all other keys.
+FULL_WORD = 48
 
 
 def _shifted(bits: Column, places: Column) -> Column:
@@ -46,7 +48,7 @@ def block_count(keys: int) -> int:
 class BloomFilter:
     """A set of 64-bit keys that may claim keys it was not given, but never denies one it was."""
 
-    pages: DataFrame
+    pages: DataFrame | None
     blocks: int
 
     @classmethod
@@ -71,10 +73,15 @@ class BloomFilter:
         )
         slots = F.sequence(F.lit(0), F.lit(PAGE_WORDS - 1))
         dense = F.transform(slots, lambda slot: F.coalesce(F.try_element_at("bits", slot), F.lit(0)))
-        return cls(materialize(sparse.select("_page", dense.alias("_words")), "bloom"), blocks)
+        pages = materialize(sparse.select("_page", dense.alias("_words")), "bloom")
+        cells_set = pages.select(F.explode("_words")).agg(F.sum(F.bit_count("col")))
+        is_full = blocks == 4 * MAX_WORDS and (cells_set.first()[0] or 0) > FULL_WORD * MAX_WORDS
+        return cls(None if is_full else pages, blocks)
 
     def split(self, rows: DataFrame, key: Column) -> tuple[DataFrame, DataFrame]:
         """The rows whose key is surely absent and those whose key may be present, without a shuffle."""
+        if self.pages is None:
+            return rows.limit(0), rows
         block = block_of(key, self.blocks)
         word = F.shiftright(block, 2)
         paged = rows.withColumn("_page", F.floor(word / PAGE_WORDS))
