@@ -26,7 +26,7 @@ from tallymill.llm.words import Ragged, bounds_of, chunk_slices, from_binary, fr
 
 ID_TYPE = np.dtype("<u4")
 
-ENCODING_CHUNK_BYTES = 2 << 20
+ENCODING_CHUNK_BYTES = 1 << 20
 CACHED_SEGMENTS = 400_000
 CACHED_SEGMENT_BYTES = 64
 CACHED_PAIRS = 200_000
@@ -173,8 +173,7 @@ def encode(text: Column, model: PieceModel, add_begin: bool = True, add_end: boo
     def encode_pieces(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         encoder = _Encoder(model, add_begin, add_end)
         for texts in batches:
-            chunks = chunk_slices(texts, ENCODING_CHUNK_BYTES)
-            yield pa.concat_arrays([encoder.encode(texts[rows]) for rows in chunks])
+            yield from (encoder.encode(texts[rows]) for rows in chunk_slices(texts, ENCODING_CHUNK_BYTES))
 
     return encode_pieces(F.make_valid_utf8(text))
 
@@ -190,7 +189,7 @@ def decode(packed_ids: Column, model: PieceModel) -> Column:
     def decode_pieces(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         decoder = _Decoder(model)
         for packed in batches:
-            yield pa.concat_arrays([decoder.decode(packed[rows]) for rows in chunk_slices(packed)])
+            yield from (decoder.decode(packed[rows]) for rows in chunk_slices(packed))
 
     return decode_pieces(packed_ids)
 
