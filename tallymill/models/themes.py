@@ -44,10 +44,10 @@ def _shares(words: DataFrame, count: int) -> DataFrame:
 def _fit(corpus: Corpus, count: int, size: int) -> tuple[DataFrame, DataFrame]:
     """Each row's mix of themes, and each column's share of each theme."""
     themes, occurrences = range(count), F.col("occurrences")
-    mix_rounds, word_rounds = Succession("mixes"), Succession("theme-words")
+    mix_passes, word_passes = Succession("mixes"), Succession("theme-words")
     mixes = _first_mixes(corpus, count)
     dealt = [occurrences * F.col("vector")[theme] for theme in themes]
-    words = word_rounds.follow_with(sum_vectors(with_vectors(corpus.cells, mixes, "row"), "column", dealt))
+    words = word_passes.follow_with(sum_vectors(with_vectors(corpus.cells, mixes, "row"), "column", dealt))
 
     in_themes = [(1 - BACKGROUND_SHARE) * F.col("mix")[theme] * F.col("shares")[theme] for theme in themes]
     chance = sum(in_themes, BACKGROUND_SHARE * F.col("total") / size)
@@ -62,12 +62,12 @@ def _fit(corpus: Corpus, count: int, size: int) -> tuple[DataFrame, DataFrame]:
     while True:
         shares = _shares(words, count)
         by_row = sum_vectors(weighed(mixes, shares), "row", explained, fit=occurrences * F.log("chance"))
-        by_row = mix_rounds.follow_with(by_row)
+        by_row = mix_passes.follow_with(by_row)
         mixes = by_row.withColumn("vector", F.array(*(part / sum(credited) for part in credited)))
         likelihood, before = (by_row.agg(F.sum("fit")).first()[0] or 0) / size, likelihood
         if likelihood - before < TOLERANCE:
             return mixes, shares
-        words = word_rounds.follow_with(sum_vectors(weighed(mixes, shares), "column", explained))
+        words = word_passes.follow_with(sum_vectors(weighed(mixes, shares), "column", explained))
 
 
 def _leading_words(corpus: Corpus, shares: DataFrame, count: int, size: int) -> list[str]:

@@ -1,8 +1,8 @@
 """Communities in weighted word graphs, one graph per group, by merging for modularity (Clauset et al., 2004).
 
-In each round, a community picks the stronger neighbor with which it shares most weight beyond what
+In each pass, a community picks the stronger neighbor with which it shares most weight beyond what
 their strengths explain, and joins it unless something is joining itself. The graph is contracted, so
-rounds get cheaper. Every round merges something, and they end only when no merge raises modularity.
+passes get cheaper. Every pass merges something, and they end only when no merge raises modularity.
 """
 
 from pyspark.sql import DataFrame
@@ -31,7 +31,7 @@ def _with_ends(links: DataFrame, nodes: DataFrame, keys: list[str], how: str = "
 
 
 def _choose_merges(links: DataFrame, nodes: DataFrame) -> DataFrame:
-    """Add to each node the ``target`` that it joins in this round, which is null if it stays."""
+    """Add to each node the ``target`` that it joins in this pass, which is null if it stays."""
     one, other = (F.expr(f"(strength{end} AS strength, node{end} AS node)") for end in "12")
     gain = F.col("weight") - F.col("strength1") / F.col("total1") * F.col("strength2")
     offers = _with_ends(links, nodes, ["node"]).select(
@@ -43,8 +43,8 @@ def _choose_merges(links: DataFrame, nodes: DataFrame) -> DataFrame:
 
 
 def _merges(links: DataFrame, nodes: DataFrame) -> DataFrame:
-    """``(node, target)`` for the merges of all rounds."""
-    rounds, merges = Succession("links"), nodes.select("node", F.col("node").alias("target")).limit(0)
+    """``(node, target)`` for the merges of all passes."""
+    passes, merges = Succession("links"), nodes.select("node", F.col("node").alias("target")).limit(0)
     while True:
         nodes = materialize(_choose_merges(links, nodes), "merges")
         merging = nodes.where("target IS NOT NULL")
@@ -54,7 +54,7 @@ def _merges(links: DataFrame, nodes: DataFrame) -> DataFrame:
         one, other = (F.coalesce(f"target{end}", f"node{end}") for end in "12")
         moved = _with_ends(links, merging.select("node", "target", "degree"), ["node"], "left").where(one != other)
         ends = F.least(one, other).alias("node1"), F.greatest(one, other).alias("node2")
-        links = rounds.follow_with(moved.groupBy(*ends).agg(F.sum("weight").alias("weight")))
+        links = passes.follow_with(moved.groupBy(*ends).agg(F.sum("weight").alias("weight")))
         nodes = nodes.groupBy(F.coalesce("target", "node").alias("node"), "total").agg(
             F.sum("strength").alias("strength"), F.sum("degree").alias("degree")
         )

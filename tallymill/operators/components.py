@@ -74,10 +74,10 @@ def component_roots(edges: DataFrame, first: str, second: str) -> DataFrame:
     ends = F.col(first).cast("bigint"), F.col(second).cast("bigint")
     links = edges.select(F.greatest(*ends).alias("node"), F.least(*ends).alias("root"))
     step, next_step = _large_star, _small_star
-    link_rounds, node_rounds = Succession("links"), Succession("nodes")
+    link_passes, node_passes = Succession("links"), Succession("nodes")
     while True:
-        links = link_rounds.follow_with(_contract_locally(links.distinct()))
-        unsettled = node_rounds.follow_with(_lowest_neighbors(links))
+        links = link_passes.follow_with(_contract_locally(links.distinct()))
+        unsettled = node_passes.follow_with(_lowest_neighbors(links))
         if unsettled.isEmpty():
             return links
         links = step(links, unsettled)

@@ -67,11 +67,11 @@ class WordGraph:
         scores = self._nodes.select("node", "degree", F.lit(1.0).alias("score"))
         score = (1 - damping + damping * F.sum(F.col("score") * F.col("share"))).alias("score")
         receiver, degree = F.col("neighbor").alias("node"), F.count("*").alias("degree")
-        rounds = Succession("scores")
+        passes = Succession("scores")
         for step in range(1, steps + 1):
             scores = self._send(scores).groupBy(receiver).agg(degree, score)
             if step % STEPS_PER_CHECKPOINT == 0:
-                scores = rounds.follow_with(scores)
+                scores = passes.follow_with(scores)
         sizes = self._nodes.groupBy(group).agg(F.count("*").alias("size"))
         sized = skew.salted_join(self._nodes, sizes, [group], "size", "word")
         return sized.join(scores.drop("degree"), "node").select(

@@ -78,7 +78,7 @@ def distill(build: Callable[[], DataFrame], label: str) -> DataFrame:
 
 
 class Succession:
-    """Scratch tables that replace one another, as the rounds of a loop or the stages of a pipeline do."""
+    """Scratch tables that replace one another, as the passes of a loop or the stages of a pipeline do."""
 
     def __init__(self, label: str):
         self._label = label

@@ -16,9 +16,9 @@ def is_stored(table):
 
 def test_a_succession_keeps_only_its_latest_table(spark):
     with scratch_scope():
-        rounds = Succession("rounds")
-        first = rounds.follow_with(spark.range(3))
-        second = rounds.follow_with(first.where("id > 0"))
+        passes = Succession("passes")
+        first = passes.follow_with(spark.range(3))
+        second = passes.follow_with(first.where("id > 0"))
         assert (is_stored(first), second.count()) == (False, 2)
     assert not is_stored(second)
 
