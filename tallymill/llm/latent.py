@@ -23,7 +23,7 @@ BLANK = 1 << TERM_BITS
 
 PASSAGE_SCHEMA = "width int, weight double, grid binary"
 
-_GRID_BYTES = 2 << 20
+_GRID_BYTES = 1 << 20
 _ROWS_IN_CACHE = 256
 _STRIPS = 64
 _FAN_IN = 8
@@ -58,27 +58,29 @@ def _squared_lengths(grid: np.ndarray, idf: np.ndarray) -> np.ndarray:
 
 
 def _sum_rows(table: np.ndarray, grid: np.ndarray) -> np.ndarray:
-    """For each line of ``grid``, the sum of the rows of ``table`` that it names."""
-    sums = np.empty((len(grid), table.shape[1]), table.dtype)
+    """For each line of ``grid``, the sum of the rows of ``table`` that it names; then a row of zeros."""
+    sums = np.zeros((len(grid) + 1, table.shape[1]), table.dtype)
     for first in range(0, len(grid), _ROWS_IN_CACHE):
         lines = slice(first, first + _ROWS_IN_CACHE)
-        total, (head, *rest) = sums[lines], grid[lines].T
-        total[:] = table.take(head, axis=0)
-        for column in rest:
+        total = sums[:-1][lines]
+        for column in grid[lines].T:
             total += table.take(column, axis=0)
     return sums
 
 
 def _add_to_terms(totals: np.ndarray, grid: np.ndarray, vectors: np.ndarray) -> None:
-    """Add each passage's vector to the total of each of its terms, a few vectors at a time."""
+    """Add each passage's vector to the total of each of its terms, a few vectors at a time.
+
+    ``vectors`` ends with a row of zeros, which fills up the last few of each term.
+    """
     order = np.argsort(grid.ravel(), kind="stable")[: np.count_nonzero(grid != BLANK)]
     terms, rows = grid.ravel()[order], order // grid.shape[1]
     while len(terms):
         runs = run_bounds(terms)
-        lines = to_grid(Ragged(rows, runs), _FAN_IN, blank=len(vectors))
-        vectors = _sum_rows(np.pad(vectors, [(0, 1), (0, 0)]), lines.values)
+        lines = to_grid(Ragged(rows, runs), _FAN_IN, blank=len(vectors) - 1)
+        vectors = _sum_rows(vectors, lines.values)
         terms, complete = (np.repeat(per_term, lines.sizes) for per_term in (terms[runs[:-1]], lines.sizes == 1))
-        totals[terms[complete]] += vectors[complete]
+        totals[terms[complete]] += vectors[:-1][complete]
         terms, rows = terms[~complete], np.flatnonzero(~complete)
 
 
@@ -96,9 +98,8 @@ def _total_by_term(
             for width, weight in set(zip(chunk["width"].to_pylist(), chunk["weight"].to_pylist())):
                 alike = chunk.filter((pc.field("width") == width) & (pc.field("weight") == weight))
                 add(totals, from_binary(alike["grid"], np.uint16).values.reshape(-1, width), weight)
-        if totals.any():
-            strips = [strip.tobytes() for strip in np.split(totals, _STRIPS)]
-            yield pa.record_batch({"strip": np.arange(_STRIPS), "totals": strips})
+        for number, strip in enumerate(np.split(totals, _STRIPS) if totals.any() else []):
+            yield pa.record_batch({"strip": [number], "totals": [strip.tobytes()]})
 
     def merge(batches: Batches) -> Batches:
         sums: dict[int, np.ndarray] = {}
@@ -136,7 +137,7 @@ class LatentSpace:
     def embedder(self) -> Callable[[np.ndarray], np.ndarray]:
         """A function from a grid of passages to the latent coordinates of their unit TF-IDF vectors."""
         weighted = self.idf[:, None] * self.axes
-        return lambda grid: _sum_rows(weighted, grid) / np.sqrt(_squared_lengths(grid, self.idf))[:, None]
+        return lambda grid: _sum_rows(weighted, grid)[:-1] / np.sqrt(_squared_lengths(grid, self.idf))[:, None]
 
 
 def fit_latent_space(passages: DataFrame, rank: int, oversampling: int = 8, power_iterations: int = 0) -> LatentSpace:
@@ -158,7 +159,7 @@ def fit_latent_space(passages: DataFrame, rank: int, oversampling: int = 8, powe
 
         def add_products(totals: np.ndarray, grid: np.ndarray, weight: float) -> None:
             vectors = _sum_rows(weighted, grid)
-            vectors *= (weight / _squared_lengths(grid, idf))[:, None]
+            vectors[:-1] *= (weight / _squared_lengths(grid, idf))[:, None]
             _add_to_terms(totals, grid, vectors)
 
         return idf[:BLANK, None] * _total_by_term(passages, add_products, directions.shape[1], np.float32)

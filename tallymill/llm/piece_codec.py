@@ -194,6 +194,23 @@ def decode(packed_ids: Column, model: PieceModel) -> Column:
     return decode_pieces(packed_ids)
 
 
+def round_trip(text: Column, model: PieceModel) -> Column:
+    """The struct ``(ids, decoded)`` of :func:`encode` and then :func:`decode`.
+
+    Calling the two in turn takes two Python workers per task, and sends the ids back and forth.
+    """
+
+    @F.arrow_udf("ids binary, decoded string")
+    def encode_and_decode(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        encoder, decoder = _Encoder(model, add_begin=True, add_end=True), _Decoder(model)
+        for texts in batches:
+            for rows in chunk_slices(texts, ENCODING_CHUNK_BYTES):
+                ids = encoder.encode(texts[rows])
+                yield pa.StructArray.from_arrays([ids, decoder.decode(ids)], ["ids", "decoded"])
+
+    return encode_and_decode(F.make_valid_utf8(text))
+
+
 def count_ids(packed_ids: Column) -> Column:
     """How many ids are packed."""
     return F.floor(F.octet_length(packed_ids) / ID_TYPE.itemsize)

@@ -42,13 +42,12 @@ def boilerplate_lines(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 def piece_round_trip(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Encode each text as SentencePiece ids and decode them again, and digest both."""
-    model = default_piece_model()
-    encoded = _texts(spark, sf_dir).select("doc_id", piece_codec.encode(F.col("text"), model).alias("ids"))
-    return encoded.select(
+    trip = piece_codec.round_trip(F.col("text"), default_piece_model())
+    return _texts(spark, sf_dir).withColumn("trip", trip).select(
         "doc_id",
-        piece_codec.count_ids(encoded.ids).alias("n_tokens"),
-        F.sha2("ids", 256).alias("ids_sha256"),
-        F.sha2(piece_codec.decode(encoded.ids, model), 256).alias("decoded_sha256"),
+        piece_codec.count_ids(F.col("trip.ids")).alias("n_tokens"),
+        F.sha2("trip.ids", 256).alias("ids_sha256"),
+        F.sha2("trip.decoded", 256).alias("decoded_sha256"),
     )
 
 

@@ -12,6 +12,7 @@ from tallymill.llm import piece_codec
 from tallymill.llm.piece_model import load_piece_model
 from tallymill.llm.tables import PIECE_MODEL_FILE, default_piece_model
 from tallymill.sources.tables import local_table
+from tests.helpers import assert_same_rows, plan_of, rows_of
 from tests.llm.corpus import documents, prose
 
 
@@ -43,6 +44,14 @@ def test_ids_and_decoded_texts_equal_the_librarys(spark, library, monkeypatch):
         assert (found, count, decoded) == (expected, len(expected), library.decode(expected))
 
 
+def test_a_round_trip_equals_encoding_and_then_decoding(spark):
+    model, table = default_piece_model(), documents(spark, enumerate([None, "", " a▁b\n😀"]))
+    trips = table.select(piece_codec.round_trip(F.col("text"), model).alias("trip")).select("trip.*")
+    ids = piece_codec.encode(F.col("text"), model)
+    assert_same_rows(trips, rows_of(table.select(ids, piece_codec.decode(ids, model))))
+    assert plan_of(trips).count("encode_and_decode(") == 1
+
+
 def test_any_ids_decode_as_in_the_library(spark, library):
     draw = random.Random(2)
     likely = [0, 1, 2, 259, 264, 28705, *(3 + byte for byte in b" a\xe2\x96\x81\xf0\x9f\x98\x80\xc3\xa9\xed\xa0\xff")]
