@@ -18,7 +18,7 @@ from tallymill.workspace import Succession
 def identify_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keep the documents whose language a model trained on the labelled ones can tell.
 
-    Texts that are null or have no letter go. A document without a label is judged like any other, but
+    Texts that are null or have no letter go. A document without a label is treated like any other, but
     if none has one, no language is known and none stays.
     """
     return language_id.keep_identified(docs, language_id.fit_language_model(docs))
@@ -59,15 +59,15 @@ def encode_pieces(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFram
     The ids are packed as little-endian 32-bit integers between a begin and an end id, which are all
     that a null or empty text has. They are ``lossless`` if they decode to exactly the text.
     """
-    model = default_piece_model()
     text = F.coalesce("text", F.lit(""))
-    encoded = docs.select("doc_id", "lang", "source", "text", piece_codec.encode(text, model).alias("token_ids"))
-    return encoded.withColumns(
-        {
-            "n_tokens": piece_codec.count_ids(encoded.token_ids),
-            "lossless": piece_codec.decode(encoded.token_ids, model) == text,
-        }
-    ).drop("text")
+    return docs.withColumn("trip", piece_codec.round_trip(text, default_piece_model())).select(
+        "doc_id",
+        "lang",
+        "source",
+        F.col("trip.ids").alias("token_ids"),
+        piece_codec.count_ids(F.col("trip.ids")).alias("n_tokens"),
+        (F.col("trip.decoded") == text).alias("lossless"),
+    )
 
 
 STAGES = [
