@@ -40,12 +40,12 @@ def colliding_entries(
     ``make_entries`` turns a task's rows into the numeric columns of ``schema``, of which ``key`` and
     ``owner`` are 64-bit hashes. ``count`` is about how many entries there are, and sets the number of
     buckets. A task that sees a key twice knows that it collides; it sends one witness to the key's
-    bucket and scatters the rest, so a bucket gets at most one entry per key and buffer.
+    bucket and scatters the rest, so a bucket gets at most one entry per key and buffer. Which entry
+    is the witness depends on the order of ``rows``, which must not change if a task runs again.
     """
     layout = to_arrow_schema(StructType.fromDDL(schema))
     types = {field.name: field.type.to_pandas_dtype() for field in layout} | {"known": np.bool_}
-    partitions = shuffle_partitions(rows.sparkSession)
-    buckets = max(partitions, -(-count // BUFFERED_ENTRIES))
+    buckets = max(shuffle_partitions(rows.sparkSession), -(-count // BUFFERED_ENTRIES))
 
     def pack(batches: Batches) -> Batches:
         for entries in _buffers(make_entries(batches)):
@@ -61,7 +61,8 @@ def colliding_entries(
             bounds = bounds_of(loads[loads > 0])
             packed = {name: Ragged(entries[name][order].astype(kind), bounds) for name, kind in types.items()}
             yield pa.record_batch(
-                {"bucket": np.flatnonzero(loads)} | {name: column.to_binary() for name, column in packed.items()}
+                {"bucket": np.flatnonzero(loads).astype(np.int32)}
+                | {name: column.to_binary() for name, column in packed.items()}
             )
 
     def sift(bucket: pa.Table) -> pa.Table:
@@ -73,5 +74,5 @@ def colliding_entries(
         chosen = np.sort(order[np.repeat(np.logical_or.reduceat(telling, runs[:-1]), sizes)])
         return pa.table({name: values[chosen] for name, values in entries.items()})
 
-    packed = rows.mapInArrow(pack, ", ".join(["bucket bigint", *(f"{name} binary" for name in types)]))
-    return packed.groupBy("bucket").applyInArrow(sift, schema)
+    packed = rows.mapInArrow(pack, ", ".join(["bucket int", *(f"{name} binary" for name in types)]))
+    return packed.repartitionById(buckets, "bucket").groupBy("bucket").applyInArrow(sift, schema)
