@@ -169,8 +169,8 @@ class _BlockSearch:
         for passage, piece, cosine in self._candidates(grid.values):
             row = rows[passage]
             word = (passage - grid.bounds[row]) * PASSAGE_WORDS
-            if verdict := self._check(words.row(row), word, piece):
-                kind, *shares = verdict
+            if leak := self._check(words.row(row), word, piece):
+                kind, *shares = leak
                 identity = (batch[name][row].as_py() for name in IDENTITY)
                 yield *identity, self.item_ids[piece], kind, word, cosine, *shares
 

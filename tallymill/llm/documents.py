@@ -2,7 +2,7 @@
 
 Every operator of this package follows these rules:
 
-* It reads ``doc_id`` and ``text``. Other columns are ignored, or passed on untouched where documents
+* It reads an integer ``doc_id`` and ``text``. Other columns are ignored, or passed on untouched where documents
   are returned, whatever their names.
 * A null text is an empty text, and no text is too long to be read whole.
 * A document is an id together with a text. Rows that share an id but not a text are separate

@@ -8,8 +8,8 @@
 4. Each list is filed under its most typical set, its pivot. The sets that probe a pivot's lists and
    those that are in them meet in tiles of bounded size, where their words are compared exactly.
 
-The pairs of a family are never listed. A first round sends each set to one or two tiles, which joins
-most of any family. The second, exhaustive round compares only what is still in different components.
+The pairs of a family are never listed. A first pass sends each set to one or two tiles, which joins
+most of any family. The second, exhaustive pass compares only what is still in different components.
 """
 
 from pyspark.sql import DataFrame
@@ -67,10 +67,10 @@ def similarity_classes(documents: DataFrame, scheme: Scheme = Scheme()) -> DataF
 def drop_near_copies(documents: DataFrame, scheme: Scheme = Scheme()) -> DataFrame:
     """One row, that of the least id, from each class of :func:`similarity_classes`, with all its columns."""
     members = _families(documents, scheme).where("first IS NOT NULL")
-    verdicts = members.select(*IDENTITY, (first_document() == F.col("first")).alias("stays"))
-    verdicts = materialize(verdicts.groupBy(*IDENTITY, "stays").count().where("count > 1 OR NOT stays"), "verdicts")
+    fates = members.select(*IDENTITY, (first_document() == F.col("first")).alias("stays"))
+    fates = materialize(fates.groupBy(*IDENTITY, "stays").count().where("count > 1 OR NOT stays"), "fates")
     rows = boxed(documents)
-    kept, repeated = join_findings(rows, verdicts.select(IDENTITY), "left_anti"), verdicts.where("stays")
+    kept, repeated = join_findings(rows, fates.select(IDENTITY), "left_anti"), fates.where("stays")
     if not repeated.isEmpty():
         kept = kept.union(join_findings(rows, repeated.select(IDENTITY), "inner").dropDuplicates(IDENTITY))
     return kept.select("document.*")

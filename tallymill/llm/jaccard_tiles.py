@@ -102,7 +102,7 @@ def _exhaustive_tiles(seats: DataFrame) -> DataFrame:
 def spanning_links(seats: DataFrame, nodes: DataFrame, scheme: Scheme) -> DataFrame:
     """Links that connect the same nodes as all links would.
 
-    Either of two partners finds the other, so in the exhaustive round the largest component around a
+    Either of two partners finds the other, so in the exhaustive pass the largest component around a
     pivot need not search: whatever links to it will come looking from a smaller one.
     """
     likely = _verify(_likely_tiles(seats), nodes, scheme)

@@ -21,7 +21,6 @@ from tallymill.llm.words import chunk_slices, from_binary, hash_words, plain_tex
 from tallymill.operators.layout import core_count
 from tallymill.operators.ranking import top_per_group
 from tallymill.sources.tables import local_table
-from tallymill.workspace import materialize
 
 UNDETERMINED = "und"
 
@@ -121,15 +120,21 @@ class LanguageModel:
         return language, family, family_certainty * certainty
 
 
-def _training_sample(labelled: DataFrame, rows_per_language: int) -> DataFrame:
-    """The distinct texts with the lowest hashes in each language. Only the chosen texts are shuffled."""
+def _training_sample(labelled: DataFrame, rows_per_language: int) -> tuple[DataFrame, list[str]]:
+    """The distinct texts with the lowest hashes in each language, and the languages.
+
+    Only the chosen texts are shuffled. More languages than could ever have their machines are refused.
+    """
     usable = labelled.select("lang", whole_text().alias("text"), F.xxhash64("text").alias("draw"))
     usable = usable.where(F.isnotnull("lang") & F.col("text").rlike(_LETTER))
     draws = usable.select("lang", "draw").distinct()
     chosen = top_per_group(draws, ["lang"], ["draw"], rows_per_language, "place", ties=False)
-    limits = materialize(chosen.groupBy("lang").agg(F.max("draw").alias("limit")).coalesce(1), "draws")
-    sample = usable.join(limits, "lang").where(F.col("draw") <= F.col("limit"))
-    return materialize(sample.dropDuplicates(["lang", "draw"]).drop("limit"), "examples")
+    last_draws = chosen.groupBy("lang").agg(F.max("draw")).orderBy("lang").take(MAX_MACHINES + 1)
+    if len(last_draws) > MAX_MACHINES:
+        raise ValueError(f"cannot tell more than {MAX_MACHINES} languages apart")
+    limits = F.broadcast(local_table(labelled.sparkSession, last_draws, "lang string, last_draw bigint"))
+    sample = usable.join(limits, "lang").where("draw <= last_draw").dropDuplicates(["lang", "draw"])
+    return sample, [row.lang for row in last_draws]
 
 
 def fit_language_model(
@@ -141,10 +146,9 @@ def fit_language_model(
     ``families`` does not know is a family of its own. The same rows always give the same model.
     """
     spark = labelled.sparkSession
-    sample = _training_sample(labelled, rows_per_language)
-    labels = sample.select("lang").distinct().limit(MAX_MACHINES + 2).collect()
+    sample, languages = _training_sample(labelled, rows_per_language)
     contests: dict[str, dict[str, list[str]]] = {}
-    for language in sorted(row.lang for row in labels):
+    for language in languages:
         family = families.get(language) or f"{language} alone"
         contests.setdefault(_BETWEEN_FAMILIES, {}).setdefault(family, []).append(language)
         contests.setdefault(family, {})[language] = [language]

@@ -4,7 +4,7 @@ A passage is a row of hashed terms in a grid, padded with ``BLANK``. With A as t
 passages' unit TF-IDF vectors, each task adds its rows' part of the sketch AᵀAΩ for a random Ω. The
 right singular vectors follow from the sketch by the Nyström formula (Halko et al., 2011; Tropp et al.,
 2017), so one pass is enough, and each power iteration is one more. The sketch has a row per term and
-a column per dimension whatever the size of the corpus, and it is all that the driver receives.
+a column per dimension whatever the size of the corpus, and it is all that is collected.
 """
 
 from collections.abc import Callable

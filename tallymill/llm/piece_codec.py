@@ -73,8 +73,10 @@ class _Backtracker:
 
     def encode(self, text: str) -> list[int]:
         lengths, compatible, next_shorter = self.lengths, self.compatible, self.next_shorter
-        last = len(text) - 1
-        longest = dict(reversed(list(self.automaton.iter(text[::-1]))))
+        last, longest = len(text) - 1, [None] * len(text)
+        for from_end, token in self.automaton.iter(text[::-1]):
+            if longest[from_end] is None:
+                longest[from_end] = token
         failed = bytearray(len(text) // 8 + 1)
         tokens, position, token = [None], 0, longest[last]
         while True:

@@ -60,7 +60,7 @@ def test_accuracy_on_held_out_texts(spark, model):
     assert all(0 <= row.score <= 1 for row in found)
 
 
-def test_a_long_text_is_judged_whole_and_letterless_ones_are_undetermined(spark, model):
+def test_a_long_text_is_read_whole_and_letterless_ones_are_undetermined(spark, model):
     samples = dict(texts(3, 1))
     long = f"{samples['sv']} " * 500 + f"{samples['pt']} " * 20_000
     rows = [("pt", long), ("und", None), ("und", ""), ("und", "12 😀")]
