@@ -15,6 +15,9 @@ _DEFAULTS = {
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
 
+# Room for generated classes and short-lived rows from the start, instead of growing into it by collections.
+_LOCAL_JVM = "-XX:+UseParallelGC -XX:ReservedCodeCacheSize=512m -XX:MetaspaceSize=512m -XX:NewSize=1g"
+
 
 def build_session(settings: dict[str, str] | None = None) -> SparkSession:
     """Return a session with the library's defaults; master and sizing come from spark-submit."""
@@ -30,7 +33,9 @@ def local_session(
         {
             "spark.master": f"local[{cores}]",
             "spark.driver.memory": memory,
-            "spark.driver.extraJavaOptions": "-XX:+UseParallelGC -XX:ReservedCodeCacheSize=512m",
+            "spark.driver.extraJavaOptions": _LOCAL_JVM,
+            # On one machine, a class loader per session only makes Spark compile every plan twice.
+            "spark.sql.artifact.isolation.enabled": "false",
             "spark.sql.shuffle.partitions": str(cores),
             **(settings or {}),
         }

@@ -140,7 +140,8 @@ def test_bad_settings_are_refused():
 
 
 @pytest.fixture
-def containing(spark):
+def containing(spark, monkeypatch):
+    monkeypatch.setattr(containment, "LANES", 2)
     draw, sets = random.Random(6), families(300, 6)
     words = sorted({word for items in sets.values() for word in items if len(word) < 3} | {"absent"})
     shingles = sorted({" ".join(sorted(draw.choices(words, k=3))) for _ in range(400)})
