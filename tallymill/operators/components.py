@@ -5,6 +5,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tallymill.operators.layout import gather
 from tallymill.operators.skew import salted_join
 from tallymill.workspace import Succession
 
@@ -72,15 +73,15 @@ def component_roots(edges: DataFrame, first: str, second: str) -> DataFrame:
     The number of passes grows with the logarithm of a chain's length, and no pass adds links.
     """
     ends = F.col(first).cast("bigint"), F.col(second).cast("bigint")
-    links = edges.select(F.greatest(*ends).alias("node"), F.least(*ends).alias("root"))
+    links = gather(edges).select(F.greatest(*ends).alias("node"), F.least(*ends).alias("root"))
     step, next_step = _large_star, _small_star
     link_passes, node_passes = Succession("links"), Succession("nodes")
     while True:
-        links = link_passes.follow_with(_contract_locally(links.distinct()))
+        links = link_passes.follow_with(_contract_locally(links))
         unsettled = node_passes.follow_with(_lowest_neighbors(links))
         if unsettled.isEmpty():
             return links
-        links = step(links, unsettled)
+        links = step(links, unsettled).distinct()
         step, next_step = next_step, step
 
 

@@ -41,6 +41,11 @@ def spread(scan: DataFrame) -> DataFrame:
     return scan.repartition(tasks) if size > 2 * splits * split_bytes else scan
 
 
+def gather(scan: DataFrame) -> DataFrame:
+    """Let each task read a full share of a scan's files, for work that gains from seeing many rows."""
+    return scan.coalesce(min(_stored_bytes(scan) // BYTES_PER_TASK + 1, 2**31 - 1))
+
+
 def fits_broadcast(scan: DataFrame) -> bool:
     """Tell whether the files behind ``scan`` are within the session's broadcast threshold."""
     settings = scan.sparkSession._jsparkSession.sessionState().conf()

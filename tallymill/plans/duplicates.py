@@ -137,7 +137,7 @@ def clusters(documents: DataFrame, hashes: LinearHashes, bands: int = BAND_COUNT
     banding = Banding(len(hashes), bands)
     links = lsh.bucket_links(banding.cut(materialize(signatures(documents, hashes), "signatures")))
     nodes = documents.select(F.col("new_id").alias("node"))
-    labelled = label_components(nodes, links, "doc_id", "first_doc")
+    labelled = label_components(nodes, links.distinct(), "doc_id", "first_doc")
     return labelled.toDF("new_id", "cluster_id", "cluster_size")
 
 
