@@ -8,7 +8,8 @@ that lies in enough of them is a candidate, and is verified against each source
 Deduplication needs one earlier copy, not all of them, so a passage in a third of all documents costs
 one comparison per copy. But a passage that is pieced together from common lines has a different
 earliest source for each line. The stretches that share every min-hash and still have no source are
-therefore joined once more, by a hash of all their words, which finds any exact copy.
+therefore joined once more, by a hash of all their words. That finds any exact copy, bar a few words
+where it borders on a near one.
 """
 
 from collections.abc import Iterator
@@ -104,7 +105,8 @@ def _shared_stretches(texts: DataFrame, open_ranges: DataFrame, search: PassageS
             }
 
     count = open_ranges.select(F.explode("sizes")).agg(F.sum("col")).first()[0] or 0
-    return colliding_entries(join_findings(texts, open_ranges, "inner"), windows, _WINDOW, count)
+    opened = join_findings(texts, open_ranges, "inner").sortWithinPartitions("doc_key")
+    return colliding_entries(opened, windows, _WINDOW, count)
 
 
 def _join_to_earliest(windows: DataFrame) -> DataFrame:
@@ -198,7 +200,15 @@ def _verify(candidates: DataFrame, search: PassageSearch) -> DataFrame:
         shared = set(source[: search.length].tolist())
         return next(place for place, token in enumerate(own[: search.length].tolist()) if token in shared)
 
+    def shares_too_little(own: np.ndarray, source: np.ndarray) -> bool:
+        """A quick way out for the many short candidates that have no more than a line in common."""
+        distinct = set(own.tolist())
+        smallest_set = search.length - (len(own) - len(distinct))
+        return len(distinct.intersection(source.tolist())) + 1 <= search.threshold * smallest_set
+
     def passages(own: np.ndarray, source: np.ndarray) -> Iterator[tuple[int, int, float]]:
+        if len(own) < 4 * search.length and shares_too_little(own, source):
+            return
         similarities = aligned_similarities(own[: len(source)], source[: len(own)], search.length)
         for first, end in true_runs(similarities >= search.threshold):
             one, other = (side[first : end + search.length - 1] for side in (own, source))
@@ -208,7 +218,8 @@ def _verify(candidates: DataFrame, search: PassageSearch) -> DataFrame:
     def verify(batches: Batches) -> Batches:
         step = _CANDIDATES_AT_ONCE
         for batch in (whole[first : first + step] for whole in batches for first in range(0, len(whole), step)):
-            own, source = (shingles(from_lists(batch[side]), search.shingle_words) for side in ("words", "source_words"))
+            own = shingles(from_lists(batch["words"]), search.shingle_words)
+            source = shingles(from_lists(batch["source_words"]), search.shingle_words)
             found = [
                 (row, start + first, start + end, similarity)
                 for row, start in enumerate(batch["start"].to_pylist())
