@@ -233,9 +233,9 @@ def test_every_word_of_the_articles_has_relatives_that_are_not_the_commonest(spa
     assert not {row.relative for row in found if row.word == "space"} & commonest
 
 
-def test_the_articles_have_six_distinct_themes(spark, training_tables):
-    rows = as_pandas(articles.article_topic_model(spark, training_tables))
+def test_the_articles_have_six_distinct_themes(spark, data_folder):
+    rows = as_pandas(articles.article_topic_model(spark, f"{data_folder}/sf0.1"))
     assert rows.groupby("article_id").weight.sum().to_numpy() == pytest.approx(1)
     assert rows.groupby("article_id").weight.max().median() > 0.6
     leaders = [word for words in rows.leading_words.unique() for word in words.split()]
-    assert len(leaders) == 60 and len(set(leaders)) >= 50
+    assert len(leaders) == len(set(leaders)) == 60
