@@ -6,14 +6,12 @@ with the same min-hash. The joined windows of a document are then intersected as
 that lies in enough of them is a candidate, and is verified against each source that they point to.
 
 Deduplication needs one earlier copy, not all of them, so a passage in a third of all documents costs
-one comparison per copy. But a passage that is pieced together from common lines has a different
-earliest source for each line. The stretches that share every min-hash and still have no source are
-therefore joined once more, by a hash of all their words. That finds any exact copy, bar a few words
-where it borders on a near one.
+one comparison per copy. But the earliest window may come from another context, as it does for common
+lines and in families of variants. The windows of candidates that still have uncut words therefore meet
+all earlier windows with their min-hash, in tiles and with equal contexts collapsed.
 """
 
 from collections.abc import Iterator
-from dataclasses import dataclass
 from itertools import pairwise
 
 import numpy as np
@@ -22,47 +20,36 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallymill.llm.collisions import Entries, colliding_entries
-from tallymill.llm.compact_windows import aligned_similarities, compact_windows, coverage, true_runs
+from tallymill.llm.compact_windows import compact_windows, coverage, true_runs
 from tallymill.llm.documents import ASCII_SPACES, IDENTITY, LAST_ID, boxed, join_findings, keyed_texts
-from tallymill.llm.words import Batches, Ragged, bounds_of, from_lists, ranges, shingles, spaced_words, text_chunks
+from tallymill.llm.passage_matching import MAX_HASHES, PassageSearch, pair_matches, tile_matches
+from tallymill.llm.words import (
+    Batches,
+    Ragged,
+    bounds_of,
+    from_binary,
+    from_lists,
+    ranges,
+    run_bounds,
+    shingles,
+    spaced_words,
+    text_chunks,
+)
 from tallymill.operators.bloom import BloomFilter
-from tallymill.operators.skew import salted_join, salted_lookup
+from tallymill.operators.layout import shuffle_partitions
+from tallymill.operators.skew import TILE, cut_into_tiles, salted_join, salted_lookup
 from tallymill.workspace import distill, materialize
 
+CONTEXTS_PER_TILE_SIDE = 4_096
+
 _BYTES_PER_WORD = 6
 _CANDIDATES_AT_ONCE = 256
-_MAX_HASHES = 256
 
 # A window's stretches start from ``lead`` to ``lag`` tokens before its center. ``rank`` is the id, with null last.
 _WINDOW = "key bigint, owner bigint, rank bigint, center int, lead smallint, lag smallint"
 _ALIGNMENT = ["rank", "doc_key", "source_rank", "source_key", "shift"]
 _RANGE = ", ".join(f"{name} bigint" for name in [*_ALIGNMENT, "start", "end"])
-
-
-@dataclass(frozen=True)
-class PassageSearch:
-    """Stretches of ``min_words`` repeat if their shingle sets have a Jaccard similarity of ``threshold``.
-
-    A stretch is a candidate if ``min_votes`` of its ``hash_count`` min-hashes occur earlier. With these
-    defaults that holds for every exact repeat, and for 98% of lone stretches right at the threshold.
-    """
-
-    min_words: int = 50
-    shingle_words: int = 5
-    threshold: float = 0.8
-    hash_count: int = 6
-    min_votes: int = 3
-
-    def __post_init__(self):
-        if not 1 <= self.shingle_words <= self.min_words < 1 << 15:
-            raise ValueError("a stretch must hold a shingle, and fewer than 32,768 words")
-        if not (0 < self.threshold <= 1 and 1 <= self.min_votes <= self.hash_count <= _MAX_HASHES):
-            raise ValueError(f"threshold must be in (0, 1], and 1 <= min_votes <= hash_count <= {_MAX_HASHES}")
-
-    @property
-    def length(self) -> int:
-        """The number of shingles in a stretch."""
-        return self.min_words - self.shingle_words + 1
+_PASSAGE = f"{_RANGE}, similarity double"
 
 
 def _shared_windows(texts: DataFrame, search: PassageSearch) -> DataFrame:
@@ -86,36 +73,16 @@ def _shared_windows(texts: DataFrame, search: PassageSearch) -> DataFrame:
     return colliding_entries(texts, windows, _WINDOW, expected)
 
 
-def _shared_stretches(texts: DataFrame, open_ranges: DataFrame, search: PassageSearch) -> DataFrame:
-    """The stretches of ``open_ranges`` that recur word for word among them, each as a window of its own."""
-
-    def windows(batches: Batches) -> Iterator[Entries]:
-        for batch in text_chunks(batches):
-            stretches = shingles(spaced_words(batch["text"]), search.min_words)
-            starts, sizes = from_lists(batch["starts"]), from_lists(batch["sizes"]).values
-            text = np.repeat(np.repeat(np.arange(len(batch)), starts.sizes), sizes)
-            start = ranges(starts.values, sizes)
-            yield {
-                "key": stretches.values[stretches.bounds[text] + start].view(np.int64),
-                "owner": batch["doc_key"].to_numpy()[text],
-                "rank": batch["rank"].to_numpy()[text],
-                "center": start,
-                "lead": np.zeros_like(start),
-                "lag": np.zeros_like(start),
-            }
-
-    count = open_ranges.select(F.explode("sizes")).agg(F.sum("col")).first()[0] or 0
-    opened = join_findings(texts, open_ranges, "inner").sortWithinPartitions("doc_key")
-    return colliding_entries(opened, windows, _WINDOW, count)
+def _earliest(windows: DataFrame) -> DataFrame:
+    """Per min-hash, its first window as the ``source``, and the ``count`` of its windows."""
+    return windows.groupBy("key").agg(
+        F.min(F.struct("rank", "doc_key", "center")).alias("source"), F.count("*").alias("count")
+    )
 
 
-def _join_to_earliest(windows: DataFrame) -> DataFrame:
+def _join_to_earliest(windows: DataFrame, earliest: DataFrame) -> DataFrame:
     """Per document, its ``intervals`` of stretch starts, each with a source and its ``shift`` there."""
-    windows = materialize(windows.withColumnRenamed("owner", "doc_key"), "windows")
-    earliest = windows.groupBy("key").agg(
-        F.min(F.struct("rank", "doc_key", "center")).alias("source"), F.count("*").alias("count")
-    )
-    joined = salted_join(windows, materialize(earliest, "earliest"), ["key"], "count", "doc_key")
+    joined = salted_join(windows, earliest, ["key"], "count", "doc_key")
     interval = F.struct(
         F.col("source.rank").alias("source_rank"),
         F.col("source.doc_key").alias("source_key"),
@@ -123,22 +90,27 @@ def _join_to_earliest(windows: DataFrame) -> DataFrame:
         (F.col("center") - F.col("lead")).alias("start"),
         (F.col("center") - F.col("lag") + 1).alias("end"),
         # Keeps apart the votes of hash functions whose windows happen to coincide.
-        F.col("key").bitwiseAND(_MAX_HASHES - 1).alias("function"),
+        F.col("key").bitwiseAND(MAX_HASHES - 1).alias("function"),
     )
     return joined.groupBy("rank", "doc_key").agg(F.sort_array(F.collect_set(interval)).alias("intervals"))
 
 
-def _intersect(joined: DataFrame, min_votes: int, all_votes: int) -> DataFrame:
+def _intersect(joined: DataFrame, search: PassageSearch) -> DataFrame:
     """The ranges of stretch starts with ``min_votes`` earlier sources, merged for each source and shift.
 
-    The ranges in which ``all_votes`` windows recur anywhere are given too, as their own source.
+    Their ``kind`` is "sourced". The ranges with that many votes are also given as their own source: as
+    "voted" if the votes are from earlier documents, and as "recurring" if they are from anywhere.
     """
+    min_votes = search.min_votes
 
-    def voted_ranges(rank: int, key: int, intervals: np.ndarray) -> list[list[int]]:
+    def voted_ranges(rank: int, key: int, intervals: np.ndarray) -> list[list]:
         _, source_key, shift, start, end, _ = intervals
-        recurring = true_runs(coverage(start, end, end.max()) >= all_votes)
-        earlier, start = source_key != key, np.clip(-shift, start, end)
-        voted = bounds_of(coverage(start[earlier], end[earlier], end.max()) >= min_votes)
+        earlier = source_key != key
+        marks = {
+            "recurring": coverage(start, end, end.max()) >= min_votes,
+            "voted": coverage(start[earlier], end[earlier], end.max()) >= min_votes,
+        }
+        voted, start = bounds_of(marks["voted"]), np.clip(-shift, start, end)
         useful = earlier & (voted[end] > voted[start])
         merged: list[list[int]] = []
         for *alignment, first, last in np.vstack([intervals[:3], start, end]).T[useful].tolist():
@@ -146,7 +118,8 @@ def _intersect(joined: DataFrame, min_votes: int, all_votes: int) -> DataFrame:
                 merged[-1][4] = max(merged[-1][4], last)
             else:
                 merged.append([*alignment, first, last])
-        return merged + [[rank, key, 0, *run] for run in recurring]
+        own = [[rank, key, 0, *run, kind] for kind, flags in marks.items() for run in true_runs(flags)]
+        return [[*one, "sourced"] for one in merged] + own
 
     def intersect(batches: Batches) -> Batches:
         for batch in batches:
@@ -159,9 +132,9 @@ def _intersect(joined: DataFrame, min_votes: int, all_votes: int) -> DataFrame:
                 for one in voted_ranges(rank, key, fields[:, first:end])
             ]
             if found:
-                yield pa.record_batch(list(np.array(found, np.int64).T), [*_ALIGNMENT, "start", "end"])
+                yield pa.record_batch(list(map(pa.array, zip(*found))), [*_ALIGNMENT, "start", "end", "kind"])
 
-    return joined.mapInArrow(intersect, _RANGE)
+    return joined.mapInArrow(intersect, f"{_RANGE}, kind string")
 
 
 def _with_words(candidates: DataFrame, texts: DataFrame, search: PassageSearch) -> DataFrame:
@@ -193,71 +166,151 @@ def _with_words(candidates: DataFrame, texts: DataFrame, search: PassageSearch)
     return paired.select("candidate.*", "words", "source_words")
 
 
+def _few_at_a_time(batches: Batches) -> Batches:
+    step = _CANDIDATES_AT_ONCE
+    return (whole[first : first + step] for whole in batches for first in range(0, len(whole), step))
+
+
 def _verify(candidates: DataFrame, search: PassageSearch) -> DataFrame:
-    """The runs of stretches that reach the threshold, in words from the first common shingle to the last."""
-
-    def unshared_lead(own: np.ndarray, source: np.ndarray) -> int:
-        shared = set(source[: search.length].tolist())
-        return next(place for place, token in enumerate(own[: search.length].tolist()) if token in shared)
-
-    def shares_too_little(own: np.ndarray, source: np.ndarray) -> bool:
-        """A quick way out for the many short candidates that have no more than a line in common."""
-        distinct = set(own.tolist())
-        smallest_set = search.length - (len(own) - len(distinct))
-        return len(distinct.intersection(source.tolist())) + 1 <= search.threshold * smallest_set
-
-    def passages(own: np.ndarray, source: np.ndarray) -> Iterator[tuple[int, int, float]]:
-        if len(own) < 4 * search.length and shares_too_little(own, source):
-            return
-        similarities = aligned_similarities(own[: len(source)], source[: len(own)], search.length)
-        for first, end in true_runs(similarities >= search.threshold):
-            one, other = (side[first : end + search.length - 1] for side in (own, source))
-            end_word = end + search.min_words - 1 - unshared_lead(one[::-1], other[::-1])
-            yield first + unshared_lead(one, other), end_word, similarities[first:end].max()
+    """The passages of the candidates that reach the threshold."""
 
     def verify(batches: Batches) -> Batches:
-        step = _CANDIDATES_AT_ONCE
-        for batch in (whole[first : first + step] for whole in batches for first in range(0, len(whole), step)):
+        for batch in _few_at_a_time(batches):
             own = shingles(from_lists(batch["words"]), search.shingle_words)
             source = shingles(from_lists(batch["source_words"]), search.shingle_words)
             found = [
-                (row, start + first, start + end, similarity)
+                (row, start + match.start, start + match.end, match.similarity)
                 for row, start in enumerate(batch["start"].to_pylist())
-                for first, end, similarity in passages(own.row(row), source.row(row))
+                for match in pair_matches(own.row(row), source.row(row), [0], search)
             ]
             if found:
                 rows, *measures = map(pa.array, zip(*found))
                 columns = [*batch.select(_ALIGNMENT).take(rows).columns, *measures]
                 yield pa.record_batch(columns, [*_ALIGNMENT, "start", "end", "similarity"])
 
-    return candidates.mapInArrow(verify, f"{_RANGE}, similarity double")
+    return candidates.mapInArrow(verify, _PASSAGE)
 
 
-def _open_ranges(recurring: DataFrame, passages: DataFrame, search: PassageSearch) -> DataFrame:
-    """Per document, the ``starts`` and ``sizes`` of the runs of recurring stretches that are in no passage."""
+def _marks(candidates: DataFrame, passages: DataFrame, search: PassageSearch) -> DataFrame:
+    """Per document, its ``cut`` words, ``recurring`` stretches, and ``open`` ones: voted, but not all cut.
+
+    Each is a list of runs, as a start and an exclusive end.
+    """
+    kinds = ["cut", "recurring", "voted"]
 
     def subtract(batches: Batches) -> Batches:
         for batch in batches:
-            start, end, settled = (from_lists(batch[name]) for name in ("start", "end", "settled"))
             runs = []
-            for row in range(len(batch)):
-                first, last, done = start.row(row), end.row(row), settled.row(row)
-                wanted, covered = (coverage(first[kind], last[kind], last.max()) > 0 for kind in (~done, done))
-                runs.append(true_runs(wanted & ~covered))
-            yield batch.select(IDENTITY).append_column("runs", pa.array(runs, pa.list_(pa.list_(pa.int64()))))
-
-    covered = passages.withColumn("end", F.col("end") - (search.min_words - 1)).where("start < end")
-    both = recurring.withColumn("settled", F.lit(False)).union(covered.select(*recurring.columns, F.lit(True)))
-    gathered = both.groupBy(_id_of("rank").alias("doc_id"), "doc_key").agg(
-        F.collect_list(F.struct("start", "end", "settled")).alias("ranges")
-    )
-    gathered = gathered.select(*IDENTITY, "ranges.start", "ranges.end", "ranges.settled")
-    left = gathered.mapInArrow(subtract, "doc_id bigint, doc_key bigint, runs array<array<bigint>>")
-    return left.where(F.size("runs") > 0).select(
-        *IDENTITY,
-        F.transform("runs", lambda run: run[0]).alias("starts"),
-        F.transform("runs", lambda run: run[1] - run[0]).alias("sizes"),
+            for cut, voted in zip(batch["cut"].to_pylist(), batch["voted"].to_pylist()):
+                is_open = np.zeros(max((end for _, end in voted), default=0), bool)
+                for start, end in voted:
+                    is_open[start:end] = True
+                for start, end in cut:
+                    is_open[start : max(end - search.min_words + 1, 0)] = False
+                runs.append(true_runs(is_open))
+            yield batch.drop_columns("voted").append_column("open", pa.array(runs, pa.list_(pa.list_(pa.int64()))))
+
+    columns = ["doc_key", F.array("start", "end").alias("run")]
+    both = candidates.select(*columns, "kind").union(passages.select(*columns, F.lit("cut")))
+    gathered = both.groupBy("doc_key").agg(
+        *(F.collect_list(F.when(F.col("kind") == kind, F.col("run"))).alias(kind) for kind in kinds)
     )
+    lists = ", ".join(f"{name} array<array<bigint>>" for name in ("cut", "recurring", "open"))
+    return gathered.mapInArrow(subtract, f"doc_key bigint, {lists}")
+
+
+def _contested_windows(windows: DataFrame, earliest: DataFrame, marks: DataFrame) -> DataFrame:
+    """Per document, its ``cut`` words and its ``windows`` that are open or could be an open one's source."""
+    first, last = F.col("center") - F.col("lead"), F.col("center") - F.col("lag")
+
+    def touches(runs: str) -> Column:
+        return F.exists(runs, lambda run: (run[0] <= last) & (first < run[1]))
+
+    unsettled = marks.where(F.size("open") > 0).select("doc_key", "open")
+    asked = windows.join(unsettled, "doc_key").where(touches("open")).select("key").distinct()
+    keys = materialize(earliest.select("key", "count").join(asked, "key"), "open-keys")
+    members = salted_join(windows, keys, ["key"], "count", "doc_key").join(marks.drop("cut"), "doc_key")
+    window = F.struct("key", "center", first.alias("first"), last.alias("last"), touches("open").alias("is_open"))
+    listed = members.where(touches("recurring")).groupBy(_id_of("rank").alias("doc_id"), "doc_key")
+    return listed.agg(F.collect_list(window).alias("windows")).join(marks.select("doc_key", "cut"), "doc_key")
+
+
+def _contexts(texts: DataFrame, contested: DataFrame, search: PassageSearch) -> DataFrame:
+    """Each window's hashed ``words`` from ``first_word`` on. An open one also flags its ``uncut`` shingles."""
+
+    def contexts(batches: Batches) -> Batches:
+        for batch in text_chunks(batches):
+            words = spaced_words(batch["text"])
+            text = np.repeat(np.arange(len(batch)), batch["windows"].value_lengths().to_numpy())
+            fields = batch["windows"].flatten().flatten()
+            key, center, first, last, is_open = (field.to_numpy(zero_copy_only=False) for field in fields)
+            end = last + search.min_words
+            origin, sizes = words.bounds[text] + first, end - first
+
+            cuts = batch["cut"].flatten().flatten().to_numpy().reshape(-1, 2)
+            cuts = cuts + np.repeat(words.bounds[:-1], batch["cut"].value_lengths().to_numpy())[:, None]
+            kept = bounds_of(coverage(*cuts.T, len(words.values)) == 0)
+            flagged = (sizes - search.shingle_words + 1) * is_open
+            places = ranges(origin, flagged)
+            yield pa.record_batch(
+                {
+                    "key": key,
+                    "rank": batch["rank"].take(text),
+                    "doc_key": batch["doc_key"].take(text),
+                    "first_word": first,
+                    "center": center - first,
+                    "words": Ragged(words.values[ranges(origin, sizes)].astype(np.int32), bounds_of(sizes)).to_binary(),
+                    "uncut": Ragged(kept[places + search.shingle_words] > kept[places], bounds_of(flagged)).to_binary(),
+                }
+            )
+
+    schema = "key bigint, rank bigint, doc_key bigint, first_word int, center int, words binary, uncut binary"
+    return join_findings(texts, contested, "inner").mapInArrow(contexts, schema)
+
+
+def _whole_tiles(batches: Batches) -> Iterator[pa.Table]:
+    """Regroup rows that are sorted by ``tile`` so that no tile is split."""
+    held: list[pa.RecordBatch] = []
+    for batch in _few_at_a_time(batches):
+        last = run_bounds(batch["tile"].to_numpy())[-2]
+        if last or (held and held[-1]["tile"][0] != batch["tile"][0]):
+            yield pa.Table.from_batches([*held, batch[:last]])
+            held = []
+        held.append(batch[last:])
+    if held:
+        yield pa.Table.from_batches(held)
+
+
+def _match_other_sources(contexts: DataFrame, search: PassageSearch) -> DataFrame:
+    """The passages that open windows share with any earlier window of their min-hash."""
+
+    def match(batches: Batches) -> Batches:
+        for tiles in _whole_tiles(batches):
+            tiles = tiles.sort_by([(name, "ascending") for name in ("rank", "doc_key", "first_word", "center")])
+            tile, rank, key, first, center = (
+                tiles[name].to_numpy().astype(np.int64) for name in ("tile", "rank", "doc_key", "first_word", "center")
+            )
+            tokens = shingles(from_binary(tiles["words"], np.int32), search.shingle_words)
+            # Small tiles are handled together, with their shingles kept apart.
+            tokens = Ragged(tokens.values ^ np.repeat(tile.view(np.uint64), tokens.sizes), tokens.bounds)
+            owners, uncut = bounds_of(key[1:] != key[:-1]), from_binary(tiles["uncut"], np.bool_)
+            found = []
+            for row, source, passage in tile_matches(tokens, center, owners, uncut, search):
+                start, end = first[row] + passage.start, first[row] + passage.end
+                shift = first[source] + passage.source_start - start
+                found.append((rank[row], key[row], rank[source], key[source], shift, start, end, passage.similarity))
+            if found:
+                yield pa.record_batch(list(map(pa.array, zip(*found))), [*_ALIGNMENT, "start", "end", "similarity"])
+
+    first_holder = F.min(F.struct("rank", "doc_key", "first_word")).alias("holder")
+    sources = contexts.groupBy("key", "center", "words").agg(first_holder).select("key", "holder.*", "center", "words")
+    sides = contexts.where(F.octet_length("uncut") > 0), materialize(sources, "sources")
+    sides = (side.withColumn("place", F.xxhash64("doc_key", "first_word")) for side in sides)
+    asking, offered = cut_into_tiles(*sides, ["key"], "place", "place", (CONTEXTS_PER_TILE_SIDE,) * 2)
+    tiled = asking.unionByName(offered, allowMissingColumns=True)
+    tiled = tiled.withColumn("tile", F.xxhash64("key", *TILE)).drop("key", "place", *TILE)
+    dealt = tiled.repartition(shuffle_partitions(contexts.sparkSession), "tile").sortWithinPartitions("tile")
+    return dealt.mapInArrow(match, _PASSAGE).distinct()
 
 
 def _id_of(rank: str) -> Column:
@@ -273,17 +326,19 @@ def repeated_passages(documents: DataFrame, search: PassageSearch = PassageSearc
     document may overlap. Null texts and those under ``min_words`` have none.
     """
     texts = keyed_texts(documents).withColumn("rank", F.coalesce("doc_id", F.lit(LAST_ID)))
-    has_source = F.col("source_key") != F.col("doc_key")
-
-    def voted(windows: DataFrame, min_votes: int, all_votes: int) -> DataFrame:
-        return distill(lambda: _intersect(_join_to_earliest(windows), min_votes, all_votes), "candidates")
-
-    candidates = voted(_shared_windows(texts, search), search.min_votes, search.hash_count)
-    near = distill(lambda: _verify(_with_words(candidates.where(has_source), texts, search), search), "passages")
-    open_ranges = materialize(_open_ranges(candidates.where(~has_source), near, search), "open-ranges")
-    exact = voted(_shared_stretches(texts, open_ranges, search), 1, 1).where(has_source)
-    exact = exact.withColumns({"end": exact.end + (search.min_words - 1), "similarity": F.lit(1.0)})
-    return near.union(exact).select(
+    has_source = F.col("kind") == "sourced"
+
+    def find() -> DataFrame:
+        windows = materialize(_shared_windows(texts, search).withColumnRenamed("owner", "doc_key"), "windows")
+        earliest = materialize(_earliest(windows), "earliest")
+        candidates = distill(lambda: _intersect(_join_to_earliest(windows, earliest), search), "candidates")
+        sourced = candidates.where(has_source).drop("kind")
+        near = distill(lambda: _verify(_with_words(sourced, texts, search), search), "passages")
+        marks = materialize(_marks(candidates.where(~has_source), near, search), "marks")
+        contexts = distill(lambda: _contexts(texts, _contested_windows(windows, earliest, marks), search), "contexts")
+        return near.union(_match_other_sources(contexts, search))
+
+    return distill(find, "repeats").select(
         _id_of("rank").alias("doc_id"),
         "doc_key",
         "start",

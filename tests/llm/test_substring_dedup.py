@@ -5,7 +5,7 @@ import random
 import numpy as np
 import pytest
 
-from tallymill.llm import collisions
+from tallymill.llm import collisions, substring_dedup
 from tallymill.llm.compact_windows import aligned_similarities, compact_windows
 from tallymill.llm.substring_dedup import PassageSearch, cut_passages, repeated_passages
 from tallymill.llm.words import Ragged, bounds_of, mix
@@ -74,6 +74,35 @@ def test_edited_passages_are_found_and_unrelated_texts_left_alone(spark):
     assert sum(60 <= count <= 84 for count in removed[100:200]) >= 95
 
 
+def shingle_list(words):
+    return [tuple(words[start : start + 5]) for start in range(len(words) - 4)]
+
+
+def test_near_repeats_of_later_variants_and_of_common_lines_match_brute_force(spark, as_if_large, monkeypatch):
+    monkeypatch.setattr(substring_dedup, "CONTEXTS_PER_TILE_SIDE", 8)
+    draw = random.Random(6)
+    lines = [prose(draw, 13) for _ in range(8)]
+    texts = [prose(draw, 25) + line + prose(draw, 25) for line in lines * 2]
+    # Made-up variants, each of which is close only to the one before it.
+    for number in range(80):
+        first = prose(draw, 50) if number % 2 else sum(draw.sample(lines, 4), [])[:50]
+        second = [f"b{number}" if place in (12, 36) else word for place, word in enumerate(first)]
+        texts += [first, second, [*second[:24], f"c{number}", *second[25:]]]
+    _, cleaned = cleaned_rows(spark, enumerate(map(" ".join, texts)))
+
+    earlier, outcomes = [], []
+    for row in sorted(cleaned.collect(), key=lambda row: row.document.doc_id):
+        tokens = shingle_list(texts[row.document.doc_id])
+        stretches = [set(tokens[start : start + 46]) for start in range(len(tokens) - 45)]
+        if any(len(one & other) / len(one | other) >= 0.8 for one in stretches for other in earlier):
+            outcomes.append(row.removed_words >= 45)
+        else:
+            assert not row.passages
+        earlier += stretches
+    assert len(outcomes) >= 80
+    assert sum(outcomes) >= 0.95 * len(outcomes)
+
+
 def test_odd_rows(spark):
     long = prose(random.Random(5), 150_000)
     first, tail, own = " ".join(long), "\n".join(long[-60:]).upper(), " ".join(f"own{n}" for n in range(60))
