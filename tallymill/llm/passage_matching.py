@@ -6,20 +6,21 @@ from typing import NamedTuple
 
 import numpy as np
 
-from tallymill.llm.compact_windows import aligned_similarities, true_runs
-from tallymill.llm.words import Ragged, ranges, run_bounds
+from tallymill.llm.compact_windows import aligned_similarities, coverage, true_runs
+from tallymill.llm.words import Ragged, bounds_of, ranges, run_bounds
 
 MAX_HASHES = 256
 # Keeps rounding from ruling out a passage that is right at the threshold.
-_SLACK = 1e-9
+_SLACK = 1e-2
 
 
 @dataclass(frozen=True)
 class PassageSearch:
-    """Stretches of ``min_words`` repeat if their shingle sets have a Jaccard similarity of ``threshold``.
+    """Passages of ``min_words`` or more repeat if their shingle sets have a Jaccard similarity of ``threshold``.
 
-    A stretch is a candidate if ``min_votes`` of its ``hash_count`` min-hashes occur earlier. With these
-    defaults that holds for every exact repeat, and for 98% of lone stretches right at the threshold.
+    A stretch, which has exactly ``min_words``, is a candidate if ``min_votes`` of its ``hash_count``
+    min-hashes occur earlier. With these defaults that holds for every exact repeat, and for 98% of lone
+    stretches right at the threshold.
     """
 
     min_words: int = 50
@@ -39,9 +40,9 @@ class PassageSearch:
         """The number of shingles in a stretch."""
         return self.min_words - self.shingle_words + 1
 
-    def least_shared(self, repeats: int | np.ndarray) -> float | np.ndarray:
-        """The distinct shingles that two texts must share for a repeat, if so many recur within them."""
-        return self.threshold / (1 + self.threshold) * (2 * self.length - repeats) - _SLACK
+    def least_shared(self, sizes: int | np.ndarray) -> float | np.ndarray:
+        """How much two sets with these summed ``sizes`` must share to reach the threshold."""
+        return self.threshold / (1 + self.threshold) * sizes - _SLACK
 
 
 class Match(NamedTuple):
@@ -53,8 +54,28 @@ class Match(NamedTuple):
     similarity: float
 
 
-def _stretch_matches(own: np.ndarray, source: np.ndarray, shift: int, search: PassageSearch) -> Iterator[Match]:
-    """The runs of stretches that reach the threshold against those ``shift`` places on in the source."""
+def _stretch_sums(flags: np.ndarray, search: PassageSearch) -> np.ndarray:
+    totals = bounds_of(flags)
+    return totals[search.length :] - totals[: -search.length]
+
+
+def _previous(flags: np.ndarray) -> np.ndarray:
+    """The last flagged place up to each place of a row, or -1."""
+    return np.maximum.accumulate(flags * np.arange(1, flags.shape[-1] + 1, dtype=np.int32), axis=-1) - 1
+
+
+def _promising_stretches(shared: np.ndarray, uncut: np.ndarray, search: PassageSearch) -> np.ndarray:
+    """Whether each stretch has an ``uncut`` shingle from its first ``shared`` one to its last, row by row."""
+    previous = _previous(shared)
+    last_uncut = np.append(_previous(uncut), -1)[previous[..., search.length - 1 :]]
+    following = len(uncut) - 1 - _previous(shared[..., ::-1])[..., ::-1]
+    return following[..., : last_uncut.shape[-1]] <= last_uncut
+
+
+def _stretch_matches(
+    own: np.ndarray, source: np.ndarray, shift: int, wanted: np.ndarray, search: PassageSearch
+) -> Iterator[Match]:
+    """The runs of ``wanted`` stretches that reach the threshold against those ``shift`` places on in the source."""
 
     def unshared_lead(one: np.ndarray, other: np.ndarray) -> int:
         shared = set(other[: search.length].tolist())
@@ -62,12 +83,70 @@ def _stretch_matches(own: np.ndarray, source: np.ndarray, shift: int, search: Pa
 
     skipped = max(-shift, 0)
     own, source = own[skipped:], source[skipped + shift :]
-    similarities = aligned_similarities(own[: len(source)], source[: len(own)], search.length)
-    for first, end in true_runs(similarities >= search.threshold):
-        one, other = (side[first : end + search.length - 1] for side in (own, source))
-        start = skipped + first + unshared_lead(one, other)
-        end_word = skipped + end + search.min_words - 1 - unshared_lead(one[::-1], other[::-1])
-        yield Match(start, end_word, start + shift, similarities[first:end].max())
+    own, source = own[: len(source)], source[: len(own)]
+    lined_up = _stretch_sums(own == source, search) > 0
+    for offset, stop in true_runs(lined_up & wanted[skipped : skipped + len(lined_up)]):
+        sides = [side[offset : stop + search.length - 1] for side in (own, source)]
+        similarities = aligned_similarities(*sides, search.length)
+        for first, end in true_runs(similarities >= search.threshold):
+            one, other = (side[first : end + search.length - 1] for side in sides)
+            start = skipped + offset + first + unshared_lead(one, other)
+            end_word = skipped + offset + end + search.min_words - 1 - unshared_lead(one[::-1], other[::-1])
+            yield Match(start, end_word, start + shift, similarities[first:end].max())
+
+
+def _common_runs(own: np.ndarray, source: np.ndarray, shift: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """The start, source start and size of the runs of shingles that both have, in the order of ``own``.
+
+    Of several equal shingles in the source, the one that lies closest to ``shift`` places on is taken.
+    """
+    order = np.argsort(source, kind="stable")
+    ordered = source[order]
+    first, end = np.searchsorted(ordered, own), np.searchsorted(ordered, own, "right")
+    here = np.flatnonzero(end > first)
+    first, last = first[here], end[here] - 1
+    there = order[first]
+    if (last > first).any():
+        slots = np.searchsorted(ordered, ordered) * len(source) + order
+        after = np.searchsorted(slots, first * len(source) + here + shift)
+        below, above = (order[np.clip(slot, first, last)] for slot in (after - 1, after))
+        there = np.where(abs(below - here - shift) <= abs(above - here - shift), below, above)
+    begins = np.ones(len(here) + 1, bool)
+    begins[1:-1] = (here[1:] != here[:-1] + 1) | (there[1:] != there[:-1] + 1)
+    bounds = np.flatnonzero(begins)
+    return here[bounds[:-1]], there[bounds[:-1]], bounds[1:] - bounds[:-1]
+
+
+def _whole_matches(own: np.ndarray, source: np.ndarray, common_runs: tuple, search: PassageSearch) -> Iterator[Match]:
+    """The longest passages from one common run to another that reach the threshold as a whole.
+
+    A stretch with no shingle in the source is text of its own, and is never cut along with its neighbors.
+    """
+    starts, source_starts, sizes = common_runs
+    ends, source_ends = starts + sizes, source_starts + sizes
+    parts = bounds_of(starts[1:] - ends[:-1] >= search.length)
+    common, reached = bounds_of(sizes), -1
+    opening = (1 + search.threshold) * common[:-1] - search.threshold * (starts + source_starts)
+    closing = (1 + search.threshold) * common[1:] - search.threshold * (ends + source_ends)
+    # No passage reaches the threshold beyond the last run that closes as high as its first one opens.
+    stops = np.searchsorted(-np.maximum.accumulate(closing[::-1])[::-1], _SLACK - opening)
+    stops = np.minimum(stops, np.searchsorted(parts, parts, "right"))
+    for first in np.flatnonzero(ends[stops - 1] - starts >= search.length).tolist():
+        runs = slice(first, stops[first])
+        if runs.stop <= reached + 1:
+            continue
+        low, high = np.minimum.accumulate(source_starts[runs]), np.maximum.accumulate(source_ends[runs])
+        shared, span = common[1:][runs] - common[first], ends[runs] - starts[first]
+        likely = (span >= search.length) & (high - low >= search.length)
+        likely &= shared >= search.threshold * (span + high - low - shared) - _SLACK
+        for last in np.flatnonzero(likely)[::-1].tolist():
+            if first + last <= reached:
+                break
+            start, end = int(starts[first]), int(ends[first + last])
+            one, other = set(own[start:end].tolist()), set(source[low[last] : high[last]].tolist())
+            if (similarity := len(one & other) / len(one | other)) >= search.threshold:
+                reached = first + last
+                yield Match(start, end + search.shingle_words - 1, int(low[last]), similarity)
 
 
 def pair_matches(own: np.ndarray, source: np.ndarray, shifts: list[int], search: PassageSearch) -> list[Match]:
@@ -75,22 +154,127 @@ def pair_matches(own: np.ndarray, source: np.ndarray, shifts: list[int], search:
     if len(own) < 8 * search.length:
         # A quick way out for the many short candidates that have no more than a line in common.
         one, other = set(own.tolist()), set(source.tolist())
-        if len(one & other) < search.least_shared(len(own) - len(one) + len(source) - len(other)):
+        repeats = len(own) - len(one) + len(source) - len(other)
+        if len(one & other) < search.least_shared(2 * search.length - repeats):
             return []
-    return [match for shift in shifts for match in _stretch_matches(own, source, shift, search)]
+    starts, _, sizes = common_runs = _common_runs(own, source, shifts[len(shifts) // 2])
+    matches = list(_whole_matches(own, source, common_runs, search))
+    uncut = np.ones(len(own), bool)
+    for match in matches:
+        uncut[match.start : match.end - search.shingle_words + 1] = False
+    if (wanted := _promising_stretches(coverage(starts, starts + sizes, len(own)) > 0, uncut, search)).any():
+        matches += [match for shift in shifts for match in _stretch_matches(own, source, shift, wanted, search)]
+    widest: list[Match] = []
+    for match in sorted(matches, key=lambda match: (match.start, -match.end, -match.similarity)):
+        if not widest or match.end > widest[-1].end:
+            widest.append(match)
+    return widest
 
 
-def _may_cut_more(shared: np.ndarray, novel: np.ndarray, uncut: np.ndarray, search: PassageSearch) -> np.ndarray:
-    """Whether each row of flags of ``shared`` shingles leaves room for a repeat over an ``uncut`` one.
+def _rises_over_uncut(opening: np.ndarray, closing: np.ndarray, uncut: np.ndarray, search: PassageSearch) -> np.ndarray:
+    """Whether, row by row, a passage over an ``uncut`` shingle closes at least as high as it opens."""
+    latest_start = np.minimum(_previous(uncut), np.arange(len(uncut)) - search.length + 1)
+    first = np.searchsorted(latest_start, 0)
+    lowest = np.minimum.accumulate(opening, axis=-1).take(latest_start[first:], axis=-1)
+    return (closing[..., first:] >= lowest - _SLACK).any(axis=-1)
 
-    A repeat shares the threshold's part of its distinct shingles at least. Only the ``novel`` ones, which
-    have not occurred before in their text, are sure to count against that.
-    """
-    gains = np.zeros((len(shared), shared.shape[1] + 1))
-    np.cumsum(np.where(shared, 1 - search.threshold, -search.threshold * novel), axis=1, out=gains[:, 1:])
-    best = gains[:, search.length :] - np.minimum.accumulate(gains, axis=1)[:, : -search.length]
-    between = np.logical_or.accumulate(shared, axis=1) & np.logical_or.accumulate(shared[:, ::-1], axis=1)[:, ::-1]
-    return (best >= -_SLACK).any(axis=1) & (between & uncut).any(axis=1)
+
+class _Tile:
+    """An inverted index of the sources' shingles, which bounds similarities for many sources at once."""
+
+    def __init__(
+        self, tokens: Ragged, centers: np.ndarray, owners: np.ndarray, asks: np.ndarray, search: PassageSearch
+    ):
+        self.tokens, self.centers, self.owners, self.search = tokens, centers, owners, search
+        rows = np.repeat(np.arange(len(owners), dtype=np.int32), tokens.sizes)
+        order = np.argsort(tokens.values, kind="stable")
+        ordered, holders = tokens.values[order], rows[order]
+        new_token = np.append(True, ordered[1:] != ordered[:-1])
+        first = new_token | np.append(True, holders[1:] != holders[:-1])
+        new_owner = new_token | np.append(True, np.diff(owners[holders]) > 0)
+        listed, places = first & ~asks[holders], (order - tokens.bounds[holders]).astype(np.float32)
+        self.postings, self.first_places = holders[listed], places[listed]
+        self.last_places = places[np.append(first[1:], True) & ~asks[holders]]
+
+        def by_place(values: np.ndarray) -> np.ndarray:
+            placed = np.empty_like(values)
+            placed[order] = values
+            return placed
+
+        # Each shingle's postings of lesser owners, and its previous place in its own row.
+        before = (np.cumsum(listed) - listed).astype(np.int32)
+        self.starts = by_place(np.maximum.accumulate(before * new_token))
+        self.sizes = by_place(np.maximum.accumulate(before * new_owner)) - self.starts
+        self.previous = by_place(np.where(first, -1, np.roll(order, 1)))
+        ends = np.arange(1, len(order) + 1)
+        self.distinct = coverage(np.maximum(ends - search.length, self.previous + 1), ends, len(order))
+        # The distinct shingles of each row's poorest stretch; none of its passages has fewer.
+        edges = np.stack([tokens.bounds[:-1], tokens.bounds[1:] - search.length + 1], axis=1).ravel()
+        self.fewest = np.minimum.reduceat(np.append(self.distinct, 0), edges)[::2]
+        known = np.bincount(rows[(self.sizes > 0) & (self.previous < 0)], minlength=len(owners))
+        self.hopeful = asks & (known >= np.maximum(search.threshold * self.fewest - _SLACK, 1))
+
+    def matches(self, row: int, uncut: np.ndarray) -> Iterator[tuple[int, Match]]:
+        search, threshold, bounds = self.search, self.search.threshold, self.tokens.bounds
+        span = slice(bounds[row], bounds[row + 1])
+        own, known, previous = self.tokens.values[span], self.sizes[span] > 0, self.previous[span] - span.start
+        places = np.flatnonzero(known)
+        if not uncut[places[0] : places[-1] + 1].any():
+            return
+        # All sources together must hold the threshold's part of a repeat.
+        distinct = self.distinct[span][: len(own) - search.length + 1]
+        covered = _stretch_sums(~known & (previous < 0), search) <= (1 - threshold) * distinct + _SLACK
+        stretches = np.flatnonzero(covered & _promising_stretches(known, uncut, search))
+        gains = np.cumsum(known - threshold)
+        ends = np.where(known, gains - (1 - threshold), np.inf), np.where(known, gains, -np.inf)
+        if not len(stretches) and not _rises_over_uncut(*ends, uncut, search):
+            return
+
+        sizes = self.sizes[span][places]
+        entries = ranges(self.starts[span][places], sizes)
+        holders = self.postings[entries]
+        counts = np.bincount(holders[np.repeat(previous[places] < 0, sizes)])
+        sources = np.flatnonzero(counts)
+        sources = sources[counts[sources] >= search.least_shared(self.fewest[row] + self.fewest[sources])]
+        if not len(sources):
+            return
+        sources = sources[np.argsort(-counts[sources], kind="stable")]
+        line = np.full(len(counts), len(sources) * len(own))
+        line[sources] = np.arange(len(sources)) * len(own)
+        cells = line[holders] + np.repeat(places, sizes)
+        first, last = np.full((2, len(sources) + 1, len(own)), np.inf, np.float32)
+        first.ravel()[cells], last.ravel()[cells] = self.first_places[entries], -self.last_places[entries]
+        first, last, columns = first[:-1], -last[:-1], np.arange(len(own), dtype=np.float32)
+        shared = first < np.inf
+        gains = (1 + threshold) * shared.cumsum(axis=1, dtype=np.int32).astype(np.float32) - threshold * columns
+        opening, closing = gains - (1 + threshold) - threshold * last, gains - threshold * (first + 2)
+        long_enough = last.max(axis=1) - first.min(axis=1) >= search.length - 1
+
+        shifts = self.centers[sources] - self.centers[row]
+        offsets = columns[:, None] - stretches
+        counted = (offsets >= 0) & (offsets < search.length) & (previous[:, None] < stretches)
+        there = (bounds[sources] + shifts)[:, None] + stretches
+        theirs = self.distinct.take(there, mode="clip")
+        common = np.minimum(shared.astype(np.float32) @ counted.astype(np.float32), theirs)
+        close = common >= search.least_shared(distinct[stretches] + theirs)
+        close &= (there >= bounds[sources, None]) & (there + search.length <= bounds[sources + 1, None])
+
+        def promising(lines: np.ndarray) -> np.ndarray:
+            kept = long_enough[lines] & _rises_over_uncut(opening[lines], closing[lines], uncut, search)
+            rest = np.flatnonzero(~kept & close[lines].any(axis=1))
+            useful = _promising_stretches(shared[lines[rest]], uncut, search)[:, stretches]
+            kept[rest] = (useful & close[lines[rest]]).any(axis=1)
+            return lines[kept]
+
+        waiting = promising(np.arange(len(sources)))
+        while len(waiting):
+            source, shift, waiting = int(sources[waiting[0]]), int(shifts[waiting[0]]), waiting[1:]
+            for match in pair_matches(own, self.tokens.row(source), [shift], search):
+                inside = uncut[match.start : match.end - search.shingle_words + 1]
+                if inside.any():
+                    inside[:] = False
+                    waiting = promising(waiting)
+                    yield source, match
 
 
 def tile_matches(
@@ -98,51 +282,10 @@ def tile_matches(
 ) -> Iterator[tuple[int, int, Match]]:
     """``(row, source row, match)`` until no source of a lesser owner could cut more from a row.
 
-    Rows are in the order of their ``owners``. Those that look for a source flag their shingles that have
-    an ``uncut`` word, and the others are the sources. An inverted index counts shared shingles, so rows
-    that have no more than a line in common are never compared.
+    Rows are in the order of their ``owners``, and line up at their ``centers``. Those that look for a
+    source flag their shingles that have an ``uncut`` word, and the others are the sources.
     """
-    rows, asks = np.repeat(np.arange(len(owners), dtype=np.int32), tokens.sizes), uncut.sizes > 0
-    order = np.argsort(tokens.values, kind="stable")
-    ordered, holders = tokens.values[order], rows[order]
-    first = np.append(True, (ordered[1:] != ordered[:-1]) | (holders[1:] != holders[:-1]))
-    novel = np.empty(len(order), bool)
-    novel[order] = first
-    repeats = np.bincount(holders[~first], minlength=len(owners))
-    listed = first & ~asks[holders]
-    index, postings = ordered[listed], holders[listed]
-
-    runs = run_bounds(ordered)
-    earliest = np.minimum.reduceat(np.where(listed, owners[holders], owners[-1]), runs[:-1])
-    known = np.empty(len(order), bool)
-    known[order] = np.repeat(earliest, np.diff(runs)) < owners[holders]
-    known_counts = np.bincount(rows[known & novel], minlength=len(owners))
-    hopeful = asks & (known_counts >= np.maximum(search.threshold * (search.length - repeats) - _SLACK, 1))
-
-    for row in np.flatnonzero(hopeful).tolist():
-        span = slice(tokens.bounds[row], tokens.bounds[row + 1])
-        own, left, places = tokens.values[span], uncut.row(row).copy(), np.flatnonzero(known[span])
-        if not left[places[0] : places[-1] + 1].any():
-            continue
-        starts = np.searchsorted(index, own[places])
-        sizes = np.searchsorted(index, own[places], "right") - starts
-        sources = postings[ranges(starts, sizes)]
-        counts = np.bincount(sources)[: np.searchsorted(owners, owners[row])]
-        chosen = np.flatnonzero(counts)
-        chosen = chosen[counts[chosen] >= search.least_shared(repeats[row] + repeats[chosen])]
-        if not len(chosen):
-            continue
-        chosen = chosen[np.argsort(-counts[chosen], kind="stable")]
-        line = np.full(len(owners), len(chosen))
-        line[chosen] = np.arange(len(chosen))
-        shared = np.zeros((len(chosen) + 1, len(own)), bool)
-        shared[line[sources], np.repeat(places, sizes)] = True
-        waiting = np.flatnonzero(_may_cut_more(shared[:-1], novel[span], left, search))
-        while len(waiting):
-            source, waiting = int(chosen[waiting[0]]), waiting[1:]
-            for match in pair_matches(own, tokens.row(source), [int(centers[source] - centers[row])], search):
-                inside = left[match.start : match.end - search.shingle_words + 1]
-                if inside.any():
-                    inside[:] = False
-                    waiting = waiting[_may_cut_more(shared[waiting], novel[span], left, search)]
-                    yield row, source, match
+    tile = _Tile(tokens, centers, owners, uncut.sizes > 0, search)
+    for row in np.flatnonzero(tile.hopeful).tolist():
+        for source, match in tile.matches(row, uncut.row(row).copy()):
+            yield row, source, match

@@ -3,7 +3,8 @@
 Tokens are word shingles. For each of several hash functions, :mod:`.compact_windows` groups all
 stretches of a text by their min-hash, and each window is joined to the earliest window of the corpus
 with the same min-hash. The joined windows of a document are then intersected as intervals: a stretch
-that lies in enough of them is a candidate, and is verified against each source that they point to.
+that lies in enough of them is a candidate, and is verified against each source that they point to,
+both by itself and as part of a longer passage, across which words may be inserted or left out.
 
 Deduplication needs one earlier copy, not all of them, so a passage in a third of all documents costs
 one comparison per copy. But the earliest window may come from another context, as it does for common
@@ -48,8 +49,8 @@ _CANDIDATES_AT_ONCE = 256
 # A window's stretches start from ``lead`` to ``lag`` tokens before its center. ``rank`` is the id, with null last.
 _WINDOW = "key bigint, owner bigint, rank bigint, center int, lead smallint, lag smallint"
 _ALIGNMENT = ["rank", "doc_key", "source_rank", "source_key", "shift"]
-_RANGE = ", ".join(f"{name} bigint" for name in [*_ALIGNMENT, "start", "end"])
-_PASSAGE = f"{_RANGE}, similarity double"
+_PASSAGE = ", ".join(f"{name} bigint" for name in [*_ALIGNMENT, "start", "end"]) + ", similarity double"
+_RANGE = ["rank", "doc_key", "source_rank", "source_key", "start", "end"]
 
 
 def _shared_windows(texts: DataFrame, search: PassageSearch) -> DataFrame:
@@ -95,8 +96,25 @@ def _join_to_earliest(windows: DataFrame, earliest: DataFrame) -> DataFrame:
     return joined.groupBy("rank", "doc_key").agg(F.sort_array(F.collect_set(interval)).alias("intervals"))
 
 
+def _merge_ranges(intervals: list[list[int]], reach: int) -> list[list]:
+    """Merge ``(source_rank, source_key, start, end, shift)`` that are within ``reach`` in place and shift."""
+    merged: list[list] = []
+    live: list[list] = []
+    for *source, start, end, shift in sorted(intervals):
+        live = [one for one in live if one[:2] == source and start <= one[3] + reach]
+        for one in live:
+            if shift in one[4] or any(abs(shift - other) <= reach for other in one[4]):
+                one[3] = max(one[3], end)
+                one[4].add(shift)
+                break
+        else:
+            live.append([*source, start, end, {shift}])
+            merged.append(live[-1])
+    return [[*place, sorted(shifts)] for *place, shifts in merged]
+
+
 def _intersect(joined: DataFrame, search: PassageSearch) -> DataFrame:
-    """The ranges of stretch starts with ``min_votes`` earlier sources, merged for each source and shift.
+    """The ranges of stretch starts with ``min_votes`` earlier sources, merged per source over nearby ``shifts``.
 
     Their ``kind`` is "sourced". The ranges with that many votes are also given as their own source: as
     "voted" if the votes are from earlier documents, and as "recurring" if they are from anywhere.
@@ -110,15 +128,10 @@ def _intersect(joined: DataFrame, search: PassageSearch) -> DataFrame:
             "recurring": coverage(start, end, end.max()) >= min_votes,
             "voted": coverage(start[earlier], end[earlier], end.max()) >= min_votes,
         }
-        voted, start = bounds_of(marks["voted"]), np.clip(-shift, start, end)
+        voted = bounds_of(marks["voted"])
         useful = earlier & (voted[end] > voted[start])
-        merged: list[list[int]] = []
-        for *alignment, first, last in np.vstack([intervals[:3], start, end]).T[useful].tolist():
-            if merged and merged[-1][:3] == alignment and first <= merged[-1][4]:
-                merged[-1][4] = max(merged[-1][4], last)
-            else:
-                merged.append([*alignment, first, last])
-        own = [[rank, key, 0, *run, kind] for kind, flags in marks.items() for run in true_runs(flags)]
+        merged = _merge_ranges(intervals[[0, 1, 3, 4, 2]].T[useful].tolist(), 2 * search.length)
+        own = [[rank, key, *run, [], kind] for kind, flags in marks.items() for run in true_runs(flags)]
         return [[*one, "sourced"] for one in merged] + own
 
     def intersect(batches: Batches) -> Batches:
@@ -132,13 +145,19 @@ def _intersect(joined: DataFrame, search: PassageSearch) -> DataFrame:
                 for one in voted_ranges(rank, key, fields[:, first:end])
             ]
             if found:
-                yield pa.record_batch(list(map(pa.array, zip(*found))), [*_ALIGNMENT, "start", "end", "kind"])
+                *places, shifts, kinds = zip(*found)
+                columns = [*map(pa.array, places), pa.array(shifts, pa.list_(pa.int64())), pa.array(kinds)]
+                yield pa.record_batch(columns, [*_RANGE, "shifts", "kind"])
 
-    return joined.mapInArrow(intersect, f"{_RANGE}, kind string")
+    numbers = ", ".join(f"{name} bigint" for name in _RANGE)
+    return joined.mapInArrow(intersect, f"{numbers}, shifts array<bigint>, kind string")
 
 
 def _with_words(candidates: DataFrame, texts: DataFrame, search: PassageSearch) -> DataFrame:
-    """Add the hashed ``words`` of each candidate and its ``source_words``. Other texts are not shuffled."""
+    """Add the hashed ``words`` of each candidate and its ``source_words``. Other texts are not shuffled.
+
+    Both reach a stretch further each way, and begin at ``first_word`` and ``source_first_word``.
+    """
 
     def hashed(batches: Batches) -> Batches:
         for batch in text_chunks(batches):
@@ -146,24 +165,29 @@ def _with_words(candidates: DataFrame, texts: DataFrame, search: PassageSearch)
             short_hashes = Ragged(words.values.astype(np.int32), words.bounds)
             yield pa.record_batch({"holder": batch["doc_key"], "words": short_hashes.to_lists()})
 
-    def request(holder: str, start: Column) -> Column:
-        return F.struct(F.col(holder).alias("holder"), start.cast("int").alias("first_word"))
+    def extent(least_shift: Column, most_shift: Column) -> tuple[Column, Column]:
+        first = F.greatest(F.col("start") + least_shift - search.length, F.lit(0))
+        count = F.col("end") + most_shift + (search.min_words - 1 + search.length) - first
+        return first.cast("int").alias("first_word"), count.cast("int").alias("word_count")
 
     def words_of(holder: str) -> Column:
         return F.first(F.when(F.col("holder") == F.col("candidate")[holder], F.col("words")), ignorenulls=True)
 
-    sides = F.array(request("doc_key", F.col("start")), request("source_key", F.col("start") + F.col("shift")))
+    own, source = extent(F.lit(0), F.lit(0)), extent(F.array_min("shifts"), F.array_max("shifts"))
+    sides = F.array(
+        F.struct(F.col("doc_key").alias("holder"), *own), F.struct(F.col("source_key").alias("holder"), *source)
+    )
     requests = candidates.select(F.struct("*").alias("candidate"), F.inline(sides))
     _, wanted = BloomFilter.of_keys(requests, F.col("holder")).split(texts, F.col("doc_key"))
     holders = wanted.mapInArrow(hashed, "holder bigint, words array<int>")
-    count = (F.col("candidate.end") - F.col("candidate.start")).cast("int") + search.min_words - 1
     served = salted_lookup(requests, holders, ["holder"], "candidate").select(
-        "candidate", "holder", F.slice("words", F.col("first_word") + 1, count).alias("words")
+        "candidate", "holder", F.slice("words", F.col("first_word") + 1, F.col("word_count")).alias("words")
     )
     paired = served.groupBy("candidate").agg(
         words_of("doc_key").alias("words"), words_of("source_key").alias("source_words")
     )
-    return paired.select("candidate.*", "words", "source_words")
+    firsts = {"first_word": own[0], "source_first_word": source[0]}
+    return paired.select("candidate.*", "words", "source_words").withColumns(firsts)
 
 
 def _few_at_a_time(batches: Batches) -> Batches:
@@ -178,14 +202,16 @@ def _verify(candidates: DataFrame, search: PassageSearch) -> DataFrame:
         for batch in _few_at_a_time(batches):
             own = shingles(from_lists(batch["words"]), search.shingle_words)
             source = shingles(from_lists(batch["source_words"]), search.shingle_words)
-            found = [
-                (row, start + match.start, start + match.end, match.similarity)
-                for row, start in enumerate(batch["start"].to_pylist())
-                for match in pair_matches(own.row(row), source.row(row), [0], search)
-            ]
+            places = zip(*(batch[name].to_pylist() for name in ("first_word", "source_first_word", "shifts")))
+            found = []
+            for row, (first, source_first, shifts) in enumerate(places):
+                offset = source_first - first
+                for match in pair_matches(own.row(row), source.row(row), [shift - offset for shift in shifts], search):
+                    shift = offset + match.source_start - match.start
+                    found.append((row, shift, first + match.start, first + match.end, match.similarity))
             if found:
                 rows, *measures = map(pa.array, zip(*found))
-                columns = [*batch.select(_ALIGNMENT).take(rows).columns, *measures]
+                columns = [*batch.select(_ALIGNMENT[:-1]).take(rows).columns, *measures]
                 yield pa.record_batch(columns, [*_ALIGNMENT, "start", "end", "similarity"])
 
     return candidates.mapInArrow(verify, _PASSAGE)
@@ -236,7 +262,7 @@ def _contested_windows(windows: DataFrame, earliest: DataFrame, marks: DataFrame
 
 
 def _contexts(texts: DataFrame, contested: DataFrame, search: PassageSearch) -> DataFrame:
-    """Each window's hashed ``words`` from ``first_word`` on. An open one also flags its ``uncut`` shingles."""
+    """The hashed ``words`` around each window, from ``first_word`` on. An open one flags its ``uncut`` shingles."""
 
     def contexts(batches: Batches) -> Batches:
         for batch in text_chunks(batches):
@@ -244,7 +270,8 @@ def _contexts(texts: DataFrame, contested: DataFrame, search: PassageSearch) ->
             text = np.repeat(np.arange(len(batch)), batch["windows"].value_lengths().to_numpy())
             fields = batch["windows"].flatten().flatten()
             key, center, first, last, is_open = (field.to_numpy(zero_copy_only=False) for field in fields)
-            end = last + search.min_words
+            first = np.maximum(first - search.length, 0)
+            end = np.minimum(last + search.min_words + search.length, words.sizes[text])
             origin, sizes = words.bounds[text] + first, end - first
 
             cuts = batch["cut"].flatten().flatten().to_numpy().reshape(-1, 2)

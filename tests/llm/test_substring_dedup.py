@@ -103,6 +103,29 @@ def test_near_repeats_of_later_variants_and_of_common_lines_match_brute_force(sp
     assert sum(outcomes) >= 0.95 * len(outcomes)
 
 
+def test_passages_that_reach_the_threshold_only_as_a_whole_are_cut(spark):
+    draw = random.Random(7)
+    sources = [prose(draw, 80) for _ in range(120)]
+    # Made-up edits: two words replaced, inserted or left out, and twelve replaced, which is too many.
+    edits = [(["x", "y"], 2), (["x", "y"], 0), ([], 2), (list("abcdefghijkl"), 12)] * 30
+    copies = [words[:39] + new + words[39 + gone :] for words, (new, gone) in zip(sources, edits)]
+    # The halves of every fifth source occur earlier in other contexts.
+    decoys = [prose(draw, 30) + half + prose(draw, 30) for words in sources[::5] for half in (words[:42], words[38:])]
+    texts = decoys + sources + [prose(draw, 20) + words + prose(draw, 20) for words in copies]
+    _, cleaned = cleaned_rows(spark, enumerate(map(" ".join, texts)))
+
+    rows, whole = sorted(cleaned.collect(), key=lambda row: row.document.doc_id), 0
+    assert not any(row.passages for row in rows[:-120])
+    for number, (row, source, copy) in enumerate(zip(rows[-120:], sources, copies), len(decoys)):
+        one, other = set(shingle_list(source)), set(shingle_list(copy))
+        if (similarity := len(one & other) / len(one | other)) < 0.8:
+            assert not row.passages
+        elif (20, 20 + len(copy), number, 0, similarity) in row.passages:
+            assert row.removed_words == len(copy) and rows[number].repeated
+            whole += 1
+    assert whole >= 0.95 * 90
+
+
 def test_odd_rows(spark):
     long = prose(random.Random(5), 150_000)
     first, tail, own = " ".join(long), "\n".join(long[-60:]).upper(), " ".join(f"own{n}" for n in range(60))
