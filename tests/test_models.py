@@ -224,6 +224,25 @@ def test_relatives_share_a_planted_theme_whatever_the_blocks(themed, monkeypatch
     assert scores[1] == pytest.approx(scores[0], rel=0.002)
 
 
+def test_relatives_across_many_blocks_equal_brute_force(spark, themed, monkeypatch):
+    draw = np.random.default_rng(10)
+    vectors = draw.standard_normal((600, 16)) * draw.random((600, 1))
+    vectors[:5] = 0
+    rows = [(str(number), vector) for number, vector in enumerate(vectors.tolist())]
+    table = local_table(spark, rows, "word string, vector array<double>")
+    monkeypatch.setattr(related_words.Corpus, "directions", lambda *_, **__: (None, 16))
+    monkeypatch.setattr(related_words, "_word_vectors", lambda *_: table)
+    monkeypatch.setattr(related_words, "WORDS_PER_BLOCK", 40)
+    found = related_words.closest_relatives(themed, F.col("words"), 5).collect()
+    scores = vectors @ vectors.T
+    np.fill_diagonal(scores, -np.inf)
+    best = -np.sort(-scores, axis=1)
+    assert Counter(int(row.word) for row in found) == dict.fromkeys(range(600), 5)
+    for word, place, relative, similarity in found:
+        assert similarity == pytest.approx(best[int(word), place - 1])
+        assert similarity == pytest.approx(scores[int(word), int(relative)])
+
+
 def test_every_word_of_the_articles_has_relatives_that_are_not_the_commonest(spark, training_tables):
     contents = load_table(spark, training_tables, "articles").select("content").dropna().collect()
     counts = Counter(word for row in contents for word in re.findall(r"\w+", row.content.lower(), re.ASCII))
