@@ -4,7 +4,8 @@ Every text is cut into short passages. :mod:`.latent` fits one space to all of t
 benchmark, which weighs as much as the corpus so that the space can tell its items apart. Each passage
 is then compared with each item's latent form by cosine. Where that is high, the words around the
 passage are checked against the item: by longest common subsequence, and for a paraphrase, whose order
-may differ, by its telling words and its answer.
+may differ, by its telling words and its answer. A verbatim part of an item can be too small a share of it
+to raise the cosine, so runs of words are also looked up by their hashes.
 
 The benchmark is searched for in blocks of bounded size, with one scan and no shuffle for each block.
 """
@@ -12,6 +13,7 @@ The benchmark is searched for in blocks of bounded size, with one scan and no sh
 from collections.abc import Iterator
 from dataclasses import dataclass
 from functools import reduce
+from itertools import chain, pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -22,15 +24,16 @@ from pyspark.sql.types import StructType
 
 from tallymill.llm.documents import IDENTITY, join_by_document, keyed_texts, whole_text, without_documents
 from tallymill.llm.latent import PASSAGE_SCHEMA, LatentSpace, fit_latent_space, terms_of, to_grid
-from tallymill.llm.words import Batches, Ragged, from_binary, hash_words, plain_texts, text_chunks
+from tallymill.llm.words import Batches, Ragged, from_binary, hash_words, plain_texts, ranges, shingles, text_chunks
 from tallymill.workspace import materialize
 
 PASSAGE_WORDS = 16
-# Longer items are cut into even pieces of at most this many words, each of which is a leak by itself.
+# Longer items are cut into half-overlapping pieces of at most this many words, each a leak by itself.
 PIECE_WORDS = 64
 # A block of the benchmark, which is collected and sent to every task, has about this many bytes.
 BLOCK_BYTES = 64 << 20
 _PIECES_AT_ONCE = 512
+_FILTER_BITS = 22
 
 LEAK_SCHEMA = (
     "doc_id bigint, doc_key bigint, item_id bigint, kind string, word bigint, "
@@ -47,6 +50,8 @@ class LeakCriteria:
     common subsequence has ``copy_order`` of the item's words, and a ``paraphrase`` if that has
     ``paraphrase_order`` and ``answer_share`` of the answer is there too. Items of under ``min_words``
     are too likely to occur by chance, and are not looked for.
+
+    Failing that, ``run_words`` consecutive words of an item are an ``excerpt``, whatever the cosine.
     """
 
     retrieval_share: float = 0.55
@@ -55,6 +60,11 @@ class LeakCriteria:
     paraphrase_order: float = 0.4
     answer_share: float = 0.6
     min_words: int = 8
+    run_words: int = 13
+
+    def __post_init__(self):
+        if not 1 <= self.run_words <= PIECE_WORDS // 4:
+            raise ValueError(f"run_words must be from 1 to {PIECE_WORDS // 4}, so that every run lies in one piece")
 
 
 def common_subsequence_length(one: list, other: list) -> int:
@@ -77,6 +87,13 @@ def _grid(words: Ragged, width: int) -> Ragged:
     return to_grid(Ragged(terms_of(words.values), words.bounds), width)
 
 
+def _overlapping(words: np.ndarray) -> list[np.ndarray]:
+    """Even pieces of the words, and one more from the middle of each to the middle of the next."""
+    pieces = np.array_split(words, -(-len(words) // PIECE_WORDS))
+    halves = [half for piece in pieces for half in np.array_split(piece, 2)]
+    return [np.concatenate(pair) for pair in pairwise(halves)]
+
+
 def _pieces(benchmark: DataFrame, answer: str | None, min_words: int) -> DataFrame:
     """``(item_id, words, answer)`` as word hashes. Without an answer, a piece's last quarter stands in."""
 
@@ -87,7 +104,7 @@ def _pieces(benchmark: DataFrame, answer: str | None, min_words: int) -> DataFra
                 (row, piece.tobytes(), answers.row(row).tobytes() or piece[len(piece) * 3 // 4 :].tobytes())
                 for row, size in enumerate(words.sizes.tolist())
                 if size >= max(min_words, 1)
-                for piece in np.array_split(words.row(row), -(-size // PIECE_WORDS))
+                for piece in _overlapping(words.row(row))
             ]
             if pieces:
                 rows, *hashed = map(pa.array, zip(*pieces))
@@ -116,6 +133,28 @@ def _fit_space(texts: DataFrame, pieces: DataFrame, rank: int) -> LatentSpace:
     return fit_latent_space(passages.union(materialize(pieces.mapInArrow(of_pieces, PASSAGE_SCHEMA), "items")), rank)
 
 
+class _RunIndex:
+    """Every run of ``width`` words in the ``chosen`` pieces, by its hash."""
+
+    def __init__(self, pieces: Ragged, chosen: np.ndarray, width: int):
+        runs = shingles(pieces, width)
+        holders = np.repeat(np.arange(len(chosen), dtype=np.int32), runs.sizes)
+        hashes, holders = runs.values[chosen[holders]], holders[chosen[holders]]
+        order = np.argsort(hashes)
+        self.width, self.hashes, self.holders = width, hashes[order], holders[order]
+        self.filter = np.zeros(1 << _FILTER_BITS, bool)
+        self.filter[hashes >> (64 - _FILTER_BITS)] = True
+
+    def find(self, texts: Ragged) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """The text, first word and piece of every occurrence."""
+        runs = shingles(texts, self.width)
+        places = np.flatnonzero(self.filter[runs.values >> (64 - _FILTER_BITS)])
+        first, end = (np.searchsorted(self.hashes, runs.values[places], side) for side in ("left", "right"))
+        places = np.repeat(places, end - first)
+        rows = np.searchsorted(runs.bounds, places, "right") - 1
+        return rows, places - runs.bounds[rows], self.holders[ranges(first, end - first)]
+
+
 class _BlockSearch:
     """Looks for one block of benchmark pieces in texts."""
 
@@ -130,6 +169,17 @@ class _BlockSearch:
         worst_overlap = np.minimum(np.minimum(PASSAGE_WORDS, sizes / 2) / np.sqrt(PASSAGE_WORDS * sizes), 0.5)
         self.least_cosine = (criteria.retrieval_share * worst_overlap * own_cosine).astype(np.float32)
         self.probes = latent / (own_cosine * self.least_cosine)[:, None]
+        self.indexes = [_RunIndex(self.words, sizes >= criteria.run_words, criteria.run_words)]
+
+    def _quotations(self, words: Ragged, grid: Ragged) -> dict[tuple[int, int], float]:
+        """The cosine of each passage with each piece of which a verbatim run starts in it."""
+        cosines = {}
+        for index in self.indexes:
+            rows, places, pieces = index.find(words)
+            passages, pieces = np.unique([grid.bounds[rows] + places // PASSAGE_WORDS, pieces], axis=1)
+            excess = (self.embed(grid.values[passages]) * self.probes[pieces]).sum(axis=1)
+            cosines.update(zip(zip(passages.tolist(), pieces.tolist()), (excess * self.least_cosine[pieces]).tolist()))
+        return cosines
 
     def _candidates(self, grid: np.ndarray) -> Iterator[tuple[int, int, float]]:
         """Each passage and piece whose cosine is high enough, with that cosine."""
@@ -145,14 +195,14 @@ class _BlockSearch:
         weights = self.idf[terms_of(wanted)]
         return float(weights[[word in present for word in wanted.tolist()]].sum() / weights.sum())
 
-    def _check(self, text: np.ndarray, word: int, piece: int) -> tuple[str, float, float, float] | None:
+    def _check(self, text: np.ndarray, word: int, piece: int, quoted: bool) -> tuple[str, float, float, float] | None:
         criteria, item, answer = self.criteria, self.words.row(piece), self.answers.row(piece)
 
         def around(reach: int) -> list[int]:
             return text[max(word - reach, 0) : word + PASSAGE_WORDS + reach].tolist()
 
         near = around(len(item) * 5 // 4)
-        if (word_share := self._share(item, set(near))) < criteria.word_share:
+        if (word_share := self._share(item, set(near))) < criteria.word_share and not quoted:
             return None
         order_share = common_subsequence_length(item.tolist(), near) / len(item)
         answer_share = self._share(answer, set(around(len(item) * 5 // 4 + len(answer))))
@@ -160,16 +210,18 @@ class _BlockSearch:
             return "copy", order_share, word_share, answer_share
         if order_share >= criteria.paraphrase_order and answer_share >= criteria.answer_share:
             return "paraphrase", order_share, word_share, answer_share
-        return None
+        return ("excerpt", order_share, word_share, answer_share) if quoted else None
 
     def leaks(self, batch: pa.RecordBatch) -> Iterator[tuple]:
         words = _words(batch["text"])
         grid = _grid(words, PASSAGE_WORDS)
         rows = np.repeat(np.arange(len(batch)), grid.sizes)
-        for passage, piece, cosine in self._candidates(grid.values):
+        quoted = self._quotations(words, grid)
+        retrieved = (found for found in self._candidates(grid.values) if found[:2] not in quoted)
+        for passage, piece, cosine in chain(retrieved, ((*pair, cosine) for pair, cosine in quoted.items())):
             row = rows[passage]
             word = (passage - grid.bounds[row]) * PASSAGE_WORDS
-            if leak := self._check(words.row(row), word, piece):
+            if leak := self._check(words.row(row), word, piece, (passage, piece) in quoted):
                 kind, *shares = leak
                 identity = (batch[name][row].as_py() for name in IDENTITY)
                 yield *identity, self.item_ids[piece], kind, word, cosine, *shares
@@ -199,8 +251,8 @@ def find_leaks(
     ``benchmark`` has ``item_id``, ``text`` and, if it is named, the column ``answer``; where an item has
     no answer, its closing words stand in. Case and punctuation are ignored. Null and empty texts leak
     nothing and are found nowhere, and repeated rows of either table count once. Of several leaks of an
-    item in a document, the one closest in order is given, then the earliest; ``word`` is where the
-    passage that retrieved it starts.
+    item in a document, an excerpt is given last, and otherwise the one closest in order, then the
+    earliest; ``word`` is where the passage that retrieved it starts.
     """
     texts = keyed_texts(documents)
     pieces = materialize(_pieces(benchmark, answer, criteria.min_words), "pieces")
@@ -212,7 +264,7 @@ def find_leaks(
     found = (_search_block(texts, block, space, criteria) for block in collected)
     leaks = reduce(DataFrame.union, found)
     details = F.struct(*leaks.drop(*IDENTITY, "item_id").columns)
-    best = F.max_by(details, F.struct("order_share", -leaks.word, details)).alias("best")
+    best = F.max_by(details, F.struct(leaks.kind != "excerpt", "order_share", -leaks.word, details)).alias("best")
     return leaks.groupBy(*IDENTITY, "item_id").agg(best).select(*IDENTITY, "item_id", "best.*")
 
 

@@ -62,6 +62,19 @@ def test_copies_and_paraphrases_are_found_and_clean_texts_left_alone(spark, monk
     assert paraphrases <= set(range(200, 300)) and len(paraphrases) >= 95
 
 
+def test_long_verbatim_parts_of_items_are_leaks(spark):
+    draw = random.Random(5)
+    parts = [(58, 14, 44), (58, 0, 40), (128, 29, 99), (128, 58, 71), (58, 20, 33), (58, 20, 32)] * 10
+    questions = [prose(draw, size) for size, _, _ in parts]
+    quotes = [["from", *words[start:end], "to"] for words, (_, start, end) in zip(questions, parts)]
+    table = documents(spark, enumerate(" ".join(prose(draw, 90) + words + prose(draw, 90)) for words in quotes))
+    items = [(number, " ".join(words), None) for number, words in enumerate(questions)]
+    leaks = decontamination.find_leaks(table, documents(spark, items, ITEM_SCHEMA)).collect()
+    expected = [(number, number) for number, (_, start, end) in enumerate(parts) if end - start >= 13]
+    assert len(leaks) == len(expected)
+    assert sorted((leak.doc_id, leak.item_id) for leak in leaks) == expected
+
+
 def test_odd_rows(spark, as_if_large):
     draw = random.Random(4)
     item, long_item = " ".join(prose(draw, 20)), prose(draw, 640)
