@@ -48,10 +48,11 @@ class LeakCriteria:
     It is a candidate if a passage has ``retrieval_share`` of the cosine that a copy would give at worst.
     It must then hold ``word_share`` of the item's words, weighed by idf. It is a ``copy`` if its longest
     common subsequence has ``copy_order`` of the item's words, and a ``paraphrase`` if that has
-    ``paraphrase_order`` and ``answer_share`` of the answer is there too. Items of under ``min_words``
-    are too likely to occur by chance, and are not looked for.
+    ``paraphrase_order`` and ``answer_share`` of the answer is there too. Failing that, ``run_words``
+    consecutive words of an item are an ``excerpt``, whatever the cosine.
 
-    Failing that, ``run_words`` consecutive words of an item are an ``excerpt``, whatever the cosine.
+    A few words easily come together by chance. A question of under ``min_words`` therefore counts only
+    with its answer, if it has one, and only word for word if the two together are still that short.
     """
 
     retrieval_share: float = 0.55
@@ -95,24 +96,27 @@ def _overlapping(words: np.ndarray) -> list[np.ndarray]:
 
 
 def _pieces(benchmark: DataFrame, answer: str | None, min_words: int) -> DataFrame:
-    """``(item_id, words, answer)`` as word hashes. Without an answer, a piece's last quarter stands in."""
+    """``(item_id, words, answer, brief)``, with word hashes. Without an answer, a piece's last quarter stands in.
+
+    An item is ``brief`` if it has under ``min_words`` words, counting those of its answer.
+    """
 
     def cut(batches: Batches) -> Batches:
         for batch in text_chunks(batches):
             words, answers = _words(batch["text"]), _words(batch["answer"])
+            brief = (words.sizes + answers.sizes < min_words).tolist()
             pieces = [
-                (row, piece.tobytes(), answers.row(row).tobytes() or piece[len(piece) * 3 // 4 :].tobytes())
-                for row, size in enumerate(words.sizes.tolist())
-                if size >= max(min_words, 1)
+                (row, piece.tobytes(), answers.row(row).tobytes() or piece[len(piece) * 3 // 4 :].tobytes(), brief[row])
+                for row in np.flatnonzero(words.sizes).tolist()
                 for piece in _overlapping(words.row(row))
             ]
             if pieces:
-                rows, *hashed = map(pa.array, zip(*pieces))
-                yield pa.record_batch([batch["item_id"].take(rows), *hashed], ["item_id", "words", "answer"])
+                rows, *fields = map(pa.array, zip(*pieces))
+                yield pa.record_batch([batch["item_id"].take(rows), *fields], ["item_id", "words", "answer", "brief"])
 
     answers = F.make_valid_utf8(F.col(answer).cast("string")) if answer else F.lit("")
     items = benchmark.select(F.col("item_id").cast("bigint"), whole_text().alias("text"), answers.alias("answer"))
-    return items.distinct().mapInArrow(cut, "item_id bigint, words binary, answer binary")
+    return items.distinct().mapInArrow(cut, "item_id bigint, words binary, answer binary, brief boolean")
 
 
 def _fit_space(texts: DataFrame, pieces: DataFrame, rank: int) -> LatentSpace:
@@ -160,7 +164,7 @@ class _BlockSearch:
 
     def __init__(self, pieces: pa.Table, space: LatentSpace, criteria: LeakCriteria):
         self.criteria, self.idf, self.embed = criteria, space.idf, space.embedder()
-        self.item_ids = pieces["item_id"].to_pylist()
+        self.item_ids, self.brief = pieces["item_id"].to_pylist(), pieces["brief"].to_pylist()
         self.words, self.answers = (from_binary(pieces[name], np.uint64) for name in ("words", "answer"))
         latent = self.embed(_grid(self.words, PIECE_WORDS).values)
         own_cosine = np.maximum(np.linalg.norm(latent, axis=1), 1e-6)
@@ -170,6 +174,8 @@ class _BlockSearch:
         self.least_cosine = (criteria.retrieval_share * worst_overlap * own_cosine).astype(np.float32)
         self.probes = latent / (own_cosine * self.least_cosine)[:, None]
         self.indexes = [_RunIndex(self.words, sizes >= criteria.run_words, criteria.run_words)]
+        short_sizes = np.unique(sizes[sizes < criteria.min_words]).tolist()
+        self.indexes += [_RunIndex(self.words, sizes == size, size) for size in short_sizes]
 
     def _quotations(self, words: Ragged, grid: Ragged) -> dict[tuple[int, int], float]:
         """The cosine of each passage with each piece of which a verbatim run starts in it."""
@@ -201,11 +207,15 @@ class _BlockSearch:
         def around(reach: int) -> list[int]:
             return text[max(word - reach, 0) : word + PASSAGE_WORDS + reach].tolist()
 
+        if self.brief[piece] and not quoted:
+            return None
         near = around(len(item) * 5 // 4)
         if (word_share := self._share(item, set(near))) < criteria.word_share and not quoted:
             return None
         order_share = common_subsequence_length(item.tolist(), near) / len(item)
-        answer_share = self._share(answer, set(around(len(item) * 5 // 4 + len(answer))))
+        answer_share = self._share(answer, set(around(max(len(item), criteria.min_words) * 5 // 4 + len(answer))))
+        if len(item) < criteria.min_words and answer_share < criteria.answer_share:
+            return None
         if order_share >= criteria.copy_order:
             return "copy", order_share, word_share, answer_share
         if order_share >= criteria.paraphrase_order and answer_share >= criteria.answer_share:

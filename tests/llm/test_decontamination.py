@@ -75,17 +75,30 @@ def test_long_verbatim_parts_of_items_are_leaks(spark):
     assert sorted((leak.doc_id, leak.item_id) for leak in leaks) == expected
 
 
+def test_short_questions_leak_with_their_answers_or_word_for_word(spark):
+    draw = random.Random(6)
+    question, answer = [f"q{number}" for number in range(7)], prose(draw, 30)
+    # Made-up benchmark items.
+    items = [(1, " ".join(question), " ".join(answer)), (2, "Name the red moon", None), (3, "Capital of Zorb?", "Quux")]
+    leaking = [(1, question + answer), (2, ["NAME the red, moon!"]), (3, ["capital of zorb? Answer: Quux"])]
+    clean = [question, ["name the moon red"], ["name the big red moon"], ["capital of zorb"], ["quux"]]
+    rows = leaking + list(enumerate(clean, 4))
+    rows = [(doc_id, " ".join(prose(draw, 47) + words + prose(draw, 40))) for doc_id, words in rows]
+    leaks = decontamination.find_leaks(documents(spark, rows), documents(spark, items, ITEM_SCHEMA), "solution")
+    assert sorted((leak.doc_id, leak.item_id) for leak in leaks.collect()) == [(1, 1), (2, 2), (3, 3)]
+
+
 def test_odd_rows(spark, as_if_large):
     draw = random.Random(4)
     item, long_item = " ".join(prose(draw, 20)), prose(draw, 640)
     items = [(1, item, None), (1, item, None), (None, item, None), (2, None, None), (3, "", ""), (4, "too short", None)]
     items += [(5, " ".join(long_item), None), (6, "«Élan» — 山水人天地玄黄宇宙洪荒", None)]
     leaking = [(1, " ".join(prose(draw, 200_000)) + f" {item}"), (2, item), (2, item), (None, item)]
-    leaking += [(3, " ".join(long_item[300:450])), (4, "élan山水人天地玄黄宇宙洪荒。")]
-    clean = [(2, "too short"), (5, None), (6, ""), (None, "?!")]
+    leaking += [(3, " ".join(long_item[300:450])), (4, "élan山水人天地玄黄宇宙洪荒。"), (2, "too short")]
+    clean = [(2, "short too"), (5, None), (6, ""), (None, "?!")]
     table, benchmark = documents(spark, leaking + clean), documents(spark, items, ITEM_SCHEMA)
     marked = decontamination.mark_contaminated(table, decontamination.find_leaks(table, benchmark))
-    expected = [(doc_id, True, ids) for (doc_id, _), ids in zip(leaking, [[None, 1]] * 4 + [[5], [6]])]
+    expected = [(doc_id, True, ids) for (doc_id, _), ids in zip(leaking, [[None, 1]] * 4 + [[5], [6], [4]])]
     expected += [(doc_id, False, []) for doc_id, _ in clean]
     assert_same_rows(marked.select("doc_id", "contaminated", "leaks.item_id"), expected)
     kept = decontamination.decontaminate(table, benchmark)
