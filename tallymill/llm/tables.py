@@ -1,19 +1,27 @@
-"""The stored tables of a training corpus, and the tokenizer that goes with them."""
+"""The stored tables of a training corpus, and the tokenizers that go with them."""
 
 import os
 
 from pyspark.sql import DataFrame, SparkSession
 
 from tallymill.llm.piece_model import PieceModel, load_piece_model
+from tallymill.llm.tokenizer_pair import TokenizerPair
 
+BYTE_LEVEL_FILE = "byte_bpe_50k.json"
 PIECE_MODEL_FILE = "piece_bpe_32k.model"
 
 
 def load_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
-    """Scan ``documents``, ``pages`` or ``benchmark``, each a Parquet file or a folder of them."""
+    """Scan ``documents``, ``pages``, ``embeddings`` or ``benchmark``, each a Parquet file or a folder of them."""
     return spark.read.parquet(f"{folder}/{name}.parquet")
 
 
 def default_piece_model(folder: str | None = None) -> PieceModel:
     """The 32,000-piece model in ``folder``, or in the one that ``TOKENIZER_DIR`` names."""
     return load_piece_model(os.path.join(folder or os.environ["TOKENIZER_DIR"], PIECE_MODEL_FILE))
+
+
+def default_tokenizer_pair(folder: str | None = None) -> TokenizerPair:
+    """The byte-level tokenizer of 50,000 entries and the 32,000-piece model, from the same folder."""
+    folder = folder or os.environ["TOKENIZER_DIR"]
+    return TokenizerPair.load(os.path.join(folder, BYTE_LEVEL_FILE), os.path.join(folder, PIECE_MODEL_FILE))
