@@ -4,6 +4,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallymill.llm import (
+    centroids,
     decontamination,
     exact_dedup,
     jaccard_join,
@@ -13,13 +14,15 @@ from tallymill.llm import (
     piece_codec,
     secret_ledger,
     substring_dedup,
+    token_alignment,
     warc,
 )
 from tallymill.llm.secret_rules import BASE_RULES
-from tallymill.llm.tables import default_piece_model, load_table
+from tallymill.llm.tables import default_piece_model, default_tokenizer_pair, load_table
 from tallymill.workspace import scratch_folder
 
 BOILERPLATE_DOCUMENTS = 10
+EMBEDDING_DIMENSIONS = 64
 
 
 def _texts(spark: SparkSession, sf_dir: str) -> DataFrame:
@@ -121,3 +124,25 @@ def repeated_passages(spark: SparkSession, sf_dir: str) -> DataFrame:
     documents = _texts(spark, sf_dir)
     cut = substring_dedup.cut_passages(documents, substring_dedup.repeated_passages(documents))
     return cut.select("document.doc_id", "repeated", "removed_words", "passages", F.col("kept_text").alias("text"))
+
+
+def embedding_clusters(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Give each embedding the nearest of 16 centroids after three rounds, and tell how tight the clusters are."""
+    found = centroids.cluster_embeddings(load_table(spark, sf_dir, "embeddings"), EMBEDDING_DIMENSIONS)
+    total = found.clusters.agg(F.when(F.every(F.isnotnull("inertia")), F.try_sum("inertia")))
+    clusters = found.clusters.select(
+        "cluster",
+        F.col("inertia").alias("cluster_inertia"),
+        total.scalar().alias("inertia"),
+        F.sha2(F.array_join(F.col("centroid").cast("array<string>"), ","), 256).alias("centroid_sha256"),
+    )
+    joined = found.assignments.join(F.broadcast(clusters), "cluster")
+    return joined.select("vec_id", "cluster", "distance", *clusters.columns[1:])
+
+
+def tokenizer_alignments(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Align each text's byte-level tokens with its SentencePiece tokens, and tell how typical its links are."""
+    aligned = token_alignment.align_tokens(_texts(spark, sf_dir), default_tokenizer_pair())
+    digest = F.when(F.col("n_groups") > 0, F.sha2("groups", 256)).otherwise("")
+    scored = token_alignment.score_links(aligned.withColumn("groups_sha256", digest).drop("groups"))
+    return scored.select("doc_id", "n_a", "n_b", "n_groups", "n_links", "n_best", "count_sum", "groups_sha256")

@@ -62,3 +62,37 @@ SELECT own.doc_id, own.n_shingles, min(met.doc_id) AS component_id
 FROM sizes own JOIN reached USING (row_no) JOIN sizes met ON met.row_no = reached.other
 GROUP BY own.row_no, own.doc_id, own.n_shingles
 """
+
+
+def _nearest(round_no: int) -> str:
+    return f"""assigned{round_no} AS MATERIALIZED (
+    SELECT vec_id, point, cluster,
+           list_sum([(point[i] - centroid[i]) * (point[i] - centroid[i]) FOR i IN range(1, 65)]) AS distance
+    FROM points, centroids{round_no} QUALIFY row_number() OVER (PARTITION BY row_no ORDER BY distance, cluster) = 1
+)"""
+
+
+def _moved(round_no: int) -> str:
+    return f"""centroids{round_no + 1} AS MATERIALIZED (
+    SELECT cluster, coalesce(mean, centroid) AS centroid FROM centroids{round_no} LEFT JOIN (
+        SELECT cluster, list(((total - (total % size + size) % size) // size)::BIGINT ORDER BY axis) AS mean FROM (
+            SELECT cluster, axis, sum(point[axis]) AS total, count(*) AS size
+            FROM (SELECT *, unnest(range(1, 65)) AS axis FROM assigned{round_no}) GROUP BY ALL
+        ) GROUP BY cluster
+    ) USING (cluster)
+)"""
+
+
+EMBEDDING_CLUSTERS = f"""
+WITH points AS MATERIALIZED (
+    SELECT row_number() OVER () AS row_no, vec_id, [floor(64 * x::DOUBLE)::BIGINT FOR x IN embedding] AS point
+    FROM embeddings WHERE len(embedding) = 64 AND len([x FOR x IN embedding IF isfinite(x)]) = 64
+), centroids0 AS MATERIALIZED (
+    SELECT (row_number() OVER (ORDER BY sha256('1:' || vec_id), point) - 1)::INTEGER AS cluster, point AS centroid
+    FROM points QUALIFY cluster < 16
+), {", ".join(f"{_nearest(round_no)}, {_moved(round_no)}" for round_no in range(3))}, {_nearest(3)}
+SELECT vec_id, cluster, distance::BIGINT AS distance,
+       (sum(distance) OVER (PARTITION BY cluster))::BIGINT AS cluster_inertia,
+       (sum(distance) OVER ())::BIGINT AS inertia, sha256(array_to_string(centroid, ',')) AS centroid_sha256
+FROM assigned3 JOIN centroids3 USING (cluster)
+"""

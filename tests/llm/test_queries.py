@@ -23,12 +23,14 @@ def stored(training_tables):
         (queries.exact_copies, queries_sql.EXACT_COPIES),
         (queries.boilerplate_lines, queries_sql.BOILERPLATE_LINES),
         (queries.near_copy_classes, queries_sql.NEAR_COPY_COMPONENTS),
+        (queries.embedding_clusters, queries_sql.EMBEDDING_CLUSTERS),
     ],
     ids=lambda value: getattr(value, "__name__", "sql"),
 )
 def test_query_matches_sql(spark, training_tables, query, statement):
     with duckdb.connect() as connection:
-        connection.read_parquet(f"{training_tables}/documents.parquet").create_view("documents")
+        for table in ("documents", "embeddings"):
+            connection.read_parquet(f"{training_tables}/{table}.parquet").create_view(table)
         actual, expected = query(spark, training_tables), connection.sql(statement)
         assert actual.columns == expected.columns
         assert_same_rows(actual, expected.fetchall())
