@@ -1,11 +1,13 @@
 """Comparisons and readers that the tests share."""
 
 import math
+from collections import Counter
 from pathlib import Path
 
 import duckdb
 import pyarrow as pa
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from tallymill.sources.tables import SCHEMAS
 
@@ -70,3 +72,32 @@ def written_text(folder) -> str:
 def plan_of(frame: DataFrame) -> str:
     """The frame's physical plan."""
     return frame._jdf.queryExecution().executedPlan().toString()
+
+
+def rows_per_task(frame: DataFrame) -> list[int]:
+    """How many rows each task of the frame's last stage yields, for those that yield any."""
+    return list(Counter(task for (task,) in frame.select(F.spark_partition_id()).collect()).values())
+
+
+def _metric_total(frame: DataFrame, operator: str, metric: str) -> int:
+    def total(node) -> int:
+        if node.nodeName() == "AdaptiveSparkPlan":
+            return total(node.executedPlan())
+        if node.nodeName().endswith("QueryStage"):
+            return total(node.plan())
+        counted = node.nodeName().endswith(operator) and node.metrics().contains(metric)
+        below = (total(node.children().apply(number)) for number in range(node.children().size()))
+        return sum(below, node.metrics().apply(metric).value() if counted else 0)
+
+    frame.collect()
+    return total(frame._jdf.queryExecution().executedPlan())
+
+
+def shuffled_rows(frame: DataFrame) -> int:
+    """Compute the frame, and return how many rows its shuffles wrote."""
+    return _metric_total(frame, "Exchange", "shuffleRecordsWritten")
+
+
+def joined_rows(frame: DataFrame) -> int:
+    """Compute the frame, and return how many rows its joins gave."""
+    return _metric_total(frame, "Join", "numOutputRows")

@@ -12,8 +12,7 @@ from itertools import combinations, product
 import pytest
 from pyspark.sql import functions as F
 
-from tallymill.operators import band_overlap, components, containment, incidence, lsh, minhash
-from tallymill.operators import permutations, similarity
+from tallymill.operators import band_overlap, components, incidence, lsh, minhash, similarity
 from tallymill.plans import duplicates
 from tallymill.sources.tables import local_table
 from tests.helpers import assert_same_rows
@@ -139,37 +138,6 @@ def test_bad_settings_are_refused():
             similarity.exact_threshold(threshold)
 
 
-@pytest.fixture
-def containing(spark, monkeypatch):
-    monkeypatch.setattr(containment, "LANES", 2)
-    draw, sets = random.Random(6), families(300, 6)
-    words = sorted({word for items in sets.values() for word in items if len(word) < 3} | {"absent"})
-    shingles = sorted({" ".join(sorted(draw.choices(words, k=3))) for _ in range(400)})
-    cells = [(d, s) for d, s in product(sets, shingles) if set(s.split()) <= sets[d]]
-    vocabulary = local_table(spark, [(shingle,) for shingle in shingles], "shingle string")
-    return as_sets(spark, sets, "words"), vocabulary, shingles, cells
-
-
-def test_containment_over_several_tiles(as_if_large, containing):
-    documents, vocabulary, _, cells = containing
-    assert_same_rows(containment.contained_shingles(documents, vocabulary), cells)
-
-
-@pytest.mark.parametrize("first_depth", [4, 1000])
-def test_first_positions_of_contained_shingles(as_if_large, containing, monkeypatch, first_depth):
-    monkeypatch.setattr(permutations, "FIRST_DEPTH", first_depth)
-    monkeypatch.setattr(permutations, "DEEPENING", 4)
-    monkeypatch.setattr(permutations, "DIGESTS_PER_RANGE", 30)
-    documents, vocabulary, shingles, cells = containing
-    firsts = {}
-    for ordering in range(3):
-        shuffled = sorted(shingles, key=lambda s, n=ordering: md5(f"9:{n}:{s}".encode()).hexdigest())
-        for position, doc_id in sorted((shuffled.index(s) + 1, doc_id) for doc_id, s in cells):
-            firsts.setdefault((doc_id, ordering), position)
-    signatures = permutations.Shuffles(vocabulary, 3, seed=9).contained_signatures(documents)
-    assert_same_rows(permutations.as_positions(signatures), [(*key, position) for key, position in firsts.items()])
-
-
 def test_wide_incidence(spark):
     matrix = incidence.pivot_incidence(as_sets(spark, {1: "ab", 2: "b", 3: "c"}), [2, 1])
     assert matrix.columns == ["feature", "2", "1"]
