@@ -10,6 +10,7 @@ from tallymill.jobs import duplicates as duplicate_jobs
 from tallymill.jobs import meters as meter_jobs
 from tallymill.jobs import news as news_jobs
 from tallymill.jobs.refresh import run_archive_refresh
+from tallymill.jobs.repack import run_delivery_repack
 from tallymill.queries import archive, articles, duplicates, meters, news, popularity, streams
 from tallymill.session import build_session
 from tallymill.streaming import ingest
@@ -22,6 +23,7 @@ JOBS = {
     "archive-extract": archive_jobs.run_archive_extract,
     "archive-upsert": archive_jobs.run_archive_upsert,
     "archive-refresh": run_archive_refresh,
+    "delivery-repack": run_delivery_repack,
     "document-clean": archive_jobs.run_document_clean,
     "containment-candidates": duplicate_jobs.run_containment_candidates,
     "word-candidates": duplicate_jobs.run_word_candidates,

@@ -38,6 +38,14 @@ def split_records(text: Column, tag: str) -> Column:
     return F.regexp_extract_all(text, F.lit(f"(?i)<{tag}{_ATTRIBUTES}{_until_closed(tag)}"), 0)
 
 
+def record_offset(content: Column, tag: str) -> Column:
+    """How many raw bytes, invalid ones included, come before the first opening ``tag``; null without one."""
+    lead = F.get(F.regexp_extract_all(decode_utf8(content), F.lit(rf"(?is)\A(.*?)<{tag}{_ATTRIBUTES}"), 1), 0)
+    # Decoding drops no "<", so the tag's is the same one by count in the raw bytes.
+    brackets = F.regexp_count(lead, F.lit("<")) + 1
+    return F.octet_length(F.call_function("substring_index", content.cast("string"), F.lit("<"), brackets))
+
+
 def attribute(record: Column, name: str) -> Column:
     """The value of an attribute of the record's opening tag; null if it has none."""
     pattern = rf'(?i)\A(?:[^">]*+"[^"]*+")*?[^">]*\s{name}\s*=\s*"([^"]*)"'

@@ -17,6 +17,8 @@ _INTEGER = "[+-]?[0-9]+"
 _DECIMAL = "[0-9.eE+-]++"
 _YEAR = "(?!0000)[0-9]{4}"
 _CLOCK = "[0-9]{2}:[0-9]{2}:[0-9]{2}"
+_ISO_DATE = _YEAR + "-[0-9]{2}-[0-9]{2}"
+_ISO_CLOCK = r"[T ][0-9]{2}:[0-9]{2}(?::[0-9]{2}(?:\.[0-9]{1,6})?)?"
 
 
 def _shaped(text: Column, shape: str, padded: bool = False) -> Column:
@@ -29,6 +31,16 @@ def parse_integer(text: Column, padded: bool = False) -> Column:
     return _shaped(text, _INTEGER, padded).try_cast("bigint")
 
 
+def parse_wide_integer(text: Column) -> Column:
+    """Read an integer of up to 38 digits."""
+    return _shaped(text, _INTEGER).try_cast("decimal(38,0)")
+
+
+def parse_boolean(text: Column) -> Column:
+    """Read "true" or "false", in any case."""
+    return _shaped(text, "(?i:true|false)").try_cast("boolean")
+
+
 def parse_decimal(text: Column, data_type: str = "double", padded: bool = False) -> Column:
     """Read a finite decimal number, with or without an exponent, as a double or a float."""
     number = _shaped(text, _DECIMAL, padded).try_cast(data_type)
@@ -38,7 +50,22 @@ def parse_decimal(text: Column, data_type: str = "double", padded: bool = False)
 
 def parse_timestamp(text: Column) -> Column:
     """Read a real ``yyyy-MM-dd HH:mm:ss`` wall-clock time."""
-    return _shaped(text, f"{_YEAR}-[0-9]{{2}}-[0-9]{{2}} {_CLOCK}").try_cast("timestamp_ntz")
+    return _shaped(text, f"{_ISO_DATE} {_CLOCK}").try_cast("timestamp_ntz")
+
+
+def parse_iso_date(text: Column) -> Column:
+    """Read a real ``yyyy-MM-dd`` date."""
+    return _shaped(text, _ISO_DATE).try_cast("date")
+
+
+def parse_iso_time(text: Column) -> Column:
+    """Read an ISO 8601 wall-clock time, to the day, minute, second or microsecond."""
+    return _shaped(text, f"{_ISO_DATE}(?:{_ISO_CLOCK})?").try_cast("timestamp_ntz")
+
+
+def parse_iso_instant(text: Column) -> Column:
+    """Read an ISO 8601 time that ends in ``Z`` or an offset."""
+    return _shaped(text, f"{_ISO_DATE}{_ISO_CLOCK}(?:Z|[+-][0-9]{{2}}:[0-9]{{2}})").try_cast("timestamp_ltz")
 
 
 def parse_day_first(day: Column, clock: Column) -> Column:

@@ -10,7 +10,7 @@ from tallymill.operators import frequency
 from tallymill.operators.layout import spread
 from tallymill.plans import articles as plans
 from tallymill.session import run_together
-from tallymill.sources.delimited import read_csv_inferred
+from tallymill.sources.inference import read_csv_inferred
 from tallymill.sources.sinks import read_report, write_lines
 from tallymill.workspace import materialize
 
@@ -77,7 +77,8 @@ def run_article_report(
 ) -> DataFrame:
     """Turn a folder of article CSV into word counts, publication shares and keyword matches.
 
-    The result has ``(report, line)`` for every line of the count and share reports.
+    The result has ``(report, line)`` for every line of the count and share reports. An author's name is
+    written as it is, so a line break in it (LF, CR or CRLF) starts another line.
     """
     articles = materialize(spread(read_articles(spark, source)), "articles")
 
@@ -93,7 +94,7 @@ def run_article_report(
         partial(write_keyword_matches, articles, output, keyword),
     )
     reports = (
-        read_report(spark, f"{output}/{name}").select(F.lit(name).alias("report"), "line")
+        read_report(spark, f"{output}/{name}", line_end=None).select(F.lit(name).alias("report"), "line")
         for name in (*COUNT_REPORTS, *SHARE_REPORTS)
     )
     return reduce(DataFrame.union, reports)

@@ -15,9 +15,9 @@ from tallymill.plans import news, popularity
 from tallymill.session import run_together
 from tallymill.sources import filesystem
 from tallymill.sources.delimited import read_csv, read_header
-from tallymill.sources.files import source_file_name
 from tallymill.sources.merge_table import MergeTable
 from tallymill.sources.sinks import write_csv, write_lines, write_table
+from tallymill.sources.splits import source_file_name
 from tallymill.sources.tables import SCHEMAS, local_table
 from tallymill.workspace import materialize
 

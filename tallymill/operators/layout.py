@@ -7,7 +7,8 @@ from pyspark.sql import DataFrame, SparkSession
 BYTES_PER_TASK = 32 << 20
 
 
-def _stored_bytes(scan: DataFrame) -> int:
+def stored_bytes(scan: DataFrame) -> int:
+    """The size of the files behind ``scan``."""
     return int(str(scan._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))
 
 
@@ -22,31 +23,38 @@ def shuffle_partitions(spark: SparkSession) -> int:
     return int(initial or spark.conf.get("spark.sql.shuffle.partitions"))
 
 
+def split_bytes(scan: DataFrame) -> int:
+    """About how large the splits are into which Spark cuts the files behind ``scan``."""
+    settings = scan.sparkSession._jsparkSession.sessionState().conf()
+    per_core = stored_bytes(scan) // core_count(scan.sparkSession)
+    return min(settings.filesMaxPartitionBytes(), max(settings.filesOpenCostInBytes(), per_core))
+
+
 def task_count(scan: DataFrame) -> int:
     """One task per core, or more if the files behind ``scan`` are too large for that."""
-    return max(core_count(scan.sparkSession), math.ceil(_stored_bytes(scan) / BYTES_PER_TASK))
+    return max(core_count(scan.sparkSession), math.ceil(stored_bytes(scan) / BYTES_PER_TASK))
 
 
 def spread(scan: DataFrame) -> DataFrame:
     """Deal out the rows of a scan that has too few splits; any other is left unshuffled.
 
     A few megabytes of compressed text are one split to Spark but many seconds of tokenizing, and a
-    file that cannot be split, such as CSV with quoted line breaks, is one split however large it is.
+    file that cannot be split, such as a gzipped one, is one split however large it is.
     """
-    size, tasks = _stored_bytes(scan), task_count(scan)
+    size, tasks = stored_bytes(scan), task_count(scan)
     if size < core_count(scan.sparkSession) * BYTES_PER_TASK:
         return scan.repartition(tasks)
-    split_bytes = scan.sparkSession._jsparkSession.sessionState().conf().filesMaxPartitionBytes()
+    largest = scan.sparkSession._jsparkSession.sessionState().conf().filesMaxPartitionBytes()
     splits = scan._jdf.queryExecution().toRdd().getNumPartitions()
-    return scan.repartition(tasks) if size > 2 * splits * split_bytes else scan
+    return scan.repartition(tasks) if size > 2 * splits * largest else scan
 
 
 def gather(scan: DataFrame) -> DataFrame:
     """Let each task read a full share of a scan's files, for work that gains from seeing many rows."""
-    return scan.coalesce(min(_stored_bytes(scan) // BYTES_PER_TASK + 1, 2**31 - 1))
+    return scan.coalesce(min(stored_bytes(scan) // BYTES_PER_TASK + 1, 2**31 - 1))
 
 
 def fits_broadcast(scan: DataFrame) -> bool:
     """Tell whether the files behind ``scan`` are within the session's broadcast threshold."""
     settings = scan.sparkSession._jsparkSession.sessionState().conf()
-    return _stored_bytes(scan) <= settings.autoBroadcastJoinThreshold()
+    return stored_bytes(scan) <= settings.autoBroadcastJoinThreshold()

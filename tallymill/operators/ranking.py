@@ -1,4 +1,4 @@
-"""Top-k and gapless numbering, without sending a whole group or table through one task."""
+"""Top-k, gapless numbering and running totals, without sending a whole group or table through one task."""
 
 from collections.abc import Sequence
 from itertools import accumulate
@@ -6,6 +6,7 @@ from itertools import accumulate
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from tallymill.operators.skew import salted_join
 from tallymill.workspace import materialize
 
 Order = Sequence[Column | str]
@@ -39,18 +40,45 @@ def top_rows(frame: DataFrame, order: Order, count: int, name: str = "place") ->
     return frame.orderBy(*order).limit(count).select(place.alias(name), "*")
 
 
+def _sorted_ranges(frame: DataFrame, order: Order, weight: Column) -> tuple[DataFrame, Column, int]:
+    """The rows with their ``_slot`` in a distributed sort, the weight before a row's range, and that of all.
+
+    The weights are one integer per partition. The sorted rows are written first, because range bounds come
+    from a sample and would differ if they were computed again.
+    """
+    placed = materialize(frame.orderBy(*order).withColumn("_slot", F.monotonically_increasing_id()), "numbered")
+    weights = dict(placed.groupBy(_range_no()).agg(F.sum(weight)).collect())
+    starts = [0, *accumulate(weights.get(index, 0) for index in range(max(weights, default=0) + 1))]
+    return placed, F.expr(f"array({', '.join(f'{first}L' for first in starts)})")[_range_no()], starts[-1]
+
+
+def _range_no() -> Column:
+    return F.shiftright("_slot", ROW_BITS).cast("int")
+
+
 def number_rows(frame: DataFrame, order: Order, name: str) -> tuple[DataFrame, int]:
     """Number the rows from 0, without gaps, by a unique sort key; also return how many there are.
 
-    Each range of a distributed sort numbers its own rows, and the sizes of the ranges before it,
-    one integer per partition, shift them into place. The sorted rows are written first, because
-    range bounds come from a sample and would differ if they were computed again.
+    Each range of a distributed sort numbers its own rows, and the sizes of the ranges before it shift them
+    into place.
     """
-    placed = frame.orderBy(*order).withColumn("_slot", F.monotonically_increasing_id())
-    placed = materialize(placed, "numbered")
-    part = F.shiftright("_slot", ROW_BITS).cast("int")
-    sizes = dict(placed.groupBy(part).count().collect())
-    starts = [0, *accumulate(sizes.get(index, 0) for index in range(max(sizes, default=0) + 1))]
-    start = F.expr(f"array({', '.join(f'{first}L' for first in starts)})")[part]
-    number = start + F.col("_slot").bitwiseAND((1 << ROW_BITS) - 1)
-    return placed.withColumn(name, number).drop("_slot"), starts[-1]
+    placed, start, count = _sorted_ranges(frame, order, F.lit(1))
+    return placed.withColumn(name, start + F.col("_slot").bitwiseAND((1 << ROW_BITS) - 1)).drop("_slot"), count
+
+
+def number_within(frame: DataFrame, groups: Sequence[str], order: Order, name: str, size: str) -> DataFrame:
+    """Number the rows of each group from 1 by a unique sort key, and add the group's ``size``.
+
+    Unlike a window, it spreads a large group over tasks. The ``groups`` columns must not be null.
+    """
+    numbered, _ = number_rows(frame, [*groups, *order], name)
+    extents = numbered.groupBy(*groups).agg(F.min(name).alias("_first"), F.count("*").alias(size))
+    placed = salted_join(numbered, materialize(extents, "groups"), groups, size, name)
+    return placed.select(*frame.columns, (F.col(name) - F.col("_first") + 1).alias(name), size)
+
+
+def total_before(frame: DataFrame, order: Order, amount: str, name: str) -> DataFrame:
+    """Add the sum of the non-null integer ``amount`` over all rows that come earlier by a unique sort key."""
+    placed, start, _ = _sorted_ranges(frame, order, F.col(amount))
+    so_far = F.sum(amount).over(Window.partitionBy(_range_no()).orderBy("_slot"))
+    return placed.withColumn(name, start + so_far - F.col(amount)).drop("_slot")

@@ -5,8 +5,10 @@ from pyspark.sql import functions as F
 
 from tallymill.functions import text
 from tallymill.jobs import archive as jobs
+from tallymill.jobs.repack import repack_deliveries
 from tallymill.plans import archive
 from tallymill.sources.files import read_tagged_records, read_text_files
+from tallymill.sources.listing import list_files
 from tallymill.sources.replay import replay_as_csv, replay_as_files
 from tallymill.sources.tables import load_corpus, load_table
 from tallymill.workspace import scratch_folder
@@ -45,6 +47,17 @@ def archive_document_upsert(spark: SparkSession, sf_dir: str) -> DataFrame:
     return store.outcomes(1)
 
 
+def archive_file_listing(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """List the tagged files with their sizes, empty ones included, without opening any."""
+    return list_files(spark, _delivery(spark, sf_dir)).drop("folder")
+
+
+def delivery_repack_run(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Repack the CSV and the tagged deliveries into files of a megabyte, and trace every record to its source."""
+    news = replay_as_files(load_table(spark, sf_dir, "news_files"))
+    return repack_deliveries(spark, news, _delivery(spark, sf_dir), scratch_folder(spark, "packs"))
+
+
 def scan_csv_quoted(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Read the documents from CSV with quotes, backslash escapes and quoted line breaks."""
     source = replay_as_csv(_documents(spark, sf_dir), escape=jobs.BACKSLASH)

@@ -80,3 +80,31 @@ FILE_ACCOUNTS = f"""
            count(*) FILTER (title = '') AS without_title,
            sum(len(regexp_extract_all(body, '[A-Za-z+]+')))::BIGINT AS body_words
     FROM ({_DELIVERY}) GROUP BY file_name"""
+
+FILE_SIZES = "SELECT file_name, octet_length(content) AS byte_count FROM archive_files"
+
+# A file is a sequence of matches of its feed's pattern, each of bytes to skip (group 1) and a record (group 2).
+_CSV_STEP = r'((?:\r?\n)*)((?:"[^"]*"|\r*[^"\r\n])*)'
+_TAGGED_STEP = r"(?is)(.*?)(<¿*R¿*E¿*C¿*(?:\s[^>]*)?>.*?(?:<¿*/¿*R¿*E¿*C[\s¿]*>|$))"
+
+# The content with FF for every invalid byte. It is spelled with a letter per byte, and FF as ¿.
+_MARKED = rf"unhex(regexp_replace(hex(content) || 'FF', '((?:{_WELL_FORMED})*)..', '\1FF', 'g')[:-3])"
+
+REPACKED_RECORDS = rf"""
+    WITH files AS (
+        SELECT feed, pattern, file_name, regexp_replace(
+                   (content::VARCHAR).replace('\x0A', chr(10)).replace('\x0D', chr(13)).replace('\x09', chr(9))
+                                     .replace('\x22', '"').replace('\xFF', '¿'), '\\x..', '?', 'g') AS letter_per_byte
+        FROM (SELECT 'news' AS feed, '{_CSV_STEP}' AS pattern, file_name, encode(content) AS content FROM news_files
+              UNION ALL SELECT 'archive', '{_TAGGED_STEP}', file_name, {_MARKED} FROM archive_files)),
+    steps AS (
+        SELECT feed, file_name, length(unnest(skipped)) AS lead, length(unnest(records)) AS byte_count,
+               unnest(range(len(records))) + (feed = 'archive')::INT AS record_no
+        FROM (SELECT *, regexp_extract_all(letter_per_byte, pattern, 1) AS skipped,
+                     regexp_extract_all(letter_per_byte, pattern, 2) AS records FROM files)),
+    located AS (
+        SELECT *, sum(lead + byte_count) OVER (PARTITION BY feed, file_name ORDER BY record_no) AS end_byte FROM steps)
+    SELECT feed, file_name, record_no, (end_byte - byte_count)::BIGINT AS start_byte, byte_count,
+           (sum(byte_count) OVER (PARTITION BY feed ORDER BY file_name, record_no) - byte_count)::BIGINT AS bytes_before,
+           bytes_before // 1048576 AS pack_no
+    FROM located WHERE record_no > 0 AND byte_count > 0"""

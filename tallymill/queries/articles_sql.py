@@ -60,8 +60,8 @@ REPORT_LINES = f"""{_WITH}
            concat_ws(' ', publish_day, {_percent("count(*)", "(SELECT count(*) FROM articles)")})
     FROM dated GROUP BY publish_day
     UNION ALL
-    SELECT 'author_share', concat_ws(' ', publish_day, coalesce(name, 'None'),
-                                     {_percent("sum(article_count)", "day_total")})
+    SELECT 'author_share', unnest(regexp_split_to_array(concat_ws(
+        ' ', publish_day, coalesce(name, 'None'), {_percent("sum(article_count)", "day_total")}), '\\r\\n?|\\n'))
     FROM (SELECT *, nullif(author, '') AS name FROM ({AUTHOR_COUNTS}))
     GROUP BY publish_day, name, day_total"""
 

@@ -11,7 +11,8 @@ from tallymill.operators import cooccurrence, frequency
 from tallymill.operators.ranking import top_rows
 from tallymill.plans import news
 from tallymill.session import run_together
-from tallymill.sources.delimited import infer_column_types, read_csv
+from tallymill.sources.delimited import read_csv
+from tallymill.sources.inference import infer_column_types
 from tallymill.sources.replay import replay_as_csv, replay_as_files
 from tallymill.sources.sinks import write_csv
 from tallymill.sources.tables import load_corpus, load_table

@@ -1,9 +1,10 @@
 """Spark sessions for the command line and for local work, and concurrent jobs within one."""
 
+import sys
 from collections.abc import Callable
 from concurrent.futures import ThreadPoolExecutor
 
-from pyspark import inheritable_thread_target
+from pyspark import cloudpickle, inheritable_thread_target
 from pyspark.sql import SparkSession
 
 _DEFAULTS = {
@@ -42,6 +43,11 @@ def local_session(
     )
 
 
+def travels_with_tasks(module: str) -> None:
+    """Send a module's functions along with the tasks that call them, so that executors need not have it."""
+    cloudpickle.register_pickle_by_value(sys.modules[module])
+
+
 def run_together(spark: SparkSession, *steps: Callable[[], object]) -> list:
     """Run independent steps as concurrent Spark jobs and return their results in order.
 

@@ -1,15 +1,19 @@
-"""Readers for headered delimited text, and type inference over all of its values."""
+"""Readers for headered delimited text.
+
+Spark gives a file with quoted line breaks to one task, however large it is. Here a large file is cut into
+records by all tasks (see :mod:`.splits`), and Spark's own parser then reads the fields of each record.
+"""
 
 from collections.abc import Sequence
 
 from pyspark.errors import AnalysisException
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import IntegerType, LongType, StringType, StructField, StructType
+from pyspark.sql.types import StringType, StructField, StructType
 
-from tallymill.functions.parsing import parse_decimal, parse_integer, parse_timestamp
 from tallymill.functions.text import drop_carriage_return
-from tallymill.sources.files import Reader, source_file_name
+from tallymill.sources.files import Reader
+from tallymill.sources.splits import Paths, RecordFormat, cut_records, large_files, source_file_name
 
 MALFORMED = "malformed_record"
 
@@ -42,94 +46,82 @@ def read_unquoted(spark: SparkSession, path: str, names: Sequence[str], sep: str
     return _without_line_end(scan, names)
 
 
+def csv_format(escape: str = '"') -> RecordFormat:
+    """Records that end in the first LF outside quotes. Only a quote at the start of a field opens any."""
+    escaped = f"\\x{{{ord(escape):x}}}"
+    quoted = '(?:[^"]++|"")*+' if escape == '"' else f'(?:[^"{escaped}]++|{escaped}.?)*+'
+    field = f'(?:"{quoted}"|(?!"))[^,]*+'
+    return RecordFormat(
+        "\n",
+        closes_first=lambda line: ~line.contains('"') | line.rlike(rf"(?s)\A{field}(?:,{field})*+\z"),
+        closes_later=lambda line: line.contains('"') & line.rlike(rf'(?s)\A{quoted}"[^,]*+(?:,{field})*+\z'),
+        is_blank=lambda line: line.isin("", "\r"),
+    )
+
+
+def record_text(content: Column) -> Column:
+    """A record of :func:`csv_format` without its closing LF or CRLF, and otherwise byte for byte."""
+    text = content.cast("string")
+    line_end = F.when(text.endswith("\r\n"), 2).when(text.endswith("\n"), 1).otherwise(0)
+    return F.substring(content, F.lit(1), F.octet_length(content) - line_end).cast("string")
+
+
+def _read_quoted(reader: Reader, path: Paths, schema: StructType | str, named: bool, **options: str) -> DataFrame:
+    """The rows that Spark's reader of multi-line CSV gives with these options, after ``file_name`` if ``named``."""
+    scan = reader.schema(schema).options(header=True, multiLine=True, **options).csv(path)
+    columns = [source_file_name(), "*"] if named else ["*"]
+    is_large = None if scan.isStreaming else large_files(scan, path)
+    if is_large is None:
+        return scan.select(columns)
+
+    spark = scan.sparkSession
+    in_files = len(scan.columns) - len(spark.read.text(path).columns[1:])
+    fields, partitions = scan.schema[:in_files], scan.schema[in_files:]
+    records = cut_records(spark, path, csv_format(options["escape"]), is_large, partitions.fields)
+    raw, text = F.col("content").cast("string"), record_text(F.col("content"))
+    if "lineSep" in options:
+        text = F.when(raw.endswith("\r\n"), F.concat(text, F.lit("\r"))).otherwise(text)
+    else:
+        # Where Spark detects CRLF as the line end, it reads a CRLF within quotes as LF.
+        text = F.when(raw.endswith("\r\n"), F.replace(text, F.lit("\r\n"), F.lit("\n"))).otherwise(text)
+    refusal = F.raise_error(F.concat("file_name", F.lit(" must end its lines in LF or CRLF")))
+    body = records.where(F.when(F.col("record_no") > 0, True).when(raw.rlike("\r[^\n]"), refusal))
+    row = F.from_csv(text, fields.toDDL(), options | {"lineSep": "\n"})
+    # An array of one row keeps Catalyst from parsing the record again for each column that a filter names.
+    parsed = body.select("file_name", "partition", F.explode(F.array(row)).alias("row"))
+    parsed = parsed.select(*["file_name"] * named, "row.*", *["partition.*"] * bool(partitions))
+    return scan.where(~is_large).select(columns).union(parsed)
+
+
 def read_csv(
-    spark: SparkSession,
-    path: str | list[str],
-    schema: StructType | str,
-    escape: str = '"',
-    keep_quoted_empty: bool = False,
+    spark: SparkSession, path: Paths, schema: StructType | str, escape: str = '"', keep_quoted_empty: bool = False
 ) -> DataFrame:
-    """Read headered UTF-8 CSV whose quoted fields may hold line breaks.
+    """Read headered UTF-8 CSV whose quoted fields may hold line breaks. Large files are split between tasks.
 
     ``escape`` is the character that protects a quote inside quotes. Empty fields are null, but with
     ``keep_quoted_empty`` a pair of quotes is empty text.
     """
     null = _NO_SUCH_TEXT if keep_quoted_empty else ""
-    return spark.read.schema(schema).csv(path, header=True, multiLine=True, escape=escape, nullValue=null)
+    return _read_quoted(spark.read, path, schema, named=False, escape=escape, nullValue=null)
 
 
 def read_header(spark: SparkSession, path: str) -> list[str]:
-    """Return the column names in the first line of a folder's CSV files; none if it has no file."""
+    """Return the column names in the first record of a folder's CSV files; none if it has no file."""
     try:
-        return spark.read.csv(path, header=True, escape='"', recursiveFileLookup=True).columns
+        return spark.read.csv(path, header=True, multiLine=True, escape='"', recursiveFileLookup=True).columns
     except AnalysisException as error:
         if error.getCondition() != "UNABLE_TO_INFER_SCHEMA":
             raise
         return []
 
 
-def read_csv_inferred(spark: SparkSession, path: str, verbatim: Sequence[str] = ()) -> DataFrame:
-    """Read headered CSV with types inferred from its values.
-
-    Columns named in ``verbatim`` stay text even if all their values look like numbers or dates.
-    Integers are always 64-bit, so that the schema does not change as ids grow.
-    """
-    inferred = spark.read.csv(path, header=True, multiLine=True, escape='"', inferSchema=True)
-    schema = StructType()
-    for field in inferred.schema:
-        widened = LongType() if field.dataType == IntegerType() else field.dataType
-        schema.add(field.name, StringType() if field.name.lower() in verbatim else widened)
-    return read_csv(spark, path, schema)
-
-
 def read_csv_records(reader: Reader, folder: str, names: Sequence[str]) -> DataFrame:
     """Read quoted CSV as text, keeping line breaks inside quotes byte for byte.
 
-    The result has ``file_name``, the named columns and ``malformed_record``: the raw text of a
-    record with too few or too many fields, otherwise null. Empty lines are skipped.
-    """
-    scan = reader.schema(text_schema([*names, MALFORMED])).csv(
-        folder,
-        header=True,
-        multiLine=True,
-        escape='"',
-        lineSep="\n",
-        columnNameOfCorruptRecord=MALFORMED,
-    )
-    empty_line = F.col(MALFORMED).eqNullSafe("") & scan[0].eqNullSafe("\r")
-    return _without_line_end(scan.select(source_file_name(), "*").where(~empty_line), names[-1:])
-
-
-def infer_column_types(spark: SparkSession, folder: str) -> DataFrame:
-    """Return ``(column_no, column_name, value_count, inferred_type)`` for a folder of CSV files.
-
-    A column gets the first of bigint, double and timestamp that fits every one of its non-empty
-    values in the well-formed records, and otherwise string. Nothing is trimmed or sampled.
+    The result has ``file_name``, the named columns and ``malformed_record``: the raw text of a record with too
+    few or too many fields, otherwise null. Empty lines are skipped. A batch read splits large files.
     """
-    header = read_header(spark, folder)
-    if not header:
-        return spark.createDataFrame(
-            [], "column_no int, column_name string, value_count bigint, inferred_type string"
-        )
-    cells = [f"cell_{number}" for number in range(len(header))]
-    records = read_csv_records(spark.read, folder, cells).where(F.col(MALFORMED).isNull())
-
-    def describe(number: int, name: str):
-        cell = F.col(cells[number])
-        values = F.count(cell)
-        inferred = (
-            F.when(values == 0, "string")
-            .when(F.count(parse_integer(cell)) == values, "bigint")
-            .when(F.count(parse_decimal(cell)) == values, "double")
-            .when(F.count(parse_timestamp(cell)) == values, "timestamp")
-            .otherwise("string")
-        )
-        return F.struct(
-            F.lit(number + 1).alias("column_no"),
-            F.lit(name).alias("column_name"),
-            values.alias("value_count"),
-            inferred.alias("inferred_type"),
-        )
-
-    columns = F.array(*(describe(number, name) for number, name in enumerate(header)))
-    return records.agg(columns.alias("columns")).select(F.inline("columns"))
+    options = {"escape": '"', "lineSep": "\n", "columnNameOfCorruptRecord": MALFORMED}
+    rows = _read_quoted(reader, folder, text_schema([*names, MALFORMED]), named=True, **options)
+    empty_line = F.col(MALFORMED).eqNullSafe("") & rows[1].eqNullSafe("\r")
+    return _without_line_end(rows.where(~empty_line), names[-1:])

@@ -6,33 +6,20 @@ from pyspark.sql.streaming import DataStreamReader
 
 from tallymill.functions.markup import decode_utf8, split_records
 from tallymill.functions.text import drop_carriage_return
-from tallymill.sources.tables import local_table
+from tallymill.sources.listing import list_files
+from tallymill.sources.splits import RecordFormat, cut_records, large_files, source_file_name
 
 Reader = DataFrameReader | DataStreamReader
 
 
-def _unescape(name: Column) -> Column:
-    # Spark reports names as URI paths, in which a plus sign is not a space.
-    return F.url_decode(F.replace(name, F.lit("+"), F.lit("%2B")))
-
-
-def source_file_name() -> Column:
-    """The name of the file that a row of a file scan came from, as ``file_name``."""
-    return _unescape(F.col("_metadata.file_name")).alias("file_name")
-
-
 def read_whole_files(spark: SparkSession, folder: str) -> DataFrame:
-    """Return ``(file_name, content)`` for every file of a folder, empty files included.
+    """Return ``(file_name, content)`` for every file under a folder, empty files included.
 
-    Spark's scans skip empty files, so these are taken from the listing that planned the scan.
-    Finding them compares names only; no content is shuffled.
+    Spark's scans skip empty files, so those come from a listing. Nothing is shuffled or collected.
     """
-    scan = spark.read.format("binaryFile").load(folder)
-    listed = local_table(spark, [(path,) for path in scan.inputFiles()], "path string")
-    names = listed.select(_unescape(F.substring_index("path", "/", -1)).alias("file_name"))
-    files = scan.select(source_file_name(), "content")
-    empty = names.join(files.select("file_name"), "file_name", "left_anti")
-    return files.unionByName(empty.withColumn("content", F.lit(b"")))
+    scan = spark.read.format("binaryFile").load(folder, recursiveFileLookup=True)
+    empty = list_files(spark, folder).where("byte_count = 0").select("file_name", F.lit(b""))
+    return scan.select(source_file_name(), "content").union(empty)
 
 
 def read_text_files(spark: SparkSession, folder: str) -> DataFrame:
@@ -51,23 +38,32 @@ def read_lines(reader: Reader, folder: str) -> DataFrame:
     return scan.select(source_file_name(), drop_carriage_return(F.col("value")).alias("line"))
 
 
+def tagged_format(tag: str) -> RecordFormat:
+    """Stretches that end in a closing ``tag`` of any letter case. Each holds one record at most."""
+
+    def closes(piece: Column) -> Column:
+        return decode_utf8(piece).rlike(rf"(?i)</{tag}\s*\z")
+
+    return RecordFormat(">", closes, closes)
+
+
 def read_tagged_records(reader: Reader, folder: str, tag: str, ordered: bool = False) -> DataFrame:
     """Return ``(file_name, record)`` for every ``<tag>`` element of a folder of tagged files.
 
-    The closing tag serves as the line separator, so a large file is split between tasks and is
-    never held whole. Records closed in another letter case are separated afterwards. With
-    ``ordered`` (batch only), ``position`` sorts the records of a file as they stand in it.
+    A batch read splits a large file between tasks and never holds it whole, whatever the letter case of its
+    tags. Small files, and those of a stream, are cut at the closing tag as it is spelled here, and records
+    closed in another way are separated afterwards. With ``ordered`` (batch only), ``position`` sorts the
+    records of a file as they stand in it.
     """
     scan = reader.text(folder, lineSep=f"</{tag}>")
-    records = split_records(decode_utf8(F.col("value")), tag)
-    if not ordered:
-        return scan.select(source_file_name(), F.explode(records).alias("record"))
-    chunks = scan.select(
-        source_file_name(),
-        "value",
-        F.col("_metadata.file_block_start").alias("split_start"),
-        F.monotonically_increasing_id().alias("chunk_no"),
-    )
-    return chunks.select("*", F.posexplode(records).alias("record_no", "record")).select(
-        "file_name", F.struct("split_start", "chunk_no", "record_no").alias("position"), "record"
-    )
+    place = [F.col("_metadata.file_block_start").alias("split_start"), F.monotonically_increasing_id().alias("record_no")]
+    columns = [source_file_name(), F.col("value").cast("binary").alias("content"), *(place if ordered else [])]
+    is_large = None if scan.isStreaming else large_files(scan, folder)
+    stretches = (scan if is_large is None else scan.where(~is_large)).select(columns)
+    if is_large is not None:
+        cut = cut_records(scan.sparkSession, folder, tagged_format(tag), is_large)
+        stretches = stretches.union(cut.select(stretches.columns))
+
+    records = F.posexplode(split_records(decode_utf8(F.col("content")), tag)).alias("inner_no", "record")
+    position = [F.struct("split_start", "record_no", "inner_no").alias("position")] if ordered else []
+    return stretches.select("*", records).select("file_name", *position, "record")

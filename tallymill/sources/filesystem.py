@@ -3,6 +3,7 @@
 import uuid
 from collections.abc import Callable
 from contextlib import closing
+from urllib.parse import quote
 
 from pyspark.sql import SparkSession
 
@@ -24,6 +25,11 @@ def qualify(spark: SparkSession, path: str) -> str:
     return system.makeQualified(location).toString()
 
 
+def arrow_address(spark: SparkSession, path: str) -> str:
+    """Return ``path`` as the URI by which Arrow's file systems find it from inside a task."""
+    return quote(qualify(spark, path).replace("s3a://", "s3://", 1), safe=":/@")
+
+
 def list_names(spark: SparkSession, folder: str) -> list[str]:
     """Return the sorted names in a small folder, or nothing if it is absent."""
     system, location = _resolve(spark, folder)

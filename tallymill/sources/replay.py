@@ -6,13 +6,14 @@ This is how history kept in Parquet is backfilled through a file job or a stream
 import math
 from collections.abc import Sequence
 
+from pyarrow.fs import FileSystem
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tallymill.operators.layout import spread, task_count
 from tallymill.sources import filesystem
 from tallymill.sources.sinks import write_csv
-from tallymill.workspace import scratch_folder
+from tallymill.workspace import materialize, scratch_folder
 
 REPLAY_BATCHES = 3
 
@@ -24,14 +25,10 @@ def replay_as_files(files: DataFrame) -> str:
     """
     spark = files.sparkSession
     folder = scratch_folder(spark, "files")
-    address = filesystem.qualify(spark, folder).replace("s3a://", "s3://", 1)
+    address = filesystem.arrow_address(spark, folder)
 
     def write_files(batches):
-        from urllib.parse import quote
-
-        from pyarrow.fs import FileSystem
-
-        system, root = FileSystem.from_uri(quote(address, safe=":/@"))
+        system, root = FileSystem.from_uri(address)
         for batch in batches:
             for name, content in zip(batch["file_name"].to_pylist(), batch["content"]):
                 if "/" in name or name[:1] in ("", ".", "_"):
@@ -52,6 +49,12 @@ def replay_as_csv(table: DataFrame, partition_by: Sequence[str] = (), escape: st
     return folder
 
 
+def replay_as_loads(table: DataFrame, loads: int = REPLAY_BATCHES) -> list[DataFrame]:
+    """Deal all of a table's rows out, in no set order, to that many loads."""
+    dealt = materialize(table.withColumn("_load", F.pmod(F.xxhash64("*"), F.lit(loads))), "loads")
+    return [dealt.where(F.col("_load") == load).drop("_load") for load in range(loads)]
+
+
 def files_per_batch(file_count: int, batches: int = REPLAY_BATCHES) -> int:
     """How many files each micro-batch must take to get through a folder in ``batches``."""
     return max(1, math.ceil(file_count / batches))

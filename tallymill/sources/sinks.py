@@ -51,9 +51,17 @@ def write_lines(
     _replacing(lines, path).partitionBy(*partition_by).text(path)
 
 
-def read_report(spark: SparkSession, path: str) -> DataFrame:
-    """Read back what :func:`write_lines` wrote, as ``line``."""
-    return spark.read.text(path, lineSep="\n").withColumnRenamed("value", "line")
+def write_files(frame: DataFrame, content: Column, path: str) -> None:
+    """Write ``content`` and a line end as a file of its own for each row.
+
+    The names sort in the frame's order, for up to 100,000 partitions of up to 1,000 rows.
+    """
+    _replacing(frame.select(content.alias("value")), path).option("maxRecordsPerFile", 1).text(path)
+
+
+def read_report(spark: SparkSession, path: str, line_end: str | None = "\n") -> DataFrame:
+    """Read back what :func:`write_lines` wrote, as ``line``. Without a ``line_end``, LF, CR and CRLF all count."""
+    return spark.read.text(path, lineSep=line_end).withColumnRenamed("value", "line")
 
 
 def write_table(frame: DataFrame, path: str) -> DataFrame:

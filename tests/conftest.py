@@ -64,3 +64,18 @@ def uncoalesced(spark):
     spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
     yield
     spark.conf.unset("spark.sql.adaptive.coalescePartitions.enabled")
+
+
+@pytest.fixture
+def settings(spark):
+    """A function that changes settings of the session until the test ends."""
+    changed = set()
+
+    def change(values: dict):
+        changed.update(values)
+        for name, value in values.items():
+            spark.conf.set(name, str(value))
+
+    yield change
+    for name in changed:
+        spark.conf.unset(name)

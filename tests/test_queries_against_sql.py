@@ -121,6 +121,8 @@ STATEMENTS = {
     archive.document_clean_job: archive_sql.CLEANED_DOCUMENTS,
     archive.archive_file_decode: archive_sql.DECODED_FILES,
     archive.archive_document_upsert: archive_sql.MERGED_STORE,
+    archive.archive_file_listing: archive_sql.FILE_SIZES,
+    archive.delivery_repack_run: archive_sql.REPACKED_RECORDS,
     archive.scan_csv_quoted: archive_sql.EXPORTED_DOCUMENTS,
     archive.scan_text_directory: archive_sql.FILE_TEXTS,
     archive.extract_tagged_records: archive_sql.TAGGED_RECORDS,

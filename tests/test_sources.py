@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from tallymill import workspace
 from tallymill.plans.archive import extract_fields
-from tallymill.sources import delimited, files, filesystem, replay, sinks
+from tallymill.sources import delimited, files, filesystem, inference, replay, sinks
 from tallymill.sources.merge_table import MergeTable, greatest_wins
 from tallymill.sources.stages import Stages
 from tallymill.sources.tables import local_table
@@ -52,7 +52,7 @@ def test_any_text_survives_csv(spark, escape):
 
 def test_inferred_types_spare_verbatim_columns(spark, tmp_path):
     (tmp_path / "a.csv").write_text("id,Title,score\n1,007,1.5\n")
-    assert_same_rows(delimited.read_csv_inferred(spark, str(tmp_path), ["title"]), [(1, "007", 1.5)])
+    assert_same_rows(inference.read_csv_inferred(spark, str(tmp_path), ["title"]), [(1, "007", 1.5)])
 
 
 def test_type_inference_uses_every_value_of_well_formed_records(spark, tmp_path):
@@ -61,7 +61,7 @@ def test_type_inference_uses_every_value_of_well_formed_records(spark, tmp_path)
     (tmp_path / "b.csv").write_text(f'{header}\n-2,1e-3,, 2,""\n')
     kinds = [(2, "bigint"), (2, "double"), (1, "timestamp"), (2, "string"), (0, "string")]
     expected = [(n, name, *kind) for n, (name, kind) in enumerate(zip("idtse", kinds), 1)]
-    assert_same_rows(delimited.infer_column_types(spark, str(tmp_path)), expected)
+    assert_same_rows(inference.infer_column_types(spark, str(tmp_path)), expected)
 
 
 def test_a_large_tagged_file_is_split_between_tasks_in_order(spark, tmp_path):
