@@ -11,7 +11,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tallymill.operators.copies import CopyGroups, group_copies
-from tallymill.operators.skew import salted_join, tiled_self_join
+from tallymill.operators.skew import pairs_within, salted_join
 from tallymill.workspace import materialize
 
 BUCKET = ["band_no", "band"]
@@ -59,26 +59,21 @@ def bucket_links(bands: DataFrame) -> DataFrame:
     return links.where(F.col("doc_id") != F.col("first_doc")).select("doc_id", "first_doc")
 
 
-def united_pairs(bands: DataFrame) -> DataFrame:
-    """Every pair ``doc1 < doc2`` that shares a bucket, once however many bands find it."""
-    return tiled_self_join(bands, BUCKET, "doc_id").select("first", "second").distinct().toDF("doc1", "doc2")
+def united_pairs(bands: DataFrame, by: Sequence[str] = ()) -> DataFrame:
+    """Every pair ``doc1 < doc2`` that shares a bucket, once for each value of ``by`` however many bands find it.
 
-
-def _first_meetings(bands: DataFrame) -> DataFrame:
-    """``(bit, doc1, doc2)``, once for each banding ``bit`` in which the two share a bucket.
-
-    A document brings its shared buckets of the earlier bands along, and a pair that has met in one of
-    those is dropped where it is formed.
+    A document brings its shared buckets of the earlier bands along, and a pair is formed only in the first
+    band in which it meets. So no pair is ever shuffled to remove repeats.
     """
-    bucket = ["bit", *BUCKET]
+    bucket = [*by, *BUCKET]
     shared = bands.groupBy(bucket).count().where(F.col("count") > 1)
     shared = materialize(shared.withColumn("bucket", F.monotonically_increasing_id()), "buckets")
-    before = Window.partitionBy("doc_id", "bit").orderBy("band_no").rowsBetween(Window.unboundedPreceding, -1)
+    before = Window.partitionBy("doc_id", *by).orderBy("band_no").rowsBetween(Window.unboundedPreceding, -1)
     member = F.struct("doc_id", F.collect_list("bucket").over(before).alias("earlier")).alias("member")
-    members = salted_join(bands, shared, bucket, "count", "doc_id").select("bit", "bucket", member)
-    met = tiled_self_join(materialize(members, "members"), ["bit", "bucket"], "member")
+    members = salted_join(bands, shared, bucket, "count", "doc_id").select(*by, "bucket", "count", member)
+    met = pairs_within(members, [*by, "bucket"], "member", "count")
     first_time = met.where(~F.arrays_overlap("first.earlier", "second.earlier"))
-    return first_time.select("bit", "first.doc_id", "second.doc_id").toDF("bit", "doc1", "doc2")
+    return first_time.select(*by, "first.doc_id", "second.doc_id").toDF(*by, "doc1", "doc2")
 
 
 def leader_candidates(groups: CopyGroups, banding: Banding) -> DataFrame:
@@ -102,7 +97,7 @@ def compare_bandings(
     # A pair's evidence has the lowest bit for being similar, and one for each banding that finds it.
     bits = {2 << place: banding for place, banding in enumerate(bandings)}
     cuts = (banding.cut(groups.leaders).withColumn("bit", F.lit(bit)) for bit, banding in bits.items())
-    candidates = _first_meetings(reduce(DataFrame.union, cuts))
+    candidates = united_pairs(reduce(DataFrame.union, cuts), ["bit"])
     similar_bits = F.when(F.col("doc1") == F.col("doc2"), 1 + sum(bits)).otherwise(1)
     found = candidates.union(similar.select(similar_bits, "doc1", "doc2"))
     pairs = found.groupBy("doc1", "doc2").agg(F.bit_or("bit").alias("evidence"))

@@ -143,14 +143,19 @@ def tiled_self_join(rows: DataFrame, keys: Sequence[str], identity: str) -> Data
     keyed = rows.select(F.xxhash64(*keys).alias("_key"), *keys, identity)
     shared = materialize(keyed.groupBy("_key").count().where(F.col("count") > 1), "shared-keys")
     members = salted_join(keyed, shared, ["_key"], "count", identity)
-    members = members.withColumn("_tiles", F.ceil(F.col("count") / TILE_SIDE))
+    return pairs_within(members, ["_key", *keys], identity, "count").drop("_key")
+
+
+def pairs_within(members: DataFrame, keys: Sequence[str], identity: str, size: str) -> DataFrame:
+    """:func:`tiled_self_join` for rows that already know, as their column ``size``, how many have their key."""
+    members = members.withColumn("_tiles", F.ceil(F.col(size) / TILE_SIDE))
     own, every = own_part(identity, "_tiles"), every_part("_tiles")
-    left = members.select("_key", *keys, identity, own, every).toDF("_key", *keys, "first", *TILE)
-    right = members.select("_key", *keys, identity, every, own).toDF("_key", *keys, "second", *TILE)
+    left = members.select(*keys, identity, own, every).toDF(*keys, "first", *TILE)
+    right = members.select(*keys, identity, every, own).toDF(*keys, "second", *TILE)
     # The grid is symmetric, so only the tiles on and above its diagonal are joined.
     row, column = map(F.col, TILE)
     left = left.where(row <= column).withColumn("_above", row < column)
-    met = _join_tiles(left, right.where(row <= column), ["_key", *keys])
+    met = _join_tiles(left, right.where(row <= column), keys)
     once = met.where(F.col("_above") | (F.col("first") < F.col("second")))
     return once.select(
         *keys, F.least("first", "second").alias("first"), F.greatest("first", "second").alias("second")
