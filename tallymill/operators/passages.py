@@ -3,19 +3,27 @@
 Two occurrences of a shingle begin a common run if the words before them differ, and end one if the
 words after them do. A shingle that has the same neighbors wherever it occurs lies inside runs only and
 is never paired, so a family of copies costs its first and last shingle, not every one of them.
+
+The other occurrences are gathered into *camps*, within which no two can begin or end a run: those with one
+neighbor that several documents have, and those of one document whose neighbors no other has. Only
+different camps are paired, so the work follows the number of passages.
 """
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tallymill.functions.arrays import indices, let
-from tallymill.operators.skew import salted_join, tiled_self_join
+from tallymill.operators.skew import many_to_many_join, salted_join, tiled_self_join
 from tallymill.workspace import materialize
 
 
+def _own_word() -> Column:
+    """A word that only this document has, and that no text can hold."""
+    return F.concat(F.lit(" "), "doc_id")
+
+
 def _occurrences(documents: DataFrame, size: int) -> DataFrame:
     """``(shingle, doc_id, start, before, after)``. Beyond its ends, a document has a word of its own."""
-    edge = F.concat(F.lit(" "), "doc_id")
 
     def runs(words: Column) -> Column:
         return F.transform(
@@ -23,14 +31,39 @@ def _occurrences(documents: DataFrame, size: int) -> DataFrame:
             lambda at: F.struct(
                 F.array_join(F.slice(words, at + 1, size), " ").alias("shingle"),
                 (at + 1).alias("start"),
-                F.coalesce(F.get(words, at - 1), edge).alias("before"),
-                F.coalesce(F.get(words, at + size), edge).alias("after"),
+                F.coalesce(F.get(words, at - 1), _own_word()).alias("before"),
+                F.coalesce(F.get(words, at + size), _own_word()).alias("after"),
             ),
         )
 
     return documents.select("doc_id", F.inline(let(F.col("words"), runs)))
 
 
+def _camps(occurrences: DataFrame) -> DataFrame:
+    """``(shingle, opens, camp, doc_id, starts)``, by the word before where ``opens`` and else by the word after."""
+    sides = F.expr("stack(2, true, before, false, after) AS (opens, neighbor)")
+    alike = ["shingle", "opens", "neighbor"]
+    groups = occurrences.select("shingle", "doc_id", "start", sides).groupBy(*alike, "doc_id")
+    groups = materialize(groups.agg(F.collect_list("start").alias("starts")), "groups")
+    shared = materialize(groups.groupBy(alike).count().where("count > 1"), "shared-neighbors")
+    camp = F.when(F.isnotnull("count"), F.col("neighbor")).otherwise(_own_word())
+    camps = salted_join(groups, shared, alike, "count", "doc_id", "left")
+    return materialize(camps.select("shingle", "opens", camp.alias("camp"), "doc_id", "starts"), "camps")
+
+
+def _run_ends(camps: DataFrame) -> DataFrame:
+    """``(opens, doc1, doc2, start1, start2)`` for the first and for the last shingle of every common run."""
+    side = ["shingle", "opens"]
+    met = tiled_self_join(camps.select(*side, "camp").distinct(), side, "camp")
+    for own, other in (("first", "second"), ("second", "first")):
+        members = camps.select(*side, F.col("camp").alias(own), F.struct("doc_id", "starts").alias("member"))
+        met = many_to_many_join(met, members, [*side, own], other, "member").select(*side, other, F.col("member").alias(own))
+    apart = met.where("first.doc_id != second.doc_id")
+    ordered = apart.selectExpr("opens", "least(first, second) AS one", "greatest(first, second) AS other")
+    ends = ordered.selectExpr("*", "explode(one.starts) AS start1")
+    return ends.selectExpr("opens", "one.doc_id AS doc1", "other.doc_id AS doc2", "start1", "explode(other.starts) AS start2")
+
+
 def shared_passages(documents: DataFrame, min_words: int) -> DataFrame:
     """``(doc1, doc2, start1, start2, word_count)`` for the runs of ``(doc_id, words)`` that cannot grow.
 
@@ -44,17 +77,7 @@ def shared_passages(documents: DataFrame, min_words: int) -> DataFrame:
     )
     turning = materialize(turning.where("turns"), "turning-points")
     members = salted_join(occurrences, turning, ["shingle"], "count", "doc_id")
-    members = members.select("shingle", F.struct("doc_id", "start", "before", "after").alias("member"))
-    met = tiled_self_join(materialize(members, "members"), ["shingle"], "member").selectExpr(
-        "first.doc_id AS doc1",
-        "second.doc_id AS doc2",
-        "first.start AS start1",
-        "second.start AS start2",
-        "first.before != second.before AS opens",
-        "first.after != second.after AS closes",
-    )
     # At one offset between two documents, runs do not overlap, so each one closes before the next opens.
-    along = Window.partitionBy("doc1", "doc2", F.col("start1") - F.col("start2")).orderBy("start1")
-    last = F.when(F.col("closes"), F.col("start1")).otherwise(F.lead("start1").over(along))
-    ends = met.where("doc1 < doc2 AND (opens OR closes)").withColumn("word_count", last - F.col("start1") + min_words)
-    return ends.where("opens").drop("opens", "closes")
+    along = Window.partitionBy("doc1", "doc2", F.col("start1") - F.col("start2")).orderBy("start1", F.desc("opens"))
+    word_count = F.lead("start1").over(along) - F.col("start1") + min_words
+    return _run_ends(_camps(members)).withColumn("word_count", word_count).where("opens").drop("opens")
