@@ -36,7 +36,7 @@ def write_scaled(
 ) -> DataFrame:
     """Write ``scaled``, a line of comma-joined scaled measures per reading; return the readings.
 
-    One pass finds the extents and a second one writes.
+    One pass finds the extents and a second one writes, so ``cleaned`` should be a stored table.
     """
     scaled = meters.normalize(cleaned, measures)
     write_lines(scaled, join_fields(",", *scaled.columns[-len(measures) :]), f"{output}/scaled")

@@ -15,7 +15,7 @@ from tallymill.sources.replay import replay_as_files
 from tallymill.sources.sinks import read_report, write_lines, write_table
 from tallymill.sources.tables import load_corpus, load_table
 from tallymill.streaming import ingest
-from tallymill.workspace import scratch_folder
+from tallymill.workspace import materialize, scratch_folder
 
 
 def _readings(spark: SparkSession, sf_dir: str) -> DataFrame:
@@ -42,7 +42,7 @@ def meter_profile_job(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 def meter_normalize_job(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Scale each measure to 0..1 by its overall range, and write the scaled readings."""
-    cleaned = meters.clean_readings(load_corpus(spark, sf_dir, "meter_readings"))
+    cleaned = materialize(meters.clean_readings(load_corpus(spark, sf_dir, "meter_readings")), "readings")
     return jobs.write_scaled(cleaned, scratch_folder(spark, "meters"))
 
 
