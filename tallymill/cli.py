@@ -9,6 +9,7 @@ from tallymill.jobs import articles as article_jobs
 from tallymill.jobs import duplicates as duplicate_jobs
 from tallymill.jobs import meters as meter_jobs
 from tallymill.jobs import news as news_jobs
+from tallymill.jobs.history import run_news_history
 from tallymill.jobs.refresh import run_archive_refresh
 from tallymill.jobs.repack import run_delivery_repack
 from tallymill.queries import archive, articles, duplicates, meters, news, popularity, streams
@@ -20,6 +21,7 @@ JOBS = {
     "meter-report": meter_jobs.run_meter_report,
     "article-report": article_jobs.run_article_report,
     "news-report": news_jobs.run_news_report,
+    "news-history": run_news_history,
     "archive-extract": archive_jobs.run_archive_extract,
     "archive-upsert": archive_jobs.run_archive_upsert,
     "archive-refresh": run_archive_refresh,

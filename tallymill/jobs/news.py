@@ -98,12 +98,18 @@ def write_daily_popularity(series: DataFrame, output: str) -> DataFrame:
     return means
 
 
+def write_timeline(series: DataFrame, stories: DataFrame, output: str) -> DataFrame:
+    """Write the table ``popularity_timeline``: the shares won in each clock hour, by platform and topic."""
+    return write_table(popularity.timeline(series, stories), f"{output}/popularity_timeline")
+
+
 def write_cooccurrence(stories: DataFrame, topic_counts: DataFrame, output: str) -> DataFrame:
     """Write ``cooccurrence``: a square matrix per field and topic; return its non-zero cells.
 
     Each matrix has its own header, in which words may differ only by case, so the lines are built
     as text. Words hold only letters and +, and need no quoting. Spark would file an empty topic as
-    null, so its folder has the name in quotes, as has that of a topic that starts with a quote.
+    null, so its folder has the name in quotes, as has that of a topic that starts with a quote. A matrix
+    that ties make longer than one sheet has a headered part file for each sheet.
     """
     matrix = ["text_field", "topic"]
     lists = news.top_word_lists(topic_counts)
@@ -111,11 +117,10 @@ def write_cooccurrence(stories: DataFrame, topic_counts: DataFrame, output: str)
     rows = cooccurrence.matrix_rows(counts, lists, matrix)
     header = F.concat_ws(",", F.lit(cooccurrence.MATRIX_LABEL), "header")
     record = F.concat_ws(",", "word", F.col("cells").cast("array<string>"))
-    lines = F.when(F.col("word_no") == 1, F.concat_ws("\n", header, record)).otherwise(record)
+    lines = F.when(F.isnotnull("header"), F.concat_ws("\n", header, record)).otherwise(record)
     topic = F.regexp_replace("topic", r'(?s)\A(|".*)\z', '"$1"').alias("topic")
-    files = rows.select("text_field", topic, "word_no", lines.alias("lines")).repartition(*matrix)
-    ordered = files.sortWithinPartitions(*matrix, "word_no")
-    write_lines(ordered, F.col("lines"), f"{output}/cooccurrence", matrix)
+    ordered = rows.select("text_field", topic, "word_no", lines.alias("lines")).sortWithinPartitions(*matrix, "word_no")
+    write_lines(ordered, F.col("lines"), f"{output}/cooccurrence", matrix, cooccurrence.SHEET_ROWS)
     return counts
 
 

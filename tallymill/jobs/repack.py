@@ -21,7 +21,7 @@ from tallymill.plans.archive import ArchiveFormat
 from tallymill.session import run_together
 from tallymill.sources.delimited import csv_format, record_text
 from tallymill.sources.files import tagged_format
-from tallymill.sources.sinks import write_files, write_table
+from tallymill.sources.sinks import write_lines, write_table
 from tallymill.sources.splits import cut_records
 from tallymill.workspace import materialize, scratch_scope
 
@@ -68,7 +68,8 @@ def _repack(records: DataFrame, output: str, feed: str, pack_bytes: int, header:
     gathered = dealt.repartitionById(math.ceil(packs / per_task), "task").groupBy("task", "pack_no").agg(
         F.sort_array(F.collect_list("entry")).alias("entries")
     )
-    write_files(gathered.sortWithinPartitions("pack_no"), F.concat_ws("\n", header, "entries.text"), f"{output}/{feed}")
+    content = F.concat_ws("\n", header, "entries.text")
+    write_lines(gathered.sortWithinPartitions("pack_no"), content, f"{output}/{feed}", rows_per_file=1)
     return manifest.select(F.lit(feed).alias("feed"), "*")
 
 

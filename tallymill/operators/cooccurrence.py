@@ -2,16 +2,20 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallymill.functions.arrays import sorted_set
+from tallymill.operators.layout import shuffle_partitions
+from tallymill.operators.ranking import number_within
 from tallymill.operators.skew import salted_join, tiled_join
 from tallymill.operators.vocabulary import keep_words
 from tallymill.workspace import materialize
 
 MATRIX_LABEL = "word1_word2"
 PIVOT_COLUMN_LIMIT = 2_000
+# A matrix is built and written in sheets of this many rows.
+SHEET_ROWS = 512
 
 
 def count_pairs(
@@ -68,27 +72,37 @@ def triangle_cells(lists: DataFrame, by: Sequence[str]) -> DataFrame:
 
 
 def matrix_rows(counts: DataFrame, lists: DataFrame, by: Sequence[str]) -> DataFrame:
-    """Lay symmetric pair counts out as one square matrix per short word list.
+    """Lay symmetric pair counts out as one square matrix per word list, in order of list and row.
 
-    A row has ``word``, its ``word_no`` from 1 in code point order, and ``cells`` in that order with
-    0 for absent pairs. The windows and arrays here are the size of one list, not of the corpus.
+    A row has ``word``, its ``word_no`` from 1 in code point order, and ``cells`` in that order with 0 for
+    absent pairs. Ties can make a list of any length, so its rows are dealt out to tasks in sheets. Only the
+    first row of a sheet has the list's words as ``header``, and the zeros are filled in after the last shuffle.
     """
     by = list(by)
-    in_order = Window.partitionBy(*by).orderBy("word")
-    whole = in_order.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
-    axis = lists.select(
-        *by,
-        "word",
-        F.row_number().over(in_order).cast("bigint").alias("word_no"),
-        F.collect_list("word").over(whole).alias("header"),
+    axis = number_within(lists.select(*by, "word"), by, ["word"], "word_no", "width")
+    columns = axis.select(*by, F.col("word").alias("word2"), F.col("word_no").alias("place"))
+    filled = counts.join(columns, [*by, "word2"]).groupBy(*by, F.col("word1").alias("word")).agg(
+        F.sort_array(F.collect_list(F.struct("place", "pair_count"))).alias("filled")
     )
-    filled = counts.groupBy(*by, F.col("word1").alias("word")).agg(
-        F.map_from_entries(F.collect_list(F.struct("word2", "pair_count"))).alias("_filled")
-    )
-    cells = F.transform(
-        "header", lambda word: F.coalesce(F.try_element_at("_filled", word), F.lit(0))
-    )
-    return axis.join(filled, [*by, "word"], "left").withColumn("cells", cells).drop("_filled")
+    words = F.sort_array(F.collect_list("word")).alias("header")
+    first_rows = F.explode(F.sequence(F.lit(1), F.size("header"), F.lit(SHEET_ROWS))).alias("word_no")
+    headers = axis.groupBy(by).agg(words).select("*", first_rows)
+
+    sparse = axis.join(filled, [*by, "word"], "left").join(headers, [*by, "word_no"], "left")
+    sheet = F.floor((F.col("word_no") - 1) / SHEET_ROWS)
+    dealt = sparse.repartitionByRange(shuffle_partitions(counts.sparkSession), *by, sheet)
+    cells = _with_zeros(F.coalesce("filled", F.array()), F.col("width")).alias("cells")
+    return dealt.sortWithinPartitions(*by, "word_no").select(*by, "word", "word_no", "header", cells)
+
+
+def _with_zeros(filled: Column, width: Column) -> Column:
+    """The ``width`` cells of a row from those that are ``filled``, which are in order of ``place``."""
+
+    def zeros(after: Column, up_to: Column) -> Column:
+        return F.array_repeat(F.lit(0).cast("bigint"), (up_to - F.coalesce(after.place, F.lit(0))).cast("int"))
+
+    runs = F.transform(filled, lambda cell, at: F.array_append(zeros(F.get(filled, at - 1), cell.place - 1), cell.pair_count))
+    return F.concat(F.flatten(runs), zeros(F.get(filled, F.size(filled) - 1), width))
 
 
 def pivot_matrix(counts: DataFrame) -> DataFrame:

@@ -16,10 +16,12 @@ from tallymill.functions.text import drop_end_marks, letter_words, whitespace_wo
 from tallymill.operators import incidence, lsh, minhash, similarity
 from tallymill.operators.components import label_components
 from tallymill.operators.copies import CopyGroups, group_copies
+from tallymill.operators.edits import word_edits
 from tallymill.operators.lsh import Banding
 from tallymill.operators.minhash import LinearHashes
 from tallymill.operators.passages import shared_passages
 from tallymill.operators.permutations import Shuffles
+from tallymill.operators.skew import salted_lookup
 from tallymill.workspace import materialize
 
 SHINGLE_SIZE = 3
@@ -141,6 +143,27 @@ def clusters(documents: DataFrame, hashes: LinearHashes, bands: int = BAND_COUNT
     return labelled.toDF("new_id", "cluster_id", "cluster_size")
 
 
+def copy_edits(documents: DataFrame, hashes: LinearHashes, bands: int = BAND_COUNT) -> DataFrame:
+    """The fewest letter words that each copy removes from its original and adds to it, by their numbers from 1.
+
+    A copy's original is its candidate with the least id, which is the first document of one of its buckets, so
+    no pairs are listed. ``kept_count`` is the number of words that the two have left in common.
+    """
+    links = lsh.bucket_links(Banding(len(hashes), bands).cut(materialize(signatures(documents, hashes), "signatures")))
+    copies = materialize(links.groupBy("doc_id").agg(F.min("first_doc")).toDF("new_id", "original_id"), "copies")
+    texts = documents.select("new_id", F.array_join(letter_words(F.col("body")), " "))
+    paired = copies.join(texts.toDF("new_id", "copy"), "new_id")
+    paired = salted_lookup(paired, texts.toDF("original_id", "original"), ["original_id"], "new_id", counted=copies)
+    return paired.withColumn("edits", word_edits(F.col("original"), F.col("copy"))).select(
+        "new_id",
+        "original_id",
+        (F.size(F.split("copy", " ")) - F.size("edits.added_at")).alias("kept_count"),
+        F.size("edits.removed_at").alias("removed_count"),
+        F.size("edits.added_at").alias("added_count"),
+        "edits.*",
+    )
+
+
 def redelivered(delivery: DataFrame, store: DataFrame, threshold: float = SIMILAR) -> DataFrame:
     """``(delivered_id, stored_id, jaccard)`` for stories that come again under another id.
 

@@ -6,10 +6,11 @@ sides are reduced to one row per key before any join.
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallymill.functions import series
+from tallymill.functions.clock import MINUTES_PER_HOUR, minute_number, minute_start
 from tallymill.functions.text import strip_non_letters
 from tallymill.operators.medians import describe_groups
 from tallymill.operators.ranking import top_per_group
@@ -157,3 +158,35 @@ def source_scorecard(popularity: DataFrame, stories: DataFrame) -> DataFrame:
         F.try_divide(F.sum("score_sum"), F.sum("scores")).alias("mean_sentiment"),
         F.coalesce(F.sum("shares"), F.lit(0.0)).alias("total_shares"),
     )
+
+
+def timeline(popularity: DataFrame, stories: DataFrame) -> DataFrame:
+    """``(platform, topic, hour_start, shares_won, story_count)`` for each clock hour in which shares were won.
+
+    A series' level is the highest count that any of its rows has shown so far, so gaps and falling counts take
+    nothing back. A slot's gain belongs to the hour in which the slot begins, counted from the story's earliest
+    publication; the hour is null if that is unknown. Levels are compared within each row, an hour at a time.
+    """
+    slots, shard = series.slot_names(popularity.columns), ["platform", "topic"]
+    merged = popularity.groupBy(*shard, "id_link").agg(F.array(*map(F.max, slots)).alias("counts"))
+    published = stories.groupBy("id_link").agg(minute_number(F.min("publish_date")).alias("minute"))
+
+    def level(slot_count: Column) -> Column:
+        return F.greatest(F.array_max(F.slice("counts", 1, F.greatest(slot_count, F.lit(0)))), F.lit(0.0))
+
+    # A series without a time is one long "hour". Otherwise, the first hour lacks the slots before publication.
+    width = F.when(F.isnull("minute"), len(slots)).otherwise(series.SLOTS_PER_HOUR)
+    past_hour = F.pmod("minute", F.lit(MINUTES_PER_HOUR))
+    lacking = F.coalesce((past_hour * series.SLOTS_PER_HOUR / MINUTES_PER_HOUR).cast("int"), F.lit(0))
+    last_hour = ((lacking + len(slots) - 1) / width).cast("int")
+    hours = merged.join(published, "id_link", "left").withColumn("hour", F.explode(F.sequence(F.lit(0), last_hour)))
+    slots_before = F.col("hour") * width - lacking
+    gains = hours.select(
+        *shard,
+        minute_start(F.col("minute") - past_hour + MINUTES_PER_HOUR * F.col("hour")).alias("hour_start"),
+        (level(slots_before + width) - level(slots_before)).alias("gain"),
+    )
+    totals = gains.groupBy(*shard, "hour_start").agg(
+        F.sum("gain").alias("shares_won"), F.count_if(F.col("gain") > 0).alias("story_count")
+    )
+    return totals.where("story_count > 0")

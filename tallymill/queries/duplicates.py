@@ -180,6 +180,11 @@ def near_duplicate_clusters(spark: SparkSession, sf_dir: str) -> DataFrame:
     return duplicates.clusters(_documents(spark, sf_dir), _hashes(spark, sf_dir))
 
 
+def near_duplicate_edits(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Show which words each near copy removes from its original and which it adds, as few as possible."""
+    return duplicates.copy_edits(_documents(spark, sf_dir), _hashes(spark, sf_dir))
+
+
 def approx_shingle_count(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Estimate the distinct shingles of one to five words, to size a similarity job."""
     return sketches.shingle_census(_documents(spark, sf_dir), letter_words(F.col("body")), range(1, 6))
@@ -210,7 +215,7 @@ def shingle_vocabulary(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 
 def union_distinct_pairs(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """List the pairs that each band of the shingle signatures finds, and unite them without repeats."""
+    """Unite the pairs that the bands of the shingle signatures find, each from the first band that does."""
     hashes = _hashes(spark, sf_dir)
     signatures = materialize(duplicates.signatures(_documents(spark, sf_dir), hashes), "signatures")
     return lsh.united_pairs(_banding(hashes).cut(signatures))

@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from tallymill.functions import arrays, formatting
 from tallymill.functions.text import whitespace_words
 from tallymill.jobs import news as jobs
+from tallymill.jobs.history import StoryHistory
 from tallymill.models import stories as models
 from tallymill.operators import cooccurrence, frequency
 from tallymill.operators.ranking import top_rows
@@ -13,7 +14,7 @@ from tallymill.plans import news
 from tallymill.session import run_together
 from tallymill.sources.delimited import read_csv
 from tallymill.sources.inference import infer_column_types
-from tallymill.sources.replay import replay_as_csv, replay_as_files
+from tallymill.sources.replay import replay_as_csv, replay_as_files, replay_as_loads
 from tallymill.sources.sinks import write_csv
 from tallymill.sources.tables import load_corpus, load_table
 from tallymill.streaming import ingest
@@ -93,6 +94,14 @@ def news_word_count_merge(spark: SparkSession, sf_dir: str) -> DataFrame:
     return jobs.merge_monthly_word_counts(_texts(spark, sf_dir), _output(spark))
 
 
+def news_history_run(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Keep every version of every story with the time it was current, from loads that come in no set order."""
+    history = StoryHistory(spark, _output(spark))
+    for load, stories in enumerate(replay_as_loads(_stories(spark, sf_dir))):
+        history.apply(load, stories)
+    return history.versions()
+
+
 def news_saved_search_matches(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Find the stories whose headline holds every word of a saved search."""
     searches = load_table(spark, sf_dir, "saved_searches")

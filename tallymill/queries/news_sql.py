@@ -292,6 +292,19 @@ LATEST_STORIES = """
         ORDER BY collected_at DESC, title DESC, headline DESC, source_name DESC, topic DESC,
                  publish_date DESC, sentiment_title DESC, sentiment_headline DESC) = 1"""
 
+STORY_VERSIONS = """
+    WITH states AS (
+        SELECT *, (title, headline, source_name, topic, publish_date, sentiment_title, sentiment_headline) AS content
+        FROM topic_news
+        QUALIFY row_number() OVER (
+            PARTITION BY id_link, collected_at
+            ORDER BY title DESC, headline DESC, source_name DESC, topic DESC,
+                     publish_date DESC, sentiment_title DESC, sentiment_headline DESC) = 1)
+    SELECT id_link, (row_number() OVER story)::INT AS version_no, collected_at AS valid_from,
+           lead(collected_at) OVER story AS valid_to, * EXCLUDE (id_link, collected_at, content)
+    FROM (FROM states QUALIFY content IS DISTINCT FROM lag(content) OVER (PARTITION BY id_link ORDER BY collected_at))
+    WINDOW story AS (PARTITION BY id_link ORDER BY collected_at)"""
+
 REPORT_RECORD_COUNTS = f"""
     SELECT report, subject, count(*) AS record_count
     FROM (SELECT 'word_count' AS report, text_field AS subject FROM ({WORD_COUNTS})

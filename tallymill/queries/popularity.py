@@ -33,6 +33,11 @@ def popularity_daily_job(spark: SparkSession, sf_dir: str) -> DataFrame:
     return jobs.write_daily_popularity(_series(spark, sf_dir), scratch_folder(spark, "popularity"))
 
 
+def popularity_timeline_job(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Turn the running counts since publication into a written series of the shares won in each clock hour."""
+    return jobs.write_timeline(_series(spark, sf_dir), _stories(spark, sf_dir), scratch_folder(spark, "popularity"))
+
+
 def popularity_shard_audit(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Check each platform's shards for repeats, gaps and unknown stories."""
     return popularity.shard_audit(_series(spark, sf_dir), _stories(spark, sf_dir))

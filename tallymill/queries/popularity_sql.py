@@ -105,3 +105,16 @@ MILESTONES = f"""{_WITH}
     FROM (SELECT platform, id_link, min(slot) + 1 AS slot_no FROM slots WHERE x >= 100 GROUP BY ALL)
     LEFT JOIN (SELECT id_link, min(publish_date) AS published_at FROM topic_news GROUP BY id_link)
     USING (id_link)"""
+
+TIMELINE = f"""{_WITH},
+    levels AS (
+        SELECT platform, topic, id_link, slot,
+               greatest(max(max(x)) OVER (PARTITION BY platform, topic, id_link ORDER BY slot), 0) AS level
+        FROM slots GROUP BY platform, topic, id_link, slot),
+    gains AS (
+        SELECT *, level - lag(level, 1, 0) OVER (PARTITION BY platform, topic, id_link ORDER BY slot) AS gain
+        FROM levels)
+    SELECT platform, topic, date_trunc('hour', published + to_minutes(20 * slot)) AS hour_start,
+           sum(gain) AS shares_won, count(DISTINCT id_link) AS story_count
+    FROM gains LEFT JOIN (SELECT id_link, min(publish_date) AS published FROM topic_news GROUP BY ALL) USING (id_link)
+    WHERE gain > 0 GROUP BY ALL"""

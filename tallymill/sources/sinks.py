@@ -44,19 +44,14 @@ def write_csv(
 
 
 def write_lines(
-    frame: DataFrame, line: Column, path: str, partition_by: Sequence[str] = ()
+    frame: DataFrame, line: Column, path: str, partition_by: Sequence[str] = (), rows_per_file: int = 0
 ) -> None:
-    """Write ``line`` for each row, in the frame's order."""
-    lines = frame.select(*partition_by, line.alias("value"))
-    _replacing(lines, path).partitionBy(*partition_by).text(path)
-
+    """Write ``line`` for each row, in the frame's order, starting a new file after any ``rows_per_file``.
 
-def write_files(frame: DataFrame, content: Column, path: str) -> None:
-    """Write ``content`` and a line end as a file of its own for each row.
-
-    The names sort in the frame's order, for up to 100,000 partitions of up to 1,000 rows.
+    The files' names sort in that order for up to 100,000 partitions of up to 1,000 files.
     """
-    _replacing(frame.select(content.alias("value")), path).option("maxRecordsPerFile", 1).text(path)
+    lines = frame.select(*partition_by, line.alias("value"))
+    _replacing(lines, path).partitionBy(*partition_by).option("maxRecordsPerFile", rows_per_file).text(path)
 
 
 def read_report(spark: SparkSession, path: str, line_end: str | None = "\n") -> DataFrame:

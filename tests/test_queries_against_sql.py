@@ -72,6 +72,7 @@ STATEMENTS = {
     news.news_file_ingest: news_sql.LOADED_STORIES,
     news.news_file_type_inference: news_sql.INFERRED_TYPES,
     news.news_word_count_merge: news_sql.MERGED_WORD_COUNTS,
+    news.news_history_run: news_sql.STORY_VERSIONS,
     news.news_saved_search_matches: news_sql.SAVED_SEARCH_MATCHES,
     news.news_search_run: news_sql.RELEVANT_STORIES,
     news.news_top_words_preview: news_sql.TOP_HEADLINE_WORDS,
@@ -106,6 +107,7 @@ STATEMENTS = {
     news.jaccard: news_sql.TITLE_HEADLINE_JACCARD,
     popularity.popularity_hourly_job: popularity_sql.HOURLY_MEANS,
     popularity.popularity_daily_job: popularity_sql.WIDE_DAILY_MEANS,
+    popularity.popularity_timeline_job: popularity_sql.TIMELINE,
     popularity.popularity_shard_audit: popularity_sql.SHARD_AUDIT,
     popularity.popularity_platform_lineup: popularity_sql.PLATFORM_LINEUP,
     popularity.popularity_topic_curves: popularity_sql.TOPIC_CURVES,
