@@ -22,7 +22,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
-from tallymill.llm.documents import IDENTITY, join_by_document, keyed_texts, whole_text, without_documents
+from tallymill.llm.documents import IDENTITY, join_by_document, keyed_texts, small_batches, whole_text, without_documents
 from tallymill.llm.latent import PASSAGE_SCHEMA, LatentSpace, fit_latent_space, terms_of, to_grid
 from tallymill.llm.words import Batches, Ragged, from_binary, hash_words, plain_texts, ranges, shingles, text_chunks
 from tallymill.workspace import materialize
@@ -246,7 +246,8 @@ def _search_block(texts: DataFrame, pieces: pa.Table, space: LatentSpace, criter
             if leaks := list(block.leaks(batch)):
                 yield pa.record_batch(list(zip(*leaks)), schema=layout)
 
-    return materialize(texts.mapInArrow(search, LEAK_SCHEMA), "leaks")
+    with small_batches(texts.sparkSession):
+        return materialize(texts.mapInArrow(search, LEAK_SCHEMA), "leaks")
 
 
 def find_leaks(
@@ -266,7 +267,8 @@ def find_leaks(
     """
     texts = keyed_texts(documents)
     pieces = materialize(_pieces(benchmark, answer, criteria.min_words), "pieces")
-    space = _fit_space(texts, pieces, rank)
+    with small_batches(documents.sparkSession):
+        space = _fit_space(texts, pieces, rank)
     size = pieces.agg(F.sum(F.octet_length("words") + F.octet_length("answer") + 4 * rank)).first()[0] or 0
     blocks = size // BLOCK_BYTES + 1
     block_of = F.pmod(F.xxhash64(*pieces.columns), F.lit(blocks))

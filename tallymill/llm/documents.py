@@ -13,7 +13,10 @@ Every operator of this package follows these rules:
   order. They should therefore be a scan of stored files, filtered or projected at most.
 """
 
-from pyspark.sql import Column, DataFrame
+from collections.abc import Iterator
+from contextlib import contextmanager
+
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallymill.operators.bloom import BloomFilter
@@ -27,6 +30,23 @@ ASCII_SPACES = " \t\n\x0b\x0c\r"
 
 LAST_ID = (1 << 63) - 1
 
+_BATCH_SETTING, _BATCH_SIZE = "spark.sql.execution.arrow.maxBytesPerBatch", "2m"
+
+
+@contextmanager
+def small_batches(spark: SparkSession) -> Iterator[None]:
+    """Let the jobs of the block hand their rows to Python two megabytes at a time.
+
+    A batch is held several times over outside the heap, by the executor and by its worker, and the operators
+    cut it into smaller chunks anyway.
+    """
+    before = spark.conf.get(_BATCH_SETTING)
+    spark.conf.set(_BATCH_SETTING, _BATCH_SIZE)
+    try:
+        yield
+    finally:
+        spark.conf.set(_BATCH_SETTING, before)
+
 
 def whole_text() -> Column:
     """The column ``text``, empty where it is null and with U+FFFD for bytes that are not UTF-8."""

@@ -15,7 +15,7 @@ most of any family. The second, exhaustive pass compares only what is still in d
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tallymill.llm.documents import IDENTITY, boxed, join_findings, keyed_texts
+from tallymill.llm.documents import IDENTITY, boxed, join_findings, keyed_texts, small_batches
 from tallymill.llm.jaccard_candidates import SET, first_document, neighborhoods, profile_sets, unsettled_sets
 from tallymill.llm.jaccard_tiles import all_links, spanning_links
 from tallymill.llm.segments import Scheme
@@ -27,10 +27,11 @@ from tallymill.workspace import distill, materialize
 def _prepare(documents: DataFrame, scheme: Scheme) -> tuple[DataFrame, DataFrame, DataFrame]:
     """Every row's profile; the nodes, which are the sets that may have a partner; and their seats."""
     texts = keyed_texts(documents)
-    profile = materialize(profile_sets(texts, scheme), "profile")
-    nodes = join_findings(texts, unsettled_sets(texts, profile, scheme), "inner").dropDuplicates(["node"])
-    nodes = materialize(nodes, "nodes")
-    return profile.drop("placements"), nodes, distill(lambda: neighborhoods(nodes, scheme), "seats")
+    with small_batches(documents.sparkSession):
+        profile = materialize(profile_sets(texts, scheme), "profile")
+        nodes = join_findings(texts, unsettled_sets(texts, profile, scheme), "inner").dropDuplicates(["node"])
+        nodes = materialize(nodes, "nodes")
+        return profile.drop("placements"), nodes, distill(lambda: neighborhoods(nodes, scheme), "seats")
 
 
 def _families(documents: DataFrame, scheme: Scheme) -> DataFrame:

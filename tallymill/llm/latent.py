@@ -23,9 +23,10 @@ BLANK = 1 << TERM_BITS
 
 PASSAGE_SCHEMA = "width int, weight double, grid binary"
 
-_GRID_BYTES = 1 << 20
-_ROWS_IN_CACHE = 256
+_GRID_BYTES = 1 << 19
+_VALUES_IN_CACHE = 1 << 15
 _STRIPS = 64
+_COLUMNS_AT_ONCE = 32
 _FAN_IN = 8
 
 
@@ -60,8 +61,9 @@ def _squared_lengths(grid: np.ndarray, idf: np.ndarray) -> np.ndarray:
 def _sum_rows(table: np.ndarray, grid: np.ndarray) -> np.ndarray:
     """For each line of ``grid``, the sum of the rows of ``table`` that it names; then a row of zeros."""
     sums = np.zeros((len(grid) + 1, table.shape[1]), table.dtype)
-    for first in range(0, len(grid), _ROWS_IN_CACHE):
-        lines = slice(first, first + _ROWS_IN_CACHE)
+    step = _VALUES_IN_CACHE // max(table.shape[1], 1) + 1
+    for first in range(0, len(grid), step):
+        lines = slice(first, first + step)
         total = sums[:-1][lines]
         for column in grid[lines].T:
             total += table.take(column, axis=0)
@@ -71,17 +73,23 @@ def _sum_rows(table: np.ndarray, grid: np.ndarray) -> np.ndarray:
 def _add_to_terms(totals: np.ndarray, grid: np.ndarray, vectors: np.ndarray) -> None:
     """Add each passage's vector to the total of each of its terms, a few vectors at a time.
 
-    ``vectors`` ends with a row of zeros, which fills up the last few of each term.
+    ``vectors`` ends with a row of zeros, which fills up the last few of each term. The sums are planned once
+    and then made for a narrow strip of columns at a time, which keeps the partial sums small.
     """
     order = np.argsort(grid.ravel(), kind="stable")[: np.count_nonzero(grid != BLANK)]
-    terms, rows = grid.ravel()[order], order // grid.shape[1]
+    terms, rows, count, levels = grid.ravel()[order], (order // grid.shape[1]).astype(np.int32), len(grid), []
     while len(terms):
         runs = run_bounds(terms)
-        lines = to_grid(Ragged(rows, runs), _FAN_IN, blank=len(vectors) - 1)
-        vectors = _sum_rows(vectors, lines.values)
+        lines = to_grid(Ragged(rows, runs), _FAN_IN, blank=count)
         terms, complete = (np.repeat(per_term, lines.sizes) for per_term in (terms[runs[:-1]], lines.sizes == 1))
-        totals[terms[complete]] += vectors[:-1][complete]
-        terms, rows = terms[~complete], np.flatnonzero(~complete)
+        levels.append((lines.values, terms[complete], np.flatnonzero(complete)))
+        terms, rows, count = terms[~complete], np.flatnonzero(~complete), len(terms)
+    for first in range(0, vectors.shape[1], _COLUMNS_AT_ONCE):
+        strip = slice(first, first + _COLUMNS_AT_ONCE)
+        sums = np.ascontiguousarray(vectors[:, strip])
+        for lines, finished_terms, finished_rows in levels:
+            sums = _sum_rows(sums, lines)
+            totals[finished_terms, strip] += sums[finished_rows]
 
 
 def _total_by_term(
