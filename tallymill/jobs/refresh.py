@@ -1,5 +1,8 @@
 """A document store that keeps its signatures and near-duplicate pairs in step with each delivery."""
 
+from collections.abc import Sequence
+from functools import reduce
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -15,20 +18,25 @@ from tallymill.sources.merge_table import greatest_wins
 from tallymill.sources.versions import Version
 from tallymill.workspace import materialize, scratch_scope
 
+# After this many layers, a delivery folds them all into one.
+MAX_LAYERS = 8
+
+# Each table's schema, and the columns by which a later delivery of a document replaces its rows.
 _TABLES = {
-    "documents": DOCUMENT_SCHEMA,
-    "signatures": "doc_id bigint, signature array<int>",
-    "pairs": "doc1 bigint, doc2 bigint, outcome string",
-    "withdrawn_pairs": "doc1 bigint, doc2 bigint, outcome string",
-    "quarantine": f"file_name string, {DOCUMENT_SCHEMA}",
+    "documents": (DOCUMENT_SCHEMA, ["new_id"]),
+    "signatures": ("doc_id bigint, signature array<int>", ["doc_id"]),
+    "pairs": ("doc1 bigint, doc2 bigint, outcome string", ["doc1", "doc2"]),
+    "withdrawn_pairs": ("doc1 bigint, doc2 bigint, outcome string", []),
+    "quarantine": (f"file_name string, {DOCUMENT_SCHEMA}", []),
 }
 
 
 class PairedStore:
     """The tables ``documents``, ``signatures``, ``pairs``, ``withdrawn_pairs`` and ``quarantine``.
 
-    A delivery writes all of them to one new subfolder, which a single marker then makes current, so a
-    stop leaves the old tables or the new. A delivery whose number was taken changes nothing.
+    A delivery writes a *layer*: a new subfolder with the rows of its own documents only, which hide the older
+    rows of those documents. A single marker then makes it current, so a stop leaves the old tables or the new.
+    A delivery whose number was taken changes nothing.
     """
 
     def __init__(self, spark: SparkSession, folder: str, hashes: LinearHashes, bands: int = duplicates.BAND_COUNT):
@@ -37,8 +45,27 @@ class PairedStore:
 
     def table(self, name: str) -> DataFrame:
         """One of the current tables."""
-        folders = (f"{self._folder}/{live}/{name}" for live in Version.latest(self._spark, self._folder).live)
-        return self._spark.read.schema(_TABLES[name]).parquet(*folders)
+        return self._merged(name, Version.latest(self._spark, self._folder).live)
+
+    def _scan(self, name: str, *layers: str) -> DataFrame:
+        folders = (f"{self._folder}/{layer}/{name}" for layer in layers)
+        return self._spark.read.schema(_TABLES[name][0]).parquet(*folders)
+
+    def _merged(self, name: str, layers: Sequence[str]) -> DataFrame:
+        if len(layers) < 2 or name == "withdrawn_pairs":
+            return self._scan(name, *layers[-1:])
+
+        def stacked(table: str) -> DataFrame:
+            scans = (self._scan(table, layer).withColumn("layer", F.lit(number)) for number, layer in enumerate(layers))
+            return reduce(DataFrame.union, scans)
+
+        rows, latest = stacked(name), stacked("documents").where("layer > 0").groupBy("new_id").max("layer")
+        for column in _TABLES[name][1]:
+            hidden = (F.col(column) == F.col("delivered_id")) & (F.col("layer") < F.col("delivered_in"))
+            rows = rows.join(latest.toDF("delivered_id", "delivered_in"), hidden, "left_anti")
+        if name == "pairs":
+            rows = rows.withColumn("outcome", F.expr(f"if(layer < {len(layers) - 1}, 'kept', outcome)"))
+        return rows.drop("layer")
 
     def seed(self, documents: DataFrame) -> None:
         """Start the store, as delivery 0, from documents with unique ids."""
@@ -48,30 +75,33 @@ class PairedStore:
         """Merge extracted records; of those with one id, the last by file and position wins."""
         version = Version.latest(self._spark, self._folder)
         if not version.has_taken(delivery):
-            draft = version.draft_name(delivery)
+            layers = [*version.live, version.draft_name(delivery)]
             with scratch_scope():
-                self._write_tables(materialize(records, "delivery"), f"{self._folder}/{draft}")
-            version.commit_next(self._spark, self._folder, delivery, [draft])
-
-    def _write_tables(self, records: DataFrame, folder: str) -> None:
+                self._write_layer(materialize(records, "delivery"), layers)
+            if len(layers) > MAX_LAYERS:
+                folded = version.draft_name(delivery)
+                for name in _TABLES:
+                    self._merged(name, layers).write.parquet(f"{self._folder}/{folded}/{name}")
+                layers = [folded]
+            version.commit_next(self._spark, self._folder, delivery, layers)
+
+    def _write_layer(self, records: DataFrame, layers: Sequence[str]) -> None:
         def write(name: str, rows: DataFrame) -> DataFrame:
-            rows.write.parquet(f"{folder}/{name}")
-            return self._spark.read.schema(_TABLES[name]).parquet(f"{folder}/{name}")
+            rows.write.parquet(f"{self._folder}/{layers[-1]}/{name}")
+            return self._scan(name, layers[-1])
 
+        write("quarantine", records.where("new_id IS NULL").drop("position"))
         winners = greatest_wins(["new_id"], ["file_name", "position"])(records.where("new_id IS NOT NULL"))
-        winners = materialize(winners.select(*DOCUMENT_COLUMNS), "winners")
-
-        def undelivered(rows: DataFrame, column: str) -> DataFrame:
-            return rows.join(winners.select(winners.new_id.alias(column)), column, "left_anti")
+        winners = write("documents", winners.select(*DOCUMENT_COLUMNS))
+        signed = write("signatures", duplicates.signatures(winners, self._hashes))
 
-        write("quarantine", self.table("quarantine").unionByName(records.where("new_id IS NULL").drop("position")))
-        write("documents", undelivered(self.table("documents"), "new_id").unionByName(winners))
-        signed = materialize(duplicates.signatures(winners, self._hashes), "signed")
-        signatures = write("signatures", undelivered(self.table("signatures"), "doc_id").unionByName(signed))
+        def touched(pairs: DataFrame, outcome: str) -> DataFrame:
+            for end in ("doc1", "doc2"):
+                pairs = pairs.join(winners.selectExpr(f"new_id AS {end}", f"true AS {end}_delivered"), end, "left")
+            return pairs.where("doc1_delivered OR doc2_delivered").selectExpr("doc1", "doc2", f"'{outcome}' AS outcome")
 
-        before = self.table("pairs").select("doc1", "doc2")
-        after = self._pairs_near(signed, signatures).unionByName(undelivered(undelivered(before, "doc1"), "doc2"))
-        both = before.withColumn("outcome", F.lit("dropped")).unionByName(after.withColumn("outcome", F.lit("added")))
+        after = self._pairs_near(signed, self._merged("signatures", layers))
+        both = touched(self._merged("pairs", layers[:-1]), "dropped").union(touched(after, "added"))
         outcome = F.when(F.min("outcome") < F.max("outcome"), "kept").otherwise(F.min("outcome"))
         pairs = materialize(both.groupBy("doc1", "doc2").agg(outcome.alias("outcome")), "pairs")
         write("pairs", pairs.where("outcome != 'dropped'"))

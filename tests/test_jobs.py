@@ -189,6 +189,25 @@ def test_a_refresh_changes_all_tables_at_once_and_only_once(spark, folder_of, ou
         assert sizes() == [4, 3, 3, 1]
 
 
+def test_a_refresh_writes_only_its_own_rows_until_the_layers_are_folded(spark, out, monkeypatch):
+    monkeypatch.setattr(refresh, "MAX_LAYERS", 3)
+    store = refresh.PairedStore(spark, str(out), duplicates.DEFAULT_HASHES)
+    steps = [
+        ({1: STORY, 2: STORY, 3: STORY}, [(1, 2, "added"), (1, 3, "added"), (2, 3, "added")]),
+        ({2: ""}, [(1, 3, "kept")]),
+        ({2: STORY, 3: STORY}, [(1, 2, "added"), (1, 3, "kept"), (2, 3, "added")]),
+        ({1: ""}, [(2, 3, "kept")]),
+    ]
+    for delivery, (bodies, pairs) in enumerate(steps):
+        rows = [(new_id, None, None, None, body, "a.sgm", 0) for new_id, body in bodies.items()]
+        store.merge(delivery, local_table(spark, rows, f"{archive.DOCUMENT_SCHEMA}, file_name string, position int"))
+        assert_same_rows(store.table("pairs"), pairs)
+    assert spark.read.parquet(f"{out}/0000000002_1_*/documents").count() == 1
+    assert_same_rows(store.table("documents").select("new_id", "body"), [(1, ""), (2, STORY), (3, STORY)])
+    assert_same_rows(store.table("withdrawn_pairs"), [(1, 2, "dropped"), (1, 3, "dropped")])
+    assert all("/0000000004_3_" in path for path in store.table("signatures").inputFiles())
+
+
 DOCUMENT_CSV = f"a,b,c,d,e\n1,,,,{STORY}\n2,,,,{STORY}\n3,,,,\n4,,,,\n5,,,,no such words here\n"
 DOCUMENT_CSV += f",,,,{STORY}\n2,,,,{STORY}\n"
 TAGGED = "".join(f'<REC NEWID="{n}"><BODY>{STORY if n < 3 else ""}</REC>' for n in range(1, 5))
