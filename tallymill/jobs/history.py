@@ -27,11 +27,13 @@ def _with_versions(states: DataFrame) -> DataFrame:
 
     states = numbered(states, "state_no")
     before = states.select("id_link", F.expr("state_no + 1 AS state_no"), F.struct(*CONTENT).alias("before"))
-    changes = states.join(before, ["id_link", "state_no"], "left").where(~F.struct(*CONTENT).eqNullSafe(F.col("before")))
+    differs = ~F.struct(*CONTENT).eqNullSafe(F.col("before"))
+    changes = states.join(before, ["id_link", "state_no"], "left").where(differs)
     openings = numbered(materialize(changes.select(_STATE), "openings"), "version_no")
     closings = openings.selectExpr("id_link", "version_no - 1 AS version_no", "collected_at AS valid_to")
     versions = openings.join(closings, ["id_link", "version_no"], "left")
-    return states.drop("state_no").join(versions.withColumn("version_no", F.col("version_no").cast("int")), _STATE, "left")
+    versions = versions.withColumn("version_no", F.col("version_no").cast("int"))
+    return states.drop("state_no").join(versions, _STATE, "left")
 
 
 class StoryHistory:
@@ -72,7 +74,8 @@ class StoryHistory:
     def as_of(self, moment: datetime.datetime) -> DataFrame:
         """The feed as it stood at a wall-clock time: the version of each story that was current then."""
         then = F.lit(moment.isoformat()).cast("timestamp_ntz")
-        return self.versions().where((F.col("valid_from") <= then) & (F.isnull("valid_to") | (then < F.col("valid_to"))))
+        not_over = F.isnull("valid_to") | (then < F.col("valid_to"))
+        return self.versions().where((F.col("valid_from") <= then) & not_over)
 
 
 def run_news_history(spark: SparkSession, source: str, output: str, load: int) -> DataFrame:

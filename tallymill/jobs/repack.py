@@ -59,7 +59,8 @@ def _repack(records: DataFrame, output: str, feed: str, pack_bytes: int, header:
         F.min("start_byte").alias("first"), F.max("start_byte").alias("last")
     )
     routes = materialize(routes, "routes")
-    routed = records.select("*", stretch).join(routes, ["file_name", "stretch"]).where("start_byte BETWEEN first AND last")
+    routed = records.select("*", stretch).join(routes, ["file_name", "stretch"])
+    routed = routed.where("start_byte BETWEEN first AND last")
 
     packs = routes.agg(F.max("pack_no") + 1).first()[0] or 1
     per_task = min(math.ceil(packs / core_count(records.sparkSession)), MAX_PACK_BYTES // pack_bytes, _PACKS_PER_TASK)
@@ -126,7 +127,11 @@ def repack_deliveries(
 
 
 def run_delivery_repack(
-    spark: SparkSession, source: str, output: str, pack_bytes: int = PACK_BYTES, record_tag: str = ArchiveFormat.record_tag
+    spark: SparkSession,
+    source: str,
+    output: str,
+    pack_bytes: int = PACK_BYTES,
+    record_tag: str = ArchiveFormat.record_tag,
 ) -> DataFrame:
     """Repack the ``news`` and ``archive`` subfolders of a folder into evenly sized files of whole records."""
     return repack_deliveries(spark, f"{source}/news", f"{source}/archive", output, pack_bytes, record_tag)

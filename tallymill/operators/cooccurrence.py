@@ -101,8 +101,10 @@ def _with_zeros(filled: Column, width: Column) -> Column:
     def zeros(after: Column, up_to: Column) -> Column:
         return F.array_repeat(F.lit(0).cast("bigint"), (up_to - F.coalesce(after.place, F.lit(0))).cast("int"))
 
-    runs = F.transform(filled, lambda cell, at: F.array_append(zeros(F.get(filled, at - 1), cell.place - 1), cell.pair_count))
-    return F.concat(F.flatten(runs), zeros(F.get(filled, F.size(filled) - 1), width))
+    def run(cell: Column, at: Column) -> Column:
+        return F.array_append(zeros(F.get(filled, at - 1), cell.place - 1), cell.pair_count)
+
+    return F.concat(F.flatten(F.transform(filled, run)), zeros(F.get(filled, F.size(filled) - 1), width))
 
 
 def pivot_matrix(counts: DataFrame) -> DataFrame:

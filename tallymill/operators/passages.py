@@ -57,11 +57,13 @@ def _run_ends(camps: DataFrame) -> DataFrame:
     met = tiled_self_join(camps.select(*side, "camp").distinct(), side, "camp")
     for own, other in (("first", "second"), ("second", "first")):
         members = camps.select(*side, F.col("camp").alias(own), F.struct("doc_id", "starts").alias("member"))
-        met = many_to_many_join(met, members, [*side, own], other, "member").select(*side, other, F.col("member").alias(own))
+        met = many_to_many_join(met, members, [*side, own], other, "member")
+        met = met.select(*side, other, F.col("member").alias(own))
     apart = met.where("first.doc_id != second.doc_id")
     ordered = apart.selectExpr("opens", "least(first, second) AS one", "greatest(first, second) AS other")
     ends = ordered.selectExpr("*", "explode(one.starts) AS start1")
-    return ends.selectExpr("opens", "one.doc_id AS doc1", "other.doc_id AS doc2", "start1", "explode(other.starts) AS start2")
+    ends = ends.selectExpr("*", "explode(other.starts) AS start2")
+    return ends.selectExpr("opens", "one.doc_id AS doc1", "other.doc_id AS doc2", "start1", "start2")
 
 
 def shared_passages(documents: DataFrame, min_words: int) -> DataFrame:

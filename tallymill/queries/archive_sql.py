@@ -105,6 +105,7 @@ REPACKED_RECORDS = rf"""
     located AS (
         SELECT *, sum(lead + byte_count) OVER (PARTITION BY feed, file_name ORDER BY record_no) AS end_byte FROM steps)
     SELECT feed, file_name, record_no, (end_byte - byte_count)::BIGINT AS start_byte, byte_count,
-           (sum(byte_count) OVER (PARTITION BY feed ORDER BY file_name, record_no) - byte_count)::BIGINT AS bytes_before,
+           (sum(byte_count) OVER (PARTITION BY feed ORDER BY file_name, record_no) - byte_count)::BIGINT
+               AS bytes_before,
            bytes_before // 1048576 AS pack_no
     FROM located WHERE record_no > 0 AND byte_count > 0"""

@@ -56,7 +56,7 @@ def read_tagged_records(reader: Reader, folder: str, tag: str, ordered: bool = F
     records of a file as they stand in it.
     """
     scan = reader.text(folder, lineSep=f"</{tag}>")
-    place = [F.col("_metadata.file_block_start").alias("split_start"), F.monotonically_increasing_id().alias("record_no")]
+    place = map(F.expr, ["_metadata.file_block_start AS split_start", "monotonically_increasing_id() AS record_no"])
     columns = [source_file_name(), F.col("value").cast("binary").alias("content"), *(place if ordered else [])]
     is_large = None if scan.isStreaming else large_files(scan, folder)
     stretches = (scan if is_large is None else scan.where(~is_large)).select(columns)

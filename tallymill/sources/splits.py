@@ -147,7 +147,7 @@ def _scan_splits(fragments: DataFrame, files: DataFrame) -> DataFrame:
     # The reader skips a byte order mark, and gives the last piece whether or not a separator follows it.
     unread = F.col("length") - F.sum("bytes").over(Window.partitionBy("file"))
     skipped = F.when(unread.isin(-1, 0), 0).when(unread.isin(_BYTE_ORDER_MARK - 1, _BYTE_ORDER_MARK), _BYTE_ORDER_MARK)
-    skipped = skipped.otherwise(F.raise_error(F.concat("file_name", F.lit(" is compressed, or changed as it was read"))))
+    skipped = skipped.otherwise(F.raise_error(F.format_string("%s is compressed, or changed meanwhile", "file_name")))
     records = _in_true_case("records")
     return splits.select(
         "split_start",

@@ -52,11 +52,13 @@ def test_a_late_row_corrects_the_versions_around_it_all_at_once(spark, tmp_path,
 
 def test_shares_fall_in_the_hour_in_which_their_slot_begins(spark):
     schema = "id_link bigint, platform string, topic string, " + ", ".join(f"ts{slot} double" for slot in range(1, 7))
-    counts = [(1, -1, 2, None, 1, 5, 5), (1, 1, 1, 3, 3, 3, 6), (2, 0, 0, 0, 4, 4, 4), (3, 1, 9, 2, 2, 2, 2), (4, *[-1] * 6)]
+    counts = [(1, -1, 2, None, 1, 5, 5), (1, 1, 1, 3, 3, 3, 6), (2, 0, 0, 0, 4, 4, 4)]
+    counts += [(3, 1, 9, 2, 2, 2, 2), (4, -1, -1, -1, -1, -1, -1)]
     series = local_table(spark, [(story, "p", "t", *slots) for story, *slots in counts], schema)
     published = [(1, at(1, 40)), (1, at(9)), (1, None), (2, at(1, 19)), (4, at(1))]
     hours = popularity.timeline(series, local_table(spark, published, "id_link bigint, publish_date timestamp_ntz"))
-    assert_same_rows(hours.drop("platform", "topic"), [(at(1), 1.0, 1), (at(2), 6.0, 2), (at(3), 3.0, 1), (None, 9.0, 1)])
+    expected = [(at(1), 1.0, 1), (at(2), 6.0, 2), (at(3), 3.0, 1), (None, 9.0, 1)]
+    assert_same_rows(hours.drop("platform", "topic"), expected)
 
 
 def assert_fewest_edits(old, new, removed, added):

@@ -1,9 +1,9 @@
 """Large raw files are read by many tasks with the rows that one task would give. All their content is made up."""
 
-import datetime
 import gzip
 import random
 import re
+from datetime import datetime
 from decimal import Decimal
 from pathlib import Path
 
@@ -114,7 +114,7 @@ def test_types_are_inferred_from_every_split(spark, settings, tmp_path):
         "x.y": ("1", "1e-3", "double", 0.001),
         "flag": ("true", "FALSE", "boolean", False),
         "day": ("2024-02-29", "", "date", None),
-        "time": ("2024-02-29", "2024-03-10T02:30:00.5", "timestamp_ntz", datetime.datetime(2024, 3, 10, 2, 30, 0, 500_000)),
+        "time": ("2024-02-29", "2024-03-10T02:30:00.5", "timestamp_ntz", datetime(2024, 3, 10, 2, 30, 0, 500_000)),
         "instant": ("2024-03-10 02:30:00Z", "", "timestamp", None),
         "almost": ("2024-02-29", "2023-02-29", "string", "2023-02-29"),
         "unset": ("", "", "string", None),
@@ -160,7 +160,8 @@ def test_queries_match_their_sql_when_their_files_count_as_large(spark, awkward_
 
 
 def test_a_tree_of_folders_is_listed_and_read_without_collecting_its_paths(spark, tmp_path, monkeypatch):
-    root, contents = tmp_path / "a root", {"a b+%20.txt": b"1\xff", "empty": b"", "x/y/é": b"", "x/z": b"22", "w/v": b"333"}
+    root = tmp_path / "a root"
+    contents = {"a b+%20.txt": b"1\xff", "empty": b"", "x/y/é": b"", "x/z": b"22", "w/v": b"333"}
     for path, content in (contents | {"_SUCCESS": b"", "x/.crc": b"1", "_temporary/part": b"1"}).items():
         (root / path).parent.mkdir(parents=True, exist_ok=True)
         (root / path).write_bytes(content)
@@ -216,7 +217,8 @@ def test_repacking_keeps_every_record_in_order_and_traces_it(spark, settings, tm
 
     def read_back(folder) -> list[DataFrame]:
         stories = delimited.read_csv_records(spark.read, f"{folder}/news", ["a", "id", "b"])
-        return [rows.drop("file_name") for rows in (stories, files.read_tagged_records(spark.read, f"{folder}/archive", "REC"))]
+        records = files.read_tagged_records(spark.read, f"{folder}/archive", "REC")
+        return [stories.drop("file_name"), records.drop("file_name")]
 
     for repacked, delivered in zip(read_back(output), read_back(source)):
         assert_same_rows(repacked, rows_of(delivered))

@@ -55,7 +55,8 @@ def test_a_matrix_of_thousands_of_tied_words_is_built_and_written_by_several_tas
 
     sheets = [list(csv.reader(path.read_text().splitlines())) for path in sorted(tmp_path.rglob("part-*"))]
     assert [sheet[0] for sheet in sheets] == [[cooccurrence.MATRIX_LABEL, *words]] * 4
-    written = [(word, len(cells), {n for n, cell in enumerate(cells) if cell != "0"}) for s in sheets for word, *cells in s[1:]]
+    lines = (line for sheet in sheets for line in sheet[1:])
+    written = [(word, len(cells), {n for n, cell in enumerate(cells) if cell != "0"}) for word, *cells in lines]
     assert written == [(word, len(words), {number, len(words) - 1 - number}) for number, word in enumerate(words)]
 
     matrix = cooccurrence.matrix_rows(counts, counts.selectExpr("topic", "word1 AS word").distinct(), ["topic"])
@@ -69,4 +70,5 @@ def test_numbers_and_totals_run_across_the_tasks_of_one_large_group(spark, as_if
     expected = [(*row, place - names.index(row[0]) + 1, names.count(row[0])) for place, row in enumerate(rows)]
     assert_same_rows(ranking.number_within(table, ["name"], ["n"], "no", "size"), expected)
     totals = accumulate((number for _, number in rows), initial=0)
-    assert_same_rows(ranking.total_before(table, ["name", "n"], "n", "sum"), [(*row, t) for row, t in zip(rows, totals)])
+    expected = [(*row, total) for row, total in zip(rows, totals)]
+    assert_same_rows(ranking.total_before(table, ["name", "n"], "n", "sum"), expected)
