@@ -1,17 +1,18 @@
-"""Comparing the shingles of texts, pair by pair or a tile at a time, for passages that nearly repeat."""
+"""Comparing the shingles of two texts for passages that nearly repeat."""
 
 from collections.abc import Iterator
 from dataclasses import dataclass
 from typing import NamedTuple
 
 import numpy as np
+import pyarrow as pa
 
 from tallymill.llm.compact_windows import aligned_similarities, coverage, true_runs
-from tallymill.llm.words import Ragged, bounds_of, ranges, run_bounds
+from tallymill.llm.words import bounds_of
 
 MAX_HASHES = 256
 # Keeps rounding from ruling out a passage that is right at the threshold.
-_SLACK = 1e-2
+SLACK = 1e-2
 
 
 @dataclass(frozen=True)
@@ -42,7 +43,7 @@ class PassageSearch:
 
     def least_shared(self, sizes: int | np.ndarray) -> float | np.ndarray:
         """How much two sets with these summed ``sizes`` must share to reach the threshold."""
-        return self.threshold / (1 + self.threshold) * sizes - _SLACK
+        return self.threshold / (1 + self.threshold) * sizes - SLACK
 
 
 class Match(NamedTuple):
@@ -54,45 +55,85 @@ class Match(NamedTuple):
     similarity: float
 
 
-def _stretch_sums(flags: np.ndarray, search: PassageSearch) -> np.ndarray:
+class Lineup(NamedTuple):
+    """The stretches that start from ``start`` up to ``end`` may repeat those ``shift`` places on in the source."""
+
+    shift: int
+    start: int
+    end: int
+
+
+def stretch_sums(flags: np.ndarray, search: PassageSearch) -> np.ndarray:
+    """How many flags each stretch has."""
     totals = bounds_of(flags)
     return totals[search.length :] - totals[: -search.length]
 
 
-def _previous(flags: np.ndarray) -> np.ndarray:
+def last_flagged(flags: np.ndarray) -> np.ndarray:
     """The last flagged place up to each place of a row, or -1."""
     return np.maximum.accumulate(flags * np.arange(1, flags.shape[-1] + 1, dtype=np.int32), axis=-1) - 1
 
 
-def _promising_stretches(shared: np.ndarray, uncut: np.ndarray, search: PassageSearch) -> np.ndarray:
+def promising_stretches(shared: np.ndarray, uncut: np.ndarray, search: PassageSearch) -> np.ndarray:
     """Whether each stretch has an ``uncut`` shingle from its first ``shared`` one to its last, row by row."""
-    previous = _previous(shared)
-    last_uncut = np.append(_previous(uncut), -1)[previous[..., search.length - 1 :]]
-    following = len(uncut) - 1 - _previous(shared[..., ::-1])[..., ::-1]
+    previous = last_flagged(shared)
+    last_uncut = np.append(last_flagged(uncut), -1)[previous[..., search.length - 1 :]]
+    following = len(uncut) - 1 - last_flagged(shared[..., ::-1])[..., ::-1]
     return following[..., : last_uncut.shape[-1]] <= last_uncut
 
 
-def _stretch_matches(
-    own: np.ndarray, source: np.ndarray, shift: int, wanted: np.ndarray, search: PassageSearch
+def _first_occurrences(tokens: np.ndarray) -> np.ndarray:
+    codes = pa.array(tokens).dictionary_encode().indices.to_numpy()
+    return np.diff(np.maximum.accumulate(np.append(-1, codes))) > 0
+
+
+def _equal_stretches(
+    own: np.ndarray, source: np.ndarray, wanted: np.ndarray, search: PassageSearch, greatest_shift: float
 ) -> Iterator[Match]:
-    """The runs of ``wanted`` stretches that reach the threshold against those ``shift`` places on in the source."""
+    """The ``wanted`` stretches whose shingles are those of some stretch of the source, found by their sums."""
+    mine, theirs = (np.cumsum(np.append(np.uint64(0), side)) for side in (own, source))
+    mine = mine[search.length :] - mine[: -search.length]
+    theirs, first_places = np.unique(theirs[search.length :] - theirs[: -search.length], return_index=True)
+    here = np.flatnonzero(wanted)
+    slots = np.searchsorted(theirs, mine[here])
+    found = np.searchsorted(theirs, mine[here], "right") > slots
+    here, there = here[found], first_places[slots[found]]
+    here, there = (places[there - here <= greatest_shift] for places in (here, there))
+    for start, source_start, size in zip(*(part.tolist() for part in _diagonal_runs(here, there))):
+        yield Match(start, start + size + search.min_words - 1, source_start, 1.0)
+
+
+def _similar_stretches(
+    own: np.ndarray, source: np.ndarray, line: Lineup, wanted: np.ndarray, search: PassageSearch
+) -> Iterator[Match]:
+    """The runs of ``wanted`` stretches of a lineup that reach the threshold; they are then wanted no more."""
 
     def unshared_lead(one: np.ndarray, other: np.ndarray) -> int:
         shared = set(other[: search.length].tolist())
         return next(place for place, token in enumerate(one[: search.length].tolist()) if token in shared)
 
-    skipped = max(-shift, 0)
-    own, source = own[skipped:], source[skipped + shift :]
-    own, source = own[: len(source)], source[: len(own)]
-    lined_up = _stretch_sums(own == source, search) > 0
-    for offset, stop in true_runs(lined_up & wanted[skipped : skipped + len(lined_up)]):
+    skipped = max(line.start, -line.shift, 0)
+    wanted = wanted[skipped : max(min(line.end, len(source) - line.shift - search.length + 1), 0)]
+    if not wanted.any():
+        return
+    own, source = (side[: len(wanted) + search.length - 1] for side in (own[skipped:], source[skipped + line.shift :]))
+    for offset, stop in true_runs(wanted & (stretch_sums(own == source, search) > 0)):
         sides = [side[offset : stop + search.length - 1] for side in (own, source)]
         similarities = aligned_similarities(*sides, search.length)
         for first, end in true_runs(similarities >= search.threshold):
+            wanted[offset + first : offset + end] = False
             one, other = (side[first : end + search.length - 1] for side in sides)
             start = skipped + offset + first + unshared_lead(one, other)
             end_word = skipped + offset + end + search.min_words - 1 - unshared_lead(one[::-1], other[::-1])
-            yield Match(start, end_word, start + shift, similarities[first:end].max())
+            yield Match(start, end_word, start + line.shift, similarities[first:end].max())
+
+
+def _diagonal_runs(here: np.ndarray, there: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """The two starts and the size of each run in which both places go up by one."""
+    begins = np.ones(len(here) + 1, bool)
+    begins[1:-1] = (here[1:] != here[:-1] + 1) | (there[1:] != there[:-1] + 1)
+    bounds = np.flatnonzero(begins)
+    return here[bounds[:-1]], there[bounds[:-1]], bounds[1:] - bounds[:-1]
 
 
 def _common_runs(own: np.ndarray, source: np.ndarray, shift: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
@@ -111,10 +152,22 @@ def _common_runs(own: np.ndarray, source: np.ndarray, shift: int) -> tuple[np.nd
         after = np.searchsorted(slots, first * len(source) + here + shift)
         below, above = (order[np.clip(slot, first, last)] for slot in (after - 1, after))
         there = np.where(abs(below - here - shift) <= abs(above - here - shift), below, above)
-    begins = np.ones(len(here) + 1, bool)
-    begins[1:-1] = (here[1:] != here[:-1] + 1) | (there[1:] != there[:-1] + 1)
-    bounds = np.flatnonzero(begins)
-    return here[bounds[:-1]], there[bounds[:-1]], bounds[1:] - bounds[:-1]
+    return _diagonal_runs(here, there)
+
+
+def _growing_similarities(
+    own: np.ndarray, source: np.ndarray, ends: np.ndarray, lows: np.ndarray, highs: np.ndarray
+) -> np.ndarray:
+    """The Jaccard similarity of ``own[:ends[i]]`` and ``source[lows[i]:highs[i]]`` as sets; both grow with i."""
+    places = np.arange(lows[-1], highs[-1])
+    own_steps = np.searchsorted(ends, np.arange(ends[-1]), "right")
+    source_steps = np.maximum(np.searchsorted(highs, places, "right"), np.searchsorted(-lows, -places))
+    tokens, codes = np.unique(np.append(own[: ends[-1]], source[places]), return_inverse=True)
+    joins = np.full((2, len(tokens)), len(ends))
+    np.minimum.at(joins[0], codes[: ends[-1]], own_steps)
+    np.minimum.at(joins[1], codes[ends[-1] :], source_steps)
+    both, either = (np.bincount(steps, minlength=len(ends)).cumsum() for steps in (joins.max(0), joins.min(0)))
+    return both[: len(ends)] / either
 
 
 def _whole_matches(own: np.ndarray, source: np.ndarray, common_runs: tuple, search: PassageSearch) -> Iterator[Match]:
@@ -123,169 +176,106 @@ def _whole_matches(own: np.ndarray, source: np.ndarray, common_runs: tuple, sear
     A stretch with no shingle in the source is text of its own, and is never cut along with its neighbors.
     """
     starts, source_starts, sizes = common_runs
+    if not len(sizes):
+        return
     ends, source_ends = starts + sizes, source_starts + sizes
     parts = bounds_of(starts[1:] - ends[:-1] >= search.length)
     common, reached = bounds_of(sizes), -1
     opening = (1 + search.threshold) * common[:-1] - search.threshold * (starts + source_starts)
     closing = (1 + search.threshold) * common[1:] - search.threshold * (ends + source_ends)
     # No passage reaches the threshold beyond the last run that closes as high as its first one opens.
-    stops = np.searchsorted(-np.maximum.accumulate(closing[::-1])[::-1], _SLACK - opening)
+    stops = np.searchsorted(-np.maximum.accumulate(closing[::-1])[::-1], SLACK - opening)
     stops = np.minimum(stops, np.searchsorted(parts, parts, "right"))
+    # Nor does one with more new shingles of its own than all the distinct common ones can outweigh.
+    new_so_far = bounds_of(_first_occurrences(own))
+    foreign = bounds_of(new_so_far[starts[1:]] - new_so_far[ends[:-1]])
+    allowance = (1 / search.threshold - 1) * (new_so_far[ends] - new_so_far[starts]).sum() + SLACK
+    stops = np.minimum(stops, np.searchsorted(foreign, foreign + allowance, "right"))
     for first in np.flatnonzero(ends[stops - 1] - starts >= search.length).tolist():
-        runs = slice(first, stops[first])
+        runs, start = slice(first, stops[first]), int(starts[first])
         if runs.stop <= reached + 1:
             continue
         low, high = np.minimum.accumulate(source_starts[runs]), np.maximum.accumulate(source_ends[runs])
-        shared, span = common[1:][runs] - common[first], ends[runs] - starts[first]
+        shared, span = common[1:][runs] - common[first], ends[runs] - start
         likely = (span >= search.length) & (high - low >= search.length)
-        likely &= shared >= search.threshold * (span + high - low - shared) - _SLACK
-        for last in np.flatnonzero(likely)[::-1].tolist():
-            if first + last <= reached:
-                break
-            start, end = int(starts[first]), int(ends[first + last])
-            one, other = set(own[start:end].tolist()), set(source[low[last] : high[last]].tolist())
-            if (similarity := len(one & other) / len(one | other)) >= search.threshold:
+        likely &= shared >= search.threshold * (span + high - low - shared) - SLACK
+        likely[: max(reached + 1 - first, 0)] = False
+        if likely.any():
+            similarities = _growing_similarities(own[start:], source, span, low, high)
+            for last in np.flatnonzero(likely & (similarities >= search.threshold))[-1:].tolist():
                 reached = first + last
-                yield Match(start, end + search.shingle_words - 1, int(low[last]), similarity)
+                yield Match(start, int(ends[reached]) + search.shingle_words - 1, int(low[last]), similarities[last])
 
 
-def pair_matches(own: np.ndarray, source: np.ndarray, shifts: list[int], search: PassageSearch) -> list[Match]:
-    """The passages of the shingles ``own`` that repeat one of ``source``, which lines up at ``shifts``."""
+def _widest(matches: list[Match]) -> list[Match]:
+    """The fewest of the matches that cover the same words."""
+    kept: list[Match] = []
+    for match in sorted(matches, key=lambda match: (match.start, -match.end, -match.similarity)):
+        if not kept or match.end > kept[-1].end:
+            if len(kept) > 1 and kept[-2].end >= match.start:
+                kept.pop()
+            kept.append(match)
+    return kept
+
+
+def _with_stretches(
+    matches: list[Match],
+    own: np.ndarray,
+    source: np.ndarray,
+    shared: np.ndarray,
+    lineups: list[Lineup],
+    search: PassageSearch,
+    greatest_shift: float = np.inf,
+) -> list[Match]:
+    """Add the equal stretches, and then the similar ones, that cut more of the ``shared`` shingles."""
+    foreign = stretch_sums(~shared & _first_occurrences(own), search)
+    possible, uncut = foreign <= (1 - search.threshold) * search.length + SLACK, np.ones(len(own), bool)
+
+    def wanted_after(found: list[Match]) -> np.ndarray:
+        for match in found:
+            uncut[match.start : match.end - search.shingle_words + 1] = False
+        return possible & promising_stretches(shared, uncut, search)
+
+    if (wanted := wanted_after(matches)).any():
+        equal = list(_equal_stretches(own, source, wanted, search, greatest_shift))
+        wanted = wanted_after(equal) if equal else wanted
+        similar = [match for line in lineups for match in _similar_stretches(own, source, line, wanted, search)]
+        matches = [*matches, *equal, *similar]
+    return _widest(matches)
+
+
+def pair_matches(own: np.ndarray, source: np.ndarray, lineups: list[Lineup], search: PassageSearch) -> list[Match]:
+    """The passages of the shingles ``own`` that repeat one of ``source``. The ``lineups`` are in order of shift.
+
+    Whole passages are looked for first, then equal stretches, and last the similar ones of each lineup. Each
+    step looks only at what the earlier ones left uncut.
+    """
+    if len(own) >= search.length and np.array_equal(own, source):
+        return [Match(0, len(own) + search.shingle_words - 1, 0, 1.0)]
     if len(own) < 8 * search.length:
         # A quick way out for the many short candidates that have no more than a line in common.
         one, other = set(own.tolist()), set(source.tolist())
         repeats = len(own) - len(one) + len(source) - len(other)
-        if len(one & other) < search.least_shared(2 * search.length - repeats):
+        if len(one & other) < max(search.least_shared(2 * search.length - repeats), 1):
             return []
-    starts, _, sizes = common_runs = _common_runs(own, source, shifts[len(shifts) // 2])
+    starts, source_starts, sizes = common_runs = _common_runs(own, source, lineups[len(lineups) // 2].shift)
+    if len(sizes) == 1 and sizes[0] >= search.length:
+        return [Match(int(starts[0]), int(starts[0] + sizes[0]) + search.shingle_words - 1, int(source_starts[0]), 1.0)]
     matches = list(_whole_matches(own, source, common_runs, search))
-    uncut = np.ones(len(own), bool)
-    for match in matches:
-        uncut[match.start : match.end - search.shingle_words + 1] = False
-    if (wanted := _promising_stretches(coverage(starts, starts + sizes, len(own)) > 0, uncut, search)).any():
-        matches += [match for shift in shifts for match in _stretch_matches(own, source, shift, wanted, search)]
-    widest: list[Match] = []
-    for match in sorted(matches, key=lambda match: (match.start, -match.end, -match.similarity)):
-        if not widest or match.end > widest[-1].end:
-            widest.append(match)
-    return widest
-
-
-def _rises_over_uncut(opening: np.ndarray, closing: np.ndarray, uncut: np.ndarray, search: PassageSearch) -> np.ndarray:
-    """Whether, row by row, a passage over an ``uncut`` shingle closes at least as high as it opens."""
-    latest_start = np.minimum(_previous(uncut), np.arange(len(uncut)) - search.length + 1)
-    first = np.searchsorted(latest_start, 0)
-    lowest = np.minimum.accumulate(opening, axis=-1).take(latest_start[first:], axis=-1)
-    return (closing[..., first:] >= lowest - _SLACK).any(axis=-1)
-
-
-class _Tile:
-    """An inverted index of the sources' shingles, which bounds similarities for many sources at once."""
-
-    def __init__(
-        self, tokens: Ragged, centers: np.ndarray, owners: np.ndarray, asks: np.ndarray, search: PassageSearch
-    ):
-        self.tokens, self.centers, self.owners, self.search = tokens, centers, owners, search
-        rows = np.repeat(np.arange(len(owners), dtype=np.int32), tokens.sizes)
-        order = np.argsort(tokens.values, kind="stable")
-        ordered, holders = tokens.values[order], rows[order]
-        new_token = np.append(True, ordered[1:] != ordered[:-1])
-        first = new_token | np.append(True, holders[1:] != holders[:-1])
-        new_owner = new_token | np.append(True, np.diff(owners[holders]) > 0)
-        listed, places = first & ~asks[holders], (order - tokens.bounds[holders]).astype(np.float32)
-        self.postings, self.first_places = holders[listed], places[listed]
-        self.last_places = places[np.append(first[1:], True) & ~asks[holders]]
-
-        def by_place(values: np.ndarray) -> np.ndarray:
-            placed = np.empty_like(values)
-            placed[order] = values
-            return placed
-
-        # Each shingle's postings of lesser owners, and its previous place in its own row.
-        before = (np.cumsum(listed) - listed).astype(np.int32)
-        self.starts = by_place(np.maximum.accumulate(before * new_token))
-        self.sizes = by_place(np.maximum.accumulate(before * new_owner)) - self.starts
-        self.previous = by_place(np.where(first, -1, np.roll(order, 1)))
-        ends = np.arange(1, len(order) + 1)
-        self.distinct = coverage(np.maximum(ends - search.length, self.previous + 1), ends, len(order))
-        # The distinct shingles of each row's poorest stretch; none of its passages has fewer.
-        edges = np.stack([tokens.bounds[:-1], tokens.bounds[1:] - search.length + 1], axis=1).ravel()
-        self.fewest = np.minimum.reduceat(np.append(self.distinct, 0), edges)[::2]
-        known = np.bincount(rows[(self.sizes > 0) & (self.previous < 0)], minlength=len(owners))
-        self.hopeful = asks & (known >= np.maximum(search.threshold * self.fewest - _SLACK, 1))
-
-    def matches(self, row: int, uncut: np.ndarray) -> Iterator[tuple[int, Match]]:
-        search, threshold, bounds = self.search, self.search.threshold, self.tokens.bounds
-        span = slice(bounds[row], bounds[row + 1])
-        own, known, previous = self.tokens.values[span], self.sizes[span] > 0, self.previous[span] - span.start
-        places = np.flatnonzero(known)
-        if not uncut[places[0] : places[-1] + 1].any():
-            return
-        # All sources together must hold the threshold's part of a repeat.
-        distinct = self.distinct[span][: len(own) - search.length + 1]
-        covered = _stretch_sums(~known & (previous < 0), search) <= (1 - threshold) * distinct + _SLACK
-        stretches = np.flatnonzero(covered & _promising_stretches(known, uncut, search))
-        gains = np.cumsum(known - threshold)
-        ends = np.where(known, gains - (1 - threshold), np.inf), np.where(known, gains, -np.inf)
-        if not len(stretches) and not _rises_over_uncut(*ends, uncut, search):
-            return
-
-        sizes = self.sizes[span][places]
-        entries = ranges(self.starts[span][places], sizes)
-        holders = self.postings[entries]
-        counts = np.bincount(holders[np.repeat(previous[places] < 0, sizes)])
-        sources = np.flatnonzero(counts)
-        sources = sources[counts[sources] >= search.least_shared(self.fewest[row] + self.fewest[sources])]
-        if not len(sources):
-            return
-        sources = sources[np.argsort(-counts[sources], kind="stable")]
-        line = np.full(len(counts), len(sources) * len(own))
-        line[sources] = np.arange(len(sources)) * len(own)
-        cells = line[holders] + np.repeat(places, sizes)
-        first, last = np.full((2, len(sources) + 1, len(own)), np.inf, np.float32)
-        first.ravel()[cells], last.ravel()[cells] = self.first_places[entries], -self.last_places[entries]
-        first, last, columns = first[:-1], -last[:-1], np.arange(len(own), dtype=np.float32)
-        shared = first < np.inf
-        gains = (1 + threshold) * shared.cumsum(axis=1, dtype=np.int32).astype(np.float32) - threshold * columns
-        opening, closing = gains - (1 + threshold) - threshold * last, gains - threshold * (first + 2)
-        long_enough = last.max(axis=1) - first.min(axis=1) >= search.length - 1
-
-        shifts = self.centers[sources] - self.centers[row]
-        offsets = columns[:, None] - stretches
-        counted = (offsets >= 0) & (offsets < search.length) & (previous[:, None] < stretches)
-        there = (bounds[sources] + shifts)[:, None] + stretches
-        theirs = self.distinct.take(there, mode="clip")
-        common = np.minimum(shared.astype(np.float32) @ counted.astype(np.float32), theirs)
-        close = common >= search.least_shared(distinct[stretches] + theirs)
-        close &= (there >= bounds[sources, None]) & (there + search.length <= bounds[sources + 1, None])
-
-        def promising(lines: np.ndarray) -> np.ndarray:
-            kept = long_enough[lines] & _rises_over_uncut(opening[lines], closing[lines], uncut, search)
-            rest = np.flatnonzero(~kept & close[lines].any(axis=1))
-            useful = _promising_stretches(shared[lines[rest]], uncut, search)[:, stretches]
-            kept[rest] = (useful & close[lines[rest]]).any(axis=1)
-            return lines[kept]
-
-        waiting = promising(np.arange(len(sources)))
-        while len(waiting):
-            source, shift, waiting = int(sources[waiting[0]]), int(shifts[waiting[0]]), waiting[1:]
-            for match in pair_matches(own, self.tokens.row(source), [shift], search):
-                inside = uncut[match.start : match.end - search.shingle_words + 1]
-                if inside.any():
-                    inside[:] = False
-                    waiting = promising(waiting)
-                    yield source, match
-
-
-def tile_matches(
-    tokens: Ragged, centers: np.ndarray, owners: np.ndarray, uncut: Ragged, search: PassageSearch
-) -> Iterator[tuple[int, int, Match]]:
-    """``(row, source row, match)`` until no source of a lesser owner could cut more from a row.
-
-    Rows are in the order of their ``owners``, and line up at their ``centers``. Those that look for a
-    source flag their shingles that have an ``uncut`` word, and the others are the sources.
+    return _with_stretches(matches, own, source, coverage(starts, starts + sizes, len(own)) > 0, lineups, search)
+
+
+def inner_matches(
+    own: np.ndarray, source: np.ndarray, distance: int, lineups: list[Lineup], search: PassageSearch
+) -> list[Match]:
+    """:func:`pair_matches` for a ``source`` that starts ``distance`` shingles before ``own`` in the same text.
+
+    The two may overlap, but a stretch or a whole passage repeats only one that ends before it begins.
     """
-    tile = _Tile(tokens, centers, owners, uncut.sizes > 0, search)
-    for row in np.flatnonzero(tile.hopeful).tolist():
-        for source, match in tile.matches(row, uncut.row(row).copy()):
-            yield row, source, match
+    edge = max(min(line.start for line in lineups) + search.length, 0)
+    later, earlier = own[edge:], source[: max(distance + edge - search.shingle_words + 1, 0)]
+    common_runs = _common_runs(later, earlier, lineups[len(lineups) // 2].shift + edge)
+    whole = _whole_matches(later, earlier, common_runs, search)
+    matches = [match._replace(start=edge + match.start, end=edge + match.end) for match in whole]
+    seen_before = ~_first_occurrences(np.append(source[:distance], own))[-len(own) :]
+    return _with_stretches(matches, own, source, seen_before, lineups, search, distance - search.min_words)

@@ -120,7 +120,7 @@ def license_findings(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 
 def repeated_passages(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Cut from each text the passages of 50 or more words that nearly repeat an earlier document."""
+    """Cut from each text the passages of 50 or more words that nearly repeat an earlier passage."""
     documents = _texts(spark, sf_dir)
     cut = substring_dedup.cut_passages(documents, substring_dedup.repeated_passages(documents))
     return cut.select("document.doc_id", "repeated", "removed_words", "passages", F.col("kept_text").alias("text"))

@@ -1,4 +1,4 @@
-"""Finding and cutting passages that nearly repeat a passage of an earlier document.
+"""Finding and cutting passages that nearly repeat an earlier passage.
 
 Tokens are word shingles. For each of several hash functions, :mod:`.compact_windows` groups all
 stretches of a text by their min-hash, and each window is joined to the earliest window of the corpus
@@ -9,7 +9,8 @@ both by itself and as part of a longer passage, across which words may be insert
 Deduplication needs one earlier copy, not all of them, so a passage in a third of all documents costs
 one comparison per copy. But the earliest window may come from another context, as it does for common
 lines and in families of variants. The windows of candidates that still have uncut words therefore meet
-all earlier windows with their min-hash, in tiles and with equal contexts collapsed.
+all earlier windows with their min-hash, in :mod:`.other_sources`. What they find there is then followed
+along both texts for as far as it goes.
 """
 
 from collections.abc import Iterator
@@ -22,42 +23,42 @@ from pyspark.sql import functions as F
 
 from tallymill.llm.collisions import Entries, colliding_entries
 from tallymill.llm.compact_windows import compact_windows, coverage, true_runs
-from tallymill.llm.documents import ASCII_SPACES, IDENTITY, LAST_ID, boxed, join_findings, keyed_texts
-from tallymill.llm.passage_matching import MAX_HASHES, PassageSearch, pair_matches, tile_matches
+from tallymill.llm.documents import ASCII_SPACES, IDENTITY, LAST_ID, boxed, join_findings, keyed_texts, small_batches
+from tallymill.llm.other_sources import ALIGNMENT, PASSAGE, contested_windows, cut_contexts, id_of, match_contexts
+from tallymill.llm.passage_matching import MAX_HASHES, Lineup, PassageSearch, inner_matches, pair_matches
 from tallymill.llm.words import (
     Batches,
     Ragged,
     bounds_of,
-    from_binary,
+    few_at_a_time,
     from_lists,
-    ranges,
     run_bounds,
     shingles,
     spaced_words,
     text_chunks,
+    whole_groups,
 )
 from tallymill.operators.bloom import BloomFilter
-from tallymill.operators.layout import shuffle_partitions
-from tallymill.operators.skew import TILE, cut_into_tiles, salted_join, salted_lookup
-from tallymill.workspace import distill, materialize
-
-CONTEXTS_PER_TILE_SIDE = 4_096
+from tallymill.operators.skew import salted_join, salted_lookup
+from tallymill.workspace import Succession, distill, materialize
 
 _BYTES_PER_WORD = 6
-_CANDIDATES_AT_ONCE = 256
+# A passage is followed for this many stretches, and then this many times further as long as it goes on.
+_WIDENING = 32
 
 # A window's stretches start from ``lead`` to ``lag`` tokens before its center. ``rank`` is the id, with null last.
 _WINDOW = "key bigint, owner bigint, rank bigint, center int, lead smallint, lag smallint"
-_ALIGNMENT = ["rank", "doc_key", "source_rank", "source_key", "shift"]
-_PASSAGE = ", ".join(f"{name} bigint" for name in [*_ALIGNMENT, "start", "end"]) + ", similarity double"
+_INTERVAL_ORDER = ["doc_key", "source_key", "source_center", "function", "center"]
 _RANGE = ["rank", "doc_key", "source_rank", "source_key", "start", "end"]
 
 
 def _shared_windows(texts: DataFrame, search: PassageSearch) -> DataFrame:
-    """The compact windows whose min-hash recurs."""
+    """The compact windows whose min-hash recurs. A task reads a repeated row once."""
 
     def windows(batches: Batches) -> Iterator[Entries]:
+        seen: set[int] = set()
         for batch in text_chunks(batches):
+            batch = batch.filter([key not in seen and not seen.add(key) for key in batch["doc_key"].to_pylist()])
             tokens = shingles(spaced_words(batch["text"]), search.shingle_words)
             function, text, left, center, right = compact_windows(tokens, search.length, search.hash_count)
             yield {
@@ -82,75 +83,94 @@ def _earliest(windows: DataFrame) -> DataFrame:
 
 
 def _join_to_earliest(windows: DataFrame, earliest: DataFrame) -> DataFrame:
-    """Per document, its ``intervals`` of stretch starts, each with a source and its ``shift`` there."""
-    joined = salted_join(windows, earliest, ["key"], "count", "doc_key")
-    interval = F.struct(
-        F.col("source.rank").alias("source_rank"),
-        F.col("source.doc_key").alias("source_key"),
-        (F.col("source.center") - F.col("center")).alias("shift"),
-        (F.col("center") - F.col("lead")).alias("start"),
-        (F.col("center") - F.col("lag") + 1).alias("end"),
+    """Each window as an interval of stretch starts with its source. Those of one document are together."""
+    intervals = salted_join(windows, earliest, ["key"], "count", "doc_key").selectExpr(
+        "rank",
+        "doc_key",
+        "source.rank AS source_rank",
+        "source.doc_key AS source_key",
+        "source.center AS source_center",
         # Keeps apart the votes of hash functions whose windows happen to coincide.
-        F.col("key").bitwiseAND(MAX_HASHES - 1).alias("function"),
+        f"key & {MAX_HASHES - 1} AS function",
+        "center",
+        "center - lead AS start",
+        "center - lag + 1 AS end",
     )
-    return joined.groupBy("rank", "doc_key").agg(F.sort_array(F.collect_set(interval)).alias("intervals"))
+    return intervals.repartition("doc_key").sortWithinPartitions("doc_key")
 
 
 def _merge_ranges(intervals: list[list[int]], reach: int) -> list[list]:
-    """Merge ``(source_rank, source_key, start, end, shift)`` that are within ``reach`` in place and shift."""
+    """Merge ``(source_rank, source_key, start, end, shift)`` that are within ``reach`` in place and shift.
+
+    In place of one shift, a merged range has its lineups: the ``[shift, start, end]`` of each, in order.
+    """
     merged: list[list] = []
     live: list[list] = []
     for *source, start, end, shift in sorted(intervals):
         live = [one for one in live if one[:2] == source and start <= one[3] + reach]
         for one in live:
-            if shift in one[4] or any(abs(shift - other) <= reach for other in one[4]):
+            if shift in one[4] or any(abs(shift - other) <= reach for other in reversed(one[4])):
                 one[3] = max(one[3], end)
-                one[4].add(shift)
+                line = one[4].setdefault(shift, [shift, start, end])
+                line[2] = max(line[2], end)
                 break
         else:
-            live.append([*source, start, end, {shift}])
+            live.append([*source, start, end, {shift: [shift, start, end]}])
             merged.append(live[-1])
-    return [[*place, sorted(shifts)] for *place, shifts in merged]
+    return [[*place, sorted(lineups.values())] for *place, lineups in merged]
 
 
 def _intersect(joined: DataFrame, search: PassageSearch) -> DataFrame:
-    """The ranges of stretch starts with ``min_votes`` earlier sources, merged per source over nearby ``shifts``.
+    """The ranges of stretch starts with ``min_votes`` earlier windows, merged per source into ``lineups``.
 
-    Their ``kind`` is "sourced". The ranges with that many votes are also given as their own source: as
-    "voted" if the votes are from earlier documents, and as "recurring" if they are from anywhere.
+    Their ``kind`` is "sourced". A source is an earlier document, or the document itself where it repeats a
+    min-hash. The ranges with that many votes are also given without lineups: as "voted" if the votes are from
+    earlier documents, and as "recurring" if they are from anywhere.
     """
     min_votes = search.min_votes
 
     def voted_ranges(rank: int, key: int, intervals: np.ndarray) -> list[list]:
-        _, source_key, shift, start, end, _ = intervals
-        earlier = source_key != key
-        marks = {
-            "recurring": coverage(start, end, end.max()) >= min_votes,
-            "voted": coverage(start[earlier], end[earlier], end.max()) >= min_votes,
-        }
-        voted = bounds_of(marks["voted"])
-        useful = earlier & (voted[end] > voted[start])
-        merged = _merge_ranges(intervals[[0, 1, 3, 4, 2]].T[useful].tolist(), 2 * search.length)
-        own = [[rank, key, *run, [], kind] for kind, flags in marks.items() for run in true_runs(flags)]
-        return [[*one, "sourced"] for one in merged] + own
+        source_rank, source_key, source_center, _, center, start, end = intervals
+
+        def voted_by(chosen: np.ndarray | slice) -> np.ndarray:
+            return coverage(start[chosen], end[chosen], end.max()) >= min_votes
+
+        def sourced(chosen: np.ndarray, voted: np.ndarray, *fields: np.ndarray) -> list[list]:
+            totals = bounds_of(voted)
+            useful = np.array(fields).T[chosen & (totals[end] > totals[start])]
+            return [[*one, "sourced"] for one in _merge_ranges(useful.tolist(), 2 * search.length)]
+
+        found = [[rank, key, *run, [], "recurring"] for run in true_runs(voted_by(slice(None)))]
+        if found and (earlier := source_key != key).sum() >= min_votes:
+            voted = voted_by(earlier)
+            found += [[rank, key, *run, [], "voted"] for run in true_runs(voted)]
+            found += sourced(earlier, voted, source_rank, source_key, start, end, source_center - center)
+        if found and (repeats := (intervals[1:4, 1:] == intervals[1:4, :-1]).all(axis=0)).sum() >= min_votes:
+            shift = center[np.maximum.accumulate(np.arange(len(center)) * np.append(True, ~repeats))] - center
+            inner, itself = shift <= -search.min_words, (np.full(len(shift), part) for part in (rank, key))
+            found += sourced(inner, voted_by(inner), *itself, start, end, shift)
+        return found
 
     def intersect(batches: Batches) -> Batches:
-        for batch in batches:
-            fields = np.array([field.to_numpy() for field in batch["intervals"].flatten().flatten()])
-            bounds = pairwise(bounds_of(batch["intervals"].value_lengths().to_numpy()).tolist())
+        for documents in whole_groups(batches, "doc_key"):
+            in_order = documents.sort_by([(name, "ascending") for name in _INTERVAL_ORDER])
+            fields = np.array([column.to_numpy() for column in in_order.columns])
+            # A row that several tasks have read gives each of its windows several times.
+            fields = fields[:, np.append(True, (fields[:, 1:] != fields[:, :-1]).any(axis=0))]
+            (ranks, keys), intervals = fields[:2].tolist(), fields[2:]
             found = [
-                (rank, key, *one)
-                for rank, key, (first, end) in zip(batch["rank"].to_pylist(), batch["doc_key"].to_pylist(), bounds)
+                (ranks[first], keys[first], *one)
+                for first, end in pairwise(run_bounds(fields[1]).tolist())
                 if end - first >= min_votes
-                for one in voted_ranges(rank, key, fields[:, first:end])
+                for one in voted_ranges(ranks[first], keys[first], intervals[:, first:end])
             ]
             if found:
-                *places, shifts, kinds = zip(*found)
-                columns = [*map(pa.array, places), pa.array(shifts, pa.list_(pa.int64())), pa.array(kinds)]
-                yield pa.record_batch(columns, [*_RANGE, "shifts", "kind"])
+                *places, lineups, kinds = zip(*found)
+                columns = [*map(pa.array, places), pa.array(lineups, pa.list_(pa.list_(pa.int64()))), pa.array(kinds)]
+                yield pa.record_batch(columns, [*_RANGE, "lineups", "kind"])
 
     numbers = ", ".join(f"{name} bigint" for name in _RANGE)
-    return joined.mapInArrow(intersect, f"{numbers}, shifts array<bigint>, kind string")
+    return joined.mapInArrow(intersect, f"{numbers}, lineups array<array<bigint>>, kind string")
 
 
 def _with_words(candidates: DataFrame, texts: DataFrame, search: PassageSearch) -> DataFrame:
@@ -170,207 +190,105 @@ def _with_words(candidates: DataFrame, texts: DataFrame, search: PassageSearch)
         count = F.col("end") + most_shift + (search.min_words - 1 + search.length) - first
         return first.cast("int").alias("first_word"), count.cast("int").alias("word_count")
 
-    def words_of(holder: str) -> Column:
-        return F.first(F.when(F.col("holder") == F.col("candidate")[holder], F.col("words")), ignorenulls=True)
+    def words_of(side: int) -> Column:
+        return F.first(F.when(F.col("side") == side, F.col("words")), ignorenulls=True)
 
-    own, source = extent(F.lit(0), F.lit(0)), extent(F.array_min("shifts"), F.array_max("shifts"))
+    own, source = extent(F.lit(0), F.lit(0)), extent(F.array_min("lineups")[0], F.array_max("lineups")[0])
     sides = F.array(
         F.struct(F.col("doc_key").alias("holder"), *own), F.struct(F.col("source_key").alias("holder"), *source)
     )
-    requests = candidates.select(F.struct("*").alias("candidate"), F.inline(sides))
+    requests = candidates.select(F.struct("*").alias("candidate"), F.posexplode(sides).alias("side", "request"))
+    requests = requests.select("candidate", "side", "request.*")
     _, wanted = BloomFilter.of_keys(requests, F.col("holder")).split(texts, F.col("doc_key"))
     holders = wanted.mapInArrow(hashed, "holder bigint, words array<int>")
     served = salted_lookup(requests, holders, ["holder"], "candidate").select(
-        "candidate", "holder", F.slice("words", F.col("first_word") + 1, F.col("word_count")).alias("words")
-    )
-    paired = served.groupBy("candidate").agg(
-        words_of("doc_key").alias("words"), words_of("source_key").alias("source_words")
+        "candidate", "side", F.slice("words", F.col("first_word") + 1, F.col("word_count")).alias("words")
     )
+    paired = served.groupBy("candidate").agg(words_of(0).alias("words"), words_of(1).alias("source_words"))
     firsts = {"first_word": own[0], "source_first_word": source[0]}
     return paired.select("candidate.*", "words", "source_words").withColumns(firsts)
 
 
-def _few_at_a_time(batches: Batches) -> Batches:
-    step = _CANDIDATES_AT_ONCE
-    return (whole[first : first + step] for whole in batches for first in range(0, len(whole), step))
-
-
 def _verify(candidates: DataFrame, search: PassageSearch) -> DataFrame:
     """The passages of the candidates that reach the threshold."""
 
+    def passages(own: np.ndarray, source: np.ndarray, candidate: dict) -> Iterator[tuple]:
+        first, reach = candidate["first_word"], search.length
+        offset = candidate["source_first_word"] - first
+        lineups = [
+            Lineup(shift - offset, start - first - reach, end - first + reach)
+            for shift, start, end in candidate["lineups"]
+        ]
+        if candidate["doc_key"] == candidate["source_key"]:
+            matches = inner_matches(own, source, -offset, lineups, search)
+        else:
+            matches = pair_matches(own, source, lineups, search)
+        for start, end, source_start, similarity in matches:
+            yield offset + source_start - start, first + start, first + end, similarity
+
     def verify(batches: Batches) -> Batches:
-        for batch in _few_at_a_time(batches):
+        for batch in few_at_a_time(batches):
             own = shingles(from_lists(batch["words"]), search.shingle_words)
             source = shingles(from_lists(batch["source_words"]), search.shingle_words)
-            places = zip(*(batch[name].to_pylist() for name in ("first_word", "source_first_word", "shifts")))
-            found = []
-            for row, (first, source_first, shifts) in enumerate(places):
-                offset = source_first - first
-                for match in pair_matches(own.row(row), source.row(row), [shift - offset for shift in shifts], search):
-                    shift = offset + match.source_start - match.start
-                    found.append((row, shift, first + match.start, first + match.end, match.similarity))
+            found = [
+                (row, *passage)
+                for row, candidate in enumerate(batch.drop_columns(["words", "source_words"]).to_pylist())
+                for passage in passages(own.row(row), source.row(row), candidate)
+            ]
             if found:
                 rows, *measures = map(pa.array, zip(*found))
-                columns = [*batch.select(_ALIGNMENT[:-1]).take(rows).columns, *measures]
-                yield pa.record_batch(columns, [*_ALIGNMENT, "start", "end", "similarity"])
-
-    return candidates.mapInArrow(verify, _PASSAGE)
-
-
-def _marks(candidates: DataFrame, passages: DataFrame, search: PassageSearch) -> DataFrame:
-    """Per document, its ``cut`` words, ``recurring`` stretches, and ``open`` ones: voted, but not all cut.
-
-    Each is a list of runs, as a start and an exclusive end.
-    """
-    kinds = ["cut", "recurring", "voted"]
-
-    def subtract(batches: Batches) -> Batches:
-        for batch in batches:
-            runs = []
-            for cut, voted in zip(batch["cut"].to_pylist(), batch["voted"].to_pylist()):
-                is_open = np.zeros(max((end for _, end in voted), default=0), bool)
-                for start, end in voted:
-                    is_open[start:end] = True
-                for start, end in cut:
-                    is_open[start : max(end - search.min_words + 1, 0)] = False
-                runs.append(true_runs(is_open))
-            yield batch.drop_columns("voted").append_column("open", pa.array(runs, pa.list_(pa.list_(pa.int64()))))
-
-    columns = ["doc_key", F.array("start", "end").alias("run")]
-    both = candidates.select(*columns, "kind").union(passages.select(*columns, F.lit("cut")))
-    gathered = both.groupBy("doc_key").agg(
-        *(F.collect_list(F.when(F.col("kind") == kind, F.col("run"))).alias(kind) for kind in kinds)
-    )
-    lists = ", ".join(f"{name} array<array<bigint>>" for name in ("cut", "recurring", "open"))
-    return gathered.mapInArrow(subtract, f"doc_key bigint, {lists}")
-
-
-def _contested_windows(windows: DataFrame, earliest: DataFrame, marks: DataFrame) -> DataFrame:
-    """Per document, its ``cut`` words and its ``windows`` that are open or could be an open one's source."""
-    first, last = F.col("center") - F.col("lead"), F.col("center") - F.col("lag")
-
-    def touches(runs: str) -> Column:
-        return F.exists(runs, lambda run: (run[0] <= last) & (first < run[1]))
-
-    unsettled = marks.where(F.size("open") > 0).select("doc_key", "open")
-    asked = windows.join(unsettled, "doc_key").where(touches("open")).select("key").distinct()
-    keys = materialize(earliest.select("key", "count").join(asked, "key"), "open-keys")
-    members = salted_join(windows, keys, ["key"], "count", "doc_key").join(marks.drop("cut"), "doc_key")
-    window = F.struct("key", "center", first.alias("first"), last.alias("last"), touches("open").alias("is_open"))
-    listed = members.where(touches("recurring")).groupBy(_id_of("rank").alias("doc_id"), "doc_key")
-    return listed.agg(F.collect_list(window).alias("windows")).join(marks.select("doc_key", "cut"), "doc_key")
+                columns = [*batch.select(ALIGNMENT[:-1]).take(rows).columns, *measures]
+                yield pa.record_batch(columns, [*ALIGNMENT, "start", "end", "similarity"])
 
+    return candidates.mapInArrow(verify, PASSAGE)
 
-def _contexts(texts: DataFrame, contested: DataFrame, search: PassageSearch) -> DataFrame:
-    """The hashed ``words`` around each window, from ``first_word`` on. An open one flags its ``uncut`` shingles."""
 
-    def contexts(batches: Batches) -> Batches:
-        for batch in text_chunks(batches):
-            words = spaced_words(batch["text"])
-            text = np.repeat(np.arange(len(batch)), batch["windows"].value_lengths().to_numpy())
-            fields = batch["windows"].flatten().flatten()
-            key, center, first, last, is_open = (field.to_numpy(zero_copy_only=False) for field in fields)
-            first = np.maximum(first - search.length, 0)
-            end = np.minimum(last + search.min_words + search.length, words.sizes[text])
-            origin, sizes = words.bounds[text] + first, end - first
-
-            cuts = batch["cut"].flatten().flatten().to_numpy().reshape(-1, 2)
-            cuts = cuts + np.repeat(words.bounds[:-1], batch["cut"].value_lengths().to_numpy())[:, None]
-            kept = bounds_of(coverage(*cuts.T, len(words.values)) == 0)
-            flagged = (sizes - search.shingle_words + 1) * is_open
-            places = ranges(origin, flagged)
-            yield pa.record_batch(
-                {
-                    "key": key,
-                    "rank": batch["rank"].take(text),
-                    "doc_key": batch["doc_key"].take(text),
-                    "first_word": first,
-                    "center": center - first,
-                    "words": Ragged(words.values[ranges(origin, sizes)].astype(np.int32), bounds_of(sizes)).to_binary(),
-                    "uncut": Ragged(kept[places + search.shingle_words] > kept[places], bounds_of(flagged)).to_binary(),
-                }
-            )
-
-    schema = "key bigint, rank bigint, doc_key bigint, first_word int, center int, words binary, uncut binary"
-    return join_findings(texts, contested, "inner").mapInArrow(contexts, schema)
-
-
-def _whole_tiles(batches: Batches) -> Iterator[pa.Table]:
-    """Regroup rows that are sorted by ``tile`` so that no tile is split."""
-    held: list[pa.RecordBatch] = []
-    for batch in _few_at_a_time(batches):
-        last = run_bounds(batch["tile"].to_numpy())[-2]
-        if last or (held and held[-1]["tile"][0] != batch["tile"][0]):
-            yield pa.Table.from_batches([*held, batch[:last]])
-            held = []
-        held.append(batch[last:])
-    if held:
-        yield pa.Table.from_batches(held)
-
-
-def _match_other_sources(contexts: DataFrame, search: PassageSearch) -> DataFrame:
-    """The passages that open windows share with any earlier window of their min-hash."""
-
-    def match(batches: Batches) -> Batches:
-        for tiles in _whole_tiles(batches):
-            tiles = tiles.sort_by([(name, "ascending") for name in ("rank", "doc_key", "first_word", "center")])
-            tile, rank, key, first, center = (
-                tiles[name].to_numpy().astype(np.int64) for name in ("tile", "rank", "doc_key", "first_word", "center")
-            )
-            tokens = shingles(from_binary(tiles["words"], np.int32), search.shingle_words)
-            # Small tiles are handled together, with their shingles kept apart.
-            tokens = Ragged(tokens.values ^ np.repeat(tile.view(np.uint64), tokens.sizes), tokens.bounds)
-            owners, uncut = bounds_of(key[1:] != key[:-1]), from_binary(tiles["uncut"], np.bool_)
-            found = []
-            for row, source, passage in tile_matches(tokens, center, owners, uncut, search):
-                start, end = first[row] + passage.start, first[row] + passage.end
-                shift = first[source] + passage.source_start - start
-                found.append((rank[row], key[row], rank[source], key[source], shift, start, end, passage.similarity))
-            if found:
-                yield pa.record_batch(list(map(pa.array, zip(*found))), [*_ALIGNMENT, "start", "end", "similarity"])
-
-    first_holder = F.min(F.struct("rank", "doc_key", "first_word")).alias("holder")
-    sources = contexts.groupBy("key", "center", "words").agg(first_holder).select("key", "holder.*", "center", "words")
-    sides = contexts.where(F.octet_length("uncut") > 0), materialize(sources, "sources")
-    sides = (side.withColumn("place", F.xxhash64("doc_key", "first_word")) for side in sides)
-    asking, offered = cut_into_tiles(*sides, ["key"], "place", "place", (CONTEXTS_PER_TILE_SIDE,) * 2)
-    tiled = asking.unionByName(offered, allowMissingColumns=True)
-    tiled = tiled.withColumn("tile", F.xxhash64("key", *TILE)).drop("key", "place", *TILE)
-    dealt = tiled.repartition(shuffle_partitions(contexts.sparkSession), "tile").sortWithinPartitions("tile")
-    return dealt.mapInArrow(match, _PASSAGE).distinct()
-
-
-def _id_of(rank: str) -> Column:
-    return F.nullif(rank, F.lit(LAST_ID))
+def _widened(seeds: DataFrame, reach: int) -> DataFrame:
+    """Candidates that go ``reach`` words beyond the passages in each direction; close ones are merged."""
+    start, end = F.greatest(F.min("start") - reach, F.lit(0)), F.max("end") + reach
+    lineups = F.sort_array(F.collect_set(F.array("shift", "start", "end")))
+    close = seeds.groupBy(*ALIGNMENT[:-1], F.floor(F.col("start") / reach), F.round(F.col("shift") / reach))
+    return close.agg(start.alias("start"), end.alias("end"), lineups.alias("lineups")).select(*_RANGE, "lineups")
 
 
 def repeated_passages(documents: DataFrame, search: PassageSearch = PassageSearch()) -> DataFrame:
     """``(doc_id, doc_key, start, end, source_doc_id, source_key, source_start, similarity)``.
 
     Words are the pieces between ASCII white space, with A-Z lowered; places count words from 0, and
-    ``end`` is exclusive. The source always comes earlier by id, so a passage's first occurrence is
-    never listed, and neither are repeats within one document or in a repeated row. Passages of one
-    document may overlap. Null texts and those under ``min_words`` have none.
+    ``end`` is exclusive. The source comes earlier by id, or earlier in the same document, so a passage's
+    first occurrence is never listed, and a repeated row does not repeat itself. Passages of one document
+    may overlap. Null texts and those under ``min_words`` have none.
     """
     texts = keyed_texts(documents).withColumn("rank", F.coalesce("doc_id", F.lit(LAST_ID)))
     has_source = F.col("kind") == "sourced"
 
+    def verified(candidates: DataFrame) -> DataFrame:
+        return distill(lambda: _verify(_with_words(candidates, texts, search), search), "passages")
+
     def find() -> DataFrame:
-        windows = materialize(_shared_windows(texts, search).withColumnRenamed("owner", "doc_key"), "windows")
+        steps = Succession("windows")
+        windows = steps.advance(_shared_windows, texts, search).withColumnRenamed("owner", "doc_key")
         earliest = materialize(_earliest(windows), "earliest")
         candidates = distill(lambda: _intersect(_join_to_earliest(windows, earliest), search), "candidates")
-        sourced = candidates.where(has_source).drop("kind")
-        near = distill(lambda: _verify(_with_words(sourced, texts, search), search), "passages")
-        marks = materialize(_marks(candidates.where(~has_source), near, search), "marks")
-        contexts = distill(lambda: _contexts(texts, _contested_windows(windows, earliest, marks), search), "contexts")
-        return near.union(_match_other_sources(contexts, search))
-
-    return distill(find, "repeats").select(
-        _id_of("rank").alias("doc_id"),
+        near = verified(candidates.where(has_source).drop("kind"))
+        contested = steps.advance(contested_windows, windows, earliest, candidates.where(~has_source), near, search)
+        contexts = steps.advance(cut_contexts, texts, contested, search)
+        seeds = steps.advance(match_contexts, contexts, search)
+        found, reach = near.union(seeds), search.length
+        while not seeds.isEmpty():
+            reach *= _WIDENING
+            longer = verified(materialize(_widened(seeds, reach), "widened"))
+            found, seeds = found.union(longer), longer.where(F.col("end") - F.col("start") > reach // 2)
+        return found.distinct()
+
+    with small_batches(documents.sparkSession):
+        repeats = distill(find, "repeats")
+    return repeats.select(
+        id_of("rank").alias("doc_id"),
         "doc_key",
         "start",
         "end",
-        _id_of("source_rank").alias("source_doc_id"),
+        id_of("source_rank").alias("source_doc_id"),
         "source_key",
         (F.col("start") + F.col("shift")).alias("source_start"),
         "similarity",

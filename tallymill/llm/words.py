@@ -103,6 +103,24 @@ def text_chunks(batches: Batches) -> Batches:
             yield batch[rows]
 
 
+def few_at_a_time(batches: Batches, rows: int = 256) -> Batches:
+    """Cut batches of wide rows into short ones."""
+    return (whole[first : first + rows] for whole in batches for first in range(0, len(whole), rows))
+
+
+def whole_groups(batches: Batches, key: str) -> Iterator[pa.Table]:
+    """Regroup rows that are sorted by ``key`` so that no group is split."""
+    held: list[pa.RecordBatch] = []
+    for batch in batches:
+        last = run_bounds(batch[key].to_numpy())[-2]
+        if last or (held and held[-1][key][0] != batch[key][0]):
+            yield pa.Table.from_batches([*held, batch[:last]])
+            held = []
+        held.append(batch[last:])
+    if held:
+        yield pa.Table.from_batches(held)
+
+
 def _raw(texts: pa.Array) -> list[bytes]:
     return texts.cast(pa.large_binary()).fill_null(b"").to_pylist()
 

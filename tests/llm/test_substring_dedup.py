@@ -1,14 +1,19 @@
 """Compact windows and repeated passages against brute force."""
 
 import random
+import time
+from collections import defaultdict
 
 import numpy as np
+import pyarrow.parquet as pq
 import pytest
 
-from tallymill.llm import collisions, substring_dedup
+from tallymill.llm import collisions, other_sources, queries
 from tallymill.llm.compact_windows import aligned_similarities, compact_windows
+from tallymill.llm.passage_matching import Lineup, pair_matches
+from tallymill.llm.passage_tiles import tile_matches
 from tallymill.llm.substring_dedup import PassageSearch, cut_passages, repeated_passages
-from tallymill.llm.words import Ragged, bounds_of, mix
+from tallymill.llm.words import Ragged, bounds_of, mix, shingles
 from tests.helpers import assert_same_rows
 from tests.llm.corpus import assert_columns_survive, documents, edited, prose
 
@@ -51,13 +56,14 @@ def test_every_exact_repeat_goes_and_nothing_goes_without_a_similar_source(spark
     for row in sorted(cleaned.collect(), key=lambda row: row.document.doc_id):
         words = texts[row.document.doc_id]
         stretches = [tuple(words[start : start + 50]) for start in range(len(words) - 49)]
-        exact = {start + n for start, stretch in enumerate(stretches) if stretch in earlier for n in range(50)}
+        repeats = [at for at, one in enumerate(stretches) if one in earlier or stretches.index(one) <= at - 50]
+        exact = {start + n for start in repeats for n in range(50)}
         gone = {place for passage in row.passages for place in range(passage.start, passage.end)}
         earlier.update(stretches)
         assert exact <= gone and row.removed_words == len(gone)
         assert row.kept_text.split() == [word for place, word in enumerate(words) if place not in gone]
         for start, end, source, source_start, similarity in row.passages:
-            assert source < row.document.doc_id and similarity >= 0.8
+            assert (source, source_start + 50) <= (row.document.doc_id, start) and similarity >= 0.8
             copied = set(texts[source][source_start : source_start + end - start])
             assert sum(word in copied for word in words[start:end]) >= 0.8 * (end - start)
 
@@ -79,7 +85,7 @@ def shingle_list(words):
 
 
 def test_near_repeats_of_later_variants_and_of_common_lines_match_brute_force(spark, as_if_large, monkeypatch):
-    monkeypatch.setattr(substring_dedup, "CONTEXTS_PER_TILE_SIDE", 8)
+    monkeypatch.setattr(other_sources, "CONTEXTS_PER_TILE_SIDE", 8)
     draw = random.Random(6)
     lines = [prose(draw, 13) for _ in range(8)]
     texts = [prose(draw, 25) + line + prose(draw, 25) for line in lines * 2]
@@ -126,6 +132,94 @@ def test_passages_that_reach_the_threshold_only_as_a_whole_are_cut(spark):
     assert whole >= 0.95 * 90
 
 
+@pytest.mark.parametrize("size", [400, 4_000])
+def test_a_long_near_repeat_of_a_later_source_is_cut_whole(spark, size):
+    draw = random.Random(8)
+    source = [f"s{number}" for number in range(size)]
+    # Every part of the source occurs earlier in another context. No part of under 300 words outweighs the edit.
+    decoys = [prose(draw, 50) + source[start : start + 40] + prose(draw, 50) for start in range(0, size, 10)]
+    copy = source[:185] + [f"new{number}" for number in range(30)] + source[215:]
+    _, cleaned = cleaned_rows(spark, enumerate(map(" ".join, [*decoys, source, ["before", *copy, "after"]])))
+    assert [row.kept_text for row in cleaned.where("removed_words > 0").collect()] == ["before after"]
+
+
+def test_repeats_within_a_document_are_cut_and_their_first_occurrence_stays(spark):
+    draw = random.Random(9)
+    passage, other = ([f"{name}{number}" for number in range(100)] for name in "po")
+    between = prose(draw, 300)
+    texts = [passage * 20, [*other, *between, *other[:50], "changed", *other[51:]], ["la"] * 300]
+    _, cleaned = cleaned_rows(spark, enumerate(map(" ".join, texts)))
+    kept = [text.split() for _, text in sorted(cleaned.select("document.doc_id", "kept_text").collect())]
+    assert kept == [passage, other + between, ["la"] * 50]
+
+
+def test_long_edited_texts_of_repeated_lines_take_time_in_proportion():
+    def seconds(lines):
+        draw = np.random.default_rng(1)
+        words = np.tile((12 * draw.integers(0, 8, lines)[:, None] + np.arange(12)).ravel(), 2)
+        words = np.where(draw.random(len(words)) < 0.005, 100 + np.arange(len(words)), words)
+        tokens = shingles(Ragged(words, bounds_of([12 * lines] * 2)), 5)
+        lineups = sorted(Lineup(12 * (start % 7), start, start + 200) for start in range(0, 12 * lines, 100))
+        started = time.process_time()
+        assert pair_matches(tokens.row(0), tokens.row(1), lineups, PassageSearch())
+        return time.process_time() - started
+
+    assert seconds(8_000) < 3 * 8 * seconds(1_000)
+
+
+def test_the_bounds_of_a_tile_lose_no_word_that_comparing_every_pair_cuts():
+    draw, search = random.Random(10), PassageSearch()
+    base = prose(draw, 150)
+    halves = ((edited(draw, half, draw.randrange(4)) for half in (base[:70], base[80:])) for _ in range(40))
+    # Each text is there twice: as a row that asks, and as one that is offered.
+    texts = [text for head, tail in halves for text in [head + base[70:80] + tail] * 2]
+    numbers = defaultdict(lambda: len(numbers))
+    words = Ragged(np.array([numbers[word] for text in texts for word in text]), bounds_of(list(map(len, texts))))
+    tokens, centers = shingles(words, 5), np.array([shingle_list(text).index(tuple(base[72:77])) for text in texts])
+    asking = tokens.sizes * (np.arange(80) % 2 == 0)
+    uncut = Ragged(np.ones(asking.sum(), bool), bounds_of(asking))
+
+    def every_pair():
+        for row, source in ((row, source) for row in range(0, 80, 2) for source in range(1, row, 2)):
+            lineup = Lineup(centers[source] - centers[row], 0, 999)
+            for match in pair_matches(tokens.row(row), tokens.row(source), [lineup], search):
+                yield row, source, match
+
+    def cut(found):
+        return {(row, word) for row, _, match in found for word in range(match.start, match.end)}
+
+    assert cut(tile_matches(tokens, centers, np.arange(80) // 2, uncut, search)) == cut(every_pair())
+    assert 1_000 < len(cut(every_pair())) < 39 * 150
+
+
+def test_recall_against_brute_force_on_the_stored_documents(spark, data_folder):
+    folder = f"{data_folder}/sf0.1"
+    stored = pq.read_table(f"{folder}/documents.parquet", columns=["doc_id", "text"]).to_pylist()
+    tokens = {row["doc_id"]: list(map(hash, shingle_list(row["text"].encode().lower().split()))) for row in stored}
+    asked = {doc_id: own for doc_id, own in tokens.items() if doc_id % 100 == 0}
+    places = {token: [] for own in asked.values() for token in own}
+    for doc_id, own in sorted(tokens.items()):
+        for place, token in enumerate(own):
+            places.get(token, []).append((doc_id, place))
+
+    def repeats(doc_id, start):
+        own = set(asked[doc_id][start : start + 46])
+        # A similar stretch lacks at most a fifth of these shingles, so it has one of any few more than that.
+        telling = sorted(own, key=lambda token: len(places[token]))[: len(own) // 5 + 1]
+        for other, place in (occurrence for token in telling for occurrence in places[token]):
+            for at in range(max(place - 45, 0), min(place, len(tokens[other]) - 46) + 1):
+                source = set(tokens[other][at : at + 46]) if (other, at + 50) <= (doc_id, start) else set()
+                if len(own & source) >= 0.8 * len(own | source):
+                    return True
+        return False
+
+    stretches = ((doc_id, start) for doc_id, own in asked.items() for start in range(len(own) - 45))
+    expected = {(doc_id, start + 25) for doc_id, start in stretches if repeats(doc_id, start)}
+    found = queries.repeated_passages(spark, folder).where("doc_id % 100 = 0").collect()
+    cut = {(row.doc_id, word) for row in found for one in row.passages for word in range(one.start, one.end)}
+    assert len(expected) > 1_000 and len(expected & cut) >= 0.99 * len(expected)
+
+
 def test_odd_rows(spark):
     long = prose(random.Random(5), 150_000)
     first, tail, own = " ".join(long), "\n".join(long[-60:]).upper(), " ".join(f"own{n}" for n in range(60))
@@ -134,8 +228,8 @@ def test_odd_rows(spark):
         (2, f" é\t{tail}\n\nend", True, " é\tend"),
         (2, f" é\t{tail}\n\nend", True, " é\tend"),
         (2, "short", False, "short"),
-        (3, f"{own} {own}", False, f"{own} {own}"),
-        (3, f"{own} {own}", False, f"{own} {own}"),
+        (3, f"{own} {own}", True, f"{own} "),
+        (3, f"{own} {own}", True, f"{own} "),
         (None, f"new {first}", True, "new "),
         (4, None, False, ""),
         (5, "", False, ""),
