@@ -3,11 +3,20 @@
 from typing import NamedTuple
 
 
+# A notice is the wording that a license prescribes, and may be matched loosely. A declaration is a short
+# statement or tag that applies one. A reservation holds only where no license does. A mention applies nothing.
+NOTICE, DECLARATION, RESERVATION, MENTION = "notice", "declaration", "reservation", "mention"
+
+# Where a template has a slot, like ``<holder>``, a text may have any few words or none.
+SLOT = "<[a-z ]+>"
+
+
 class Template(NamedTuple):
     """A passage that shows a license, named by its SPDX identifier."""
 
     license: str
     text: str
+    kind: str = NOTICE
 
 
 # The standard notices that the licenses themselves prescribe.
@@ -25,27 +34,31 @@ is hereby granted, provided that the above copyright notice and this permission
 copies."""
 
 _BSD = """Redistribution and use in source and binary forms, with or without modification, are permitted
-provided that the following conditions are met: Redistributions of source code must retain the above
-copyright notice, this list of conditions and the following disclaimer. Redistributions in binary form must
-reproduce the above copyright notice, this list of conditions and the following disclaimer in the
+provided that the following conditions are met: <bullet> Redistributions of source code must retain the above
+copyright notice, this list of conditions and the following disclaimer. <bullet> Redistributions in binary form
+must reproduce the above copyright notice, this list of conditions and the following disclaimer in the
 documentation and/or other materials provided with the distribution."""
 
-_BSD_THIRD_CLAUSE = """Neither the name of the copyright holder nor the names of its contributors may be used
+_BSD_THIRD_CLAUSE = """<bullet> Neither the name of <holder> nor the names of its contributors may be used
 to endorse or promote products derived from this software without specific prior written permission."""
 
 _GNU = """is free software: you can redistribute it and/or modify it under the terms of the {name} as
 published by the Free Software Foundation, either version {version} of the License"""
 
+_GNU_HEADING = """{name} Version {version}, {issued} Copyright (C)"""
+
 _MOZILLA = """This Source Code Form is subject to the terms of the Mozilla Public License, v. 2.0. If a copy
 of the MPL was not distributed with this file, You can obtain one at"""
 
-# SPDX identifier, full name and version of the GNU licenses.
+# SPDX identifier, full name, version and date of issue of the GNU licenses.
 _GNU_LICENSES = (
-    ("GPL-2.0", "GNU General Public License", "2"),
-    ("GPL-3.0", "GNU General Public License", "3"),
-    ("LGPL-2.1", "GNU Lesser General Public License", "2.1"),
-    ("LGPL-3.0", "GNU Lesser General Public License", "3"),
-    ("AGPL-3.0", "GNU Affero General Public License", "3"),
+    ("GPL-1.0", "GNU General Public License", "1", "February 1989"),
+    ("GPL-2.0", "GNU General Public License", "2", "June 1991"),
+    ("GPL-3.0", "GNU General Public License", "3", "29 June 2007"),
+    ("LGPL-2.0", "GNU Library General Public License", "2", "June 1991"),
+    ("LGPL-2.1", "GNU Lesser General Public License", "2.1", "February 1999"),
+    ("LGPL-3.0", "GNU Lesser General Public License", "3", "29 June 2007"),
+    ("AGPL-3.0", "GNU Affero General Public License", "3", "19 November 2007"),
 )
 
 # The Creative Commons licenses by code, and their versions in use.
@@ -59,31 +72,53 @@ _COMMONS = {
 }
 _COMMONS_VERSIONS = ("3.0", "4.0")
 
+_NAMES = (
+    ("Apache-2.0", "the Apache License, Version 2.0"),
+    ("Apache-2.0", "the Apache License 2.0"),
+    ("MIT", "the MIT License"),
+    ("ISC", "the ISC License"),
+    ("BSD-2-Clause", "the BSD 2-Clause"),
+    ("BSD-3-Clause", "the BSD 3-Clause"),
+    ("MPL-1.1", "the Mozilla Public License, Version 1.1"),
+    ("MPL-2.0", "the Mozilla Public License, Version 2.0"),
+    ("CC0-1.0", "CC0 1.0"),
+    *((identifier, f"the {name}, version {version}") for identifier, name, version, _ in _GNU_LICENSES),
+    *(
+        (f"CC-{code}-{version}", f"{wording} {version}")
+        for code, name in _COMMONS.items()
+        for version in _COMMONS_VERSIONS
+        for wording in (f"CC {code}", f"a Creative Commons {name}", f"the Creative Commons {name}")
+    ),
+)
+
+# The words that turn the name of a license into a declaration.
+_GRANTS = ("licensed under", "released under", "distributed under", "available under", "under the terms of")
+
 DEFAULT_TEMPLATES = (
     Template("Apache-2.0", _APACHE),
-    Template("Apache-2.0", "Apache License, Version 2.0"),
-    Template("Apache-2.0", "Apache License 2.0"),
     Template("MIT", _MIT),
-    Template("MIT", "the MIT License"),
     Template("ISC", _ISC),
     Template("BSD-2-Clause", _BSD),
-    Template("BSD-2-Clause", "BSD 2-Clause"),
     Template("BSD-3-Clause", f"{_BSD} {_BSD_THIRD_CLAUSE}"),
-    Template("BSD-3-Clause", "BSD 3-Clause"),
     Template("MPL-2.0", _MOZILLA),
-    Template("MPL-2.0", "Mozilla Public License, Version 2.0"),
+    Template("MPL-1.1", "are subject to the Mozilla Public License Version 1.1", DECLARATION),
     Template("Unlicense", "This is free and unencumbered software released into the public domain."),
-    Template("CC0-1.0", "CC0 1.0"),
-    Template("LicenseRef-All-Rights-Reserved", "All rights reserved"),
+    Template("CC0-1.0", "Creative Commons Legal Code CC0 1.0 Universal", DECLARATION),
+    Template("LicenseRef-All-Rights-Reserved", "All rights reserved", RESERVATION),
     *(
-        Template(identifier, wording.format(name=name, version=version))
-        for identifier, name, version in _GNU_LICENSES
-        for wording in (_GNU, "{name}, version {version}")
+        Template(identifier, wording.format(name=name, version=version, issued=issued), kind)
+        for identifier, name, version, issued in _GNU_LICENSES
+        for wording, kind in ((_GNU, NOTICE), (_GNU_HEADING, DECLARATION))
     ),
     *(
-        Template(f"CC-{code}-{version}", f"{wording} {version}")
-        for code, name in _COMMONS.items()
-        for version in _COMMONS_VERSIONS
-        for wording in (f"CC {code}", f"Creative Commons {name}")
+        Template(identifier, f"SPDX-License-Identifier: {identifier}", DECLARATION)
+        for identifier in [*dict(_NAMES), "Unlicense"]
+    ),
+    *(Template(identifier, name, MENTION) for identifier, name in _NAMES),
+    *(
+        Template(identifier, f"{denial}{grant} {name}", MENTION if denial else DECLARATION)
+        for identifier, name in _NAMES
+        for grant in _GRANTS
+        for denial in ("", "not ")
     ),
 )

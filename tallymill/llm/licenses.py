@@ -12,13 +12,15 @@ exact containment.
 """
 
 import math
+import re
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tallymill.functions.arrays import sorted_set
 from tallymill.llm.documents import IDENTITY, join_by_document, keyed_texts
-from tallymill.llm.license_templates import DEFAULT_TEMPLATES, Template
+from tallymill.llm.license_templates import DECLARATION, DEFAULT_TEMPLATES, NOTICE, RESERVATION, SLOT, Template
 from tallymill.operators.skew import salted_join
 from tallymill.sources.tables import local_table
 from tallymill.workspace import materialize
@@ -30,6 +32,8 @@ WINDOW_STRIDES = 3
 MAX_TEMPLATE_CHARACTERS = 8_000_000
 MAX_TEMPLATES = 10_000
 
+_TEMPLATE = ["license", "kind", "template"]
+
 
 def band_count(least_similarity: float, recall: float) -> int:
     """The fewest bands with which sets of that Jaccard similarity collide with probability ``recall``."""
@@ -47,15 +51,20 @@ def _shingles(texts: DataFrame, keys: Sequence[str]) -> DataFrame:
 
 
 def _template_sets(spark: SparkSession, templates: Sequence[Template], min_containment: float) -> DataFrame:
-    """``(template, license, scale, wanted, needed)``: each one's shingles, and how many make a match."""
-    if len(templates) > MAX_TEMPLATES or sum(len(text) for _, text in templates) > MAX_TEMPLATE_CHARACTERS:
+    """``(template, license, kind, scale, wanted, needed)``: each one's shingles, and how many make a match."""
+    if len(templates) > MAX_TEMPLATES or sum(len(one.text) for one in templates) > MAX_TEMPLATE_CHARACTERS:
         raise ValueError("the templates are too large to broadcast; scan for them in several parts")
-    rows = [(number, *template) for number, template in enumerate(templates)]
-    table = local_table(spark, rows, "template int, license string, text string")
+    rows = [
+        (number, template.license, template.kind, part)
+        for number, template in enumerate(templates)
+        for part in re.split(SLOT, template.text)
+    ]
+    table = local_table(spark, rows, "template int, license string, kind string, text string")
     scale = F.pow(2, F.ceil(F.log2(F.greatest(F.count("*"), F.lit(2))))).cast("int")
-    sets = _shingles(table, ["template", "license"]).groupBy("template", "license")
+    sets = _shingles(table, _TEMPLATE).groupBy(_TEMPLATE)
     sets = sets.agg(scale.alias("scale"), F.collect_set("shingle").alias("wanted"))
-    return materialize(sets.withColumn("needed", F.ceil(F.round(F.size("wanted") * min_containment, 6))), "templates")
+    share = F.when(F.col("kind") == NOTICE, min_containment).otherwise(1.0)
+    return materialize(sets.withColumn("needed", F.ceil(F.round(F.size("wanted") * share, 6))), "templates")
 
 
 def _band_keys(shingles: str, bands: int) -> Column:
@@ -96,28 +105,38 @@ def _contained_templates(windows: DataFrame, sets: DataFrame, recall: float) ->
     checked = checked.withColumn("common", F.array_intersect("held", "wanted"))
     containment = (F.size("common") / F.size("wanted")).alias("containment")
     verified = checked.where(F.size("common") >= F.col("needed")).groupBy("scale", "held", "count")
-    return verified.agg(F.collect_list(F.struct("template", "license", containment, "common")).alias("contained"))
+    return verified.agg(F.collect_list(F.struct(*_TEMPLATE, containment, "common")).alias("contained"))
 
 
 def _best_matches(matched: DataFrame) -> DataFrame:
     """``(doc_id, doc_key, matches)``: each template's best and then earliest match, unless outdone."""
-    places = F.filter("hits", lambda hit: F.array_contains("common", hit.shingle)).position
+
+    def places(shingle: Column) -> Column:
+        return F.filter("hits", lambda hit: hit.shingle == shingle).position
+
+    # A match is the first stretch that has all its shingles, though some may occur again in the window.
+    last = F.array_max(F.transform("common", lambda shingle: F.array_min(places(shingle))))
+    nearest = F.transform("common", lambda one: F.array_max(F.filter(places(one), lambda at: at <= F.col("last"))))
     merit = F.struct(
         "containment",
         F.size("common").alias("shingles"),
-        (-F.array_min(places)).alias("earliness"),
-        (F.array_max(places) + SHINGLE_WORDS).alias("end_word"),
+        (-F.array_min(nearest)).alias("earliness"),
+        (F.col("last") + SHINGLE_WORDS).alias("end_word"),
     )
-    best = matched.select(*IDENTITY, "hits", F.inline("contained")).groupBy(*IDENTITY, "license", "template")
-    best = best.agg(F.max(merit).alias("merit"))
+    found = matched.select(*IDENTITY, "hits", F.inline("contained")).withColumn("last", last)
+    best = found.groupBy(*IDENTITY, *_TEMPLATE).agg(F.max(merit).alias("merit"))
     first_word = (-F.col("merit.earliness")).alias("first_word")
-    match = F.struct(first_word, "merit.end_word", "license", "template", "merit.containment", "merit.shingles")
+    match = F.struct(first_word, "merit.end_word", *_TEMPLATE, "merit.containment", "merit.shingles")
     gathered = best.groupBy(IDENTITY).agg(F.sort_array(F.collect_list(match)).alias("matches"))
 
+    def evidence(match: Column) -> Column:
+        """The template's shingles that are there, less those that are not."""
+        return 2 * match.shingles - F.round(match.shingles / match.containment)
+
     def outdoes(rival: Column, match: Column) -> Column:
         overlap = F.least(rival.end_word, match.end_word) - F.greatest(rival.first_word, match.first_word)
-        better = F.array(rival.containment, rival.shingles) > F.array(match.containment, match.shingles)
-        return better & (rival.license != match.license) & (2 * overlap > match.end_word - match.first_word)
+        differs = (rival.license != match.license) | (rival.kind != match.kind)
+        return differs & (evidence(rival) > evidence(match)) & (2 * overlap > match.end_word - match.first_word)
 
     unrivalled = F.filter("matches", lambda match: ~F.exists("matches", lambda rival: outdoes(rival, match)))
     return gathered.withColumn("matches", unrivalled)
@@ -129,13 +148,16 @@ def scan_licenses(
     min_containment: float = 0.8,
     recall: float = 0.9999,
 ) -> DataFrame:
-    """``(doc_id, licenses, matches)`` for every row, with empty arrays where nothing is found.
+    """``(doc_id, licenses, mentions, matches)`` for every row, with empty arrays where nothing is found.
 
-    A template matches if one window has ``min_containment`` of its distinct shingles, and each such
-    window is found with a probability of at least ``recall``. Texts and templates of under three words
-    match nothing. A match is ``(first_word, end_word, license, template, containment, shingles)``,
-    with the template's place in ``templates``. It is left out if a better match of another license
-    covers most of it, as the notices of two versions of one license do; ties both stay.
+    ``licenses`` are those that a notice or a declaration applies, or failing any, the rights that are reserved.
+    ``mentions`` are the others that the text names, as one license names those that it is compatible with.
+
+    A notice matches if one window has ``min_containment`` of its distinct shingles, and any other template if
+    it has them all. Each such window is found with a probability of at least ``recall``. Texts and templates of
+    under three words match nothing. A match is ``(first_word, end_word, license, kind, template, containment,
+    shingles)``, with the template's place in ``templates``. It is left out if a better match of another license
+    or kind covers most of it, as the notices of two versions of one license do; ties both stay.
     """
     if not (0 < min_containment <= 1 and 0 < recall < 1):
         raise ValueError("min_containment must be in (0, 1] and recall in (0, 1)")
@@ -145,6 +167,13 @@ def scan_licenses(
     contained = materialize(_contained_templates(windows, sets, recall), "contained")
     matches = _best_matches(salted_join(windows, contained, ["scale", "held"], "count", "doc_key"))
     found = F.coalesce("matches", F.array())
+
+    def named(*kinds: str) -> Column:
+        return sorted_set(F.filter(found, lambda match: match.kind.isin(*kinds)).license)
+
+    granted = named(NOTICE, DECLARATION)
+    applied = F.when(F.size(granted) > 0, granted).otherwise(named(RESERVATION))
+    mentions = F.array_except(sorted_set(found.license), applied)
     return join_by_document(texts.select(IDENTITY), matches).select(
-        "doc_id", F.sort_array(F.array_distinct(found.license)).alias("licenses"), found.alias("matches")
+        "doc_id", applied.alias("licenses"), mentions.alias("mentions"), found.alias("matches")
     )

@@ -7,7 +7,7 @@ import re
 import pytest
 
 from tallymill.llm import licenses
-from tallymill.llm.license_templates import DEFAULT_TEMPLATES, Template
+from tallymill.llm.license_templates import DEFAULT_TEMPLATES, MENTION, Template
 from tests.helpers import assert_same_rows, plan_of
 from tests.llm.corpus import documents, edited, prose
 
@@ -18,12 +18,15 @@ def test_every_notice_is_named_and_its_close_relatives_are_not(spark, stored_pla
         (number, "\n# ".join([*prose(draw, draw.randrange(90)), *template.text.upper().split(), *prose(draw, 9)]))
         for number, template in enumerate(DEFAULT_TEMPLATES)
     ]
-    expected = [(number, [template.license]) for number, template in enumerate(DEFAULT_TEMPLATES)]
-    two = "Under the MIT License. " + " ".join(prose(draw, 200_000)) + " All rights reserved"
+    expected = [
+        (number, [template.license] * (template.kind != MENTION), [template.license] * (template.kind == MENTION))
+        for number, template in enumerate(DEFAULT_TEMPLATES)
+    ]
+    two = "Released under the MIT License. " + " ".join(prose(draw, 200_000)) + " Licensed under CC BY 4.0"
     rows += [(-1, None), (-2, ""), (-3, "MIT License"), (-3, "the MIT license"), (None, two), (None, two)]
-    expected += [(-1, []), (-2, []), (-3, []), (-3, ["MIT"]), *[(None, ["LicenseRef-All-Rights-Reserved", "MIT"])] * 2]
+    expected += [(-1, [], []), (-2, [], []), (-3, [], []), (-3, [], ["MIT"]), *[(None, ["CC-BY-4.0", "MIT"], [])] * 2]
     found = licenses.scan_licenses(documents(spark, rows))
-    assert_same_rows(found.select("doc_id", "licenses"), expected)
+    assert_same_rows(found.select("doc_id", "licenses", "mentions"), expected)
     assert not re.search("Python|Pandas|Arrow", "".join([*stored_plans, plan_of(found)]))
 
 
@@ -57,4 +60,48 @@ def test_the_bands_are_the_fewest_that_guarantee_a_collision(similarity):
 
 def test_no_documents_or_no_templates(spark):
     assert licenses.scan_licenses(documents(spark, [])).collect() == []
-    assert_same_rows(licenses.scan_licenses(documents(spark, [(1, "a b c")]), []), [(1, [], [])])
+    assert_same_rows(licenses.scan_licenses(documents(spark, [(1, "a b c")]), []), [(1, [], [], [])])
+
+
+# The public wording of two licenses, with a made-up holder.
+BSD_CLAUSES = """Copyright (c) 2021, Acme Rocket and Anvil Works Ltd. All rights reserved.
+
+Redistribution and use in source and binary forms, with or without modification, are permitted provided that the
+following conditions are met:
+1. Redistributions of source code must retain the above copyright notice, this list of conditions and the following
+   disclaimer.
+2. Redistributions in binary form must reproduce the above copyright notice, this list of conditions and the
+   following disclaimer in the documentation and/or other materials provided with the distribution.
+"""
+THIRD_CLAUSE = """3. Neither the name of Acme Rocket and Anvil Works Ltd. nor the names of its contributors may be
+   used to endorse or promote products derived from this software without specific prior written permission.
+"""
+MOZILLA_PARTS = """Mozilla Public License Version 2.0
+1.12. "Secondary License" means either the GNU General Public License, Version 2.0, the GNU Lesser General Public
+License, Version 2.1, the GNU Affero General Public License, Version 3.0, or any later versions of those licenses.
+Exhibit A - Source Code Form License Notice
+This Source Code Form is subject to the terms of the Mozilla Public License, v. 2.0. If a copy of the MPL was not
+distributed with this file, You can obtain one at http://mozilla.org/MPL/2.0/.
+"""
+
+
+def test_texts_as_they_are_really_written(spark):
+    reserved = "LicenseRef-All-Rights-Reserved"
+    cases = [
+        (BSD_CLAUSES + THIRD_CLAUSE, ["BSD-3-Clause"], [reserved]),
+        (BSD_CLAUSES, ["BSD-2-Clause"], [reserved]),
+        (MOZILLA_PARTS, ["MPL-2.0"], ["AGPL-3.0", "GPL-2.0", "LGPL-2.1"]),
+        ("// SPDX-License-Identifier: MIT", ["MIT"], []),
+        ("# SPDX-License-Identifier: GPL-3.0-or-later", ["GPL-3.0"], []),
+        ("This part is not under the MIT License.", [], ["MIT"]),
+        ("It is not licensed under the MIT License. All rights reserved.", [reserved], ["MIT"]),
+        ("Licensed under the Apache License, Version 2.1", [], []),
+    ]
+    found = licenses.scan_licenses(documents(spark, [(number, case[0]) for number, case in enumerate(cases)]))
+    assert_same_rows(found.drop("matches"), [(number, *case[1:]) for number, case in enumerate(cases)])
+
+
+def test_equally_good_matches_both_stay(spark):
+    templates = [Template(name, "one two three four") for name in "AB"] + [Template("C", "two three four")]
+    found = licenses.scan_licenses(documents(spark, [(1, "one two three four")]), templates)
+    assert found.first().licenses == ["A", "B"]
