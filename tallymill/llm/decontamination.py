@@ -22,7 +22,14 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
-from tallymill.llm.documents import IDENTITY, join_by_document, keyed_texts, small_batches, whole_text, without_documents
+from tallymill.llm.documents import (
+    IDENTITY,
+    join_by_document,
+    keyed_texts,
+    small_batches,
+    whole_text,
+    without_documents,
+)
 from tallymill.llm.latent import PASSAGE_SCHEMA, LatentSpace, fit_latent_space, terms_of, to_grid
 from tallymill.llm.words import Batches, Ragged, from_binary, hash_words, plain_texts, ranges, shingles, text_chunks
 from tallymill.workspace import materialize
@@ -35,6 +42,8 @@ BLOCK_BYTES = 64 << 20
 _PIECES_AT_ONCE = 512
 _FILTER_BITS = 22
 
+COMMONPLACE = "commonplace"
+
 LEAK_SCHEMA = (
     "doc_id bigint, doc_key bigint, item_id bigint, kind string, word bigint, "
     "cosine double, order_share double, word_share double, answer_share double"
@@ -52,7 +61,9 @@ class LeakCriteria:
     consecutive words of an item are an ``excerpt``, whatever the cosine.
 
     A few words easily come together by chance. A question of under ``min_words`` therefore counts only
-    with its answer, if it has one, and only word for word if the two together are still that short.
+    with its answer, if it has one, and only word for word if the two together are still that short. Even
+    then the match is only ``commonplace``, and no contamination, if the words are so common that some passage
+    would be expected to hold them all: their summed idf is under the logarithm of the number of passages.
     """
 
     retrieval_share: float = 0.55
@@ -164,6 +175,7 @@ class _BlockSearch:
 
     def __init__(self, pieces: pa.Table, space: LatentSpace, criteria: LeakCriteria):
         self.criteria, self.idf, self.embed = criteria, space.idf, space.embedder()
+        self.least_evidence = np.log1p(space.passage_count)
         self.item_ids, self.brief = pieces["item_id"].to_pylist(), pieces["brief"].to_pylist()
         self.words, self.answers = (from_binary(pieces[name], np.uint64) for name in ("words", "answer"))
         latent = self.embed(_grid(self.words, PIECE_WORDS).values)
@@ -216,6 +228,8 @@ class _BlockSearch:
         answer_share = self._share(answer, set(around(max(len(item), criteria.min_words) * 5 // 4 + len(answer))))
         if len(item) < criteria.min_words and answer_share < criteria.answer_share:
             return None
+        if self.brief[piece] and self.idf[terms_of(np.union1d(item, answer))].sum() < self.least_evidence:
+            return COMMONPLACE, order_share, word_share, answer_share
         if order_share >= criteria.copy_order:
             return "copy", order_share, word_share, answer_share
         if order_share >= criteria.paraphrase_order and answer_share >= criteria.answer_share:
@@ -281,14 +295,18 @@ def find_leaks(
 
 
 def mark_contaminated(documents: DataFrame, leaks: DataFrame) -> DataFrame:
-    """``(doc_id, contaminated, leaks)`` for every row, with its leaks of :func:`find_leaks` by item."""
+    """``(doc_id, contaminated, leaks)`` for every row, with its leaks of :func:`find_leaks` by item.
+
+    Commonplace matches are listed, but do not make a row contaminated.
+    """
     leak = F.struct(*leaks.drop(*IDENTITY).columns)
     listed = leaks.groupBy(IDENTITY).agg(F.sort_array(F.collect_list(leak)).alias("leaks"))
+    contaminated = F.exists("leaks", lambda one: one.kind != COMMONPLACE).eqNullSafe(True)
     return join_by_document(keyed_texts(documents).select(IDENTITY), listed).select(
-        "doc_id", F.isnotnull("leaks").alias("contaminated"), F.coalesce("leaks", F.array()).alias("leaks")
+        "doc_id", contaminated.alias("contaminated"), F.coalesce("leaks", F.array()).alias("leaks")
     )
 
 
 def decontaminate(documents: DataFrame, benchmark: DataFrame, answer: str | None = None) -> DataFrame:
     """The rows, with all their columns, that leak no benchmark item."""
-    return without_documents(documents, find_leaks(documents, benchmark, answer))
+    return without_documents(documents, find_leaks(documents, benchmark, answer).where(F.col("kind") != COMMONPLACE))

@@ -136,11 +136,15 @@ def _whiten(matrix: np.ndarray, gram: np.ndarray) -> tuple[np.ndarray, np.ndarra
 
 @dataclass(frozen=True)
 class LatentSpace:
-    """Each term's ``idf``, its row of right singular vectors in ``axes``, and the singular values."""
+    """Each term's ``idf``, its row of right singular vectors in ``axes``, and the singular values.
+
+    It was fitted to ``passage_count`` passages.
+    """
 
     idf: np.ndarray
     axes: np.ndarray
     singular_values: np.ndarray
+    passage_count: int
 
     def embedder(self) -> Callable[[np.ndarray], np.ndarray]:
         """A function from a grid of passages to the latent coordinates of their unit TF-IDF vectors."""
@@ -178,4 +182,4 @@ def fit_latent_space(passages: DataFrame, rank: int, oversampling: int = 8, powe
     product = sketch(directions)
     factor, _ = _whiten(product, directions.T @ product)
     axes, singular_values = _whiten(factor, factor.T @ factor) if factor.size else (factor, np.zeros(0))
-    return LatentSpace(idf, np.pad(axes[:, :rank], [(0, 1), (0, 0)]), singular_values[:rank])
+    return LatentSpace(idf, np.pad(axes[:, :rank], [(0, 1), (0, 0)]), singular_values[:rank], count)

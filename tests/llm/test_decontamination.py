@@ -110,3 +110,45 @@ def test_odd_rows(spark, as_if_large):
 def test_empty_tables(spark, rows, items):
     kept = decontamination.decontaminate(documents(spark, rows), documents(spark, items, ITEM_SCHEMA))
     assert_same_rows(kept.select("doc_id", "text"), rows)
+
+
+def test_an_item_of_common_words_drops_nothing_and_a_rare_short_one_is_found(spark):
+    draw = random.Random(7)
+    fillers = ["the", "of the", "a"]
+    texts = [" ".join(f"{word} {draw.choice(fillers)}" for word in prose(draw, 40)) for _ in range(200)]
+    texts[5] += " name the crimson moon"
+    table = documents(spark, enumerate(texts))
+    items = [(1, "The", None), (2, "of the", None), (3, "Name the crimson moon", None)]
+    benchmark = documents(spark, items, ITEM_SCHEMA)
+    marked = decontamination.mark_contaminated(table, decontamination.find_leaks(table, benchmark))
+    expected = [(number, number == 5, ["commonplace"] * 2 + ["copy"] * (number == 5)) for number in range(200)]
+    assert_same_rows(marked.select("doc_id", "contaminated", "leaks.kind"), expected)
+    assert decontamination.decontaminate(table, benchmark).count() == 199
+
+
+def test_retrieval_finds_nine_tenths_of_what_checking_every_passage_against_every_item_finds(spark, monkeypatch):
+    draw = random.Random(8)
+    questions = [prose(draw, draw.randrange(24, 60)) for _ in range(150)]
+    # Every seventh word is replaced, so no run is long enough to be looked up.
+    reworded = [[word if place % 7 else "other" for place, word in enumerate(words)] for words in questions[:80]]
+    table = documents(spark, enumerate(" ".join(prose(draw, draw.randrange(30)) + words) for words in reworded))
+    benchmark = documents(spark, [(n, " ".join(words), None) for n, words in enumerate(questions)], ITEM_SCHEMA)
+
+    def found():
+        return set(decontamination.find_leaks(table, benchmark).select("doc_id", "item_id").collect())
+
+    def everything(search, grid):
+        return ((passage, piece, 1.0) for passage in range(len(grid)) for piece in range(len(search.probes)))
+
+    retrieved = found()
+    monkeypatch.setattr(decontamination._BlockSearch, "_candidates", everything)
+    exhaustive = found()
+    assert len(exhaustive) >= 75 and retrieved <= exhaustive and len(retrieved) >= 0.9 * len(exhaustive)
+
+
+def test_of_equal_leaks_of_one_item_the_earliest_is_given(spark):
+    draw = random.Random(9)
+    item = [f"rare{number}" for number in range(16)]
+    table = documents(spark, [(1, " ".join(prose(draw, 160) + item + prose(draw, 160) + item))])
+    (leak,) = decontamination.find_leaks(table, documents(spark, [(1, " ".join(item), None)], ITEM_SCHEMA)).collect()
+    assert (leak.kind, leak.word) == ("copy", 160)
