@@ -45,12 +45,13 @@ def _plain_escapes(text: Column) -> Column:
 
 
 def _resolved(path: Column) -> Column:
-    def follow(segments: Column, segment: Column) -> Column:
-        parent = F.slice(segments, 1, F.greatest(F.size(segments) - 1, F.lit(0)))
-        deeper = F.array_append(segments, segment)
-        return F.when(segment.isin("", "."), segments).when(segment == "..", parent).otherwise(deeper)
+    def follow(above: Column, segment: Column) -> Column:
+        parent = F.slice(above, 1, F.greatest(F.size(above) - 1, F.lit(0)))
+        return F.when(segment == "..", parent).otherwise(F.array_append(above, segment))
 
-    return F.array_join(F.aggregate(F.split(path, "/"), F.array().cast("array<string>"), follow), "/")
+    segments = F.array_remove(F.array_remove(F.split(path, "/"), ""), ".")
+    followed = F.aggregate(segments, F.array().cast("array<string>"), follow)
+    return F.array_join(F.when(path.contains(".."), followed).otherwise(segments), "/")
 
 
 def canonical_url(url: Column) -> Column:

@@ -31,7 +31,7 @@ def test_parts_and_canonical_forms(spark):
         ("HTTPS://WWW.Example.ORG/A/b/?y=2&x=1#top", "www.example.org", "/A/b/", "example.org/A/b?x=1&y=2"),
         ("http://me:pw@example.org.:80", "me:pw@example.org.:80", "", "example.org/"),
         ("http://example.org:8080?utm_source=x&gclid", "example.org:8080", "", "example.org:8080/"),
-        ("http://a.b/x/./y/../../../z//%7e%2f%zz%?q=%41&", "a.b", "/x/./y/../../../z//%7e%2f%zz%", "a.b/z/~%2F%zz%?q=A"),
+        ("http://a.b/x/./../../z//%7e%2f%zz%?q=%41&", "a.b", "/x/./../../z//%7e%2f%zz%", "a.b/z/~%2F%zz%?q=A"),
         ("http://a.b/x/%2E%2e/y?utm=1#?z", "a.b", "/x/%2E%2e/y", "a.b/y?utm=1"),
         ("x?to=ftp://ÉA.b/c\nd://e", "Éa.b", "/c\nd://e", "Éa.b/c\nd:/e"),
         ("file:///etc", "", "/etc", None),
