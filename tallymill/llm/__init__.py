@@ -1,6 +1,6 @@
 """Operators that prepare a text corpus for training language models.
 
-They take a DataFrame with the columns ``doc_id`` and ``text``; :mod:`tallymill.llm.documents` states
+Most take a DataFrame with the columns ``doc_id`` and ``text``; :mod:`tallymill.llm.documents` states
 the rules for odd rows that they all share. Nothing else in the library depends on this package.
 """
 

@@ -49,3 +49,10 @@ def test_each_stage_drops_what_was_planted_for_it(spark, folder):
 def test_an_empty_table_passes_through(spark, folder):
     local_table(spark, [], SCHEMA).write.parquet(f"{folder}/documents.parquet")
     assert corpus_pipeline.run(spark, folder).collect() == []
+
+
+@pytest.mark.parametrize("name, stage", corpus_pipeline.STAGES, ids=dict(corpus_pipeline.STAGES))
+def test_each_stage_alone_on_null_and_empty_texts_and_repeated_rows(spark, folder, name, stage):
+    rows = [(1, None, None, None, None)] + [(2, "", "en", "web", 0), (3, "some words", "en", "web", 10)] * 2
+    expected = {"language_id": [3, 3], "jaccard_join": [1, 2, 2, 3]}.get(name, [1, 2, 2, 3, 3])
+    assert sorted(row.doc_id for row in stage(spark, documents(spark, rows, SCHEMA), folder).collect()) == expected

@@ -1,14 +1,21 @@
 """The corpus reports over the stored tables, against SQL or plain Python."""
 
+import os
+import random
 import re
+import struct
 import zlib
+from collections import Counter
 from hashlib import sha256
 
 import duckdb
+import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
+from sentencepiece import SentencePieceProcessor
 
 from tallymill.llm import queries, queries_sql
+from tallymill.llm.tables import PIECE_MODEL_FILE
 from tests.helpers import assert_same_rows
 
 
@@ -36,9 +43,14 @@ def test_query_matches_sql(spark, training_tables, query, statement):
         assert_same_rows(actual, expected.fetchall())
 
 
-def test_every_text_decodes_to_itself(spark, training_tables, stored):
-    found = queries.piece_round_trip(spark, training_tables).select("doc_id", "decoded_sha256")
-    assert_same_rows(found, [(doc_id, sha256(row["text"].encode()).hexdigest()) for doc_id, row in stored.items()])
+def test_ids_and_decoded_texts_are_those_of_the_sentencepiece_library(spark, training_tables, stored):
+    library = SentencePieceProcessor(model_file=os.path.join(os.environ["TOKENIZER_DIR"], PIECE_MODEL_FILE))
+    expected = []
+    for doc_id, row in stored.items():
+        ids = library.encode(row["text"], add_bos=True, add_eos=True)
+        digests = (sha256(data).hexdigest() for data in (struct.pack(f"<{len(ids)}I", *ids), row["text"].encode()))
+        expected.append((doc_id, len(ids), *digests))
+    assert_same_rows(queries.piece_round_trip(spark, training_tables), expected)
 
 
 def test_languages_of_held_out_documents(spark, training_tables, stored):
@@ -47,13 +59,30 @@ def test_languages_of_held_out_documents(spark, training_tables, stored):
     assert sum(row.lang_pred == stored[row.doc_id]["lang"] for row in held_out) >= 0.99 * len(held_out)
 
 
-def test_secret_spans_are_listed_and_digested(spark, training_tables, stored):
-    found = queries.secret_findings(spark, training_tables).collect()
-    assert len(found) == len(stored) and any(row.n_hex for row in found)
-    for row in found:
-        expected = [f"hex:{m.start()}:{m.end()}" for m in re.finditer("[0-9a-f]{32,}", stored[row.doc_id]["text"])]
-        assert (re.findall("hex[^,]+", row.spans), row.n_hex) == (expected, len(expected))
-        assert row.base_sha256 == sha256(row.spans.encode()).hexdigest()
+def test_base_secrets_equal_a_plain_search(spark, stored, tmp_path):
+    patterns = {
+        "assign": (r"""(?ia)(?:password|passwd|secret|token|api_?key)["']? *[:=] *["']?([A-Za-z0-9+/_.=-]+)""", 8),
+        "access": ("(AKIA[A-Z0-9]+)", 16),
+        "hex": ("([0-9a-f]+)", 32),
+    }
+    # Made-up credentials and near misses, beside the stored texts.
+    parts = ["Token = ", "API_KEY\":'", "passwd=", "AKIA", "ZZZZ9999", "0123456789abcdef", " ", "é🚀", "\n"]
+    draw = random.Random(1)
+    texts = [row["text"] for row in stored.values()] + ["".join(draw.choices(parts, k=30)) for _ in range(300)] + [None]
+    pq.write_table(pa.table({"doc_id": range(len(texts)), "text": texts}), tmp_path / "documents.parquet")
+
+    expected = []
+    for doc_id, text in enumerate(texts):
+        spans = sorted(
+            (found.start(), order, f"{kind}:{found.start()}:{found.end()}")
+            for order, (kind, (pattern, least)) in enumerate(patterns.items())
+            for found in re.finditer(pattern, text or "")
+            if len(found[1]) >= least
+        )
+        counts, listed = Counter(span[1] for span in spans), ",".join(span[2] for span in spans)
+        expected.append((doc_id, counts[0], counts[1], counts[2], sha256(listed.encode()).hexdigest(), listed))
+    assert all(sum(row[column] for row in expected) > 20 for column in (1, 2, 3))
+    assert_same_rows(queries.secret_findings(spark, str(tmp_path)), expected)
 
 
 def test_contaminated_documents_are_those_that_hold_an_item(spark, training_tables, stored):
