@@ -19,7 +19,7 @@ def identify_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Dat
     """Keep the documents whose language a model trained on the labelled ones can tell.
 
     Texts that are null or have no letter go. A document without a label is treated like any other, but
-    if none has one, no language is known and none stays.
+    if none has one, no language is known and none stays. Repeated rows stay or go together.
     """
     return language_id.keep_identified(docs, language_id.fit_language_model(docs))
 
@@ -28,7 +28,8 @@ def drop_boilerplate(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataF
     """Keep only the first occurrence of each line that ten or more documents hold.
 
     A document goes if that leaves it blank, and ``n_chars`` follows the text. A document that loses no
-    line stays exactly as it is, even if its text is null or empty.
+    line stays exactly as it is, even if its text is null or empty. Repeated rows count as one document and
+    are edited alike.
     """
     cleaned = line_dedup.apply_bitmaps(docs, line_dedup.keep_bitmaps(docs, BOILERPLATE_DOCUMENTS))
     edited = F.col("document").withField("text", F.col("kept_text"))
@@ -49,7 +50,10 @@ def drop_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataF
 
 
 def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop the documents that copy or paraphrase an item of ``benchmark``. Null and empty texts stay."""
+    """Drop the documents that copy or paraphrase an item of ``benchmark``.
+
+    Null and empty texts stay, and repeated rows stay or go together.
+    """
     return decontamination.decontaminate(docs, load_table(spark, sf_dir, "benchmark"))
 
 
