@@ -44,6 +44,9 @@ def spread(scan: DataFrame) -> DataFrame:
     size, tasks = stored_bytes(scan), task_count(scan)
     if size < core_count(scan.sparkSession) * BYTES_PER_TASK:
         return scan.repartition(tasks)
+    if scan._jdf.queryExecution().optimizedPlan().collectLeaves().size() > 1:
+        # Files that were cut into records are spread already, and Spark's estimate of that join is no size.
+        return scan
     largest = scan.sparkSession._jsparkSession.sessionState().conf().filesMaxPartitionBytes()
     splits = scan._jdf.queryExecution().toRdd().getNumPartitions()
     return scan.repartition(tasks) if size > 2 * splits * largest else scan

@@ -37,7 +37,8 @@ def test_one_large_file_that_cannot_be_split_is_dealt_out(spark, tmp_path, monke
     monkeypatch.setattr(layout, "BYTES_PER_TASK", 1000)
     spark.conf.set("spark.sql.files.maxPartitionBytes", "2000")
     try:
-        assert layout.spread(read_csv(spark, str(tmp_path), "n int")).rdd.getNumPartitions() == 13
+        assert layout.spread(spark.read.csv(str(tmp_path), "n int", multiLine=True)).rdd.getNumPartitions() == 13
+        assert "RoundRobin" not in plan_of(layout.spread(read_csv(spark, str(tmp_path), "n int")))
         assert "Exchange" not in plan_of(layout.spread(spark.read.text(str(tmp_path))))
     finally:
         spark.conf.unset("spark.sql.files.maxPartitionBytes")
