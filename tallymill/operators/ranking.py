@@ -6,6 +6,7 @@ from itertools import accumulate
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from tallymill.operators.layout import fits_broadcast
 from tallymill.operators.skew import salted_join
 from tallymill.workspace import materialize
 
@@ -69,8 +70,13 @@ def number_rows(frame: DataFrame, order: Order, name: str) -> tuple[DataFrame, i
 def number_within(frame: DataFrame, groups: Sequence[str], order: Order, name: str, size: str) -> DataFrame:
     """Number the rows of each group from 1 by a unique sort key, and add the group's ``size``.
 
-    Unlike a window, it spreads a large group over tasks. The ``groups`` columns must not be null.
+    A large group is spread over tasks; only a stored ``frame`` small enough to broadcast goes through a window.
+    The ``groups`` columns must not be null.
     """
+    if fits_broadcast(frame):
+        group = Window.partitionBy(*groups)
+        number = F.row_number().over(group.orderBy(*order)).cast("bigint")
+        return frame.withColumns({name: number, size: F.count("*").over(group)})
     numbered, _ = number_rows(frame, [*groups, *order], name)
     extents = numbered.groupBy(*groups).agg(F.min(name).alias("_first"), F.count("*").alias(size))
     placed = salted_join(numbered, materialize(extents, "groups"), groups, size, name)
