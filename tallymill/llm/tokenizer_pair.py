@@ -1,13 +1,14 @@
 """Encoding the same bytes with two tokenizers: a byte-level BPE (A) and a SentencePiece BPE (B).
 
 Neither lets a token run from a visible character into a space, so texts are cut there into words, and a
-task asks the two libraries about each distinct word once.
+task asks the two libraries only about the words that it does not remember, a few dozen per call.
 """
 
 import json
+import os
 import re
 from dataclasses import dataclass
-from itertools import chain, islice
+from itertools import chain
 from pathlib import Path
 from typing import NamedTuple
 
@@ -20,8 +21,8 @@ import tokenizers
 from tallymill.llm.piece_model import BYTE, SPACE_MARK, load_piece_model
 from tallymill.llm.words import Ragged, bounds_of, from_binary, ranges
 
-REMEMBERED_WORDS = 1 << 18
-_LONGEST_REMEMBERED = 64
+REMEMBERED_WORDS = 1 << 17
+_WORDS_PER_CALL = 32
 
 
 def _byte_level_alphabet() -> dict[str, int]:
@@ -79,67 +80,85 @@ def _take(rows: Ragged, chosen: np.ndarray) -> Ragged:
     return Ragged(rows.values[ranges(rows.bounds[chosen], sizes)], bounds_of(sizes))
 
 
+def _joined(first: Ragged, second: Ragged) -> Ragged:
+    return Ragged(np.append(first.values, second.values), np.append(first.bounds, second.bounds[1:] + first.bounds[-1]))
+
+
+def _follows_visible(data: np.ndarray, places: np.ndarray) -> np.ndarray:
+    """Whether the character before each place is visible ASCII or from U+00C0 to U+07FF, and so surely no space."""
+    last, lead = data.take(places - 1, mode="clip"), data.take(places - 2, mode="clip")
+    return (last > 0x20) & (last < 0x7F) | (lead >= 0xC3) & (lead <= 0xDF)
+
+
 def _split_words(texts: pa.Array) -> tuple[pa.Array, np.ndarray]:
     """The words of all texts that have any, each with its leading space, and where each text's words start."""
     raw = texts.cast(pa.binary()).fill_null(b"")
     spaced = pc.if_else(pc.equal(pc.binary_length(raw), 0), raw, pc.binary_replace_slice(raw, 0, 0, b" "))
     data, bounds = from_binary(spaced, np.uint8)
-    spaces = np.flatnonzero(data == ord(" "))
-    last, lead = data[spaces - 1], data[spaces - 2]
-    # No white space lies in visible ASCII or from U+00C0 to U+07FF; after other characters, a word just goes on.
-    is_start = np.zeros(len(data) + 1, bool)
-    is_start[spaces] = (last > 0x20) & (last < 0x7F) | (lead >= 0xC3) & (lead <= 0xDF)
+    spaces, is_start = np.flatnonzero(data == ord(" ")), np.zeros(len(data) + 1, bool)
+    is_start[spaces] = _follows_visible(data, spaces)
     is_start[bounds] = True
     starts = np.flatnonzero(is_start)
     return Ragged(data, starts).to_binary(), np.searchsorted(starts, bounds)
 
 
 class PairEncoder:
-    """One task's tokenizers, with a bounded memory of the words that they have encoded."""
+    """One task's tokenizers, with a bounded memory of the words that it has met most often."""
 
     def __init__(self, pair: TokenizerPair):
+        # Spark has given this task one core.
+        os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
         self._spells, self._id_type = pair.spells, pair.id_type
         self._byte_level = tokenizers.Tokenizer.from_str(pair.byte_level)
         self._byte_level.encode_special_tokens = True
         self._byte_level.no_truncation()
         self._byte_level.no_padding()
         self._pieces = sentencepiece.SentencePieceProcessor(model_proto=pair.piece_model)
-        self._known: dict[bytes, tuple[bytes, bytes]] = {}
+        self._words, self._uses = pa.array([], pa.binary()), np.zeros(0, np.int64)
+        self._ids = [Ragged(np.zeros(0, pair.id_type), bounds_of([]))] * 2
 
-    def _encode_new(self, words: list[bytes]) -> dict[bytes, tuple[bytes, bytes]]:
-        """Both sides' packed ids for each word. A side whose tokens spell other bytes has none."""
-        strings = [word.decode() for word in words]
+    def _ask(self, side: int, lines: list[str]) -> list[list[int]]:
+        if side == 0:
+            return [line.ids for line in self._byte_level.encode_batch_fast(lines, add_special_tokens=False)]
         # SentencePiece supplies the leading space itself, except to an empty text.
-        pieces = self._pieces.encode([word[1:] for word in strings], num_threads=1)
-        sides = (
-            [self._byte_level.encode(word, add_special_tokens=False).ids for word in strings],
-            [ids or [self._pieces.piece_to_id(SPACE_MARK)] for ids in pieces],
-        )
-        packed = []
-        for lists, spells in zip(sides, self._spells):
-            ids = Ragged(np.fromiter(chain.from_iterable(lists), self._id_type), bounds_of(list(map(len, lists))))
-            tokens = _take(spells, ids.values)
-            faithful = pc.equal(Ragged(tokens.values, tokens.bounds[ids.bounds]).to_binary(), pa.array(words))
-            packed.append(pc.if_else(faithful, ids.to_binary(), b"").to_pylist())
-        return dict(zip(words, zip(*packed)))
-
-    def _look_up(self, words: list[bytes]) -> list[Ragged]:
-        known = self._known
-        unknown = [word for word in words if word not in known]
-        new = self._encode_new(unknown) if unknown else {}
-        found = [known.get(word) or new[word] for word in words]
-        if len(known) >= REMEMBERED_WORDS:
-            # The words that came first are mostly the common ones.
-            known = self._known = dict(islice(known.items(), REMEMBERED_WORDS // 2))
-        known.update((word, ids) for word, ids in new.items() if len(word) <= _LONGEST_REMEMBERED)
-        return [from_binary(pa.array([ids[side] for ids in found], pa.binary()), self._id_type) for side in (0, 1)]
+        encoded = self._pieces.encode([line[1:] for line in lines], num_threads=1)
+        return [ids or [self._pieces.piece_to_id(SPACE_MARK)] for ids in encoded]
+
+    def _encode_words(self, side: int, words: Ragged, ends_line: np.ndarray) -> Ragged:
+        """One side's ids for each word, asked for in lines. A word whose tokens spell other bytes has none."""
+        cuts = np.append(0, np.flatnonzero(ends_line) + 1)
+        lines = Ragged(words.values, words.bounds[cuts]).to_binary()
+        lists = self._ask(side, lines.cast(pa.string()).to_pylist())
+        ids = Ragged(np.fromiter(chain.from_iterable(lists), self._id_type), bounds_of(list(map(len, lists))))
+        tokens = _take(self._spells[side], ids.values)
+        faithful = np.asarray(pc.equal(Ragged(tokens.values, tokens.bounds[ids.bounds]).to_binary(), lines))
+        sound = np.repeat(faithful, np.diff(cuts))
+        if not (sound | ends_line).all():
+            return self._encode_words(side, words, ends_line | ~sound)
+        kept = np.repeat(faithful, ids.sizes)
+        return Ragged(ids.values[kept], np.searchsorted(bounds_of(tokens.sizes[kept]), bounds_of(words.sizes * sound)))
+
+    def _learn(self, words: pa.Array) -> np.ndarray:
+        """Add the new ones of these words to the memory, and return where each word stands in it."""
+        if len(self._words) > REMEMBERED_WORDS:
+            kept = np.argsort(-self._uses, kind="stable")[: REMEMBERED_WORDS * 3 // 4]
+            self._words, self._uses = self._words.take(kept), self._uses[kept]
+            self._ids = [_take(ids, kept) for ids in self._ids]
+        known = len(self._words)
+        coded = pa.concat_arrays([self._words, words]).dictionary_encode()
+        self._words, entries = coded.dictionary, coded.indices.to_numpy()[known:]
+        new = from_binary(self._words[known:], np.uint8)
+        ends_line = ~_follows_visible(new.values, new.bounds[1:])
+        ends_line[::-_WORDS_PER_CALL] = True
+        self._ids = [_joined(ids, self._encode_words(side, new, ends_line)) for side, ids in enumerate(self._ids)]
+        self._uses = np.bincount(entries, minlength=len(self._words)) + np.pad(self._uses, (0, len(ends_line)))
+        return entries
 
     def encode(self, texts: pa.Array) -> EncodedWords:
         """Encode a space and each text. One that is null, empty or not spelled exactly by both sides has no words."""
         words, starts = _split_words(texts)
-        coded = words.dictionary_encode()
-        a, b = self._look_up(coded.dictionary.to_pylist())
-        entries, counts = coded.indices.to_numpy(), np.diff(starts)
+        entries, counts = self._learn(words), np.diff(starts)
+        a, b = self._ids
         faults = bounds_of(((a.sizes == 0) | (b.sizes == 0))[entries])
         sound = np.diff(faults[starts]) == 0
         entries = entries[np.repeat(sound, counts)]
