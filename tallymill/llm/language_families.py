@@ -1,5 +1,7 @@
 """Groups of languages that are easily mistaken for each other."""
 
+import numpy as np
+
 # ISO 639-1 codes by family or branch.
 _MEMBERS = {
     "baltic": "lt lv",
@@ -18,3 +20,23 @@ _MEMBERS = {
 }
 
 FAMILY_OF = {language: family for family, members in _MEMBERS.items() for language in members.split()}
+
+
+def group_by_likeness(languages: list[str], centroids: np.ndarray) -> dict[str, str]:
+    """A family for each language, made by joining the most alike first while a family has room.
+
+    With n languages in families of s there are about (n / s)² / 2 + n s / 2 duels, which is least at s = ∛(2 n).
+    """
+    room = round((2 * len(languages)) ** (1 / 3))
+    units = centroids / np.maximum(np.linalg.norm(centroids, axis=1, keepdims=True), 1e-9)
+    ones, others = np.triu_indices(len(languages), 1)
+    order = np.argsort(-(units @ units.T)[ones, others], kind="stable")
+    families = [[number] for number in range(len(languages))]
+    for one, other in zip(ones[order].tolist(), others[order].tolist()):
+        if families[one] is not families[other] and len(joined := families[one] + families[other]) <= room:
+            for member in joined:
+                families[member] = joined
+    return {
+        language: f"{languages[min(family)]} and kin" if len(family) > 1 else f"{language} alone"
+        for language, family in zip(languages, families)
+    }

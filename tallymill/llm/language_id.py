@@ -3,7 +3,7 @@
 Each step is a tournament of one-versus-one linear support vector machines over hashed byte trigrams
 and words. A machine that separates two close relatives sees only those two, so it spends its weights
 on what tells them apart. Every machine is trained in a task of its own, and prediction reads each
-whole text once, without a shuffle.
+whole text once, without a shuffle. Labels whose family is not known are grouped by how alike their texts are.
 """
 
 from collections.abc import Iterator, Mapping
@@ -12,21 +12,24 @@ from itertools import combinations
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tallymill.llm.documents import whole_text
-from tallymill.llm.language_families import FAMILY_OF
+from tallymill.llm.language_families import FAMILY_OF, group_by_likeness
 from tallymill.llm.words import chunk_slices, from_binary, hash_words, plain_texts, run_bounds
 from tallymill.operators.layout import core_count
 from tallymill.operators.ranking import top_per_group
 from tallymill.sources.tables import local_table
+from tallymill.workspace import materialize, scratch_scope
 
 UNDETERMINED = "und"
 
 FEATURE_BITS = 16
-# A machine has 256 kB of weights, so a model that is collected and broadcast has at most 512 MB.
-MAX_MACHINES = 2048
+# The model is collected and broadcast. With over 512 machines, features are folded together to stay within this.
+MODEL_BYTES = 128 << 20
+CENTROID_BITS = 12
+TEXTS_PER_TASK = 2_000
 
 PENALTY = 2.0
 TOLERANCE = 0.05
@@ -40,26 +43,26 @@ _LETTER = r"\p{L}"
 Vector = tuple[np.ndarray, np.ndarray]
 
 
-def _vectors(plain: list[bytes]) -> Iterator[Vector]:
+def _vectors(plain: list[bytes], bits: int) -> Iterator[Vector]:
     """Each text's features, with the square roots of their shares as a vector of length one."""
     words = hash_words(plain)
     for row, text in enumerate(plain):
         padded = b" " + b" ".join(text.split()) + b"  "
         trigrams = np.ndarray(len(padded) - 3, "<u4", padded, strides=(1,)) & 0xFFFFFF
         hashes = np.concatenate([trigrams, words.row(row).astype(np.uint32)])
-        features = hashes * np.uint32(0x9E3779B1) >> (32 - FEATURE_BITS)
+        features = hashes * np.uint32(0x9E3779B1) >> (32 - bits)
         features.sort()
         bounds = run_bounds(features)
         shares = (bounds[1:] - bounds[:-1]).astype(np.float32) / max(len(features), 1)
         yield features[bounds[:-1]], np.sqrt(shares)
 
 
-def _fit_machine(vectors: list[Vector], signs: list[int]) -> np.ndarray:
+def _fit_machine(vectors: list[Vector], signs: list[int], bits: int) -> np.ndarray:
     """Minimize the squared hinge loss by dual coordinate descent (Hsieh et al., 2008).
 
     Both classes weigh the same in all. The loss is strongly convex, so the passes converge linearly.
     """
-    weights, duals = np.zeros(1 << FEATURE_BITS, np.float32), [0.0] * len(signs)
+    weights, duals = np.zeros(1 << bits, np.float32), [0.0] * len(signs)
     ridge = {sign: signs.count(sign) / (PENALTY * len(signs)) for sign in (1, -1)}
     random, steepest = np.random.default_rng(0), np.inf
     while steepest > TOLERANCE:
@@ -75,15 +78,15 @@ def _fit_machine(vectors: list[Vector], signs: list[int]) -> np.ndarray:
     return weights
 
 
-def _train(examples: pa.Table) -> pa.Table:
+def _train(examples: pa.Table, bits: int) -> pa.Table:
     """One machine from its examples. Each text also lends a few words, to teach it short texts."""
     examples = examples.sort_by([("draw", "ascending"), ("sign", "ascending")])
     texts, vectors = examples["text"].combine_chunks(), []
     for rows in chunk_slices(texts):
         plain = plain_texts(texts[rows])
         snippets = [b" ".join(words[len(words) // 2 :][:SNIPPET_WORDS]) for words in map(bytes.split, plain)]
-        vectors += [vector for pair in zip(_vectors(plain), _vectors(snippets)) for vector in pair]
-    weights = _fit_machine(vectors, np.repeat(examples["sign"].to_numpy(), 2).tolist())
+        vectors += [vector for pair in zip(_vectors(plain, bits), _vectors(snippets, bits)) for vector in pair]
+    weights = _fit_machine(vectors, np.repeat(examples["sign"].to_numpy(), 2).tolist(), bits)
     return pa.table({"machine": examples["machine"][:1], "weights": [weights.tobytes()]})
 
 
@@ -95,7 +98,10 @@ class Tournament:
     weights: np.ndarray
 
     def winner(self, vector: Vector) -> tuple[str, float]:
-        """The class that wins most duels, and the certainty of its closest one, which also breaks ties."""
+        """The class that wins most duels, and the certainty of its closest one.
+
+        Ties go to the better closest duel, and then to the later name. A drawn duel goes to the earlier class.
+        """
         features, values = vector
         duels = (values @ self.weights.take(features, axis=0)).tolist()
         wins, closest = [0] * len(self.classes), [np.inf] * len(self.classes)
@@ -108,9 +114,10 @@ class Tournament:
 
 @dataclass(frozen=True)
 class LanguageModel:
-    """The tournament between the families, and the one within each, by family."""
+    """The tournament between the families, and the one within each, by family, over features of ``bits``."""
 
     tournaments: dict[str, Tournament]
+    bits: int
 
     def predict(self, vector: Vector) -> tuple[str, str | None, float]:
         if not self.tournaments or not len(vector[0]):
@@ -123,38 +130,59 @@ class LanguageModel:
 def _training_sample(labelled: DataFrame, rows_per_language: int) -> tuple[DataFrame, list[str]]:
     """The distinct texts with the lowest hashes in each language, and the languages.
 
-    Only the chosen texts are shuffled. More languages than could ever have their machines are refused.
+    Hashes are first counted by their number of bits. Only the shortest, about twice as many as are wanted at
+    most, are then ranked, so a language of any size costs a task the same. Only the chosen texts are shuffled.
     """
     usable = labelled.select("lang", whole_text().alias("text"), F.xxhash64("text").alias("draw"))
     usable = usable.where(F.isnotnull("lang") & F.col("text").rlike(_LETTER))
-    draws = usable.select("lang", "draw").distinct()
-    chosen = top_per_group(draws, ["lang"], ["draw"], rows_per_language, "place", ties=False)
-    last_draws = chosen.groupBy("lang").agg(F.max("draw")).orderBy("lang").take(MAX_MACHINES + 1)
-    if len(last_draws) > MAX_MACHINES:
-        raise ValueError(f"cannot tell more than {MAX_MACHINES} languages apart")
+    bit_length = F.length(F.bin(F.col("draw").bitwiseXOR(-1 << 63)))
+    draws = materialize(usable.select("lang", "draw").distinct(), "draws").withColumn("bits", bit_length)
+    shorter = F.sum("count").over(Window.partitionBy("lang").orderBy("bits")) - F.col("count")
+    needed = draws.groupBy("lang", "bits").count().withColumn("needed", shorter < rows_per_language).where("needed")
+    shortlist = draws.join(F.broadcast(needed), ["lang", "bits"], "left_semi")
+    chosen = top_per_group(shortlist, ["lang"], ["draw"], rows_per_language, "place", ties=False)
+    last_draws = sorted(chosen.groupBy("lang").agg(F.max("draw")).collect())
     limits = F.broadcast(local_table(labelled.sparkSession, last_draws, "lang string, last_draw bigint"))
     sample = usable.join(limits, "lang").where("draw <= last_draw").dropDuplicates(["lang", "draw"])
     return sample, [row.lang for row in last_draws]
 
 
+def _learn_families(sample: DataFrame, languages: list[str]) -> dict[str, str]:
+    """A family for each of the sorted ``languages``, by the sums of their texts' vectors."""
+
+    def centroid(examples: pa.Table) -> pa.Table:
+        texts, total = examples.sort_by("draw")["text"].combine_chunks(), np.zeros(1 << CENTROID_BITS, np.float32)
+        for rows in chunk_slices(texts):
+            for features, values in _vectors(plain_texts(texts[rows]), CENTROID_BITS):
+                total[features] += values
+        return pa.table({"lang": examples["lang"][:1], "centroid": [total.tobytes()]})
+
+    by_language = sample.where(F.col("lang").isin(languages)).groupBy("lang")
+    found = by_language.applyInArrow(centroid, "lang string, centroid binary").toArrow().sort_by("lang")
+    return group_by_likeness(languages, from_binary(found["centroid"], np.float32).values.reshape(len(languages), -1))
+
+
+@scratch_scope()
 def fit_language_model(
     labelled: DataFrame, rows_per_language: int = 1000, families: Mapping[str, str] = FAMILY_OF
 ) -> LanguageModel:
     """Learn from the ``text`` and ``lang`` of at most ``rows_per_language`` whole texts per language.
 
-    Rows without a label or a letter teach nothing, and a repeated text teaches once. A label that
-    ``families`` does not know is a family of its own. The same rows always give the same model.
+    Rows without a label or a letter teach nothing, and a repeated text teaches once. There may be any number
+    of labels; those that ``families`` does not know are grouped among themselves. The same rows always give
+    the same model.
     """
     spark = labelled.sparkSession
     sample, languages = _training_sample(labelled, rows_per_language)
+    if unlisted := [language for language in languages if not families.get(language)]:
+        sample = materialize(sample, "sample")
+        families = {**families, **_learn_families(sample, unlisted)}
     contests: dict[str, dict[str, list[str]]] = {}
     for language in languages:
-        family = families.get(language) or f"{language} alone"
-        contests.setdefault(_BETWEEN_FAMILIES, {}).setdefault(family, []).append(language)
-        contests.setdefault(family, {})[language] = [language]
+        contests.setdefault(_BETWEEN_FAMILIES, {}).setdefault(families[language], []).append(language)
+        contests.setdefault(families[language], {})[language] = [language]
     duels = [(name, sides) for name, teams in contests.items() for sides in combinations(teams.values(), 2)]
-    if len(duels) > MAX_MACHINES:
-        raise ValueError(f"the labels need over {MAX_MACHINES} machines; group more of them into families")
+    bits = min(FEATURE_BITS, (MODEL_BYTES // (4 * len(duels) or 1)).bit_length() - 1)
 
     roles = [
         (machine, language, sign)
@@ -163,15 +191,16 @@ def fit_language_model(
         for language in side
     ]
     examples = sample.join(local_table(spark, roles, "machine int, lang string, sign int"), "lang")
-    by_machine = examples.repartition(max(len(duels), core_count(spark)), "machine").groupBy("machine")
-    trained = by_machine.applyInArrow(_train, "machine int, weights binary").toArrow().sort_by("machine")
-    weights = from_binary(trained["weights"], np.float32).values.reshape(len(duels), 1 << FEATURE_BITS)
-    return LanguageModel(
-        {
-            name: Tournament(tuple(teams), weights[[name == contest for contest, _ in duels]].T.copy())
-            for name, teams in contests.items()
-        }
-    )
+    tasks = max(min(len(duels), len(roles) * rows_per_language // TEXTS_PER_TASK), core_count(spark))
+    by_machine = examples.repartition(tasks, "machine").groupBy("machine")
+    trained = by_machine.applyInArrow(lambda rows: _train(rows, bits), "machine int, weights binary")
+    weights = from_binary(trained.toArrow().sort_by("machine")["weights"], np.float32).values
+    weights = weights.reshape(len(duels), 1 << bits)
+    tournaments = {
+        name: Tournament(tuple(teams), weights[[name == contest for contest, _ in duels]].T.copy())
+        for name, teams in contests.items()
+    }
+    return LanguageModel(tournaments, bits)
 
 
 def predict_language(text: Column, model: LanguageModel) -> Column:
@@ -185,7 +214,7 @@ def predict_language(text: Column, model: LanguageModel) -> Column:
     @F.arrow_udf("lang string, family string, score double")
     def identify_language(texts: pa.Array) -> pa.Array:
         chunks = (plain_texts(texts[rows]) for rows in chunk_slices(texts))
-        return pa.array([model.predict(one) for plain in chunks for one in _vectors(plain)], guess)
+        return pa.array([model.predict(one) for plain in chunks for one in _vectors(plain, model.bits)], guess)
 
     return identify_language(F.when(text.rlike(_LETTER), F.make_valid_utf8(text)))
 

@@ -81,3 +81,51 @@ def test_one_language_or_none(spark, rows, expected):
     fitted = language_id.fit_language_model(documents(spark, rows, SCHEMA))
     assert [row[1:] for row in guesses(spark, [(None, "words")], fitted)] == [expected]
     assert guesses(spark, [], fitted) == []
+
+
+def test_two_hundred_unlisted_labels_are_grouped_with_their_relatives_and_told_apart(spark):
+    draw = random.Random(4)
+
+    def syllables(count):
+        return ["".join(draw.choices("abcdefghijklmnopqrstuvwxyz", k=3)) for _ in range(count)]
+
+    stocks = [syllables(5) for _ in range(40)]
+    tongues = {f"x{number:03}_Latn": stocks[number // 5] + syllables(2) for number in range(200)}
+
+    def sample(count):
+        return [(name, " ".join(draw.choices(parts, k=25))) for name, parts in tongues.items() for _ in range(count)]
+
+    fitted = language_id.fit_language_model(documents(spark, sample(5), SCHEMA), rows_per_language=4)
+    found = guesses(spark, sample(3), fitted)
+    assert sum(row.lang == row.label for row in found) >= 0.95 * len(found)
+    assert len({(int(row.label[1:4]) // 5, row.family) for row in found}) == 40
+    assert sum(tournament.weights.nbytes for tournament in fitted.tournaments.values()) <= language_id.MODEL_BYTES
+
+
+def test_the_sample_is_the_lowest_hashes_of_each_language(spark):
+    table = documents(spark, texts(5, 90) + [("rare", "one text")] * 50, SCHEMA)
+    draws = sorted(table.select("lang", F.xxhash64("text")).distinct().collect())
+    expected = [row for name in [*SYLLABLES, "rare"] for row in [tuple(one) for one in draws if one.lang == name][:7]]
+    assert_same_rows(language_id._training_sample(table, 7)[0].select("lang", "draw"), expected)
+
+
+def test_the_solver_reaches_the_minimum_that_plain_gradient_descent_finds(monkeypatch):
+    monkeypatch.setattr(language_id, "TOLERANCE", 1e-4)
+    draw, signs = np.random.default_rng(1), np.repeat([1, -1], [30, 10])
+    points = draw.random((40, 8)) + 0.3 * (signs[:, None] > 0) * np.eye(8)[0]
+    points /= np.linalg.norm(points, axis=1, keepdims=True)
+    costs, plain = language_id.PENALTY * 40 / 2 / np.where(signs > 0, 30, 10), np.zeros(8)
+    for _ in range(5_000):
+        plain -= 0.005 * (plain - 2 * (costs * signs * np.maximum(1 - signs * (points @ plain), 0)) @ points)
+    vectors = [(np.arange(8), point.astype(np.float32)) for point in points]
+    assert language_id._fit_machine(vectors, signs.tolist(), 3) == pytest.approx(plain, abs=0.01)
+
+
+@pytest.mark.parametrize(
+    "duels, winner",
+    [([-1, 1, 1], "b"), ([1, -0.2, 1], "a"), ([1, -1, 0.2], "c"), ([1, -1, 1], "c"), ([0, 0, 0], "a")],
+    ids=["most wins", "circle with a closest", "circle with c closest", "even circle", "all drawn"],
+)
+def test_the_vote_and_its_ties(duels, winner):
+    tournament = language_id.Tournament(("a", "b", "c"), np.array([duels], np.float32))
+    assert tournament.winner((np.array([0]), np.ones(1, np.float32)))[0] == winner
