@@ -60,11 +60,25 @@ def _merges(links: DataFrame, nodes: DataFrame) -> DataFrame:
         )
 
 
+def _with_distinction(labelled: DataFrame, links: DataFrame) -> DataFrame:
+    """Add by how many standard deviations a word's weight within its community exceeds what chance would give.
+
+    A word that goes with everything, such as "the", is strong but has no distinction.
+    """
+    ends = _with_ends(links, labelled.select("node", "root", "degree"), ["node"]).where("root1 = root2")
+    inside = ends.select(F.explode(F.array("node1", "node2")).alias("node"), "weight").groupBy("node").sum("weight")
+    shares = labelled.groupBy("root").agg(F.expr("try_divide(sum(strength), max(total)) AS share"), F.count("*"))
+    shared = salted_join(labelled, shares.toDF("root", "share", "members"), ["root"], "members", "word")
+    expected = F.col("strength") * F.col("share")
+    distinction = F.try_divide(F.col("inside") - expected, F.sqrt(expected))
+    return shared.join(inside.toDF("node", "inside"), "node", "left").withColumn("distinction", distinction)
+
+
 def communities(words: DataFrame, pairs: DataFrame, group: str) -> DataFrame:
     """``(group, community, community_size, word, strength)``, once for each of ``(group, word)``.
 
     ``pairs`` lists each link once, as ``(group, word1, word2, weight)`` with a whole weight. A word
-    without links is a community by itself. A community is named by its five strongest words.
+    without links is a community by itself. A community is named by its five most distinctive words.
     """
     pairs = materialize(pairs, "pairs")
     ends = pairs.select(group, F.explode(F.array("word1", "word2")).alias("word"), "weight")
@@ -72,12 +86,13 @@ def communities(words: DataFrame, pairs: DataFrame, group: str) -> DataFrame:
     counted = counted.agg(F.count("weight").alias("degree"), F.coalesce(F.sum("weight"), F.lit(0)).alias("strength"))
     nodes, _ = number_rows(counted, [group, "word"], "node")
     totals = nodes.groupBy(group).agg(F.sum("strength").alias("total"), F.count("*").alias("words"))
-    sized = salted_join(nodes, totals, [group], "words", "word").select("node", "total", "strength", "degree")
-    links = _with_ends(pairs, nodes, [group, "word"]).select("node1", "node2", "weight")
-    roots = component_roots(_merges(materialize(links, "links"), sized), "node", "target")
+    sized = salted_join(nodes, totals, [group], "words", "word")
+    links = materialize(_with_ends(pairs, nodes, [group, "word"]).select("node1", "node2", "weight"), "links")
+    roots = component_roots(_merges(links, sized.select("node", "total", "strength", "degree")), "node", "target")
 
-    labelled = nodes.join(roots, "node", "left").withColumn("root", F.coalesce("root", "node"))
-    leaders = top_per_group(labelled, ["root"], [F.desc("strength"), "word"], LEADING_WORDS, "place", ties=False)
+    labelled = materialize(sized.join(roots, "node", "left").withColumn("root", F.coalesce("root", "node")), "labelled")
+    order = [F.desc("distinction"), "word"]
+    leaders = top_per_group(_with_distinction(labelled, links), ["root"], order, LEADING_WORDS, "place", ties=False)
     in_order = F.sort_array(F.collect_list(F.struct("place", "word")))["word"]
     names = leaders.groupBy("root").agg(F.array_join(in_order, " ").alias("community"))
     sizes = labelled.groupBy("root").agg(F.count("*").alias("community_size"))
