@@ -53,6 +53,7 @@ def test_any_text_survives_csv(spark, escape):
 def test_inferred_types_spare_verbatim_columns(spark, tmp_path):
     (tmp_path / "a.csv").write_text("id,Title,score\n1,007,1.5\n")
     assert_same_rows(inference.read_csv_inferred(spark, str(tmp_path), ["title"]), [(1, "007", 1.5)])
+    assert_same_rows(inference.read_csv_inferred(spark, str(tmp_path), ["id", "title", "score"]), [("1", "007", "1.5")])
 
 
 def test_type_inference_uses_every_value_of_well_formed_records(spark, tmp_path):
