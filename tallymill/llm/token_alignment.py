@@ -15,10 +15,10 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tallymill.llm.diagonal_runs import BOTH_END, linked_tokens, trace_path
-from tallymill.llm.documents import whole_text
+from tallymill.llm.documents import small_batches, whole_text
 from tallymill.llm.tokenizer_pair import EncodedWords, PairEncoder, TokenizerPair
 from tallymill.llm.words import Batches, Ragged, bounds_of, chunk_slices, from_binary, run_bounds, text_chunks
-from tallymill.workspace import materialize
+from tallymill.workspace import distill, materialize
 
 # A new cursor starts at every so many words, so that the longest text takes no more steps than a short one.
 CURSOR_WORDS = 32
@@ -147,6 +147,11 @@ def score_links(alignments: DataFrame) -> DataFrame:
     ``n_best`` counts the links whose id pair is best, and ``count_sum`` adds up the pairs' counts over all
     links; see :func:`count_links`. The packed columns go, and all others stay.
     """
+    with small_batches(alignments.sparkSession):
+        return distill(lambda: _scored(alignments), "scored")
+
+
+def _scored(alignments: DataFrame) -> DataFrame:
     kept = alignments.drop(*_PACKED).columns
     boxed = alignments.select(F.struct(*kept).alias("kept"), F.monotonically_increasing_id().alias("row"), *_PACKED)
     stored = materialize(boxed, "alignments")

@@ -106,7 +106,8 @@ def test_awkward_texts_match_the_libraries(spark, pair, plain_alignment, monkeyp
     monkeypatch.setattr(token_alignment, "BUFFERED_PAIRS", broadcast_pairs)
     draw = random.Random(2)
     # Made-up texts of the pieces on which the two tokenizers are most likely to part ways.
-    parts = [*" " * 8, *"\n\t\r\x00\x1c\x7f\x85\xa0 　᠎́�éßЖ語🚀'.,1", "'s", "'ll", "    "]
+    parts = [*" " * 8, *"\n\t\r\x00\x1c\x7f\x85\xa0\u2003\u3000\u180e\u0301\ufffd", "    "]
+    parts += [*"éßЖ語🚀'.,1", "'s", "'ll"]
     parts += ["the", "ing", "Unbelievable", "2024", "<s>", "</s>", "<unk>", "<0x41>", "<|endoftext|>"]
     rows = [(n, "".join(draw.choices(parts, k=draw.randrange(1, 40)))) for n in range(1_500)]
     report, counts = plain_report(rows, plain_alignment)
