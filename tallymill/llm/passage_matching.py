@@ -5,10 +5,9 @@ from dataclasses import dataclass
 from typing import NamedTuple
 
 import numpy as np
-import pyarrow as pa
 
-from tallymill.llm.compact_windows import aligned_similarities, coverage, true_runs
-from tallymill.llm.words import bounds_of
+from tallymill.llm.compact_windows import aligned_similarities, coverage
+from tallymill.llm.words import bounds_of, ranges
 
 MAX_HASHES = 256
 # Keeps rounding from ruling out a passage that is right at the threshold.
@@ -83,8 +82,10 @@ def promising_stretches(shared: np.ndarray, uncut: np.ndarray, search: PassageSe
 
 
 def _first_occurrences(tokens: np.ndarray) -> np.ndarray:
-    codes = pa.array(tokens).dictionary_encode().indices.to_numpy()
-    return np.diff(np.maximum.accumulate(np.append(-1, codes))) > 0
+    order = tokens.argsort(kind="stable")
+    ordered, is_first = tokens[order], np.ones(len(tokens), bool)
+    is_first[order[1:]] = ordered[1:] != ordered[:-1]
+    return is_first
 
 
 def _equal_stretches(
@@ -104,28 +105,37 @@ def _equal_stretches(
 
 
 def _similar_stretches(
-    own: np.ndarray, source: np.ndarray, line: Lineup, wanted: np.ndarray, search: PassageSearch
+    own: np.ndarray, source: np.ndarray, lineups: list[Lineup], wanted: np.ndarray, search: PassageSearch
 ) -> Iterator[Match]:
-    """The runs of ``wanted`` stretches of a lineup that reach the threshold; they are then wanted no more."""
+    """The runs of ``wanted`` stretches that reach the threshold in some lineup.
+
+    The runs of all lineups are laid end to end and scored together.
+    """
 
     def unshared_lead(one: np.ndarray, other: np.ndarray) -> int:
         shared = set(other[: search.length].tolist())
         return next(place for place, token in enumerate(one[: search.length].tolist()) if token in shared)
 
-    skipped = max(line.start, -line.shift, 0)
-    wanted = wanted[skipped : max(min(line.end, len(source) - line.shift - search.length + 1), 0)]
-    if not wanted.any():
+    shifts, firsts, ends = np.array(lineups).T
+    firsts = np.maximum(np.maximum(firsts, -shifts), 0)
+    ends = np.minimum(np.minimum(ends, len(wanted)), len(source) - shifts - search.length + 1)
+    counts = np.maximum(ends - firsts, 0)
+    here = ranges(firsts, counts)
+    here, there = (places[wanted[here]] for places in (here, here + np.repeat(shifts, counts)))
+    if not len(here):
+        return
+    starts, source_starts, sizes = _diagonal_runs(here, there)
+    spans = sizes + search.length - 1
+    laid_out = own[ranges(starts, spans)], source[ranges(source_starts, spans)]
+    similarities = aligned_similarities(*laid_out, search.length)[ranges(bounds_of(spans)[:-1], sizes)]
+    if not (close := similarities >= search.threshold).any():
         return
-    own, source = (side[: len(wanted) + search.length - 1] for side in (own[skipped:], source[skipped + line.shift :]))
-    for offset, stop in true_runs(wanted & (stretch_sums(own == source, search) > 0)):
-        sides = [side[offset : stop + search.length - 1] for side in (own, source)]
-        similarities = aligned_similarities(*sides, search.length)
-        for first, end in true_runs(similarities >= search.threshold):
-            wanted[offset + first : offset + end] = False
-            one, other = (side[first : end + search.length - 1] for side in sides)
-            start = skipped + offset + first + unshared_lead(one, other)
-            end_word = skipped + offset + end + search.min_words - 1 - unshared_lead(one[::-1], other[::-1])
-            yield Match(start, end_word, start + line.shift, similarities[first:end].max())
+    runs = _diagonal_runs(here[close], there[close])
+    best = np.maximum.reduceat(similarities[close], bounds_of(runs[2])[:-1])
+    for start, source_start, size, similarity in zip(*(part.tolist() for part in (*runs, best))):
+        one, other = (side[: size + search.length - 1] for side in (own[start:], source[source_start:]))
+        lead, trail = unshared_lead(one, other), unshared_lead(one[::-1], other[::-1])
+        yield Match(start + lead, start + size + search.min_words - 1 - trail, source_start + lead, similarity)
 
 
 def _diagonal_runs(here: np.ndarray, there: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
@@ -239,8 +249,7 @@ def _with_stretches(
     if (wanted := wanted_after(matches)).any():
         equal = list(_equal_stretches(own, source, wanted, search, greatest_shift))
         wanted = wanted_after(equal) if equal else wanted
-        similar = [match for line in lineups for match in _similar_stretches(own, source, line, wanted, search)]
-        matches = [*matches, *equal, *similar]
+        matches = [*matches, *equal, *_similar_stretches(own, source, lineups, wanted, search)]
     return _widest(matches)
 
 
