@@ -8,7 +8,7 @@ gives the min-hash of every stretch inside these bounds that includes it. Only s
 
 import numpy as np
 
-from tallymill.llm.words import Ragged, mix, ranges
+from tallymill.llm.words import Ragged, mix, ranges, sort_hashes
 
 # Multiplying by an odd number scatters 32-bit positions reversibly.
 _SCATTER = 0x9E3779B1
@@ -66,13 +66,13 @@ def aligned_similarities(one: np.ndarray, other: np.ndarray, length: int) -> np.
     if np.array_equal(one, other):
         return np.ones(count)
 
-    def distinct(tokens: np.ndarray, per_place: int) -> np.ndarray:
-        # A token counts in the stretches that hold it and start after its previous occurrence.
-        order = tokens.argsort(kind="stable")
-        ordered, places = tokens[order], order // per_place
-        starts = np.maximum(places - length + 1, 0)
-        np.maximum(starts[1:], (places[:-1] + 1) * (ordered[1:] == ordered[:-1]), out=starts[1:])
-        return coverage(starts, places + 1, count)
+    def repeated(ordered: np.ndarray, places: np.ndarray) -> np.ndarray:
+        # A repeat does not count in the stretches that also hold the occurrence before it.
+        repeats = np.flatnonzero((ordered[1:] == ordered[:-1]) & (np.diff(places) < length))
+        return coverage(np.maximum(places[repeats + 1] - length + 1, 0), places[repeats] + 1, count)
 
-    union = distinct(np.array([one, other]).T.ravel(), 2)
-    return (distinct(one, 1) + distinct(other, 1) - union) / union
+    order, ordered = sort_hashes(np.stack([one, other], axis=1).ravel().view(np.uint64))
+    places, in_other = order >> 1, (order & 1).astype(bool)
+    union = 2 * length - repeated(ordered, places)
+    both = 2 * length - sum(repeated(ordered[side], places[side]) for side in (in_other, ~in_other))
+    return (both - union) / union

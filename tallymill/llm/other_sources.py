@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from tallymill.llm.collisions import Entries, colliding_entries
 from tallymill.llm.compact_windows import coverage, true_runs
 from tallymill.llm.documents import LAST_ID, join_findings
-from tallymill.llm.passage_matching import PassageSearch
+from tallymill.llm.passage_search import PassageSearch
 from tallymill.llm.passage_tiles import tile_matches
 from tallymill.llm.words import (
     Batches,
@@ -36,6 +36,7 @@ from tallymill.workspace import materialize
 
 SITE_SHINGLES = 128
 CONTEXTS_PER_TILE_SIDE = 4_096
+_CONTEXTS_PER_BATCH = 1_024
 
 ALIGNMENT = ["rank", "doc_key", "source_rank", "source_key", "shift"]
 PASSAGE = ", ".join(f"{name} bigint" for name in [*ALIGNMENT, "start", "end"]) + ", similarity double"
@@ -171,7 +172,7 @@ def match_contexts(contexts: DataFrame, search: PassageSearch) -> DataFrame:
     """The passages that open windows share with any earlier window of their site."""
 
     def match(batches: Batches) -> Batches:
-        for tiles in whole_groups(few_at_a_time(batches), "tile"):
+        for tiles in whole_groups(few_at_a_time(batches, _CONTEXTS_PER_BATCH), "tile"):
             tiles = tiles.sort_by([(name, "ascending") for name in ("rank", "doc_key", "first_word", "center")])
             tile, rank, key, first, center = (
                 tiles[name].to_numpy().astype(np.int64) for name in ("tile", "rank", "doc_key", "first_word", "center")

@@ -1,48 +1,19 @@
-"""Comparing the shingles of two texts for passages that nearly repeat."""
+"""Comparing the shingles of pairs of texts for passages that nearly repeat, a batch of pairs at a time.
+
+Whole passages are looked for first, then equal stretches, and last similar ones. Each step looks only at what the
+earlier ones left uncut. Every pair comes with one or more *lineups* ``(shift, start, end)``, in order of shift:
+the stretches that start from ``start`` up to ``end`` may repeat those ``shift`` places on in the source.
+"""
 
-from collections.abc import Iterator
-from dataclasses import dataclass
 from typing import NamedTuple
 
 import numpy as np
 
-from tallymill.llm.compact_windows import aligned_similarities, coverage
-from tallymill.llm.words import bounds_of, ranges
-
-MAX_HASHES = 256
-# Keeps rounding from ruling out a passage that is right at the threshold.
-SLACK = 1e-2
-
-
-@dataclass(frozen=True)
-class PassageSearch:
-    """Passages of ``min_words`` or more repeat if their shingle sets have a Jaccard similarity of ``threshold``.
-
-    A stretch, which has exactly ``min_words``, is a candidate if ``min_votes`` of its ``hash_count``
-    min-hashes occur earlier. With these defaults that holds for every exact repeat, and for 98% of lone
-    stretches right at the threshold.
-    """
-
-    min_words: int = 50
-    shingle_words: int = 5
-    threshold: float = 0.8
-    hash_count: int = 6
-    min_votes: int = 3
-
-    def __post_init__(self):
-        if not 1 <= self.shingle_words <= self.min_words < 1 << 15:
-            raise ValueError("a stretch must hold a shingle, and fewer than 32,768 words")
-        if not (0 < self.threshold <= 1 and 1 <= self.min_votes <= self.hash_count <= MAX_HASHES):
-            raise ValueError(f"threshold must be in (0, 1], and 1 <= min_votes <= hash_count <= {MAX_HASHES}")
-
-    @property
-    def length(self) -> int:
-        """The number of shingles in a stretch."""
-        return self.min_words - self.shingle_words + 1
-
-    def least_shared(self, sizes: int | np.ndarray) -> float | np.ndarray:
-        """How much two sets with these summed ``sizes`` must share to reach the threshold."""
-        return self.threshold / (1 + self.threshold) * sizes - SLACK
+from tallymill.llm.compact_windows import aligned_similarities
+from tallymill.llm.passage_search import SLACK, PassageSearch, promising_stretches, stretch_sums
+from tallymill.llm.shingle_pairs import SHINGLES_AT_ONCE, Passages, ShinglePairs
+from tallymill.llm.whole_passages import whole_passages
+from tallymill.llm.words import Ragged, bounds_of, ranges, shares, sort_hashes
 
 
 class Match(NamedTuple):
@@ -54,237 +25,153 @@ class Match(NamedTuple):
     similarity: float
 
 
-class Lineup(NamedTuple):
-    """The stretches that start from ``start`` up to ``end`` may repeat those ``shift`` places on in the source."""
-
-    shift: int
-    start: int
-    end: int
-
-
-def stretch_sums(flags: np.ndarray, search: PassageSearch) -> np.ndarray:
-    """How many flags each stretch has."""
-    totals = bounds_of(flags)
-    return totals[search.length :] - totals[: -search.length]
-
-
-def last_flagged(flags: np.ndarray) -> np.ndarray:
-    """The last flagged place up to each place of a row, or -1."""
-    return np.maximum.accumulate(flags * np.arange(1, flags.shape[-1] + 1, dtype=np.int32), axis=-1) - 1
-
-
-def promising_stretches(shared: np.ndarray, uncut: np.ndarray, search: PassageSearch) -> np.ndarray:
-    """Whether each stretch has an ``uncut`` shingle from its first ``shared`` one to its last, row by row."""
-    previous = last_flagged(shared)
-    last_uncut = np.append(last_flagged(uncut), -1)[previous[..., search.length - 1 :]]
-    following = len(uncut) - 1 - last_flagged(shared[..., ::-1])[..., ::-1]
-    return following[..., : last_uncut.shape[-1]] <= last_uncut
-
-
-def _first_occurrences(tokens: np.ndarray) -> np.ndarray:
-    order = tokens.argsort(kind="stable")
-    ordered, is_first = tokens[order], np.ones(len(tokens), bool)
-    is_first[order[1:]] = ordered[1:] != ordered[:-1]
-    return is_first
-
-
-def _equal_stretches(
-    own: np.ndarray, source: np.ndarray, wanted: np.ndarray, search: PassageSearch, greatest_shift: float
-) -> Iterator[Match]:
-    """The ``wanted`` stretches whose shingles are those of some stretch of the source, found by their sums."""
-    mine, theirs = (np.cumsum(np.append(np.uint64(0), side)) for side in (own, source))
-    mine = mine[search.length :] - mine[: -search.length]
-    theirs, first_places = np.unique(theirs[search.length :] - theirs[: -search.length], return_index=True)
-    here = np.flatnonzero(wanted)
-    slots = np.searchsorted(theirs, mine[here])
-    found = np.searchsorted(theirs, mine[here], "right") > slots
-    here, there = here[found], first_places[slots[found]]
-    here, there = (places[there - here <= greatest_shift] for places in (here, there))
-    for start, source_start, size in zip(*(part.tolist() for part in _diagonal_runs(here, there))):
-        yield Match(start, start + size + search.min_words - 1, source_start, 1.0)
-
-
-def _similar_stretches(
-    own: np.ndarray, source: np.ndarray, lineups: list[Lineup], wanted: np.ndarray, search: PassageSearch
-) -> Iterator[Match]:
-    """The runs of ``wanted`` stretches that reach the threshold in some lineup.
-
-    The runs of all lineups are laid end to end and scored together.
-    """
-
-    def unshared_lead(one: np.ndarray, other: np.ndarray) -> int:
-        shared = set(other[: search.length].tolist())
-        return next(place for place, token in enumerate(one[: search.length].tolist()) if token in shared)
-
-    shifts, firsts, ends = np.array(lineups).T
+def _equal_stretches(pairs: ShinglePairs, wanted: np.ndarray, limits: np.ndarray, search: PassageSearch) -> Passages:
+    """The ``wanted`` stretches with the shingles of one at most ``limits`` places on, found by their sums."""
+
+    def sums(side: Ragged, starts: np.ndarray) -> np.ndarray:
+        totals = np.cumsum(np.append(np.uint64(0), side.values))
+        return totals[starts + search.length] - totals[starts]
+
+    here = wanted[stretch_sums(pairs.occurrences > 0, search)[wanted] == search.length]
+    rows = np.flatnonzero(np.bincount(pairs.rows[here]))
+    offered = ranges(pairs.source.bounds[rows], np.maximum(pairs.source.sizes[rows] - search.length + 1, 0))
+    mine, (order, theirs) = sums(pairs.own, here), sort_hashes(sums(pairs.source, offered))
+    slots = np.searchsorted(theirs, mine)
+    found = np.searchsorted(theirs, mine, "right") > slots
+    here, there = here[found], offered[order[slots[found]]]
+    allowed = there - here <= (limits + pairs.offsets)[pairs.rows[here]]
+    starts, source_starts, sizes = pairs.runs(here[allowed], there[allowed])
+    return Passages(starts, starts + sizes + search.length - 1, source_starts, np.ones(len(starts)))
+
+
+def _unshared(pairs: ShinglePairs, places: np.ndarray, step: int, stretches: np.ndarray, length: int) -> np.ndarray:
+    """How many steps it is from each own place to a shingle that its stretch of the source has."""
+    theirs = pairs.source_codes[stretches[:, None] + np.arange(length)]
+    counts, waiting = np.zeros_like(places), np.arange(len(places))
+    while len(waiting):
+        mine = pairs.own_codes[places[waiting] + step * counts[waiting]]
+        waiting = waiting[(theirs[waiting] != mine[:, None]).all(axis=1)]
+        counts[waiting] += 1
+    return counts
+
+
+def _similar_stretches(pairs: ShinglePairs, wanted: np.ndarray, lineups: Ragged, search: PassageSearch) -> Passages:
+    """The runs of ``wanted`` stretches that reach the threshold in some lineup."""
+    own, source, length = pairs.own, pairs.source, search.length
+    rows, (shifts, firsts, ends) = np.arange(len(own.sizes)).repeat(lineups.sizes), lineups.values.T
     firsts = np.maximum(np.maximum(firsts, -shifts), 0)
-    ends = np.minimum(np.minimum(ends, len(wanted)), len(source) - shifts - search.length + 1)
+    ends = np.minimum(ends, np.minimum(own.sizes[rows], source.sizes[rows] - shifts) - length + 1)
+    firsts, ends = (np.searchsorted(wanted, own.bounds[rows] + places) for places in (firsts, ends))
     counts = np.maximum(ends - firsts, 0)
-    here = ranges(firsts, counts)
-    here, there = (places[wanted[here]] for places in (here, here + np.repeat(shifts, counts)))
-    if not len(here):
-        return
-    starts, source_starts, sizes = _diagonal_runs(here, there)
-    spans = sizes + search.length - 1
-    laid_out = own[ranges(starts, spans)], source[ranges(source_starts, spans)]
-    similarities = aligned_similarities(*laid_out, search.length)[ranges(bounds_of(spans)[:-1], sizes)]
-    if not (close := similarities >= search.threshold).any():
-        return
-    runs = _diagonal_runs(here[close], there[close])
-    best = np.maximum.reduceat(similarities[close], bounds_of(runs[2])[:-1])
-    for start, source_start, size, similarity in zip(*(part.tolist() for part in (*runs, best))):
-        one, other = (side[: size + search.length - 1] for side in (own[start:], source[source_start:]))
-        lead, trail = unshared_lead(one, other), unshared_lead(one[::-1], other[::-1])
-        yield Match(start + lead, start + size + search.min_words - 1 - trail, source_start + lead, similarity)
-
-
-def _diagonal_runs(here: np.ndarray, there: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """The two starts and the size of each run in which both places go up by one."""
-    begins = np.ones(len(here) + 1, bool)
-    begins[1:-1] = (here[1:] != here[:-1] + 1) | (there[1:] != there[:-1] + 1)
-    bounds = np.flatnonzero(begins)
-    return here[bounds[:-1]], there[bounds[:-1]], bounds[1:] - bounds[:-1]
-
-
-def _common_runs(own: np.ndarray, source: np.ndarray, shift: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """The start, source start and size of the runs of shingles that both have, in the order of ``own``.
-
-    Of several equal shingles in the source, the one that lies closest to ``shift`` places on is taken.
-    """
-    order = np.argsort(source, kind="stable")
-    ordered = source[order]
-    first, end = np.searchsorted(ordered, own), np.searchsorted(ordered, own, "right")
-    here = np.flatnonzero(end > first)
-    first, last = first[here], end[here] - 1
-    there = order[first]
-    if (last > first).any():
-        slots = np.searchsorted(ordered, ordered) * len(source) + order
-        after = np.searchsorted(slots, first * len(source) + here + shift)
-        below, above = (order[np.clip(slot, first, last)] for slot in (after - 1, after))
-        there = np.where(abs(below - here - shift) <= abs(above - here - shift), below, above)
-    return _diagonal_runs(here, there)
-
-
-def _growing_similarities(
-    own: np.ndarray, source: np.ndarray, ends: np.ndarray, lows: np.ndarray, highs: np.ndarray
-) -> np.ndarray:
-    """The Jaccard similarity of ``own[:ends[i]]`` and ``source[lows[i]:highs[i]]`` as sets; both grow with i."""
-    places = np.arange(lows[-1], highs[-1])
-    own_steps = np.searchsorted(ends, np.arange(ends[-1]), "right")
-    source_steps = np.maximum(np.searchsorted(highs, places, "right"), np.searchsorted(-lows, -places))
-    tokens, codes = np.unique(np.append(own[: ends[-1]], source[places]), return_inverse=True)
-    joins = np.full((2, len(tokens)), len(ends))
-    np.minimum.at(joins[0], codes[: ends[-1]], own_steps)
-    np.minimum.at(joins[1], codes[ends[-1] :], source_steps)
-    both, either = (np.bincount(steps, minlength=len(ends)).cumsum() for steps in (joins.max(0), joins.min(0)))
-    return both[: len(ends)] / either
-
-
-def _whole_matches(own: np.ndarray, source: np.ndarray, common_runs: tuple, search: PassageSearch) -> Iterator[Match]:
-    """The longest passages from one common run to another that reach the threshold as a whole.
-
-    A stretch with no shingle in the source is text of its own, and is never cut along with its neighbors.
-    """
-    starts, source_starts, sizes = common_runs
-    if not len(sizes):
-        return
-    ends, source_ends = starts + sizes, source_starts + sizes
-    parts = bounds_of(starts[1:] - ends[:-1] >= search.length)
-    common, reached = bounds_of(sizes), -1
-    opening = (1 + search.threshold) * common[:-1] - search.threshold * (starts + source_starts)
-    closing = (1 + search.threshold) * common[1:] - search.threshold * (ends + source_ends)
-    # No passage reaches the threshold beyond the last run that closes as high as its first one opens.
-    stops = np.searchsorted(-np.maximum.accumulate(closing[::-1])[::-1], SLACK - opening)
-    stops = np.minimum(stops, np.searchsorted(parts, parts, "right"))
-    # Nor does one with more new shingles of its own than all the distinct common ones can outweigh.
-    new_so_far = bounds_of(_first_occurrences(own))
-    foreign = bounds_of(new_so_far[starts[1:]] - new_so_far[ends[:-1]])
-    allowance = (1 / search.threshold - 1) * (new_so_far[ends] - new_so_far[starts]).sum() + SLACK
-    stops = np.minimum(stops, np.searchsorted(foreign, foreign + allowance, "right"))
-    for first in np.flatnonzero(ends[stops - 1] - starts >= search.length).tolist():
-        runs, start = slice(first, stops[first]), int(starts[first])
-        if runs.stop <= reached + 1:
-            continue
-        low, high = np.minimum.accumulate(source_starts[runs]), np.maximum.accumulate(source_ends[runs])
-        shared, span = common[1:][runs] - common[first], ends[runs] - start
-        likely = (span >= search.length) & (high - low >= search.length)
-        likely &= shared >= search.threshold * (span + high - low - shared) - SLACK
-        likely[: max(reached + 1 - first, 0)] = False
-        if likely.any():
-            similarities = _growing_similarities(own[start:], source, span, low, high)
-            for last in np.flatnonzero(likely & (similarities >= search.threshold))[-1:].tolist():
-                reached = first + last
-                yield Match(start, int(ends[reached]) + search.shingle_words - 1, int(low[last]), similarities[last])
-
-
-def _widest(matches: list[Match]) -> list[Match]:
-    """The fewest of the matches that cover the same words."""
-    kept: list[Match] = []
-    for match in sorted(matches, key=lambda match: (match.start, -match.end, -match.similarity)):
-        if not kept or match.end > kept[-1].end:
-            if len(kept) > 1 and kept[-2].end >= match.start:
-                kept.pop()
-            kept.append(match)
-    return kept
+    here = wanted[ranges(firsts, counts)]
+    there = here + np.repeat(shifts + pairs.offsets[rows], counts)
 
+    starts, source_starts, sizes = pairs.runs(here, there)
+    spans = sizes + length - 1
+    mine, theirs = own.spans(starts, spans), source.spans(source_starts, spans)
+    similarities = aligned_similarities(mine.values, theirs.values, length)[ranges(mine.bounds[:-1], sizes)]
+    close = similarities >= search.threshold
 
-def _with_stretches(
-    matches: list[Match],
-    own: np.ndarray,
-    source: np.ndarray,
-    shared: np.ndarray,
-    lineups: list[Lineup],
-    search: PassageSearch,
-    greatest_shift: float = np.inf,
-) -> list[Match]:
-    """Add the equal stretches, and then the similar ones, that cut more of the ``shared`` shingles."""
-    foreign = stretch_sums(~shared & _first_occurrences(own), search)
-    possible, uncut = foreign <= (1 - search.threshold) * search.length + SLACK, np.ones(len(own), bool)
+    starts, source_starts, sizes = pairs.runs(here[close], there[close])
+    best, ends = np.maximum.reduceat(similarities[close], bounds_of(sizes)[:-1]), starts + sizes + length - 1
+    lead = _unshared(pairs, starts, 1, source_starts, length)
+    trail = _unshared(pairs, ends - 1, -1, source_starts + sizes - 1, length)
+    return Passages(starts + lead, ends - trail, source_starts + lead, best)
 
-    def wanted_after(found: list[Match]) -> np.ndarray:
-        for match in found:
-            uncut[match.start : match.end - search.shingle_words + 1] = False
-        return possible & promising_stretches(shared, uncut, search)
 
-    if (wanted := wanted_after(matches)).any():
-        equal = list(_equal_stretches(own, source, wanted, search, greatest_shift))
-        wanted = wanted_after(equal) if equal else wanted
-        matches = [*matches, *equal, *_similar_stretches(own, source, lineups, wanted, search)]
-    return _widest(matches)
+def _advancing(found: Passages) -> Passages:
+    """The passages that end later than all that start before them, in order."""
+    order = np.lexsort((-found.similarities, -found.ends, found.starts))
+    ends = found.ends[order]
+    order = order[ends > np.maximum.accumulate(np.append(0, ends))[:-1]]
+    return Passages(*(values[order] for values in found))
 
 
-def pair_matches(own: np.ndarray, source: np.ndarray, lineups: list[Lineup], search: PassageSearch) -> list[Match]:
-    """The passages of the shingles ``own`` that repeat one of ``source``. The ``lineups`` are in order of shift.
+def _with_stretches(
+    found: Passages, pairs: ShinglePairs, shared: np.ndarray, lineups: Ragged, limits: np.ndarray, search: PassageSearch
+) -> Passages:
+    """Add the equal stretches, and then the similar ones, that cut more of the ``shared`` shingles."""
 
-    Whole passages are looked for first, then equal stretches, and last the similar ones of each lineup. Each
-    step looks only at what the earlier ones left uncut.
-    """
-    if len(own) >= search.length and np.array_equal(own, source):
-        return [Match(0, len(own) + search.shingle_words - 1, 0, 1.0)]
-    if len(own) < 8 * search.length:
-        # A quick way out for the many short candidates that have no more than a line in common.
-        one, other = set(own.tolist()), set(source.tolist())
-        repeats = len(own) - len(one) + len(source) - len(other)
-        if len(one & other) < max(search.least_shared(2 * search.length - repeats), 1):
-            return []
-    starts, source_starts, sizes = common_runs = _common_runs(own, source, lineups[len(lineups) // 2].shift)
-    if len(sizes) == 1 and sizes[0] >= search.length:
-        return [Match(int(starts[0]), int(starts[0] + sizes[0]) + search.shingle_words - 1, int(source_starts[0]), 1.0)]
-    matches = list(_whole_matches(own, source, common_runs, search))
-    return _with_stretches(matches, own, source, coverage(starts, starts + sizes, len(own)) > 0, lineups, search)
+    def still_wanted(stretches: np.ndarray) -> np.ndarray:
+        starts, ends, _, _ = _advancing(found)
+        gaps, uncut = np.append(0, ends), np.zeros(len(shared), bool)
+        uncut[ranges(gaps, np.maximum(np.append(starts, len(shared)) - gaps, 0))] = True
+        return promising_stretches(stretches, shared, uncut, search)
+
+    foreign = stretch_sums(~shared & pairs.is_new, search)
+    wanted = np.flatnonzero(foreign <= (1 - search.threshold) * search.length + SLACK)
+    wanted = still_wanted(wanted[pairs.rows[wanted] == pairs.rows[wanted + search.length - 1]])
+    if len(wanted):
+        found = found.extended(_equal_stretches(pairs, wanted, limits, search))
+        found = found.extended(_similar_stretches(pairs, still_wanted(wanted), lineups, search))
+    return found
+
+
+def _by_pair(found: Passages, pairs: ShinglePairs, search: PassageSearch) -> list[list[Match]]:
+    """For each pair, the fewest of its passages that cover the same words."""
+    starts, ends, source_starts, similarities = _advancing(found)
+    rows = pairs.rows[starts]
+    origins, source_origins = pairs.own.bounds[rows], pairs.source.bounds[rows]
+    fields = starts - origins, ends - origins + search.shingle_words - 1, source_starts - source_origins, similarities
+    matches: list[list[Match]] = [[] for _ in range(len(pairs.own.sizes))]
+    for row, match in zip(rows.tolist(), map(Match, *(field.tolist() for field in fields))):
+        if len(kept := matches[row]) > 1 and kept[-2].end >= match.start:
+            kept.pop()
+        kept.append(match)
+    return matches
+
+
+def _middle_shifts(lineups: Ragged) -> np.ndarray:
+    return lineups.values[lineups.bounds[:-1] + lineups.sizes // 2, 0]
+
+
+def _equal_pairs(own: Ragged, source: Ragged, search: PassageSearch) -> np.ndarray:
+    equal = (own.sizes == source.sizes) & (own.sizes >= search.length)
+    for row in np.flatnonzero(equal).tolist():
+        equal[row] = own.row(row).tobytes() == source.row(row).tobytes()
+    return equal
+
+
+def pair_matches(own: Ragged, source: Ragged, lineups: Ragged, search: PassageSearch) -> list[list[Match]]:
+    """For each row of the shingles ``own``, its passages that repeat one in the same row of ``source``."""
+    matches = [[Match(0, size + search.shingle_words - 1, 0, 1.0)] for size in own.sizes.tolist()]
+    differing = np.flatnonzero(~_equal_pairs(own, source, search))
+    for share in shares((own.sizes + source.sizes)[differing], SHINGLES_AT_ONCE):
+        rows = differing[share]
+        pairs, lines = ShinglePairs(own.take(rows), source.take(rows)), lineups.take(rows)
+        whole = whole_passages(pairs, _middle_shifts(lines), search)
+        found = _with_stretches(whole, pairs, pairs.occurrences > 0, lines, pairs.source.sizes, search)
+        for row, listed in zip(rows.tolist(), _by_pair(found, pairs, search)):
+            matches[row] = listed
+    return matches
+
+
+def _inner_passages(pairs: ShinglePairs, distances: np.ndarray, lineups: Ragged, search: PassageSearch) -> Passages:
+    """The whole passages from a stretch after each pair's first lineup on, with a source that ends before that."""
+    own, source = pairs.own, pairs.source
+    edges = np.clip(np.minimum.reduceat(lineups.values[:, 1], lineups.bounds[:-1]) + search.length, 0, own.sizes)
+    later = own.spans(own.bounds[:-1] + edges, own.sizes - edges)
+    earlier = source.spans(source.bounds[:-1], np.clip(distances + edges - search.shingle_words + 1, 0, source.sizes))
+    apart = ShinglePairs(later, earlier)
+    starts, ends, source_starts, similarities = whole_passages(apart, _middle_shifts(lineups) + edges, search)
+    rows = apart.rows[starts]
+    skipped, source_skipped = (own.bounds - later.bounds)[rows + 1], (source.bounds - earlier.bounds)[rows]
+    return Passages(starts + skipped, ends + skipped, source_starts + source_skipped, similarities)
 
 
 def inner_matches(
-    own: np.ndarray, source: np.ndarray, distance: int, lineups: list[Lineup], search: PassageSearch
-) -> list[Match]:
-    """:func:`pair_matches` for a ``source`` that starts ``distance`` shingles before ``own`` in the same text.
+    own: Ragged, source: Ragged, distances: np.ndarray, lineups: Ragged, search: PassageSearch
+) -> list[list[Match]]:
+    """:func:`pair_matches` for sources that start ``distances`` shingles before ``own`` in the same text.
 
     The two may overlap, but a stretch or a whole passage repeats only one that ends before it begins.
     """
-    edge = max(min(line.start for line in lineups) + search.length, 0)
-    later, earlier = own[edge:], source[: max(distance + edge - search.shingle_words + 1, 0)]
-    common_runs = _common_runs(later, earlier, lineups[len(lineups) // 2].shift + edge)
-    whole = _whole_matches(later, earlier, common_runs, search)
-    matches = [match._replace(start=edge + match.start, end=edge + match.end) for match in whole]
-    seen_before = ~_first_occurrences(np.append(source[:distance], own))[-len(own) :]
-    return _with_stretches(matches, own, source, seen_before, lineups, search, distance - search.min_words)
+    matches = []
+    for share in shares(own.sizes + source.sizes, SHINGLES_AT_ONCE):
+        rows, distance = np.arange(share.start, share.stop), distances[share]
+        pairs, lines = ShinglePairs(own.take(rows), source.take(rows)), lineups.take(rows)
+        whole = _inner_passages(pairs, distance, lines, search)
+        seen_before = ~pairs.is_new | pairs.within_first(distance)
+        found = _with_stretches(whole, pairs, seen_before, lines, distance - search.min_words, search)
+        matches += _by_pair(found, pairs, search)
+    return matches

@@ -10,135 +10,241 @@ overestimates a similarity, so none loses a match. With t as the threshold:
    end, *closing*, less one at its start, *opening*, so a running minimum tests all passages at once.
 4. A stretch shares no more with the one that lines up with it than with that whole source.
 
-The sources that are left are tried with the most alike first, and only while they could cut another word.
+Sources that have the same shingles of a context at the same distances from their centers, as the holders of
+one passage do, are a single *line* for the last two bounds. The sources that are left are tried with the most
+alike first, and only while they could cut another word. Every step handles many contexts at once.
 """
 
 from collections.abc import Iterator
+from itertools import islice, pairwise
+from typing import NamedTuple
 
 import numpy as np
 
 from tallymill.llm.compact_windows import coverage
-from tallymill.llm.passage_matching import (
-    SLACK,
-    Lineup,
-    Match,
-    PassageSearch,
-    last_flagged,
-    pair_matches,
-    promising_stretches,
-    stretch_sums,
-)
-from tallymill.llm.words import Ragged, ranges
-
-
-def _rises_over_uncut(opening: np.ndarray, closing: np.ndarray, uncut: np.ndarray, search: PassageSearch) -> np.ndarray:
-    """Whether, row by row, a passage over an ``uncut`` shingle closes at least as high as it opens."""
-    latest_start = np.minimum(last_flagged(uncut), np.arange(len(uncut)) - search.length + 1)
-    first = np.searchsorted(latest_start, 0)
-    lowest = np.minimum.accumulate(opening, axis=-1).take(latest_start[first:], axis=-1)
-    return (closing[..., first:] >= lowest - SLACK).any(axis=-1)
+from tallymill.llm.passage_matching import Match, pair_matches
+from tallymill.llm.passage_search import SLACK, PassageSearch, promising_stretches, stretch_sums
+from tallymill.llm.words import Ragged, bounds_of, mix, ranges, run_bounds, shares, sort_hashes
+
+_POSTINGS_AT_ONCE = 1 << 18
+# This many contexts try their sources together: one each at first, and then more at a time, up to as many.
+_CONTEXTS_AT_ONCE = 128
+
+
+class _Wanted(NamedTuple):
+    """The places, in order, of some rows' ``uncut`` shingles and of their ``stretches`` that pass bound 1."""
+
+    uncut: np.ndarray
+    stretches: np.ndarray
+
+    def last_uncut(self, places: np.ndarray) -> np.ndarray:
+        """The last uncut place up to each place, or -1."""
+        count = np.searchsorted(self.uncut, places, "right")
+        return np.where(count > 0, self.uncut[count - 1], -1)
+
+
+class _Lines(NamedTuple):
+    """Copies of asking ``rows``, end to end from ``bounds``, and the cells whose shingle is ``shared`` with a source.
+
+    A cell's place in the tile is its number plus the ``offsets`` of its line.
+    """
+
+    rows: np.ndarray
+    bounds: np.ndarray
+    offsets: np.ndarray
+    shared: np.ndarray
+
+    def of(self, cells: np.ndarray) -> np.ndarray:
+        return np.searchsorted(self.bounds, cells, "right") - 1
+
+    def runs(self, *along: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """The first and last of ``shared`` in each run of one line that goes up by one, as all ``along`` do."""
+        begins = np.zeros(len(self.shared) + 1, bool)
+        begins[np.searchsorted(self.shared, self.bounds)] = True
+        for values in (self.shared, *along):
+            begins[1:-1] |= np.diff(values) != 1
+        bounds = np.flatnonzero(begins)
+        return bounds[:-1], bounds[1:] - 1
+
+    def rising(self, runs: tuple, opening: np.ndarray, closing: np.ndarray, wanted: _Wanted, length: int) -> np.ndarray:
+        """Whether each line has a passage over an uncut shingle that closes at least as high as it opens.
+
+        Both sums rise along a run, so only passages from the start of one to the end of one need testing.
+        """
+        starts, ends = (self.shared[slots] for slots in runs)
+        lines = self.of(starts)
+        # The sums drop so far from line to line that no passage rises across two.
+        drop = lines * (closing.max(initial=0) - opening.min(initial=0) + 1)
+        last_uncut = wanted.last_uncut(ends + self.offsets[lines]) - self.offsets[lines]
+        in_time = np.searchsorted(starts, np.minimum(last_uncut, ends - length + 1), "right")
+        lowest = np.minimum.accumulate(np.append(np.inf, opening - drop))[in_time]
+        return np.bincount(lines[closing - drop >= lowest - SLACK], minlength=len(self.rows)) > 0
 
 
 class _Tile:
     """An inverted index of the sources' shingles, which bounds similarities for many sources at once."""
 
-    def __init__(
-        self, tokens: Ragged, centers: np.ndarray, owners: np.ndarray, asks: np.ndarray, search: PassageSearch
-    ):
-        self.tokens, self.centers, self.owners, self.search = tokens, centers, owners, search
-        rows = np.repeat(np.arange(len(owners), dtype=np.int32), tokens.sizes)
-        order = np.argsort(tokens.values, kind="stable")
-        ordered, holders = tokens.values[order], rows[order]
+    def __init__(self, tokens: Ragged, centers: np.ndarray, owners: np.ndarray, uncut: Ragged, search: PassageSearch):
+        self.tokens, self.centers, self.search, self.lengths = tokens, centers, search, tokens.sizes
+        self.rows, asks = np.repeat(np.arange(len(owners), dtype=np.int32), self.lengths), uncut.sizes > 0
+        self.uncut = np.zeros(len(self.rows), bool)
+        self.uncut[ranges(tokens.bounds[:-1], uncut.sizes)] = uncut.values
+        order, ordered = sort_hashes(tokens.values)
+        holders = self.rows[order]
         new_token = np.append(True, ordered[1:] != ordered[:-1])
         first = new_token | np.append(True, holders[1:] != holders[:-1])
         new_owner = new_token | np.append(True, np.diff(owners[holders]) > 0)
-        listed, places = first & ~asks[holders], (order - tokens.bounds[holders]).astype(np.float32)
+        offered, places = ~asks[holders], (order - tokens.bounds[holders]).astype(np.int32)
+        listed = first & offered
         self.postings, self.first_places = holders[listed], places[listed]
-        self.last_places = places[np.append(first[1:], True) & ~asks[holders]]
+        self.last_places = places[np.append(first[1:], True) & offered]
+        # A posting's mark is a hash of its shingle and where that lies. Sums of them tell lines apart.
+        extent = (self.first_places - centers[self.postings] << 32) + (self.last_places - self.first_places)
+        self.marks = (mix(ordered[listed] ^ extent.view(np.uint64)) >> 16).astype(np.float64)
 
         def by_place(values: np.ndarray) -> np.ndarray:
             placed = np.empty_like(values)
             placed[order] = values
             return placed
 
-        # Each shingle's postings of lesser owners, and its previous place in its own row.
+        # Each shingle's postings of lesser owners, and in how many stretches it is the first of its kind.
         before = (np.cumsum(listed) - listed).astype(np.int32)
         self.starts = by_place(np.maximum.accumulate(before * new_token))
         self.sizes = by_place(np.maximum.accumulate(before * new_owner)) - self.starts
-        self.previous = by_place(np.where(first, -1, np.roll(order, 1)))
-        ends = np.arange(1, len(order) + 1)
-        self.distinct = coverage(np.maximum(ends - search.length, self.previous + 1), ends, len(order))
+        repeats, self.is_new = np.flatnonzero(~first), by_place(first)
+        self.counted = np.full(len(order), search.length, np.int32)
+        self.counted[order[repeats]] = np.minimum(order[repeats] - order[repeats - 1], search.length)
+        self.close_repeats, ends = np.flatnonzero(self.counted < search.length), np.arange(1, len(order) + 1)
+        self.distinct = coverage(np.maximum(ends - self.counted, 0), ends, len(order))
         # The distinct shingles of each row's poorest stretch; none of its passages has fewer.
         edges = np.stack([tokens.bounds[:-1], tokens.bounds[1:] - search.length + 1], axis=1).ravel()
         self.fewest = np.minimum.reduceat(np.append(self.distinct, 0), edges)[::2]
-        known = np.bincount(rows[(self.sizes > 0) & (self.previous < 0)], minlength=len(owners))
-        self.hopeful = asks & (known >= np.maximum(search.threshold * self.fewest - SLACK, 1))
-
-    def matches(self, row: int, uncut: np.ndarray) -> Iterator[tuple[int, Match]]:
-        search, threshold, bounds = self.search, self.search.threshold, self.tokens.bounds
-        span = slice(bounds[row], bounds[row + 1])
-        own, known, previous = self.tokens.values[span], self.sizes[span] > 0, self.previous[span] - span.start
-        places = np.flatnonzero(known)
-        if not uncut[places[0] : places[-1] + 1].any():
-            return
-        # Bound 1: against all sources together.
-        distinct = self.distinct[span][: len(own) - search.length + 1]
-        covered = stretch_sums(~known & (previous < 0), search) <= (1 - threshold) * distinct + SLACK
-        stretches = np.flatnonzero(covered & promising_stretches(known, uncut, search))
-        gains = np.cumsum(known - threshold)
-        ends = np.where(known, gains - (1 - threshold), np.inf), np.where(known, gains, -np.inf)
-        if not len(stretches) and not _rises_over_uncut(*ends, uncut, search):
-            return
+        known = np.bincount(self.rows[(self.sizes > 0) & self.is_new], minlength=len(owners))
+        self.hopeful = np.flatnonzero(asks & (known >= np.maximum(search.threshold * self.fewest - SLACK, 1)))
+
+    def _lines(self, rows: np.ndarray, shared: np.ndarray) -> _Lines:
+        bounds = bounds_of(self.lengths[rows])
+        return _Lines(rows, bounds, self.tokens.bounds[rows] - bounds[:-1], np.flatnonzero(shared))
+
+    def _places(self, rows: np.ndarray) -> np.ndarray:
+        return ranges(self.tokens.bounds[rows], self.lengths[rows])
+
+    def _cells(self, lines: _Lines, places: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """The cell and the place of every copy that the lines have of some places, which are in order."""
+        first, end = (np.searchsorted(places, self.tokens.bounds[rows]) for rows in (lines.rows, lines.rows + 1))
+        copies = places[ranges(first, end - first)]
+        return copies - lines.offsets.repeat(end - first), copies
+
+    def _covered(self, rows: np.ndarray) -> tuple[np.ndarray, _Wanted]:
+        """Bound 1: the rows that all sources together could cut a word from."""
+        search, places = self.search, self._places(rows)
+        known, uncut, holders = self.sizes[places] > 0, self.uncut[places], self.rows[places]
+        foreign = stretch_sums(~known & self.is_new[places], search)
+        starts = np.flatnonzero(foreign <= (1 - search.threshold) * self.distinct[places[: len(foreign)]] + SLACK)
+        starts = starts[holders[starts] == holders[starts + search.length - 1]]
+        wanted = _Wanted(places[uncut], places[promising_stretches(starts, known, uncut, search)])
+        if not uncut.any():
+            return rows[:0], wanted
+        lines = self._lines(rows, known)
+        runs = first, last = lines.runs()
+        opening = first - search.threshold * lines.shared[first]
+        closing = last + 1 - search.threshold * (lines.shared[last] + 1)
+        rising = lines.rising(runs, opening, closing, wanted, search.length)
+        return np.union1d(rows[rising], self.rows[wanted.stretches]), wanted
+
+    def _sources(self, rows: np.ndarray, wanted: _Wanted) -> tuple[np.ndarray, np.ndarray]:
+        """The pairs of a row and a source that pass bounds 2 to 4, by row and with the most alike first."""
+        width, places = len(self.lengths), self._places(rows)
+        slots = np.repeat(np.arange(len(rows)) * width, self.lengths[rows])
+        # A row's repeats of a shingle come last, so that they are not counted.
+        order = np.argsort(~self.is_new[places], kind="stable")
+        places, slots, sizes = places[order], slots[order], self.sizes[places[order]]
+        entries = ranges(self.starts[places], sizes)
+        meetings = slots.repeat(sizes) + self.postings[entries]
+        counts = np.bincount(meetings[: sizes[self.is_new[places]].sum()])
 
         # Bound 2: by the number of distinct shingles that each source shares.
-        sizes = self.sizes[span][places]
-        entries = ranges(self.starts[span][places], sizes)
-        holders = self.postings[entries]
-        counts = np.bincount(holders[np.repeat(previous[places] < 0, sizes)])
-        sources = np.flatnonzero(counts)
-        sources = sources[counts[sources] >= search.least_shared(self.fewest[row] + self.fewest[sources])]
-        if not len(sources):
-            return
+        met = np.flatnonzero(counts > 0)
+        met = met[counts[met] >= self.search.least_shared(self.fewest[rows[met // width]] + self.fewest[met % width])]
+        askers, sources = rows[met // width], met % width
+        if not len(met):
+            return askers, sources
 
-        # Bound 3, for whole passages, from where each shingle first and last occurs in each source.
-        sources = sources[np.argsort(-counts[sources], kind="stable")]
-        line = np.full(len(counts), len(sources) * len(own))
-        line[sources] = np.arange(len(sources)) * len(own)
-        cells = line[holders] + np.repeat(places, sizes)
-        first, last = np.full((2, len(sources) + 1, len(own)), np.inf, np.float32)
-        first.ravel()[cells], last.ravel()[cells] = self.first_places[entries], -self.last_places[entries]
-        first, last, columns = first[:-1], -last[:-1], np.arange(len(own), dtype=np.float32)
-        shared = first < np.inf
-        gains = (1 + threshold) * shared.cumsum(axis=1, dtype=np.int32).astype(np.float32) - threshold * columns
-        opening, closing = gains - (1 + threshold) - threshold * last, gains - threshold * (first + 2)
-        long_enough = last.max(axis=1) - first.min(axis=1) >= search.length - 1
-
-        # Bound 4, for the stretches that line up.
-        shifts = self.centers[sources] - self.centers[row]
-        offsets = columns[:, None] - stretches
-        counted = (offsets >= 0) & (offsets < search.length) & (previous[:, None] < stretches)
-        there = (bounds[sources] + shifts)[:, None] + stretches
+        marks = np.bincount(meetings, self.marks[entries])[met].view(np.uint64) ^ mix(askers.view(np.uint64))
+        _, examples, line_of = np.unique(marks, return_index=True, return_inverse=True)
+        bounds, is_example = bounds_of(self.lengths[askers[examples]]), np.zeros(len(counts), bool)
+        is_example[met[examples]] = True
+        offsets, used = np.empty_like(counts), np.flatnonzero(is_example[meetings])
+        offsets[met[examples]] = self.tokens.bounds[askers[examples]] - bounds[:-1]
+        postings = np.full(bounds[-1], -1)
+        postings[places.repeat(sizes)[used] - offsets[meetings[used]]] = entries[used]
+        lines = self._lines(askers[examples], postings >= 0)
+
+        kept = self._rising(lines, postings[lines.shared], wanted)[line_of]
+        rest = np.flatnonzero(~kept)
+        kept[rest] = self._lining_up(lines, line_of[rest], sources[rest], wanted)
+        order = np.flatnonzero(kept)[np.lexsort((-counts[met[kept]], askers[kept]))]
+        return askers[order], sources[order]
+
+    def _rising(self, lines: _Lines, postings: np.ndarray, wanted: _Wanted) -> np.ndarray:
+        """Bound 3, for whole passages, from where each shared shingle first and last occurs in a line's sources."""
+        threshold, length = self.search.threshold, self.search.length
+        earliest, latest = self.first_places[postings], self.last_places[postings]
+        runs = first, last = lines.runs(earliest, latest)
+        opening = (1 + threshold) * first - threshold * (lines.shared[first] + latest[first])
+        closing = (1 + threshold) * (last + 1) - threshold * (lines.shared[last] + earliest[last] + 2)
+        heads = np.searchsorted(lines.shared[first], lines.bounds[:-1])
+        extents = np.maximum.reduceat(latest[last], heads) - np.minimum.reduceat(earliest[first], heads) + 1
+        return (extents >= length) & lines.rising(runs, opening, closing, wanted, length)
+
+    def _stretches(self, lines: _Lines, wanted: _Wanted) -> Ragged:
+        """For each line, the place of each stretch that it could cut, and how many distinct shingles they share."""
+        length, (cells, places) = self.search.length, self._cells(lines, wanted.stretches)
+        first, end = np.searchsorted(lines.shared, cells), np.searchsorted(lines.shared, cells + length)
+        # A repeat does not count in the stretches that also hold the occurrence before it.
+        repeats, repeat_places = self._cells(lines, self.close_repeats)
+        is_shared = lines.shared.take(np.searchsorted(lines.shared, repeats), mode="clip") == repeats
+        repeats, before = repeats[is_shared], np.sort((repeats - self.counted[repeat_places])[is_shared])
+        common = end - first - np.searchsorted(repeats, cells + length) + np.searchsorted(before, cells)
+        first, last = (lines.shared.take(slots, mode="clip") + places - cells for slots in (first, end - 1))
+        kept = (common >= self.search.least_shared(self.distinct[places] + common)) & (wanted.last_uncut(last) >= first)
+        return Ragged(np.stack([places[kept], common[kept]], axis=1), np.searchsorted(cells[kept], lines.bounds))
+
+    def _lining_up(self, lines: _Lines, line_of: np.ndarray, sources: np.ndarray, wanted: _Wanted) -> np.ndarray:
+        """Bound 4: whether each source has a stretch that lines up with one of its line, and may be close to it."""
+        search, bounds, stretches = self.search, self.tokens.bounds, self._stretches(lines, wanted).take(line_of)
+        pairs, centers = np.arange(len(sources)).repeat(stretches.sizes), bounds[:-1] + self.centers
+        (here, common), source = stretches.values.T, sources[pairs]
+        there = here + centers[source] - centers[self.rows[here]]
         theirs = self.distinct.take(there, mode="clip")
-        common = np.minimum(shared.astype(np.float32) @ counted.astype(np.float32), theirs)
-        close = common >= search.least_shared(distinct[stretches] + theirs)
-        close &= (there >= bounds[sources, None]) & (there + search.length <= bounds[sources + 1, None])
-
-        def promising(lines: np.ndarray) -> np.ndarray:
-            kept = long_enough[lines] & _rises_over_uncut(opening[lines], closing[lines], uncut, search)
-            rest = np.flatnonzero(~kept & close[lines].any(axis=1))
-            useful = promising_stretches(shared[lines[rest]], uncut, search)[:, stretches]
-            kept[rest] = (useful & close[lines[rest]]).any(axis=1)
-            return lines[kept]
-
-        waiting = promising(np.arange(len(sources)))
-        while len(waiting):
-            source, shift, waiting = int(sources[waiting[0]]), int(shifts[waiting[0]]), waiting[1:]
-            for match in pair_matches(own, self.tokens.row(source), [Lineup(shift, 0, len(own))], search):
-                inside = uncut[match.start : match.end - search.shingle_words + 1]
+        close = np.minimum(common, theirs) >= search.least_shared(self.distinct[here] + theirs)
+        close &= (there >= bounds[source]) & (there + search.length <= bounds[source + 1])
+        return np.bincount(pairs[close], minlength=len(sources)) > 0
+
+    def shortlists(self, rows: np.ndarray) -> Iterator[tuple[int, np.ndarray]]:
+        """Each of the rows that some sources could cut another word from, with those sources."""
+        if not len(rows):
+            return
+        rows, wanted = self._covered(np.sort(rows))
+        postings = np.add.reduceat(self.sizes[self._places(rows)], bounds_of(self.lengths[rows])[:-1], dtype=np.int64)
+        for share in shares(postings + len(self.lengths) // 4, _POSTINGS_AT_ONCE):
+            askers, sources = self._sources(rows[share], wanted)
+            for first, end in pairwise(run_bounds(askers).tolist()):
+                yield int(askers[first]), sources[first:end]
+
+    def cut(self, tried: dict[int, np.ndarray]) -> Iterator[tuple[int, int, Match]]:
+        """Compare each row with its sources in turn, and give the matches that cut another word."""
+        rows, sources = np.repeat(list(tried), list(map(len, tried.values()))), np.concatenate(list(tried.values()))
+        lineups = np.stack([self.centers[sources] - self.centers[rows], np.zeros_like(rows), self.lengths[rows]], 1)
+        own, source = self.tokens.take(rows), self.tokens.take(sources)
+        found = pair_matches(own, source, Ragged(lineups, np.arange(len(rows) + 1)), self.search)
+        uncut = Ragged(self.uncut, self.tokens.bounds)
+        for row, source, matches in zip(rows.tolist(), sources.tolist(), found):
+            for match in matches:
+                inside = uncut.row(row)[match.start : match.end - self.search.shingle_words + 1]
                 if inside.any():
                     inside[:] = False
-                    waiting = promising(waiting)
-                    yield source, match
+                    yield row, source, match
 
 
 def tile_matches(
@@ -149,7 +255,16 @@ def tile_matches(
     Rows are in the order of their ``owners``, and line up at their ``centers``. Those that look for a
     source flag their shingles that have an ``uncut`` word, and the others are the sources.
     """
-    tile = _Tile(tokens, centers, owners, uncut.sizes > 0, search)
-    for row in np.flatnonzero(tile.hopeful).tolist():
-        for source, match in tile.matches(row, uncut.row(row).copy()):
-            yield row, source, match
+    tile = _Tile(tokens, centers, owners, uncut, search)
+    shortlists = tile.shortlists(tile.hopeful)
+    while waiting := dict(islice(shortlists, _CONTEXTS_AT_ONCE)):
+        count = 1
+        while waiting:
+            found = list(tile.cut({row: sources[:count] for row, sources in waiting.items()}))
+            yield from found
+            waiting = {row: sources[count:] for row, sources in waiting.items() if len(sources) > count}
+            changed = {row: waiting.pop(row) for row, _, _ in found if row in waiting}
+            for row, sources in tile.shortlists(np.fromiter(changed, np.int64)):
+                if len(untried := sources[np.isin(sources, changed[row])]):
+                    waiting[row] = untried
+            count = min(4 * count, _CONTEXTS_AT_ONCE)

@@ -25,12 +25,12 @@ from tallymill.llm.collisions import Entries, colliding_entries
 from tallymill.llm.compact_windows import compact_windows, coverage, true_runs
 from tallymill.llm.documents import ASCII_SPACES, IDENTITY, LAST_ID, boxed, join_findings, keyed_texts, small_batches
 from tallymill.llm.other_sources import ALIGNMENT, PASSAGE, contested_windows, cut_contexts, id_of, match_contexts
-from tallymill.llm.passage_matching import MAX_HASHES, Lineup, PassageSearch, inner_matches, pair_matches
+from tallymill.llm.passage_matching import inner_matches, pair_matches
+from tallymill.llm.passage_search import MAX_HASHES, PassageSearch
 from tallymill.llm.words import (
     Batches,
     Ragged,
     bounds_of,
-    few_at_a_time,
     from_lists,
     run_bounds,
     shingles,
@@ -212,33 +212,30 @@ def _with_words(candidates: DataFrame, texts: DataFrame, search: PassageSearch)
 def _verify(candidates: DataFrame, search: PassageSearch) -> DataFrame:
     """The passages of the candidates that reach the threshold."""
 
-    def passages(own: np.ndarray, source: np.ndarray, candidate: dict) -> Iterator[tuple]:
-        first, reach = candidate["first_word"], search.length
-        offset = candidate["source_first_word"] - first
-        lineups = [
-            Lineup(shift - offset, start - first - reach, end - first + reach)
-            for shift, start, end in candidate["lineups"]
-        ]
-        if candidate["doc_key"] == candidate["source_key"]:
-            matches = inner_matches(own, source, -offset, lineups, search)
+    def passages(batch: pa.RecordBatch, within_one_text: bool) -> Batches:
+        own, source = (shingles(from_lists(batch[name]), search.shingle_words) for name in ("words", "source_words"))
+        first, source_first = (batch[name].to_numpy().astype(np.int64) for name in ("first_word", "source_first_word"))
+        counts = batch["lineups"].value_lengths().to_numpy()
+        # Lineups count from the words at hand, and reach a stretch further each way.
+        origins = np.stack([source_first - first, first + search.length, first - search.length], axis=1)
+        listed = batch["lineups"].flatten().flatten().to_numpy().reshape(-1, 3)
+        lineups = Ragged(listed - origins.repeat(counts, axis=0), bounds_of(counts))
+        if within_one_text:
+            matches = inner_matches(own, source, first - source_first, lineups, search)
         else:
             matches = pair_matches(own, source, lineups, search)
-        for start, end, source_start, similarity in matches:
-            yield offset + source_start - start, first + start, first + end, similarity
+        if found := [(row, *match) for row, some in enumerate(matches) for match in some]:
+            rows, start, end, source_start, similarity = map(np.array, zip(*found))
+            start, end = first[rows] + start, first[rows] + end
+            measures = map(pa.array, (source_first[rows] + source_start - start, start, end, similarity))
+            columns = [*batch.select(ALIGNMENT[:-1]).take(rows).columns, *measures]
+            yield pa.record_batch(columns, [*ALIGNMENT, "start", "end", "similarity"])
 
     def verify(batches: Batches) -> Batches:
-        for batch in few_at_a_time(batches):
-            own = shingles(from_lists(batch["words"]), search.shingle_words)
-            source = shingles(from_lists(batch["source_words"]), search.shingle_words)
-            found = [
-                (row, *passage)
-                for row, candidate in enumerate(batch.drop_columns(["words", "source_words"]).to_pylist())
-                for passage in passages(own.row(row), source.row(row), candidate)
-            ]
-            if found:
-                rows, *measures = map(pa.array, zip(*found))
-                columns = [*batch.select(ALIGNMENT[:-1]).take(rows).columns, *measures]
-                yield pa.record_batch(columns, [*ALIGNMENT, "start", "end", "similarity"])
+        for batch in batches:
+            inner = batch["doc_key"].to_numpy() == batch["source_key"].to_numpy()
+            yield from passages(batch.filter(~inner), within_one_text=False)
+            yield from passages(batch.filter(inner), within_one_text=True)
 
     return candidates.mapInArrow(verify, PASSAGE)
 

@@ -36,6 +36,13 @@ class Ragged(NamedTuple):
     def row(self, index: int) -> np.ndarray:
         return self.values[self.bounds[index] : self.bounds[index + 1]]
 
+    def take(self, rows: np.ndarray) -> "Ragged":
+        return self.spans(self.bounds[rows], self.sizes[rows])
+
+    def spans(self, starts: np.ndarray, sizes: np.ndarray) -> "Ragged":
+        """A row for each of these runs of ``values``."""
+        return Ragged(self.values[ranges(starts, sizes)], bounds_of(sizes))
+
     def to_lists(self) -> pa.Array:
         return pa.ListArray.from_arrays(pa.array(self.bounds, pa.int32()), self.values)
 
@@ -90,6 +97,25 @@ def mix(values: np.ndarray) -> np.ndarray:
     return values
 
 
+def sort_hashes(hashes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The stable order of unsigned 64-bit hashes, and the hashes in that order.
+
+    Their places ride in their lowest bits through a plain sort, which is several times faster than ``argsort``.
+    """
+    mask = np.uint64((1 << len(hashes).bit_length()) - 1)
+    order = (np.sort(hashes & ~mask | np.arange(len(hashes), dtype=np.uint64)) & mask).view(np.int64)
+    ordered = hashes[order]
+    if (ordered[1:] < ordered[:-1]).any():
+        order = order[ordered.argsort(kind="stable")]
+        ordered = hashes[order]
+    return order, ordered
+
+
+def shares(costs: np.ndarray, limit: int) -> list[slice]:
+    """Runs of items that cost about ``limit`` together."""
+    return [slice(first, end) for first, end in pairwise(run_bounds(bounds_of(costs)[:-1] // limit).tolist())]
+
+
 def chunk_slices(texts: pa.Array, limit: int = CHUNK_BYTES) -> list[slice]:
     """Runs of whole rows of about ``limit`` bytes."""
     starts = bounds_of(pc.binary_length(texts).fill_null(0).to_numpy() + 32)[:-1]

@@ -10,10 +10,12 @@ import pytest
 
 from tallymill.llm import collisions, other_sources, queries
 from tallymill.llm.compact_windows import aligned_similarities, compact_windows
-from tallymill.llm.passage_matching import Lineup, pair_matches
+from tallymill.llm.passage_matching import inner_matches, pair_matches
 from tallymill.llm.passage_tiles import tile_matches
+from tallymill.llm.shingle_pairs import ShinglePairs
 from tallymill.llm.substring_dedup import PassageSearch, cut_passages, repeated_passages
-from tallymill.llm.words import Ragged, bounds_of, mix, shingles
+from tallymill.llm.whole_passages import whole_passages
+from tallymill.llm.words import Ragged, bounds_of, mix, shingles, sort_hashes
 from tests.helpers import assert_same_rows
 from tests.llm.corpus import assert_columns_survive, documents, edited, prose
 
@@ -37,6 +39,70 @@ def test_aligned_similarities_equal_those_of_sets():
     assert aligned_similarities(one, other, 6).tolist() == [len(a & b) / len(a | b) for a, b in pairs]
 
 
+def test_hashes_are_sorted_stably_even_if_they_differ_only_in_their_lowest_bits():
+    small = np.random.default_rng(3).integers(0, 40, 500).astype(np.uint64)
+    for hashes in (small, mix(small), small[:0]):
+        order, ordered = sort_hashes(hashes)
+        assert order.tolist() == hashes.argsort(kind="stable").tolist() and ordered.tolist() == sorted(hashes)
+
+
+def ragged(rows):
+    return Ragged(np.concatenate(rows), bounds_of(list(map(len, rows))))
+
+
+def matches_of(own, source, lineups, search):
+    return pair_matches(ragged([own]), ragged([source]), ragged([lineups]), search)[0]
+
+
+SHORT_SEARCH = PassageSearch(min_words=12, shingle_words=2)
+
+
+def edited_pairs(count):
+    """The shingles of made-up texts of a few recurring lines, and those of edited copies. Some are empty."""
+    draw, numbers = random.Random(11), defaultdict(lambda: len(numbers))
+    lines = [prose(draw, size) for size in (1, 2, 5, 9, 14, 20, 30)]
+    texts = [sum(draw.choices(lines, k=draw.randrange(9)), []) for _ in range(count)]
+    copies = [edited(draw, text, draw.randrange(1 + len(text) // 8)) for text in texts]
+    sides = ([np.array([numbers[word] for word in text], np.int64) for text in side] for side in (copies, texts))
+    return [shingles(ragged(side), SHORT_SEARCH.shingle_words) for side in sides]
+
+
+def test_a_pair_has_the_same_matches_alone_as_among_others_with_the_same_lines():
+    own, source = edited_pairs(150)
+    lineups = ragged([[(-20, 0, 99), (-14, 5, 99), (0, 0, 99)]] * 150)
+
+    def across(rows):
+        return pair_matches(own.take(rows), source.take(rows), lineups.take(rows), SHORT_SEARCH)
+
+    def within(rows):
+        return inner_matches(own.take(rows), own.take(rows), 0 * rows, lineups.take(rows), SHORT_SEARCH)
+
+    for compare in (across, within):
+        together = compare(np.arange(150))
+        assert together == [compare(np.array([row]))[0] for row in range(150)]
+        assert 30 < sum(map(bool, together)) < 150
+
+
+def test_whole_passages_equal_those_from_trying_every_two_common_runs():
+    pairs, shifts, length = ShinglePairs(*edited_pairs(300)), np.zeros(300, np.int64), SHORT_SEARCH.length
+    runs, expected, reached = np.array(pairs.common_runs(shifts)).T.tolist(), [], 0
+    for first, (start, low, _) in enumerate(runs):
+        high, end, longest = low, start, None
+        for here, there, size in runs[first:]:
+            if here - end >= length or pairs.rows[here] != pairs.rows[start]:
+                break
+            end, low, high = here + size, min(low, there), max(high, there + size)
+            one, other = pairs.own.values[start:end].tolist(), pairs.source.values[low:high].tolist()
+            shared, similarity = sum(token in other for token in one), len({*one} & {*other}) / len({*one, *other})
+            lengths_fit = min(len(one), len(other)) >= length and 9 * shared >= 4 * (len(one) + len(other))
+            if end > reached and lengths_fit and similarity >= 0.8:
+                longest = (start, end, low, similarity)
+        if longest:
+            expected.append(longest)
+            reached = longest[1]
+    assert len(expected) > 200 and list(zip(*whole_passages(pairs, shifts, SHORT_SEARCH))) == expected
+
+
 def cleaned_rows(spark, rows):
     table = documents(spark, rows)
     return table, cut_passages(table, repeated_passages(table))
@@ -159,17 +225,19 @@ def test_long_edited_texts_of_repeated_lines_take_time_in_proportion():
         words = np.tile((12 * draw.integers(0, 8, lines)[:, None] + np.arange(12)).ravel(), 2)
         words = np.where(draw.random(len(words)) < 0.005, 100 + np.arange(len(words)), words)
         tokens = shingles(Ragged(words, bounds_of([12 * lines] * 2)), 5)
-        lineups = sorted(Lineup(12 * (start % 7), start, start + 200) for start in range(0, 12 * lines, 100))
+        lineups = sorted((12 * (start % 7), start, start + 200) for start in range(0, 12 * lines, 100))
         started = time.process_time()
-        assert pair_matches(tokens.row(0), tokens.row(1), lineups, PassageSearch())
+        assert matches_of(tokens.row(0), tokens.row(1), lineups, PassageSearch())
         return time.process_time() - started
 
     assert seconds(8_000) < 3 * 8 * seconds(1_000)
 
 
-def test_the_bounds_of_a_tile_lose_no_word_that_comparing_every_pair_cuts():
+@pytest.mark.parametrize("refrains", [0, 3])
+def test_the_bounds_of_a_tile_lose_no_word_that_comparing_every_pair_cuts(refrains):
     draw, search = random.Random(10), PassageSearch()
     base = prose(draw, 150)
+    base[90 : 90 + 9 * refrains] = base[20:29] * refrains
     halves = ((edited(draw, half, draw.randrange(4)) for half in (base[:70], base[80:])) for _ in range(40))
     # Each text is there twice: as a row that asks, and as one that is offered.
     texts = [text for head, tail in halves for text in [head + base[70:80] + tail] * 2]
@@ -181,8 +249,8 @@ def test_the_bounds_of_a_tile_lose_no_word_that_comparing_every_pair_cuts():
 
     def every_pair():
         for row, source in ((row, source) for row in range(0, 80, 2) for source in range(1, row, 2)):
-            lineup = Lineup(centers[source] - centers[row], 0, 999)
-            for match in pair_matches(tokens.row(row), tokens.row(source), [lineup], search):
+            lineup = (centers[source] - centers[row], 0, 999)
+            for match in matches_of(tokens.row(row), tokens.row(source), [lineup], search):
                 yield row, source, match
 
     def cut(found):
