@@ -233,7 +233,7 @@ def test_relatives_across_many_blocks_equal_brute_force(spark, themed, monkeypat
     monkeypatch.setattr(related_words.Corpus, "directions", lambda *_, **__: (None, 16))
     monkeypatch.setattr(related_words, "_word_vectors", lambda *_: table)
     monkeypatch.setattr(related_words, "WORDS_PER_BLOCK", 40)
-    found = related_words.closest_relatives(themed, F.col("words"), 5).collect()
+    found = related_words.closest_relatives(themed, F.col("words"), 5, recall=1).collect()
     scores = vectors @ vectors.T
     np.fill_diagonal(scores, -np.inf)
     best = -np.sort(-scores, axis=1)
