@@ -7,15 +7,19 @@ where a random start takes dozens and often merges two themes.
 """
 
 import math
+from functools import partial
 
+import numpy as np
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallymill.models import kmeans
-from tallymill.models.sparse import sum_vectors, with_vectors
+from tallymill.models.blocks import Block, Outcome
 from tallymill.models.word_space import Corpus
 from tallymill.operators.ranking import top_per_group
-from tallymill.workspace import Succession
+from tallymill.session import travels_with_tasks
+
+travels_with_tasks(__name__)
 
 BACKGROUND_SHARE = 0.7
 # The words of each theme that every document is credited with, so that no theme is ever ruled out.
@@ -34,45 +38,47 @@ def _first_mixes(corpus: Corpus, count: int) -> DataFrame:
     return points.withColumn("cluster", cluster).select("row", "cells", mix.alias("vector"))
 
 
-def _shares(words: DataFrame, count: int) -> DataFrame:
-    """Turn the occurrences of each word that each theme explains into its share of the theme."""
-    totals = words.agg(*(F.sum(F.col("vector")[theme]) for theme in range(count))).first()
-    shares = (F.col("vector")[theme] / (total or 1) for theme, total in enumerate(totals))
-    return words.withColumn("vector", F.array(*shares))
+def _deal_words(block: Block) -> Outcome:
+    """Deal out each word's occurrences by its documents' mixes. The figures are the themes' sizes."""
+    dealt = block.by_column(block.values, block.row_vectors)
+    return Outcome(dealt, dealt.sum(axis=0), block.row_vectors)
 
 
-def _fit(corpus: Corpus, count: int, size: int) -> tuple[DataFrame, DataFrame]:
-    """Each row's mix of themes, and each column's share of each theme."""
-    themes, occurrences = range(count), F.col("occurrences")
-    mix_passes, word_passes = Succession("mixes"), Succession("theme-words")
-    mixes = _first_mixes(corpus, count)
-    dealt = [occurrences * F.col("vector")[theme] for theme in themes]
-    words = word_passes.follow_with(sum_vectors(with_vectors(corpus.cells, mixes, "row"), "column", dealt))
+def _improve(block: Block, theme_sizes: np.ndarray, size: int) -> Outcome:
+    """Update the mixes, and then how many occurrences of each word each theme explains.
+
+    The figures are the themes' new sizes, and last the log-likelihood before the update.
+    """
+    shares = (1 - BACKGROUND_SHARE) * block.column_vectors / theme_sizes
+
+    def chances(mixes: np.ndarray) -> np.ndarray:
+        in_themes = (mix[block.rows] * share[block.columns] for mix, share in zip(mixes.T, shares.T))
+        return sum(in_themes, (BACKGROUND_SHARE * block.totals / size)[block.columns])
 
-    in_themes = [(1 - BACKGROUND_SHARE) * F.col("mix")[theme] * F.col("shares")[theme] for theme in themes]
-    chance = sum(in_themes, BACKGROUND_SHARE * F.col("total") / size)
-    explained = [occurrences * in_theme / F.col("chance") for in_theme in in_themes]
-    credited = [F.col("vector")[theme] + PRIOR_WORDS for theme in themes]
+    before = chances(block.row_vectors)
+    credited = block.row_vectors * block.by_row(block.values / before, shares) + PRIOR_WORDS
+    mixes = credited / credited.sum(axis=1, keepdims=True)
+    explained = shares * block.by_column(block.values / chances(mixes), mixes)
+    return Outcome(explained, [*explained.sum(axis=0), block.values @ np.log(before)], mixes)
 
-    def weighed(mixes: DataFrame, shares: DataFrame) -> DataFrame:
-        cells = with_vectors(with_vectors(corpus.cells, mixes, "row", "mix"), shares, "column", "shares")
-        return cells.withColumn("chance", chance)
 
-    likelihood = -math.inf
+def _fit(corpus: Corpus, count: int, size: int) -> tuple[DataFrame, DataFrame]:
+    """Each row's mix of themes, and each column's ``total`` and share of each theme."""
+    mixes = _first_mixes(corpus, count)
+    words, likelihood = corpus.sweep(_deal_words, rows=mixes), -math.inf
+    if not corpus.size:
+        return mixes, words.table()
     while True:
-        shares = _shares(words, count)
-        by_row = sum_vectors(weighed(mixes, shares), "row", explained, fit=occurrences * F.log("chance"))
-        by_row = mix_passes.follow_with(by_row)
-        mixes = by_row.withColumn("vector", F.array(*(part / sum(credited) for part in credited)))
-        likelihood, before = (by_row.agg(F.sum("fit")).first()[0] or 0) / size, likelihood
+        theme_sizes = np.where(words.figures[:count] > 0, words.figures[:count], 1)
+        improved = corpus.sweep(partial(_improve, theme_sizes=theme_sizes, size=size), words)
+        likelihood, before = improved.figures[-1] / size, likelihood
         if likelihood - before < TOLERANCE:
-            return mixes, shares
-        words = word_passes.follow_with(sum_vectors(weighed(mixes, shares), "column", explained))
+            return corpus.row_table(lambda block: block.row_vectors, improved), words.table(np.diag(1 / theme_sizes))
+        words = improved
 
 
-def _leading_words(corpus: Corpus, shares: DataFrame, count: int, size: int) -> list[str]:
-    totals = corpus.cells.select("column", "total").distinct()
-    listed = shares.join(totals, "column").select("column", "total", F.posexplode("vector").alias("theme", "share"))
+def _leading_words(shares: DataFrame, count: int, size: int) -> list[str]:
+    listed = shares.select("column", "total", F.posexplode("vector").alias("theme", "share"))
     contrast = F.col("share") * F.log(F.col("share") * size / F.col("total"))
     leaders = top_per_group(listed, ["theme"], [contrast.desc(), "column"], LEADING_WORDS, "place", ties=False)
     found = sorted(leaders.select("place", "theme", "column").collect())
@@ -85,10 +91,10 @@ def theme_mixes(frame: DataFrame, identity: str, words: Column, count: int) -> D
     A document's weights add up to 1, and rows with one identity are averaged. The leading words
     are those that set the theme furthest apart from the corpus. Rows without a word are left out.
     """
-    corpus = Corpus(frame, words, [identity])
-    size = corpus.cells.agg(F.sum("occurrences")).first()[0] or 1
-    mixes, shares = _fit(corpus, count, size)
-    labels = F.lit(_leading_words(corpus, shares, count, size))
+    with Corpus(frame, words, [identity]) as corpus:
+        size = corpus.cells.agg(F.sum("value")).first()[0] or 1
+        mixes, shares = _fit(corpus, count, size)
+    labels = F.lit(_leading_words(shares, count, size))
     return (
         mixes.join(corpus.documents, "row")
         .select(identity, F.posexplode("vector").alias("theme", "weight"))

@@ -98,6 +98,19 @@ def shuffled_rows(frame: DataFrame) -> int:
     return _metric_total(frame, "Exchange", "shuffleRecordsWritten")
 
 
+def shuffled_bytes(spark, work) -> int:
+    """Call ``work``, and return how many bytes the shuffles of all its jobs wrote."""
+
+    def so_far() -> int:
+        context = spark.sparkContext._jsc.sc()
+        context.listenerBus().waitUntilEmpty()
+        return context.statusStore().executorSummary("driver").totalShuffleWrite()
+
+    before = so_far()
+    work()
+    return so_far() - before
+
+
 def joined_rows(frame: DataFrame) -> int:
     """Compute the frame, and return how many rows its joins gave."""
     return _metric_total(frame, "Join", "numOutputRows")
