@@ -9,10 +9,16 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallymill.llm import decontamination, jaccard_join, language_id, line_dedup, piece_codec
-from tallymill.llm.documents import ASCII_SPACES
+from tallymill.llm.documents import ASCII_SPACES, small_batches
 from tallymill.llm.queries import BOILERPLATE_DOCUMENTS
 from tallymill.llm.tables import default_piece_model, load_table
-from tallymill.workspace import Succession
+from tallymill.workspace import Succession, materialize
+
+
+def _in_small_batches(rows: DataFrame) -> DataFrame:
+    """Compute ``rows`` now: whoever computed them later would hand Python up to 64 MB of text at a time."""
+    with small_batches(rows.sparkSession):
+        return materialize(rows, "stage")
 
 
 def identify_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -21,7 +27,9 @@ def identify_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Dat
     Texts that are null or have no letter go. A document without a label is treated like any other, but
     if none has one, no language is known and none stays. Repeated rows stay or go together.
     """
-    return language_id.keep_identified(docs, language_id.fit_language_model(docs))
+    with small_batches(spark):
+        model = language_id.fit_language_model(docs)
+    return _in_small_batches(language_id.keep_identified(docs, model))
 
 
 def drop_boilerplate(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -64,7 +72,7 @@ def encode_pieces(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFram
     that a null or empty text has. They are ``lossless`` if they decode to exactly the text.
     """
     text = F.coalesce("text", F.lit(""))
-    return docs.withColumn("trip", piece_codec.round_trip(text, default_piece_model())).select(
+    encoded = docs.withColumn("trip", piece_codec.round_trip(text, default_piece_model())).select(
         "doc_id",
         "lang",
         "source",
@@ -72,6 +80,7 @@ def encode_pieces(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFram
         piece_codec.count_ids(F.col("trip.ids")).alias("n_tokens"),
         (F.col("trip.decoded") == text).alias("lossless"),
     )
+    return _in_small_batches(encoded)
 
 
 STAGES = [

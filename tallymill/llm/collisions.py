@@ -14,6 +14,7 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from tallymill.llm.words import Batches, Ragged, bounds_of, from_binary, mix, run_bounds
+from tallymill.llm.workers import releases_memory
 from tallymill.operators.layout import shuffle_partitions
 
 # The entries that a task holds at once, before and after the shuffle.
@@ -47,6 +48,7 @@ def colliding_entries(
     types = {field.name: field.type.to_pandas_dtype() for field in layout} | {"known": np.bool_}
     buckets = max(shuffle_partitions(rows.sparkSession), -(-count // BUFFERED_ENTRIES))
 
+    @releases_memory
     def pack(batches: Batches) -> Batches:
         for entries in _buffers(make_entries(batches)):
             order = np.argsort(entries["key"])

@@ -32,6 +32,7 @@ from tallymill.llm.documents import (
 )
 from tallymill.llm.latent import PASSAGE_SCHEMA, LatentSpace, fit_latent_space, terms_of, to_grid
 from tallymill.llm.words import Batches, Ragged, from_binary, hash_words, plain_texts, ranges, shingles, text_chunks
+from tallymill.llm.workers import releases_memory
 from tallymill.workspace import materialize
 
 PASSAGE_WORDS = 16
@@ -135,6 +136,7 @@ def _fit_space(texts: DataFrame, pieces: DataFrame, rank: int) -> LatentSpace:
         width = pa.array([grid.values.shape[1]], pa.int32())
         return pa.record_batch({"width": width, "weight": [weight], "grid": [grid.values.tobytes()]})
 
+    @releases_memory
     def of_texts(batches: Batches) -> Batches:
         return (row(_grid(_words(batch["text"]), PASSAGE_WORDS), 1.0) for batch in text_chunks(batches))
 
@@ -254,6 +256,7 @@ class _BlockSearch:
 def _search_block(texts: DataFrame, pieces: pa.Table, space: LatentSpace, criteria: LeakCriteria) -> DataFrame:
     layout = to_arrow_schema(StructType.fromDDL(LEAK_SCHEMA))
 
+    @releases_memory
     def search(batches: Batches) -> Batches:
         block = _BlockSearch(pieces, space, criteria)
         for batch in text_chunks(batches):

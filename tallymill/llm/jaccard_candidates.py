@@ -11,6 +11,7 @@ from tallymill.llm.collisions import Entries, colliding_entries
 from tallymill.llm.documents import IDENTITY
 from tallymill.llm.segments import Scheme, set_digests
 from tallymill.llm.words import Batches, text_chunks
+from tallymill.llm.workers import releases_memory
 from tallymill.operators.bloom import BloomFilter
 from tallymill.operators.ranking import number_rows
 from tallymill.operators.skew import salted_join
@@ -22,6 +23,7 @@ SET = ["set_high", "set_low"]
 def profile_sets(texts: DataFrame, scheme: Scheme) -> DataFrame:
     """Each row's set digest and size, and its ``placements``: band, filled segments and slack."""
 
+    @releases_memory
     def profile(batches: Batches) -> Batches:
         for batch in text_chunks(batches):
             sets = scheme.sets(batch["text"])
@@ -78,6 +80,7 @@ def _index(nodes: DataFrame, scheme: Scheme) -> DataFrame:
     """
 
     def entries(whole: bool) -> DataFrame:
+        @releases_memory
         def emit(batches: Batches) -> Batches:
             for batch in text_chunks(batches):
                 cut = scheme.cut(scheme.sets(batch["text"]))

@@ -16,6 +16,7 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 
 from tallymill.llm.words import Batches, Ragged, bounds_of, chunk_slices, from_binary, mix, ranges, run_bounds
+from tallymill.llm.workers import releases_memory
 from tallymill.operators.layout import core_count, task_count
 
 TERM_BITS = 15
@@ -100,6 +101,7 @@ def _total_by_term(
     The tasks' matrices are cut into strips, and each strip is summed as a stream.
     """
 
+    @releases_memory
     def partial_totals(batches: Batches) -> Batches:
         totals = np.zeros((BLANK, columns), dtype)
         for chunk in (batch[rows] for batch in batches for rows in chunk_slices(batch["grid"], _GRID_BYTES)):
@@ -109,6 +111,7 @@ def _total_by_term(
         for number, strip in enumerate(np.split(totals, _STRIPS) if totals.any() else []):
             yield pa.record_batch({"strip": [number], "totals": [strip.tobytes()]})
 
+    @releases_memory
     def merge(batches: Batches) -> Batches:
         sums: dict[int, np.ndarray] = {}
         for batch in batches:

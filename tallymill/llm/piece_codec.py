@@ -23,6 +23,7 @@ from pyspark.sql import functions as F
 
 from tallymill.llm.piece_model import BYTE, CONTROL, NORMAL, SPACE_MARK, UNKNOWN, PieceModel
 from tallymill.llm.words import Ragged, bounds_of, chunk_slices, from_binary, from_lists
+from tallymill.llm.workers import releases_memory
 
 ID_TYPE = np.dtype("<u4")
 
@@ -203,6 +204,7 @@ def round_trip(text: Column, model: PieceModel) -> Column:
     """
 
     @F.arrow_udf("ids binary, decoded string")
+    @releases_memory
     def encode_and_decode(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         encoder, decoder = _Encoder(model, add_begin=True, add_end=True), _Decoder(model)
         for texts in batches:
