@@ -38,3 +38,27 @@ def test_a_whole_topic_model_shuffles_its_cells_about_once(spark, settings):
     settings({"spark.sql.autoBroadcastJoinThreshold": -1})
     words = F.expr("transform(sequence(1, 100), n -> concat(id % 2, '-', pmod(hash(id, n), 200)))")
     assert shuffled_bytes(spark, lambda: themes.theme_mixes(spark.range(2_000), "id", words, 2)) < 20 * 200_000
+
+
+def test_blocks_exchange_under_six_bytes_an_entry_and_find_the_factors_of_one_block(spark, monkeypatch):
+    def measured(*arguments, **options):
+        made = []
+        moved.append(shuffled_bytes(spark, lambda: made.append(sweep(*arguments, **options))))
+        return made[0]
+
+    cells = spark.range(40_000).selectExpr("id div 2000 AS row", "id % 2000 AS column")
+    cells = cells.withColumn("value", F.expr("hash(row, column) / 2e9 * pow(0.9, row)"))
+    whole, sweep, moved = sparse.singular_vectors(cells, 2, 0.025), BlockMatrix.sweep, []
+    monkeypatch.setattr(blocks, "MAX_BLOCK_CELLS", 20_000)
+    monkeypatch.setattr(BlockMatrix, "sweep", measured)
+    split = sparse.singular_vectors(cells, 2, 0.025)
+    assert split.values == pytest.approx(whole.values, rel=1e-7)
+    for sides in ((split.rows, whole.rows), (split.columns, whole.columns)):
+        found, expected = (np.array([row.vector for row in sorted(side.collect())]) for side in sides)
+        assert found * np.sign((found * expected).sum(axis=0)) == pytest.approx(expected, abs=1e-7)
+    assert moved[-1] < 6 * (2 + sparse.SPARE_VECTORS) * 2_000 * 2 * 2
+
+
+@pytest.mark.parametrize("values, tolerance", [([2, 1], 1e-4), ([1e5, 1], 0.025), ([1e20], 0.1), ([1e-20], 0.1)])
+def test_fine_tolerances_and_extreme_values_keep_double_precision(values, tolerance):
+    assert sparse._precision(np.array(values, float), tolerance) is np.float64
