@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 from tallymill.models import blocks, sparse, themes
 from tallymill.models.blocks import BlockMatrix, Outcome
 from tallymill.sources.tables import local_table
-from tests.helpers import shuffled_bytes
+from tests.helpers import assert_same_rows, rows_of, shuffled_bytes
 
 
 def test_singular_vectors_of_both_sides_over_many_blocks(spark, monkeypatch):
@@ -62,3 +62,14 @@ def test_blocks_exchange_under_six_bytes_an_entry_and_find_the_factors_of_one_bl
 @pytest.mark.parametrize("values, tolerance", [([2, 1], 1e-4), ([1e5, 1], 0.025), ([1e20], 0.1), ([1e-20], 0.1)])
 def test_fine_tolerances_and_extreme_values_keep_double_precision(values, tolerance):
     assert sparse._precision(np.array(values, float), tolerance) is np.float64
+
+
+def test_cells_reach_their_blocks_in_a_few_bytes_each_and_none_is_lost(spark, monkeypatch):
+    monkeypatch.setattr(blocks, "CELLS_PER_CHUNK", 25_000, raising=False)
+    word = "concat('word', nullif(pmod(hash(id), 500), 0)) AS column"
+    cells, made = spark.range(200_000).selectExpr("id div 100 AS row", word, "id % 3 + 1 AS value"), []
+    moved = shuffled_bytes(spark, lambda: made.append(BlockMatrix(cells)))
+    with made[0] as matrix:
+        expected = cells.groupBy("column").agg(F.count("*"), F.sum("value").cast("double"))
+        assert_same_rows(matrix.margins().table().drop("vector"), rows_of(expected))
+    assert moved < 8 * 200_000
