@@ -2,7 +2,9 @@
 
 from pyspark.sql import functions as F
 
+from tallymill.operators import permutations
 from tallymill.plans.duplicates import permutation_signatures
+from tallymill.workspace import materialize
 from tests.helpers import shuffled_bytes
 
 
@@ -11,3 +13,20 @@ def test_the_keys_of_the_vocabulary_are_not_shuffled(spark, settings):
     words = F.sequence(F.col("id") * 1000, F.col("id") * 1000 + 501).cast("array<string>")
     documents = spark.range(40).select(F.col("id").alias("new_id"), F.array_join(words, " ").alias("body"))
     assert 0 < shuffled_bytes(spark, lambda: permutation_signatures(documents).collect()) < 80 * 40 * 500
+
+
+def vocabulary_and_one_set(spark):
+    shingle = F.md5(F.col("id").cast("string"))
+    vocabulary = materialize(spark.range(20_000).select(shingle.alias("shingle")), "vocabulary")
+    return vocabulary, spark.range(1).select(F.col("id").alias("doc_id"), F.array(shingle).alias("features"))
+
+
+def test_no_second_table_of_the_vocabulary_is_written(spark, monkeypatch):
+    def note_and_store(rows, label):
+        stored.append(materialize(rows, label))
+        return stored[-1]
+
+    stored, (vocabulary, sets) = [], vocabulary_and_one_set(spark)
+    monkeypatch.setattr(permutations, "materialize", note_and_store)
+    permutations.Shuffles(vocabulary).own_signatures(sets)
+    assert max(table.count() for table in stored) == 20
