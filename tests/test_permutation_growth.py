@@ -30,3 +30,8 @@ def test_no_second_table_of_the_vocabulary_is_written(spark, monkeypatch):
     monkeypatch.setattr(permutations, "materialize", note_and_store)
     permutations.Shuffles(vocabulary).own_signatures(sets)
     assert max(table.count() for table in stored) == 20
+
+
+def test_a_vocabulary_in_enough_files_is_not_shuffled_again(spark):
+    vocabulary, sets = vocabulary_and_one_set(spark)
+    assert 0 < shuffled_bytes(spark, lambda: permutations.Shuffles(vocabulary, 2).own_signatures(sets)) < 50_000
