@@ -35,3 +35,9 @@ def test_no_second_table_of_the_vocabulary_is_written(spark, monkeypatch):
 def test_a_vocabulary_in_enough_files_is_not_shuffled_again(spark):
     vocabulary, sets = vocabulary_and_one_set(spark)
     assert 0 < shuffled_bytes(spark, lambda: permutations.Shuffles(vocabulary, 2).own_signatures(sets)) < 50_000
+
+
+def test_digests_below_all_winners_of_their_cell_are_only_counted(spark, monkeypatch):
+    monkeypatch.setattr(permutations, "MAX_CELL_BITS", 4)
+    vocabulary, sets = vocabulary_and_one_set(spark)
+    assert 0 < shuffled_bytes(spark, lambda: permutations.Shuffles(vocabulary).own_signatures(sets)) < 50_000
