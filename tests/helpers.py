@@ -114,3 +114,8 @@ def shuffled_bytes(spark, work) -> int:
 def joined_rows(frame: DataFrame) -> int:
     """Compute the frame, and return how many rows its joins gave."""
     return _metric_total(frame, "Join", "numOutputRows")
+
+
+def generated_rows(frame: DataFrame) -> int:
+    """Compute the frame, and return how many rows its exploded arrays gave."""
+    return _metric_total(frame, "Generate", "numOutputRows")

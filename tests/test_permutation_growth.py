@@ -1,11 +1,14 @@
 """Permutation signatures move far less than the 160 bytes of keys that each shingle has."""
 
+import pytest
 from pyspark.sql import functions as F
 
 from tallymill.operators import permutations
 from tallymill.plans.duplicates import permutation_signatures
+from tallymill.sources.tables import local_table
 from tallymill.workspace import materialize
-from tests.helpers import shuffled_bytes
+from tests.helpers import assert_same_rows, generated_rows, plan_of, shuffled_bytes
+from tests.test_containment_and_permutations import first_positions
 
 
 def test_the_keys_of_the_vocabulary_are_not_shuffled(spark, settings):
@@ -41,3 +44,33 @@ def test_digests_below_all_winners_of_their_cell_are_only_counted(spark, monkeyp
     monkeypatch.setattr(permutations, "MAX_CELL_BITS", 4)
     vocabulary, sets = vocabulary_and_one_set(spark)
     assert 0 < shuffled_bytes(spark, lambda: permutations.Shuffles(vocabulary).own_signatures(sets)) < 50_000
+
+
+def test_each_digest_of_the_vocabulary_is_computed_once(spark, monkeypatch):
+    def note_and_store(rows, label):
+        return materialize(stored.setdefault(label, rows), label)
+
+    stored, (vocabulary, sets) = {}, vocabulary_and_one_set(spark)
+    monkeypatch.setattr(permutations, "materialize", note_and_store)
+    permutations.Shuffles(vocabulary, 2).own_signatures(sets)
+    assert plan_of(stored["positions"]).count("md5(") == 1
+    assert generated_rows(stored["positions"]) < 1.1 * 2 * 20_000
+
+
+def odd_documents(spark):
+    """Made-up texts of many lengths, with null, empty and repeated ones, and their ``(id, shingle)`` cells."""
+    rows = [(n, " ".join(f"w{n * place % 97}" for place in range(n % 40))) for n in range(80)]
+    rows += [(80, None), (81, ""), (82, " \t"), (None, "a b c d"), (7, "é 語 z"), rows[9], (83, rows[30][1])]
+    runs = ((new_id, (body or "").split()) for new_id, body in rows)
+    cells = [(new_id, " ".join(sorted(run))) for new_id, words in runs for run in zip(words, words[1:], words[2:])]
+    return local_table(spark, rows, "new_id bigint, body string"), cells
+
+
+@pytest.mark.parametrize("head_digits", [2, 5])
+def test_positions_of_odd_documents_however_many_digests_begin_alike(spark, monkeypatch, head_digits):
+    monkeypatch.setattr(permutations, "DIGESTS_PER_CELL", 16)
+    monkeypatch.setattr(permutations, "HEAD_DIGITS", head_digits)
+    documents, cells = odd_documents(spark)
+    cells = [(-1 if new_id is None else new_id, shingle) for new_id, shingle in cells]
+    positions = permutations.as_positions(permutation_signatures(documents, 5)).fillna({"doc_id": -1})
+    assert_same_rows(positions, first_positions({shingle for _, shingle in cells}, cells, 5, 42))
