@@ -1,11 +1,15 @@
 """Pairs with overlapping bands are formed once, where their documents meet."""
 
+import re
 from itertools import combinations
 
+from pyspark.sql import DataFrameWriter
+
 from tallymill.operators.band_overlap import overlapping_bands
 from tallymill.operators.lsh import Banding
+from tallymill.queries import duplicates, duplicates_sql
 from tallymill.sources.tables import local_table
-from tests.helpers import assert_same_rows, shuffled_rows
+from tests.helpers import assert_matches_sql, assert_same_rows, plan_of, shuffled_rows
 
 
 def test_the_pairs_of_a_family_of_copies_and_near_copies_are_not_shuffled(spark):
@@ -14,3 +18,17 @@ def test_the_pairs_of_a_family_of_copies_and_near_copies_are_not_shuffled(spark)
     expected = [(one, other, 2 if other <= 30 else 1) for one, other in combinations(range(300), 2)]
     assert shuffled_rows(pairs) < 0.2 * len(expected)
     assert_same_rows(pairs, expected)
+
+
+def test_pairing_odd_documents_hashes_the_vocabulary_once_per_ordering(spark, awkward_tables, monkeypatch):
+    plans, write = [], DataFrameWriter.parquet
+
+    def record_and_write(writer, path):
+        plans.append(plan_of(writer._df))
+        write(writer, path)
+
+    monkeypatch.setattr(DataFrameWriter, "parquet", record_and_write)
+    pairs = duplicates.band_jaccard_pairs(spark, awkward_tables)
+    assert_matches_sql(pairs, duplicates_sql.CLOSE_BAND_OVERLAPS, awkward_tables)
+    hashed = ",".join(re.findall(r"explode\(\[([\d,]+)\]\), \[shingle#", "".join(plans)))
+    assert sorted(map(int, hashed.split(","))) == list(range(20))
